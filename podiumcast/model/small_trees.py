@@ -1,0 +1,80 @@
+"""Boosted trees for the few rows of one championship, grown inside a Spark task.
+
+Trees are complete and stored level by level: node ``i`` leads to ``2i + 1`` if the feature is at
+most the threshold, and to ``2i + 2`` otherwise. A node that is not worth splitting has an infinite
+threshold.
+"""
+
+from types import SimpleNamespace
+
+import numpy as np
+
+_TINY = 1e-12
+
+
+def boost(
+    inputs: np.ndarray, label: np.ndarray, weight: np.ndarray, settings: SimpleNamespace
+) -> tuple[float, list[dict]]:
+    """The weighted mean label, and the trees whose leaves add to it.
+
+    Splits are chosen on the sampled rows and columns. Leaves are valued on all rows, so that no
+    tree raises the training error, however few rows there are.
+    """
+    random = np.random.default_rng(settings.seed)
+    rows, columns = inputs.shape
+    cuts = np.quantile(inputs, np.linspace(0, 1, settings.max_bins), axis=0, method="lower").T
+    cuts[:, -1] = np.inf
+    bins = np.column_stack([np.searchsorted(cuts[c], inputs[:, c]) for c in range(columns)])
+
+    baseline = float(np.average(label, weights=weight))
+    residual = label - baseline
+    trees = []
+    for _ in range(settings.trees):
+        drawn = weight * (random.random(rows) < settings.row_sampling)
+        offered = random.permutation(columns)[: max(1, round(columns * settings.column_sampling))]
+        node = np.zeros(rows, dtype=np.int64)
+        features, thresholds = [], []
+        for depth in range(settings.max_depth):
+            choice, last_left = _best_splits(bins[:, offered], node, 2**depth, residual, drawn, settings)
+            feature = offered[choice]
+            features += feature.tolist()
+            thresholds += cuts[feature, last_left].tolist()
+            node = 2 * node + (bins[np.arange(rows), feature[node]] > last_left[node])
+        sums = (np.bincount(node, term, len(features) + 1) for term in (weight * residual, weight))
+        leaves = settings.learning_rate * _leaf_value(*sums, settings)
+        residual -= leaves[node]
+        trees.append({"features": features, "thresholds": thresholds, "leaves": leaves.tolist()})
+    return baseline, trees
+
+
+def _leaf_value(residual: np.ndarray, weight: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
+    shrunk = np.sign(residual) * np.maximum(np.abs(residual) - settings.l1_penalty, 0)
+    return shrunk / np.maximum(weight + settings.l2_penalty, _TINY)
+
+
+def _best_splits(
+    bins: np.ndarray,
+    node: np.ndarray,
+    nodes: int,
+    residual: np.ndarray,
+    weight: np.ndarray,
+    settings: SimpleNamespace,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node of a level, the column to split on and the last bin that goes left."""
+    columns = bins.shape[1]
+    shape = (nodes, columns, settings.max_bins)
+    cell = ((node[:, None] * columns + np.arange(columns)) * settings.max_bins + bins).ravel()
+    left = np.array(
+        [
+            np.bincount(cell, np.repeat(term, columns), np.prod(shape)).reshape(shape).cumsum(axis=2)
+            for term in (weight * residual, weight)
+        ]
+    )
+    whole = left[..., -1:]
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return _leaf_value(*sums, settings) ** 2 * (sums[1] + settings.l2_penalty)
+
+    gain = (merit(left) + merit(whole - left) - merit(whole)).reshape(nodes, -1)
+    column, last_left = np.divmod(gain.argmax(axis=1), settings.max_bins)
+    return column, np.where(gain.max(axis=1) > _TINY, last_left, settings.max_bins - 1)
