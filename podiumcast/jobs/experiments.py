@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import concurrently, materialize, new_folder
 from podiumcast.jobs.evaluate import score_outcomes
-from podiumcast.jobs.train import stored_history
 from podiumcast.model.boosting import fit_trees, score
 from podiumcast.model.diagnostics import permutation_importance, staged_mae, staged_rmse, with_intervals
 from podiumcast.model.features import Lookups, after_qualifying, finished
@@ -23,6 +22,7 @@ from podiumcast.operators.metrics import error_measures, forecast_quality, posit
 from podiumcast.operators.profiling import summarize_each
 from podiumcast.operators.relational import summarize
 from podiumcast.operators.upcoming import in_season
+from podiumcast.plans.model_inputs import stored_history
 from podiumcast.schemas import ENTRY, ENTRY_KEY, RACE
 from podiumcast.settings import CURRENT_SEASON
 from podiumcast.sources.dataset import Dataset, save_table

@@ -1,0 +1,52 @@
+"""Try a job on new data in one call, before paying for a full model.
+
+A trial runs the real job on all the data. It trains a small model first where the job needs one,
+and writes into new folders inside ``spark.checkpoint.dir``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from podiumcast.jobs.all_stages import run_all_stages
+from podiumcast.jobs.evaluate import evaluate_model
+from podiumcast.jobs.forecast import forecast_podiums, forecast_race
+from podiumcast.jobs.train import train_from_season_folders, train_model, train_position_model
+from podiumcast.model.settings import COMPACT, PREVIEW
+from podiumcast.settings import CURRENT_SEASON
+from podiumcast.streaming.learning import stream_forecasts
+
+
+def try_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the first trees of the full model, and score the training rows with them."""
+    return train_position_model(spark, data_dir, settings=PREVIEW)
+
+
+def try_training_from_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a compact model on the season folders, and return its error on each."""
+    return train_from_season_folders(spark, data_dir, settings=COMPACT)
+
+
+def try_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate a compact model race by race."""
+    return evaluate_model(spark, data_dir, train_model(spark, data_dir, settings=COMPACT))["races"]
+
+
+def try_podium_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast all remaining podiums with a compact model."""
+    return forecast_podiums(spark, data_dir, train_model(spark, data_dir, settings=COMPACT))
+
+
+def try_next_race_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the field of each championship's next event with a compact model."""
+    model_dir = train_model(spark, data_dir, settings=COMPACT)
+    return forecast_race(spark, data_dir, model_dir, choice=1)["field"]
+
+
+def try_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream this season's forecasts with a compact model of the earlier seasons."""
+    model_dir = train_model(spark, data_dir, settings=COMPACT, last_season=CURRENT_SEASON - 1)
+    return stream_forecasts(spark, data_dir, model_dir)
+
+
+def try_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all five stages with a compact model."""
+    return run_all_stages(spark, data_dir, settings=COMPACT)

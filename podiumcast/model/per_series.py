@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumcast.execution import concurrently, materialize, spread
@@ -100,13 +100,8 @@ class SeriesModels:
         Rows of a championship without a model are left out.
         """
         matrix = attach(self.lookups.apply(spread(rows)), self.forests, SERIES, "inner")
-        walk = F.expr(f"""
-            aggregate(trees, baseline_position, (position, tree) -> position + tree.leaves[
-                aggregate(array_repeat(0, {self.settings.max_depth}), 0, (node, level) ->
-                    2 * node + if(inputs[tree.features[node]] <= tree.thresholds[node], 1, 2))
-                - size(tree.features)])""")
-        small = matrix.where("trees IS NOT NULL").withColumn("inputs", feature_array())
-        parts = [small.withColumn("predicted_position", walk).drop("inputs")] + [
+        small = matrix.where("trees IS NOT NULL")
+        parts = [small.withColumn("predicted_position", _forest_score(self.settings.max_depth))] + [
             score(trees, _of_series(matrix, series), "predicted_position")
             for series, trees in self.large.items()
         ]
@@ -117,6 +112,24 @@ def _of_series(rows: DataFrame, series_id: int) -> DataFrame:
     return rows.where(F.col("series_id") == series_id)
 
 
+def _forest_score(depth: int) -> Column:
+    """The baseline plus the leaf that a row reaches in each of its championship's ``trees``."""
+
+    def leaf(tree: Column, inputs: Column) -> Column:
+        def step(node: Column, _level: Column) -> Column:
+            goes_right = inputs[tree.features[node]] > tree.thresholds[node]
+            return 2 * node + 1 + goes_right.cast("int")
+
+        node = F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), step)
+        return tree.leaves[node - F.size(tree.features)]
+
+    def total(inputs: Column) -> Column:
+        return F.aggregate("trees", "baseline_position", lambda sum_, tree: sum_ + leaf(tree, inputs))
+
+    # Bound as a lambda's argument, the feature array is built once per row and not once per step.
+    return F.transform(F.array(feature_array()), total)[0]
+
+
 def _fit_in_tasks(rows: DataFrame, settings: ModelSettings) -> DataFrame:
     plain_settings = SimpleNamespace(**asdict(settings))
 

@@ -20,8 +20,11 @@ class ModelSettings:
 
 FULL = ModelSettings()
 
-# Every level of every tree is one pass over the data. Few trees with long steps come close to the
-# full model at a hundredth of the passes, which suits experiments that fit many models.
+# Every level of every tree is one pass over the data, so the full model takes 4,800 of them. The
+# first tree enters at full weight, which makes the full model's first 20 trees a usable preview.
+PREVIEW = ModelSettings(trees=20)
+
+# Few shallow trees with long steps, for trials and for experiments that fit many models.
 COMPACT = ModelSettings(trees=10, max_depth=4, learning_rate=0.25)
 
 # One championship has few rows, so its trees are shallow. They cost no extra passes.

@@ -20,6 +20,7 @@ from podiumcast.settings import SMOOTHING
 MAX_CELLS_PER_TASK = 1_000_000
 
 _EFFECT = (*SERIES, "kind", "name")
+_CELLS_PER_BATCH = 5_000
 _MAX_STEPS = 10_000
 # Solving stops when the squared residual has shrunk to this share of its first value.
 _CONVERGED = 1e-24
@@ -40,57 +41,60 @@ def driver_and_team_strength(
     )
     sizes = summarize(cells, SERIES, size="count(*)", positions="sum(positions)", total="sum(total)")
     overall = summarize(
-        sizes, [], mean="sum(total) / sum(positions)", largest="coalesce(max(size), 0)"
+        sizes,
+        [],
+        mean="sum(total) / sum(positions)",
+        cells="coalesce(sum(size), 0)",
+        largest="coalesce(max(size), 0)",
     ).first()
     mean = F.lit(overall.mean).cast("double")
     cells = cells.withColumn("surplus", F.col("total") - F.col("positions") * mean)
+    batches = 1 + overall.cells // _CELLS_PER_BATCH
 
     if overall.largest <= max_cells_per_task:
-        effects = _solve_in_tasks(cells, penalty)
+        effects = _solve_in_tasks(cells, penalty, batches)
     else:
         sized = attach(cells, sizes.select(*SERIES, "size"), SERIES)
         fits = F.col("size") <= max_cells_per_task
-        effects = _solve_in_tasks(sized.where(fits), penalty).unionByName(
+        effects = _solve_in_tasks(sized.where(fits), penalty, batches).unionByName(
             _solve_with_joins(sized.where(~fits), penalty)
         )
     return effects.select(*_EFFECT, "positions", (mean + F.col("effect")).alias("strength"))
 
 
-def _solve_in_tasks(cells: DataFrame, penalty: float) -> DataFrame:
-    def solve(series: pd.DataFrame) -> pd.DataFrame:
-        driver, drivers = pd.factorize(series["driver_number"])
-        team, teams = pd.factorize(series["team_name"])
-        own = np.concatenate([driver, team + len(drivers)])
-        partner = np.roll(own, len(series))
-        shared = np.tile(series["positions"], 2)
-        positions = np.bincount(own, shared)
-        diagonal = positions + penalty
+def _solve_in_tasks(cells: DataFrame, penalty: float, batches: int) -> DataFrame:
+    """Solve whole championships in batches, since one alone is too small to be worth a call."""
 
-        effect = np.zeros_like(diagonal)
-        residual = np.bincount(own, np.tile(series["surplus"], 2))
+    def solve(batch: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat(
+            batch.assign(kind=kind, name=batch[column])
+            for kind, column in [("driver", "driver_number"), ("team", "team_name")]
+        )
+        by_effect = ends.groupby(list(_EFFECT), sort=False)
+        effects = by_effect[["positions", "surplus"]].sum().reset_index()
+        own = by_effect.ngroup().to_numpy()
+        partner = np.roll(own, len(batch))
+        shared = ends["positions"].to_numpy()
+        diagonal = effects["positions"].to_numpy() + penalty
+
+        effect = np.zeros(len(effects))
+        residual = effects.pop("surplus").to_numpy(copy=True)
         direction = residual / diagonal
-        error = first_error = residual @ direction
+        error = first_error = (residual * direction).sum()
         for _ in range(_MAX_STEPS):
             if error <= first_error * _CONVERGED:
-                return pd.DataFrame(
-                    {
-                        "series_id": series["series_id"].iloc[0],
-                        "kind": ["driver"] * len(drivers) + ["team"] * len(teams),
-                        "name": [*drivers, *teams],
-                        "positions": positions.astype("int64"),
-                        "effect": effect,
-                    }
-                )
+                return effects.assign(effect=effect)
             pull = diagonal * direction + np.bincount(own, shared * direction[partner])
-            step = error / (direction @ pull)
+            step = error / (direction * pull).sum()
             effect += step * direction
             residual -= step * pull
-            previous_error, error = error, residual @ (residual / diagonal)
+            previous_error, error = error, (residual * residual / diagonal).sum()
             direction = residual / diagonal + error / previous_error * direction
         raise ArithmeticError("Driver and team effects did not converge")
 
     schema = "series_id bigint, kind string, name string, positions bigint, effect double"
-    return cells.groupBy(*SERIES).applyInPandas(solve, schema)
+    batched = cells.withColumn("batch", F.pmod(F.xxhash64(*SERIES), F.lit(batches)))
+    return batched.groupBy("batch").applyInPandas(solve, schema)
 
 
 def _solve_with_joins(cells: DataFrame, penalty: float) -> DataFrame:

@@ -41,7 +41,7 @@ def tally(results: DataFrame, keys: Iterable[str]) -> DataFrame:
 def _as_form(totals: DataFrame, keys: Iterable[str], extra_starts: int = 0) -> DataFrame:
     return totals.selectExpr(
         *keys,
-        "starts AS races_so_far",
+        "coalesce(starts, 0) AS races_so_far",
         "coalesce(points_sum, 0) AS points_so_far",
         "try_divide(position_sum, finishes) AS avg_position_so_far",
         f"try_divide(wins, starts + {extra_starts}) AS win_rate_so_far",

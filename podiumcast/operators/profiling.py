@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from podiumcast.execution import materialize
 from podiumcast.functions.numbers import finite
 from podiumcast.operators.panel import count_where, counted
 from podiumcast.operators.relational import attach, summarize
@@ -115,9 +116,8 @@ def histograms(cells: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BINS)
     column is centred in a range of width 1. Empty bins are listed.
     """
     group = [*by, "column_name"]
-    values = summarize(
-        counted(cells).where(finite("value").isNotNull()), [*group, "value"], copies="sum(copies)"
-    )
+    present = counted(cells).where(finite("value").isNotNull())
+    values = materialize(summarize(present, [*group, "value"], copies="sum(copies)"))
     margin = "if(min(value) = max(value), 0.5, 0)"
     ranges = summarize(values, group, lo=f"min(value) - {margin}", hi=f"max(value) + {margin}")
     bin_number = f"int(least({bins - 1}, floor(try_divide({bins} * (value - lo), hi - lo))) + 1)"

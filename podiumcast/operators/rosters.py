@@ -1,10 +1,10 @@
 """Who drove for whom, and under which names, from season to season."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize
+from podiumcast.functions.names import plain_spelling
 from podiumcast.operators.components import connected_components
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.operators.upcoming import in_season
@@ -67,7 +67,7 @@ def team_lineages(features: DataFrame) -> DataFrame:
     )
     names = materialize(
         summarize(seats, _TEAM, first_season="min(season)", last_season="max(season)").withColumn(
-            "spelling", _plain_spelling("team_name")
+            "spelling", plain_spelling("team_name")
         )
     )
     roots = connected_components(_renamings(seats, names), SERIES)
@@ -79,16 +79,6 @@ def team_lineages(features: DataFrame) -> DataFrame:
     )
 
 
-def _plain_spelling(column: str) -> Column:
-    """A name in composed Unicode form, trimmed and in lower case. Spark cannot compose text."""
-
-    @F.pandas_udf("string")
-    def plain(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.strip(" ").str.lower()
-
-    return plain(column)
-
-
 def _renamings(seats: DataFrame, names: DataFrame) -> DataFrame:
     """Edges between the spellings of a name that ended and one that took over its drivers.
 

@@ -16,7 +16,7 @@ def compare_headers(sheets: DataFrame, seasons: DataFrame) -> DataFrame:
     A championship with a single season has nothing to compare.
     """
     years = summarize(seasons, SERIES, years="collect_set(season)").where("size(years) > 1")
-    names = sheets.select(*SEASON, F.explode("header").alias("column_name"))
+    names = sheets.select(*SEASON, F.expr("explode(array_distinct(header)) AS column_name"))
     present = summarize(names, [*SERIES, "column_name"], present="collect_set(season)")
     return (
         attach(present, years, SERIES, "inner")
@@ -42,7 +42,9 @@ def inferred_types(sheets: DataFrame) -> DataFrame:
     cells = (
         sheets.withColumn("columns", columns)
         .select(*file, "columns", F.explode_outer(csv_records(F.col("lines"))).alias("fields"))
-        .selectExpr(*file, "fields", "inline(columns)")
+        # A plain inline would add a filter on the array that Spark evaluates once more at the scan.
+        .selectExpr(*file, "fields", "inline_outer(columns)")
+        .where("place IS NOT NULL")
         .selectExpr("*", "get(fields, place) AS field")
         .selectExpr(
             "*",

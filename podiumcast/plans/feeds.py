@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumcast.execution import materialize
 from podiumcast.operators import laps as lap_ops
 from podiumcast.operators import telemetry as telemetry_ops
 from podiumcast.operators.calendar import completed_events, distinct_races, is_recent, race_coverage
 from podiumcast.operators.form import fill_cold_start, form_before_race
 from podiumcast.operators.profiling import quantiles
 from podiumcast.operators.qualifying import identities
-from podiumcast.operators.relational import attach, found_in, summarize
+from podiumcast.operators.relational import attach, summarize
 from podiumcast.operators.results import latest_delivery
 from podiumcast.schemas import ENTRY, RACE
 from podiumcast.settings import AS_OF
@@ -18,38 +19,36 @@ from podiumcast.sources.feeds import read_schedule
 from podiumcast.sources.tables import read_table
 
 
-def _timed_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lap_ops.timed_laps(read_table(spark, data_dir, "quali_laps"))
-
-
 def lap_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap's times in seconds, and how many of its four durations could not be read."""
     unreadable = " + ".join(
         f"int({text} IS NOT NULL AND {seconds} IS NULL)" for seconds, text in lap_ops.DURATIONS.items()
     )
-    return _timed_laps(spark, data_dir).selectExpr(
+    return lap_ops.with_seconds(read_table(spark, data_dir, "quali_laps")).selectExpr(
         *ENTRY, "lap_number", *lap_ops.DURATIONS, f"{unreadable} AS unreadable"
     )
 
 
 def quick_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps strictly under 107% of their session's fastest, with that fastest time."""
-    quick = lap_ops.quick_laps(_timed_laps(spark, data_dir))
-    return quick.selectExpr(*ENTRY, "lap_number", "lap_s", "fastest_micros / 1e6 AS fastest_s")
+    quick = lap_ops.quick_laps(read_table(spark, data_dir, "quali_laps"))
+    return quick.selectExpr(
+        *ENTRY, "lap_number", "lap_micros / 1e6 AS lap_s", "fastest_micros / 1e6 AS fastest_s"
+    )
 
 
 def qualifying_bests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's best lap, best sectors and number of quick laps."""
-    return lap_ops.best_times(lap_ops.quick_laps(_timed_laps(spark, data_dir)))
+    return lap_ops.best_times(lap_ops.quick_laps(read_table(spark, data_dir, "quali_laps")))
 
 
 def top_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each entry with a quick lap: when it was on track, and its top speed in that time."""
-    laps = _timed_laps(spark, data_dir)
-    spans = lap_ops.lap_spans(laps)
+    laps = lap_ops.timed_laps(read_table(spark, data_dir, "quali_laps"))
+    entries = lap_ops.with_pace(materialize(lap_ops.lap_spans(laps, lap_micros="min(lap_micros)")))
+    spans = entries.where("is_quick").select(*ENTRY, "span_start", "span_end")
     samples = telemetry_ops.samples_on_track(read_table(spark, data_dir, "car_telemetry"), spans)
-    contenders = found_in(spans, lap_ops.quick_laps(laps), ENTRY)
-    return contenders.join(telemetry_ops.top_speeds(samples), list(ENTRY), "left").fillna(0, ["samples"])
+    return spans.join(telemetry_ops.top_speeds(samples), list(ENTRY), "left").fillna(0, ["samples"])
 
 
 def driver_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,15 @@ def apply_target_encodings(spark: SparkSession, data_dir: str, season: int = CUR
     return encoded.select(*ENTRY, "event_enc", "team_enc", "event_unseen", "team_unseen")
 
 
+def stored_history(spark: SparkSession, data_dir: str, last_season: int | None = None) -> DataFrame:
+    """The panel with form and weights, up to and including ``last_season`` if one is given."""
+    rows = panel(*read_store(spark, data_dir))
+    return race_history(rows if last_season is None else rows.where(F.col("season") <= last_season))
+
+
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every panel row: the 15 features, the target and the recency weight."""
-    history = race_history(panel(*read_store(spark, data_dir)))
+    history = stored_history(spark, data_dir)
     matrix = Lookups.fit(history).apply(history)
     return matrix.select(*ENTRY, *MODEL_FEATURES, "finish_position", "sample_weight")
 

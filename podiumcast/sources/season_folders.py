@@ -68,15 +68,19 @@ def read_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file, from the table ``season_files`` or from the folders themselves.
 
     Folders lie at ``series_<id>/season_<year>``. A single championship may leave out the first
-    level, and then has the id 0.
+    level, and then has the id 0. Spark does not scan files of zero bytes, so on disk such a file
+    counts as absent.
     """
     if has_table(spark, data_dir, "season_files"):
         return read_table(spark, data_dir, "season_files")
-    if any(name.startswith("series_") for name in Location(spark, data_dir).listing()):
+    names = Location(spark, data_dir).listing()
+    if any(name.startswith("series_") for name in names):
         folders = f"{data_dir}/series_*/*"
         series = "try_cast(substr(element_at(parts, -3), length('series_') + 1) AS bigint)"
-    else:
+    elif any(name.startswith("season_") for name in names):
         folders, series = f"{data_dir}/*", "0L"
+    else:
+        raise FileNotFoundError(f"No stored tables or season folders in {data_dir}")
     files = spark.read.format("binaryFile").load(f"{folders}/*.csv")
     return (
         files.withColumn("parts", F.split("path", "/"))

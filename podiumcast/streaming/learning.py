@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumcast.execution import new_folder
-from podiumcast.jobs.train import train_model
 from podiumcast.model.features import after_qualifying, finished
 from podiumcast.model.position import PositionModel
-from podiumcast.model.settings import COMPACT
 from podiumcast.operators.ranking import lowest_per_driver, ranked_field
 from podiumcast.operators.relational import found_in
 from podiumcast.operators.upcoming import in_season
@@ -61,11 +59,3 @@ def stream_forecasts(
 
     features = stream_table(spark, data_dir, "stored_features", files_per_batch)
     return keep_current(table, in_season(features, season), apply)
-
-
-def train_and_stream_forecasts(
-    spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON
-) -> DataFrame:
-    """Train and save a compact model on the earlier seasons, then run ``stream_forecasts``."""
-    model_dir = train_model(spark, data_dir, settings=COMPACT, last_season=season - 1)
-    return stream_forecasts(spark, data_dir, model_dir, season=season)
