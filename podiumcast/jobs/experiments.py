@@ -123,13 +123,13 @@ def before_after_qualifying(
     earlier, held_out = _split(spark, data_dir, season)
     model = PositionModel.fit(earlier, settings)
     informed = materialize(
-        model.predict(finished(held_out), "predicted_after").select(*held_out.columns, "predicted_after")
+        model.predict(held_out, "predicted_after").select(*held_out.columns, "predicted_after")
     )
     blind = without_grid(expected_qualifying(informed, earlier, RACE))
     outcome = [*ENTRY, "finish_position", "baseline_position"]
     forecasts = ["predicted_before", "predicted_after"]
     scored = materialize(
-        model.with_baseline(model.predict(blind, "predicted_before")).select(*outcome, *forecasts)
+        model.with_baseline(model.predict(finished(blind), "predicted_before")).select(*outcome, *forecasts)
     )
     metrics = forecast_quality(scored.unpivot(outcome, forecasts, "forecast", "score"), ["forecast"], "score")
     save_table(metrics, output_dir or new_folder(spark, "before-after"), "metrics")
@@ -217,6 +217,7 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettin
     history = stored_history(spark, data_dir)
     matrix = materialize(Lookups.fit(history).apply(finished(history)))
     increases = permutation_importance(fit_trees(matrix, settings), matrix, settings.seed)
+    # This window sees one row per feature.
     order = Window.orderBy(F.desc("mae_increase"), "feature")
     return increases.withColumn("importance_rank", F.row_number().over(order))
 

@@ -15,7 +15,7 @@ from podiumcast.operators.relational import summarize
 
 # Fitting makes many short passes. Below the first size a task costs more than it computes; above
 # the second its binned rows no longer stay in memory.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize
 
+# For narrow rows of keys and numbers, this makes a broadcast of at most about 50 MB.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
     """One row per key, with a column for each named SQL aggregate."""
@@ -36,6 +39,15 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame | None:
+    """Count materialized, narrow rows: marked for broadcast if they are few enough, else None.
+
+    Spark learns a computed table's true size only after it has shuffled the other side of the
+    join. Where that side is a whole feed, counting first is far cheaper.
+    """
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else None
+
+
 def found_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return attach(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from podiumcast.operators import relational
 from podiumcast.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.comparison import sample_folder
@@ -43,6 +44,12 @@ def awkward(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def too_large_to_broadcast(monkeypatch):
+    """Send small tables down the paths that are meant for large ones."""
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     return str(tmp_path / "data")

@@ -54,7 +54,7 @@ def test_a_hot_key_is_split_even_between_groupings_on_the_same_key(spark, capsys
         assert "skew=true" in plan_of(above, capsys)
 
 
-def test_one_cars_samples_are_joined_in_many_tasks(spark):
+def test_one_cars_samples_are_joined_in_many_tasks(spark, too_large_to_broadcast):
     samples = spark.range(36_000).selectExpr(
         *ONE_CAR, "1 AS round_number", "timestamp_millis(id * 100) AS sampled_at", "300D AS speed"
     )
