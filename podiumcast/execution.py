@@ -1,5 +1,6 @@
 """Where intermediate results live, and how independent Spark actions run side by side."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -48,10 +49,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
+    """One task per core, unless that would give a task too few rows or too many."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_per_task))
+    return max(1, worthwhile, math.ceil(rows / most_per_task))
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6
 ) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+        try:
+            return [future.result() for future in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -83,6 +83,7 @@ def walk_forward_retraining(
     output_dir: str | None = None,
     season: int = CURRENT_SEASON,
     settings: ModelSettings = COMPACT,
+    rounds_at_once: int = 6,
 ) -> DataFrame:
     """Replay a season: predict each round with a model of everything that came before it.
 
@@ -105,7 +106,7 @@ def walk_forward_retraining(
             predictions.write(scored.withColumn("train_rows", F.lit(train_rows).cast("bigint")))
         return predictions.read()
 
-    rounds = concurrently(spark, [partial(replay, number) for number in sorted(sizes)])
+    rounds = concurrently(spark, [partial(replay, number) for number in sorted(sizes)], rounds_at_once)
     return reduce(DataFrame.unionByName, rounds, no_rows(spark, _ROUND_PREDICTIONS))
 
 

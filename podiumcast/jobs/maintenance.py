@@ -49,7 +49,9 @@ def repair_winner_flag(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     labels = read_store(spark, data_dir).labels
     repaired = labels.withColumns({"old_winner": F.col("winner"), "winner": winner_flag()})
-    save_table(repaired.select(*LABELS), output_dir or new_folder(spark, "labels"), "repaired_labels", BY_SEASON)
+    save_table(
+        repaired.select(*LABELS), output_dir or new_folder(spark, "labels"), "repaired_labels", BY_SEASON
+    )
     winners = summarize(repaired.where("winner = 1"), RACE, winners="count(DISTINCT driver_number)")
     return attach(repaired, winners, RACE).selectExpr(
         *ENTRY,

@@ -1,6 +1,9 @@
-"""The summary of the season folders' quality report in DuckDB's SQL."""
+"""What the profiling jobs return, in DuckDB's SQL."""
 
 from podiumcast.plans.common_sql import SHEETS, number_field, text_field
+from podiumcast.plans.quality_sql import RULE_VIOLATIONS
+
+PROFILE_STORE = RULE_VIOLATIONS
 
 _KEYS = f"""
     series_id, season, {text_field("DriverNumber")} AS car, {text_field("Season")} AS season_text,

@@ -1,13 +1,11 @@
 """Gradient-boosted trees over the whole cluster, with MLlib."""
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.execution import materialize
+from podiumcast.execution import materialize, task_count
 from podiumcast.functions.numbers import finite
 from podiumcast.model.features import feature_array
 from podiumcast.model.settings import ModelSettings
@@ -51,8 +49,7 @@ def fit_trees(matrix: DataFrame, settings: ModelSettings) -> GBTRegressionModel:
     rows, weight = folded.selectExpr("count(*)", "sum(weight)").first()
     if not rows:
         raise ValueError("There are no rows with a finishing position to learn from")
-    cores = matrix.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)), math.ceil(rows / _MAX_ROWS_PER_TASK))
+    tasks = task_count(matrix.sparkSession, rows, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
     place = F.xxhash64(*folded.columns)
     estimator = GBTRegressor(
         weightCol="weight",

@@ -12,22 +12,24 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, materialize, spread
+from podiumcast.execution import concurrently, materialize
 from podiumcast.model import small_trees
 from podiumcast.model.boosting import examples, fit_trees, score
 from podiumcast.model.bundle import Bundle, BundleError, load_bundle, save_bundle
 from podiumcast.model.features import Lookups, feature_array
 from podiumcast.model.settings import PER_SERIES, ModelSettings
 from podiumcast.operators.relational import attach, summarize
-from podiumcast.schemas import SERIES
+from podiumcast.schemas import SERIES, ddl
 
 MAX_ROWS_PER_TASK = 500_000
 
+_ROWS_PER_SCORING_BATCH = 20_000
 _FOREST_SCHEMA = """
     series_id bigint, baseline_position double,
     trees array<struct<features: array<int>, thresholds: array<double>, leaves: array<double>>>"""
@@ -99,37 +101,20 @@ class SeriesModels:
 
         Rows of a championship without a model are left out.
         """
-        matrix = attach(self.lookups.apply(spread(rows)), self.forests, SERIES, "inner")
-        small = matrix.where("trees IS NOT NULL")
-        parts = [small.withColumn("predicted_position", _forest_score(self.settings.max_depth))] + [
+        baselines = self.forests.select(*SERIES, "baseline_position")
+        matrix = materialize(attach(self.lookups.apply(rows), baselines, SERIES, "inner"))
+        small = matrix.where(~F.col("series_id").isin(list(self.large)))
+        parts = [_predict_in_tasks(small, self.forests)] + [
             score(trees, _of_series(matrix, series), "predicted_position")
             for series, trees in self.large.items()
         ]
-        return reduce(DataFrame.unionByName, parts).drop("trees")
+        return reduce(DataFrame.unionByName, parts)
 
 
 def _of_series(rows: DataFrame, series_id: int) -> DataFrame:
     return rows.where(F.col("series_id") == series_id)
 
 
-def _forest_score(depth: int) -> Column:
-    """The baseline plus the leaf that a row reaches in each of its championship's ``trees``."""
-
-    def leaf(tree: Column, inputs: Column) -> Column:
-        def step(node: Column, _level: Column) -> Column:
-            goes_right = inputs[tree.features[node]] > tree.thresholds[node]
-            return 2 * node + 1 + goes_right.cast("int")
-
-        node = F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), step)
-        return tree.leaves[node - F.size(tree.features)]
-
-    def total(inputs: Column) -> Column:
-        return F.aggregate("trees", "baseline_position", lambda sum_, tree: sum_ + leaf(tree, inputs))
-
-    # Bound as a lambda's argument, the feature array is built once per row and not once per step.
-    return F.transform(F.array(feature_array()), total)[0]
-
-
 def _fit_in_tasks(rows: DataFrame, settings: ModelSettings) -> DataFrame:
     plain_settings = SimpleNamespace(**asdict(settings))
 
@@ -142,3 +127,29 @@ def _fit_in_tasks(rows: DataFrame, settings: ModelSettings) -> DataFrame:
         return pd.DataFrame([{"series_id": series_id, "baseline_position": baseline, "trees": trees}])
 
     return rows.groupBy(*SERIES).applyInPandas(fit, _FOREST_SCHEMA)
+
+
+def _predict_in_tasks(matrix: DataFrame, forests: DataFrame) -> DataFrame:
+    """Deal each championship's materialized rows into small batches, each with a copy of its trees."""
+    sizes = summarize(matrix, SERIES, batches=f"ceil(count(*) / {_ROWS_PER_SCORING_BATCH})")
+    # A row's place in a checkpoint is the same when a task is retried, and differs between copies.
+    numbered = matrix.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    rows = attach(numbered, sizes, SERIES).select(
+        *matrix.columns, F.pmod("draw", "batches").alias("batch"), feature_array().alias("inputs")
+    )
+    copies = attach(forests, sizes, SERIES, "inner").selectExpr(
+        "series_id AS owner", "explode(sequence(0, batches - 1)) AS copy", "trees"
+    )
+
+    def predict(batch: pa.Table, forest: pa.Table) -> pa.Table:
+        scores = []
+        if len(batch):
+            inputs = batch["inputs"].combine_chunks().flatten().to_numpy().reshape(len(batch), -1)
+            baseline, trees = batch["baseline_position"][0].as_py(), forest["trees"][0].as_py()
+            scores = small_trees.predict(inputs, baseline, trees)
+        scored = batch.append_column("predicted_position", pa.array(scores, pa.float64()))
+        return scored.drop_columns(["batch", "inputs"])
+
+    schema = ddl({**dict(matrix.dtypes), "predicted_position": "double"})
+    together = rows.groupBy(*SERIES, "batch").cogroup(copies.groupBy("owner", "copy"))
+    return together.applyInArrow(predict, schema)

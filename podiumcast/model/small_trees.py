@@ -47,6 +47,19 @@ def boost(
     return baseline, trees
 
 
+def predict(inputs: np.ndarray, baseline: float, trees: list[dict]) -> np.ndarray:
+    """The baseline plus the leaf that each row reaches in each tree."""
+    features, thresholds, leaves = (
+        np.array([tree[part] for tree in trees]) for part in ("features", "thresholds", "leaves")
+    )
+    row, tree = np.ogrid[: len(inputs), : len(trees)]
+    node = np.zeros((len(inputs), len(trees)), dtype=np.int64)
+    inner_nodes = features.shape[1]
+    for _ in range(inner_nodes.bit_length()):
+        node = 2 * node + 1 + (inputs[row, features[tree, node]] > thresholds[tree, node])
+    return baseline + leaves[tree, node - inner_nodes].sum(axis=1)
+
+
 def _leaf_value(residual: np.ndarray, weight: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
     shrunk = np.sign(residual) * np.maximum(np.abs(residual) - settings.l1_penalty, 0)
     return shrunk / np.maximum(weight + settings.l2_penalty, _TINY)

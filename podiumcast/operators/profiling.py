@@ -15,6 +15,7 @@ from podiumcast.schemas import ENTRY
 from podiumcast.settings import MAX_GRID_POSITION, MAX_SPEED_KMH
 
 HISTOGRAM_BINS = 25
+TOP_DRIVERS = 10
 # Quantiles are off by at most one row in this many.
 QUANTILE_ACCURACY = 1000
 

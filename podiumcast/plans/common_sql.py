@@ -23,7 +23,8 @@ def _micros(text: str) -> str:
         f"('0' || regexp_extract({text}, {pattern}, {group}))::DECIMAL(24, 6) * {seconds}"
         for group, seconds in enumerate((86400, 3600, 60, 1), start=1)
     ]
-    return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN (({' + '.join(parts)}) * 1000000)::HUGEINT END"
+    total = " + ".join(parts)
+    return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN (({total}) * 1000000)::HUGEINT END"
 
 
 _PLACES = ("grid_position", "finish_position", "points")
@@ -46,7 +47,8 @@ SCHEDULE = """
     schedule AS (
         SELECT *, 'fresh' AS source FROM event_schedule
         UNION ALL BY NAME
-        SELECT *, 'stored' AS source FROM stored_schedule ANTI JOIN event_schedule USING (series_id, season))"""
+        SELECT *, 'stored' AS source FROM stored_schedule
+        ANTI JOIN event_schedule USING (series_id, season))"""
 
 CALENDAR = f"""{SCHEDULE},
     calendar AS (

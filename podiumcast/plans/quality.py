@@ -8,8 +8,6 @@ from podiumcast.operators.panel import counted_panel, misaligned_entries, panel
 from podiumcast.schemas import RESULT, SEASON
 from podiumcast.sources.store import read_store
 
-TOP_DRIVERS = 10
-
 _NUMERIC_LABELS = ("grid_position", "finish_position", "points", "winner")
 
 
@@ -55,7 +53,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_matrix(rows, ["season"], profiling.numeric_columns(rows))
 
 
-def driver_appearances(spark: SparkSession, data_dir: str, top: int = TOP_DRIVERS) -> DataFrame:
+def driver_appearances(spark: SparkSession, data_dir: str, top: int = profiling.TOP_DRIVERS) -> DataFrame:
     """The most frequent drivers of each season, to spot missing or doubled entries."""
     rows = counted_panel(*read_store(spark, data_dir))
     frequent = profiling.appearances(rows, SEASON, "abbreviation", top)

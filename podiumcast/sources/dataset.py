@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, materialize
-from podiumcast.operators.relational import absent_from, found_in
+from podiumcast.execution import concurrently, materialize, task_count
+from podiumcast.operators.relational import absent_from, found_in, summarize
 from podiumcast.schemas import ENTRY, Schema, ddl
 from podiumcast.sources.filesystem import Location, ScratchFolder
 from podiumcast.sources.tables import CSV_DIALECT, no_rows, read_csv
@@ -23,14 +23,16 @@ BY_SEASON_AND_BLOCK: Layout = {"season": "season", "series_block": "series_id di
 
 # Up to this many partitions are named to the scan, which then skips the files of all others.
 _MAX_NAMED_PARTITIONS = 10_000
+_MIN_ROWS_PER_TASK = 500
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The table ``name`` inside an output folder. Nothing else in that folder is ever touched.
+    """The table ``name`` inside an output folder, used by one job at a time.
 
-    A dataset has one writer at a time. Until its first write has finished it holds the ``initial``
-    rows, or none.
+    Until its first write has finished it holds the ``initial`` rows, or none. It refuses to write
+    over anything that it did not create.
     """
 
     spark: SparkSession
@@ -107,10 +109,20 @@ class Dataset:
         paths = ", ".join(repr("/".join(map(str, partition))) for partition in named)
         return stored.where(f"concat_ws('/', {', '.join(self.layout)}) IN ({paths})")
 
+    def _claim_path(self) -> None:
+        claim = Location(self.spark, f"{self.folder}/_datasets/{self.name}")
+        if not claim.exists():
+            if Location(self.spark, self.path).exists():
+                raise FileExistsError(f"{self.path} was not written by this library")
+            claim.touch()
+
     def _overwrite(self, rows: DataFrame) -> None:
+        self._claim_path()
         writer = self._clustered(self._with_partitions(rows.select(*self.schema))).write
         if self.layout:
-            writer = writer.partitionBy(*self.layout).option("partitionOverwriteMode", "dynamic")
+            # A first write has no partitions to keep, only perhaps the remains of a stopped one.
+            mode = "dynamic" if self.is_written() else "static"
+            writer = writer.partitionBy(*self.layout).option("partitionOverwriteMode", mode)
         if self.file_format == "csv":
             writer = writer.options(**CSV_DIALECT, lineSep="\n")
         writer.mode("overwrite").format(self.file_format).save(self.path)
@@ -122,9 +134,13 @@ class Dataset:
             return rows
         if "series_id" not in self.layout:
             return rows.hint("rebalance", *self.layout)
-        # With a folder per championship the cost lies in opening files, not in bytes, so the
-        # tasks must not be merged by size. Ranges of entries still split an oversized season.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # With a folder per championship the cost lies in opening files and not in bytes, so even
+        # few rows are shared out among tasks. Ranges of entries split an oversized season.
+        sizes = summarize(rows, self.layout, size="count(*)")
+        total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+        tasks = task_count(self.spark, total, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+        if largest <= _MAX_ROWS_PER_TASK:
+            return rows.repartition(tasks, *self.layout)
         return rows.repartitionByRange(tasks, *(key for key in ENTRY if key in self.schema))
 
     def _overwrite_from(self, staged: Location) -> None:

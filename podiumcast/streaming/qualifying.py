@@ -16,7 +16,10 @@ from podiumcast.streaming.runner import FILES_PER_BATCH, keep_current, live_tabl
 def stream_top_speeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep each car's top speed within its laps, and when it was reached. State: a row per entry."""
+    """Keep each car's top speed within its laps, and when it was reached.
+
+    The laps are read once at the start, so they must land no later than their telemetry.
+    """
     spans = materialize(lap_spans(read_table(spark, data_dir, "quali_laps")))
     telemetry = stream_table(spark, data_dir, "car_telemetry", files_per_batch)
     records = speed_records(samples_on_track(telemetry, spans))

@@ -41,10 +41,14 @@ def test_the_model_beats_the_mean_on_a_season_that_it_has_not_seen(spark, larger
     assert_same_rows(scored[outcome].values, panel.query("season == 2026")[outcome].values)
     assert np.allclose(scored.baseline_position, panel.query("season < 2026").finish_position.mean())
     assert mae(scored, "predicted_position") <= 0.9 * mae(scored, "baseline_position")
-    assert spark.read.parquet(f"{output_dir}/metrics").first().mae == pytest.approx(mae(scored, "predicted_position"))
+    assert spark.read.parquet(f"{output_dir}/metrics").first().mae == pytest.approx(
+        mae(scored, "predicted_position")
+    )
 
 
-@pytest.mark.parametrize("study", [experiments.holdout_season_evaluation, experiments.walk_forward_retraining])
+@pytest.mark.parametrize(
+    "study", [experiments.holdout_season_evaluation, experiments.walk_forward_retraining]
+)
 def test_a_result_never_changes_the_forecast_of_its_own_or_an_earlier_round(spark, sample, data_dir, study):
     copy_store(sample, data_dir, 2, finish_position=19.0, points=3.0)
     original, changed = (
@@ -89,7 +93,9 @@ def test_a_reloaded_model_gives_the_same_scores(spark, larger_sample):
     assert mae(paired, "score_after") < mae(paired, "usual")
 
 
-def test_qualifying_improves_the_forecast_and_is_unknown_before_it(spark, larger_sample, data_dir, output_dir):
+def test_qualifying_improves_the_forecast_and_is_unknown_before_it(
+    spark, larger_sample, data_dir, output_dir
+):
     scored = experiments.before_after_qualifying(spark, larger_sample, output_dir, settings=TINY)
     rows = scored.toPandas()
     assert mae(rows, "predicted_after") < mae(rows, "predicted_before") < mae(rows, "baseline_position")
@@ -108,7 +114,9 @@ def test_tuning_chooses_and_saves_the_lowest_validation_error(spark, sample, out
     results = results.sort_values(["mae", "max_depth", "rate_percent"])
     assert list(results.chosen) == [True, False, False, False]
     best, panel = results.iloc[0], finished_panel(sample)
-    assert (best.train_rows, best.validation_rows) == ((panel.season < 2025).sum(), (panel.season == 2025).sum())
+    assert (best.train_rows, best.validation_rows) == (
+        (panel.season < 2025).sum(), (panel.season == 2025).sum()
+    )
     assert best.mae <= 0.9 * best.baseline_mae
     expected = replace(TINY, max_depth=best.max_depth, learning_rate=best.rate_percent / 100)
     assert experiments.load_tuned_settings(spark, output_dir) == expected
@@ -126,7 +134,9 @@ def test_the_learning_curve_ends_at_the_whole_models_error(spark, sample):
 
 def test_the_grid_matters_most_and_a_constant_feature_not_at_all(spark, sample, data_dir):
     for name in ("stored_features", "stored_labels"):
-        land(data_dir, name, [row | {"q_quicklaps": 3} for row in run_sql(f"FROM {name}", sample).to_pylist()])
+        land(
+            data_dir, name, [row | {"q_quicklaps": 3} for row in run_sql(f"FROM {name}", sample).to_pylist()]
+        )
     ranking = experiments.feature_importance(spark, data_dir).toPandas().set_index("feature")
     assert set(ranking.index) == set(MODEL_FEATURES)
     assert (ranking.train_rows == len(finished_panel(sample))).all()

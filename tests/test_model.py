@@ -128,7 +128,9 @@ def test_evaluation_reports_each_race_and_their_total(spark, larger_sample, mode
               FROM ({quality_sql.JOIN_FEATURES_LABELS})
               WHERE season IN (2024, 2025) AND finish_position IS NOT NULL GROUP BY ALL)
         GROUP BY ALL"""
-    assert_same_rows(report["races"].select(*RACE, "scored_rows", "actual_podium"), run_sql(actual, larger_sample))
+    assert_same_rows(
+        report["races"].select(*RACE, "scored_rows", "actual_podium"), run_sql(actual, larger_sample)
+    )
 
     races, overall = report["races"].toPandas(), report["overall"].first()
     assert (races.mae <= races.rmse).all()
@@ -138,7 +140,9 @@ def test_evaluation_reports_each_race_and_their_total(spark, larger_sample, mode
     assert overall.mae <= 0.75 * overall.baseline_mae
 
 
-def test_podiums_cover_the_remaining_events_and_favour_good_drivers(spark, larger_sample, model_dir, recent_positions):
+def test_podiums_cover_the_remaining_events_and_favour_good_drivers(
+    spark, larger_sample, model_dir, recent_positions
+):
     podiums = forecast.forecast_podiums(spark, larger_sample, model_dir).toPandas()
     entries = run_sql(model_inputs_sql.RACE_ENTRY_LISTS, larger_sample).to_pandas()
     sizes = entries.groupby(list(EVENT)).driver_number.nunique()
@@ -146,7 +150,8 @@ def test_podiums_cover_the_remaining_events_and_favour_good_drivers(spark, large
         podiums[[*EVENT, "podium_rank", "field_size"]].values,
         [(*event, rank + 1, size) for event, size in sizes.items() for rank in range(min(3, size))],
     )
-    assert podiums.sort_values("podium_rank").groupby(list(EVENT)).expected_position.is_monotonic_increasing.all()
+    in_order = podiums.sort_values("podium_rank").groupby(list(EVENT))
+    assert in_order.expected_position.is_monotonic_increasing.all()
     chosen, field = (rows.merge(recent_positions).finish_position.mean() for rows in (podiums, entries))
     assert chosen < field - 2
 
@@ -156,8 +161,11 @@ def test_a_chosen_race_ranks_its_whole_field(spark, larger_sample, model_dir, re
     expected = f"""
         SELECT DISTINCT series_id, driver_number, event_name, races_so_far, points_so_far
         FROM ({model_inputs_sql.RACE_ENTRY_LISTS})
-        SEMI JOIN (FROM ({model_inputs_sql.REMAINING_EVENTS}) WHERE menu_number = 2) USING (series_id, event_name)"""
-    assert_same_rows(tables["field"].drop("expected_position", "predicted_rank"), run_sql(expected, larger_sample))
+        SEMI JOIN (FROM ({model_inputs_sql.REMAINING_EVENTS}) WHERE menu_number = 2)
+        USING (series_id, event_name)"""
+    assert_same_rows(
+        tables["field"].drop("expected_position", "predicted_rank"), run_sql(expected, larger_sample)
+    )
 
     field = tables["field"].toPandas().sort_values(["expected_position", "driver_number"])
     assert (field.groupby("series_id").cumcount() + 1 == field.predicted_rank).all()
@@ -194,7 +202,8 @@ def test_a_whole_run_resumes_at_the_stage_that_was_stopped(spark, sample, output
         all_stages.run_all_stages(spark, sample, output_dir, settings=TINY)
     for finished in ("refresh_season_datasets", "profile_store", "train_model"):
         monkeypatch.setattr(all_stages, finished, lambda *arguments: pytest.fail("A stage ran twice"))
-    stages = all_stages.run_all_stages(spark, sample, output_dir, settings=TINY).orderBy("stage_order").collect()
+    receipts = all_stages.run_all_stages(spark, sample, output_dir, settings=TINY)
+    stages = receipts.orderBy("stage_order").collect()
 
     entry = f"DISTINCT ({', '.join(ENTRY)})"
     counts = f"""

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from podiumcast.jobs.train import train_model_per_series
-from podiumcast.model import small_trees
+from podiumcast.model import per_series, small_trees
 from podiumcast.model.bundle import BundleError
 from podiumcast.model.per_series import SeriesModels
 from podiumcast.model.settings import PER_SERIES
@@ -21,9 +21,12 @@ from tests.comparison import assert_same_rows, run_sql
 def test_a_single_tree_finds_the_best_split_and_shrinks_its_leaves():
     inputs = np.array([[5.0, 1.0], [7.0, 2.0], [5.0, 3.0], [7.0, 4.0]])
     settings = replace(PER_SERIES, trees=1, max_depth=1, learning_rate=1, row_sampling=1, column_sampling=1)
-    fitted = small_trees.boost(inputs, np.array([0.0, 0.0, 8.0, 8.0]), np.ones(4), SimpleNamespace(**asdict(settings)))
+    fitted = small_trees.boost(
+        inputs, np.array([0.0, 0.0, 8.0, 8.0]), np.ones(4), SimpleNamespace(**asdict(settings))
+    )
     leaf = (8 - settings.l1_penalty) / (2 + settings.l2_penalty)
     assert fitted == (4.0, [{"features": [1], "thresholds": [2.0], "leaves": [-leaf, leaf]}])
+    assert list(small_trees.predict(inputs, *fitted)) == [4 - leaf, 4 - leaf, 4 + leaf, 4 + leaf]
 
 
 def test_every_championship_beats_its_own_mean(spark, larger_sample):
@@ -38,16 +41,20 @@ def test_every_championship_beats_its_own_mean(spark, larger_sample):
 
 def test_championships_do_not_affect_each_other_however_degenerate(spark, sample, data_dir):
     degenerate = records("series_id season finish_position", (7, 2026, 4.0), (8, 2026, None))
-    degenerate += [{"series_id": 9, "season": season, "finish_position": 3.0} for season in (2022, 2023, 2024)]
+    degenerate += [
+        {"series_id": 9, "season": season, "finish_position": 3.0} for season in (2022, 2023, 2024)
+    ]
     for name in ("stored_features", "stored_labels"):
-        land(data_dir, name, run_sql(f"FROM {name} WHERE series_id = 1", sample).to_pylist()[::-1] + degenerate)
+        land(
+            data_dir, name, run_sql(f"FROM {name} WHERE series_id = 1", sample).to_pylist()[::-1] + degenerate
+        )
     report = {row.series_id: row for row in train_model_per_series(spark, data_dir).collect()}
     assert sorted(report) == [1, 7, 9]
     assert all(row.rmse <= row.baseline_rmse for row in report.values())
     assert_same_rows([report[1]], train_model_per_series(spark, sample).where("series_id = 1"))
 
 
-def test_small_and_oversized_championships_load_one_by_one(spark, sample, output_dir):
+def test_small_and_oversized_championships_load_one_by_one(spark, sample, output_dir, monkeypatch):
     history = stored_history(spark, sample)
     sizes = dict(history.where("finish_position IS NOT NULL").groupBy("series_id").count().collect())
     models = SeriesModels.fit(history, replace(PER_SERIES, trees=3), max_rows_per_task=min(sizes.values()))
@@ -56,6 +63,7 @@ def test_small_and_oversized_championships_load_one_by_one(spark, sample, output
 
     columns = [*ENTRY, "finish_position", "baseline_position", "predicted_position"]
     scored = models.predict(history).select(columns).dropna().toPandas()
+    monkeypatch.setattr(per_series, "_ROWS_PER_SCORING_BATCH", 2)
     for series, own in scored.groupby("series_id"):
         assert len(own) == sizes[series]
         errors = own[columns[-2:]].sub(own.finish_position, axis=0).abs().mean()

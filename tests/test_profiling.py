@@ -18,7 +18,9 @@ from tests.comparison import assert_same_rows, run_sql
 def test_histograms_close_the_last_bin_and_centre_a_constant(spark):
     values = [0.0, 1.0, 24.0, 25.0, math.inf, None]
     rows = frame(spark, LABELS, [{"points": value, "grid_position": 7.0} for value in values])
-    bins = profiling.histograms(profiling.numeric_cells(rows, [], ["points", "grid_position", "finish_position"]), [])
+    bins = profiling.histograms(
+        profiling.numeric_cells(rows, [], ["points", "grid_position", "finish_position"]), []
+    )
     assert bins.count() == 50
     assert_same_rows(
         bins.where("row_count > 0"),
@@ -33,7 +35,9 @@ def test_histograms_close_the_last_bin_and_centre_a_constant(spark):
 
 def test_correlations_are_pairwise_stable_and_null_for_constants(spark):
     schema = dict.fromkeys(["x", "y", "flat"], "double")
-    rows = records("x y flat", (1e9 + 1, 2.0, 0.1), (1e9 + 2, 4.0, 0.1), (1e9 + 3, 7.0, 0.1), (None, 100.0, 0.1))
+    rows = records(
+        "x y flat", (1e9 + 1, 2.0, 0.1), (1e9 + 2, 4.0, 0.1), (1e9 + 3, 7.0, 0.1), (None, 100.0, 0.1)
+    )
     matrix = profiling.correlation_matrix(frame(spark, schema, rows).repartition(3), [], list(schema))
     found = {(row.column_a, row.column_b): row[2:] for row in matrix.collect()}
     assert found["x", "y"] == found["y", "x"] == (3, pytest.approx(0.993399, abs=1e-6))
@@ -48,9 +52,13 @@ def test_limits_and_nulls_pass_and_rules_on_absent_columns_are_skipped(spark):
 
 
 def test_ranks_put_nulls_last_and_break_ties_by_number_as_text(spark):
-    rows = records("driver_number grid_position", ("2", 1.0), ("10", 1.0), ("1", None), ("3", 5.0), ("3", 0.0))
+    rows = records(
+        "driver_number grid_position", ("2", 1.0), ("10", 1.0), ("1", None), ("3", 5.0), ("3", 0.0)
+    )
     ranks = with_both_ranks(frame(spark, LABELS, rows), RACE, "grid_position")
-    assert_same_rows(ranks.select("driver_number", "predicted_rank"), [("3", 1), ("10", 2), ("2", 3), ("1", 4)])
+    assert_same_rows(
+        ranks.select("driver_number", "predicted_rank"), [("3", 1), ("10", 2), ("2", 3), ("1", 4)]
+    )
 
 
 def test_forecast_quality_of_two_races(spark):
@@ -116,7 +124,9 @@ def test_few_distinct_participants_are_counted_exactly(spark, awkward):
 
 
 def test_many_distinct_names_are_estimated_closely_whatever_the_repeats(spark):
-    rows = spark.range(200_000).selectExpr("id div 8 AS series_id", "id % 2 AS season", "string(id div 2) AS name")
+    rows = spark.range(200_000).selectExpr(
+        "id div 8 AS series_id", "id % 2 AS season", "string(id div 2) AS name"
+    )
     estimates = profiling.distinct_names(rows, {"names": "name"}).drop("row_count").collect()
     assert [row.names for row in estimates] == [pytest.approx(100_000, rel=0.05)] * 3
     repeated = profiling.distinct_names(rows.union(rows).repartition(5), {"names": "name"})

@@ -16,9 +16,8 @@ from tests.comparison import assert_same_rows, run_sql
 
 
 def test_returning_to_a_team_starts_a_new_stint(spark):
-    rows = records(
-        "season round_number team_name", (2025, 9, "A"), (2026, 1, None), (2026, 2, "A"), (2026, 3, "B"), (2026, 10, "A")
-    )
+    career = [(2025, 9, "A"), (2026, 1, None), (2026, 2, "A"), (2026, 3, "B"), (2026, 10, "A")]
+    rows = records("season round_number team_name", *career)
     assert_same_rows(
         team_stints(frame(spark, FEATURES, rows)).drop("series_id", "driver_number"),
         [(1, "A", 2025, 9, 2026, 2, 2), (2, "B", 2026, 3, 2026, 3, 1), (3, "A", 2026, 10, 2026, 10, 1)],
@@ -26,10 +25,22 @@ def test_returning_to_a_team_starts_a_new_stint(spark):
 
 
 def test_lineages_chain_renamings_and_respellings(spark):
-    crews = [(2022, "Old", "12"), (2023, "Mid", "123"), (2025, "MID ", "45"), (2026, "New", "45"), (2024, "Own", "39")]
-    rows = [{"season": season, "team_name": team, "driver_number": car} for season, team, cars in crews for car in cars]
+    crews = [
+        (2022, "Old", "12"),
+        (2023, "Mid", "123"),
+        (2025, "MID ", "45"),
+        (2026, "New", "45"),
+        (2024, "Own", "39"),
+    ]
+    rows = [
+        {"season": season, "team_name": team, "driver_number": car}
+        for season, team, cars in crews
+        for car in cars
+    ]
     lineages = team_lineages(frame(spark, FEATURES, rows)).select("team_name", "lineage", "lineage_size")
-    assert_same_rows(lineages, [(team, "MID ", 4) for team in ("Old", "Mid", "MID ", "New")] + [("Own", "Own", 1)])
+    assert_same_rows(
+        lineages, [(team, "MID ", 4) for team in ("Old", "Mid", "MID ", "New")] + [("Own", "Own", 1)]
+    )
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
@@ -51,7 +62,9 @@ def dense_solution(panel: pd.DataFrame) -> list[tuple]:
         design = pd.concat(kinds, axis=1).astype(float)
         normal = design.T @ design + 20 * np.eye(design.shape[1])
         effects = np.linalg.solve(normal, design.T @ (rows.finish_position - mean))
-        solution += [(series, *name, design[name].sum(), mean + effect) for name, effect in zip(design, effects)]
+        solution += [
+            (series, *name, design[name].sum(), mean + effect) for name, effect in zip(design, effects)
+        ]
     return solution
 
 

@@ -46,7 +46,9 @@ def test_a_hot_key_is_split_even_between_groupings_on_the_same_key(spark, capsys
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.shuffle.partitions": "64",
     }
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id % 1000) AS car", "xxhash64(id) AS value")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, -1, id % 1000) AS car", "xxhash64(id) AS value"
+    )
     with configured(spark, NO_BROADCASTS | small_limits):
         joined = attach(rows, summarize(rows, ["car"], least="min(value)"), ["car"])
         above = summarize(joined, ["car"], above="count_if(value > least)")
@@ -66,10 +68,14 @@ def test_one_cars_samples_are_joined_in_many_tasks(spark, too_large_to_broadcast
 
 
 def test_statistics_of_ten_billion_pairs_do_not_expand_them(spark):
-    copies = spark.range(200_000).selectExpr(*ONE_CAR, "id % 2 AS round_number", "'T' AS team_name", "2D AS points")
+    copies = spark.range(200_000).selectExpr(
+        *ONE_CAR, "id % 2 AS round_number", "'T' AS team_name", "2D AS points"
+    )
     rows = counted_panel(conform(copies, FEATURES), conform(copies, LABELS), "finish_position", "points")
     assert_same_rows(profiling.appearances(rows, ["season"], "team_name"), [(2026, "T", 2 * 10**10, 1)])
-    assert_same_rows(form_before_race(rows).select("races_so_far", "points_so_far"), [(0, 0.0), (10**10, 2e10)])
+    assert_same_rows(
+        form_before_race(rows).select("races_so_far", "points_so_far"), [(0, 0.0), (10**10, 2e10)]
+    )
 
 
 def test_rows_are_numbered_across_many_ranges(spark):

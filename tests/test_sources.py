@@ -14,7 +14,10 @@ from podiumcast.sources.tables import read_table
 from tests.building import data_files, frame, records
 from tests.comparison import assert_same_rows
 
-ODD_TEXTS = ["", " ", " a ", "#x", 'a,"b"', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\t", "null", "NaN", "007"]
+ODD_TEXTS = [
+    *("", " ", " a ", "\t", "a\nb", "a\r\nb", "a\r", "\0"),
+    *("#x", 'a,"b"', '"', "\\", '\\"', "null", "NaN", "007"),
+]
 
 
 def write(path: Path, text: str) -> None:
@@ -44,7 +47,10 @@ def test_calendars_keep_their_dates_and_times_in_csv(spark, awkward, output_dir)
 
 
 def test_csv_tables_bind_by_name_and_absent_columns_are_null(spark, tmp_path):
-    write(tmp_path / "race_results.csv", "\ufeffpoints,extra,driver_number,season\r\nNaN,x,07,2026\r\n1.5,y,8,2025\r\n")
+    write(
+        tmp_path / "race_results.csv",
+        "\ufeffpoints,extra,driver_number,season\r\nNaN,x,07,2026\r\n1.5,y,8,2025\r\n",
+    )
     results = read_table(spark, str(tmp_path), "race_results")
     assert_same_rows(
         results.select("season", "driver_number", "points", "grid_position"),
@@ -80,7 +86,27 @@ def test_season_folders_are_read_from_disk(spark, tmp_path, prefix, series):
     assert_same_rows(store.labels.select("classified_position", "event_name", "winner"), [("1", "Ölberg", 1)])
 
 
-@pytest.fixture(params=[(BY_SEASON_AND_BLOCK, "parquet"), (BY_SERIES_AND_SEASON, "csv")], ids=["parquet", "csv"])
+def test_a_season_gets_one_file_unless_it_is_oversized(spark, output_dir, monkeypatch):
+    rows = labels(spark, *((2026, race, "a") for race in range(2000))).repartition(4)
+    seasons = CsvStore(spark, output_dir).seasons("labels")
+    seasons.write(rows)
+    assert len(data_files(output_dir)) == 1
+    monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 200)
+    seasons.write(rows)
+    assert len(data_files(output_dir)) == 10
+    assert_same_rows(seasons.read(), rows)
+
+
+def test_a_dataset_never_writes_over_files_that_it_did_not_create(spark, tmp_path):
+    write(tmp_path / "labels/mine.txt", "keep")
+    with pytest.raises(FileExistsError):
+        Dataset(spark, str(tmp_path), "labels", LABELS).write(labels(spark, (2026, 1, "a")))
+    assert (tmp_path / "labels/mine.txt").read_text() == "keep"
+
+
+@pytest.fixture(
+    params=[(BY_SEASON_AND_BLOCK, "parquet"), (BY_SERIES_AND_SEASON, "csv")], ids=["parquet", "csv"]
+)
 def table(request, spark, output_dir):
     written = Dataset(spark, output_dir, "labels", LABELS, *request.param)
     written.write(labels(spark, (2025, 1, "a"), (2026, 1, "b"), (2026, 2, "c"), (2026, 2, "d")))
@@ -94,7 +120,9 @@ def test_a_write_replaces_only_the_seasons_that_it_has_rows_for(spark, table):
 
 
 @pytest.mark.parametrize("named_partitions", [0, 100])
-def test_an_upsert_replaces_whole_keys_and_leaves_other_seasons_alone(spark, table, monkeypatch, named_partitions):
+def test_an_upsert_replaces_whole_keys_and_leaves_other_seasons_alone(
+    spark, table, monkeypatch, named_partitions
+):
     monkeypatch.setattr(dataset, "_MAX_NAMED_PARTITIONS", named_partitions)
     untouched = {path for path in data_files(table.path) if "season=2025" in path.parts}
     table.upsert(labels(spark, (2026, 2, "e"), (2026, 2, "e")), RACE)

@@ -42,7 +42,9 @@ def test_a_build_keeps_the_files_of_a_season_that_did_not_arrive(spark, tmp_path
             report, [(1, 2025, 1, *complete), (1, 2026, 1, *complete), (1, 2026, 2, 0, None, None, 0, 0.0)]
         )
     assert files_of_season(output_dir, 2025) == kept
-    assert_same_rows(read_store(spark, output_dir).labels.select("event_name", "winner"), [("Alpha", 1), ("Renamed", 1)])
+    assert_same_rows(
+        read_store(spark, output_dir).labels.select("event_name", "winner"), [("Alpha", 1), ("Renamed", 1)]
+    )
 
 
 def test_a_build_needs_nothing_but_a_calendar(spark, data_dir):
@@ -67,10 +69,14 @@ def test_a_refresh_adds_only_new_races_and_survives_a_stop(spark, data_dir, outp
     merged = files_of_season(output_dir, 2026)
 
     report = ingest.refresh_season_datasets(spark, data_dir, output_dir)
-    assert_same_rows(report.where("season = 2026"), [(1, 2026, "features", 2, 2, 1), (1, 2026, "labels", 2, 2, 2)])
+    assert_same_rows(
+        report.where("season = 2026"), [(1, 2026, "features", 2, 2, 1), (1, 2026, "labels", 2, 2, 2)]
+    )
     assert files_of_season(output_dir, 2025) == kept
     assert files_of_season(output_dir, 2026) == merged
-    assert_same_rows(read_store(spark, output_dir).features.select("q_top_speed_kmh"), [(1.0,), (2.0,), (321.0,)])
+    assert_same_rows(
+        read_store(spark, output_dir).features.select("q_top_speed_kmh"), [(1.0,), (2.0,), (321.0,)]
+    )
 
 
 def test_refreshing_again_changes_nothing(spark, awkward, output_dir):
@@ -100,7 +106,9 @@ def test_deliveries_may_be_applied_in_any_order(spark, tmp_path, output_dir, ord
     kept = files_of_season(output_dir, 2025)
     for name in reversed(order):
         merged = maintenance.upsert_race_labels(spark, str(tmp_path / name), output_dir)
-        assert_same_rows(merged.select("season", "driver_number", "origin"), [(2025, "1", "store"), (2026, "b", "feed")])
+        assert_same_rows(
+            merged.select("season", "driver_number", "origin"), [(2025, "1", "store"), (2026, "b", "feed")]
+        )
     assert files_of_season(output_dir, 2025) == kept
     written = spark.read.parquet(f"{output_dir}/merged_labels")
     assert_same_rows(written.select("event_name", "winner"), [("Old", 0), ("Alpha", 1)])
@@ -137,8 +145,16 @@ def test_the_folder_report_covers_each_seasons_own_columns(spark, data_dir, outp
     # The unreadable lap time is made up for the test.
     files = records(
         "folder_name file_name csv_text",
-        ("season_2025", "features_Q_pre_race.csv", f"{keys},Q_best_lap_s,Tyre\n1,5,1,0,soft\n2,5,1,9,\n2,5,2,err,"),
-        ("season_2025", "labels_R.csv", f"{keys},Position,{','.join(extras)}\n1,5,1,2,{ones}\n2,5,1,1\n2,5,2,3"),
+        (
+            "season_2025",
+            "features_Q_pre_race.csv",
+            f"{keys},Q_best_lap_s,Tyre\n1,5,1,0,soft\n2,5,1,9,\n2,5,2,err,",
+        ),
+        (
+            "season_2025",
+            "labels_R.csv",
+            f"{keys},Position,{','.join(extras)}\n1,5,1,2,{ones}\n2,5,1,1\n2,5,2,3",
+        ),
         ("season_2026", "features_Q_pre_race.csv", keys),
         ("season_2026", "labels_R.csv", ""),
         ("season_2024", "labels_R.csv", "Unpaired"),
@@ -147,7 +163,7 @@ def test_the_folder_report_covers_each_seasons_own_columns(spark, data_dir, outp
     summary = profile.profile_season_folders(spark, data_dir, output_dir)
     assert_same_rows(summary, [(1, 2025, 3, 1, *[None] * 4, "2", None), (1, 2026, 0, *[None] * 7)])
 
-    report = {path.name: spark.read.parquet(str(path)) for path in Path(output_dir).iterdir()}
+    report = {path.name: spark.read.parquet(str(path)) for path in Path(output_dir).glob("[!_]*")}
     columns = report["columns"].where("column_name IN ('Q_best_lap_s', 'Tyre', 'X0', 'Round')")
     assert_same_rows(
         columns.drop("series_id"),
@@ -166,4 +182,5 @@ def test_the_folder_report_covers_each_seasons_own_columns(spark, data_dir, outp
     assert_same_rows(pair.select("pair_rows", "correlation"), [(2, -1.0)])
     assert_same_rows(report["rule_violations"], [(1, 2025, "invalid_lap", 2, 1)])
     assert_same_rows(report["driver_appearances"], [(1, 2025, "2", 2, 1), (1, 2025, "1", 1, 2)])
-    assert {row.column_name for row in report["schema_comparison"].where("is_common").collect()} == {*keys.split(",")}
+    common = report["schema_comparison"].where("is_common").collect()
+    assert {row.column_name for row in common} == set(keys.split(","))

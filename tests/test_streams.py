@@ -33,7 +33,9 @@ def fail_after_the_first_upsert(patch):
 
 
 @pytest.mark.parametrize(("stream", "sources"), STREAMS, ids=[stream.__name__ for stream, _ in STREAMS])
-def test_rows_may_arrive_in_any_order_across_restarts(spark, data_dir, output_dir, monkeypatch, stream, sources):
+def test_rows_may_arrive_in_any_order_across_restarts(
+    spark, data_dir, output_dir, monkeypatch, stream, sources
+):
     statement = getattr(final_tables_sql, stream.__name__.upper())
     tables = awkward_tables(seed=11)
     for name, rows in tables.items():
