@@ -20,6 +20,7 @@ from podiumcast.jobs import (
     train,
     trials,
 )
+from podiumcast.model.bundle import BundleError
 from podiumcast.model.settings import ModelSettings
 from podiumcast.plans import baselines, feeds, folders, model_inputs, quality, rosters
 from podiumcast.session import build_session
@@ -77,13 +78,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     function, shown, save = (arguments.pop(name) for name in ("function", "show", "save"))
     if "settings" in inspect.signature(function).parameters:
         given = {field.name: arguments.pop(field.name) for field in fields(ModelSettings)}
         arguments["settings"] = ModelSettings(**given)
 
-    result = function(build_session(), **arguments)
+    try:
+        result = function(build_session(), **arguments)
+    except (BundleError, FileExistsError, FileNotFoundError, ValueError) as refusal:
+        parser.exit(1, f"podiumcast: {refusal}\n")
     tables = result if isinstance(result, dict) else {function.__name__: result}
     for name, table in tables.items():
         if isinstance(table, DataFrame):

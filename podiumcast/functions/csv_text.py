@@ -11,10 +11,7 @@ _BEFORE_HEADER = "^[\ufeff\r\n]+"
 _FIELD_AND_COMMA = r'("(?:[^"]|"")*+"|[^,]*),'
 
 # What a readable value of each type looks like. The first group is the part that is cast.
-_WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*\z"
 _READABLE = {
-    "int": _WHOLE_NUMBER,
-    "bigint": _WHOLE_NUMBER,
     "double": r"(?i)^\s*([+-]?(?:(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?))\s*\z",
     "date": r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z",
     "timestamp_ntz": r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\z",
@@ -43,7 +40,13 @@ def _unquote(field: Column) -> Column:
 
 
 def typed_value(field: Column, kind: str) -> Column:
-    """A field as the Spark type ``kind``. Empty, NaN and unreadable fields are null."""
+    """A field as the Spark type ``kind``. Empty, NaN and unreadable fields are null.
+
+    Whole numbers may be written like ``5.0``, as writers do once a column has had a gap.
+    """
     if kind == "string":
         return F.nullif(field, F.lit(""))
+    if kind in ("int", "bigint"):
+        number = typed_value(field, "double")
+        return F.when(number % 1 == 0, number.try_cast(kind))
     return F.nullif(F.regexp_extract(field, _READABLE[kind], 1), F.lit("")).try_cast(kind)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize, task_count
 from podiumcast.functions.numbers import finite
-from podiumcast.model.features import feature_array
+from podiumcast.model.features import MODEL_FEATURES, feature_array
 from podiumcast.model.settings import ModelSettings
 from podiumcast.operators.relational import summarize
 
@@ -41,11 +41,8 @@ def fit_trees(matrix: DataFrame, settings: ModelSettings) -> GBTRegressionModel:
     MLlib does not penalize leaf values, and the penalties prune instead: a leaf must weigh at
     least the L2 penalty, and a split must gain the L1 penalty spread over the total weight.
     """
-    folded = materialize(
-        summarize(examples(matrix), ["inputs", "label", "weight"], copies="count(*)").selectExpr(
-            "inputs", "label", "weight * copies AS weight"
-        )
-    )
+    distinct = summarize(matrix, [*MODEL_FEATURES, "finish_position", "sample_weight"], copies="count(*)")
+    folded = materialize(examples(distinct.withColumn("sample_weight", F.expr("sample_weight * copies"))))
     rows, weight = folded.selectExpr("count(*)", "sum(weight)").first()
     if not rows:
         raise ValueError("There are no rows with a finishing position to learn from")

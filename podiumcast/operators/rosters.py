@@ -65,11 +65,15 @@ def team_lineages(features: DataFrame) -> DataFrame:
     seats = materialize(
         features.where("team_name IS NOT NULL").select(*_TEAM, "season", "driver_number").distinct()
     )
-    names = materialize(
-        summarize(seats, _TEAM, first_season="min(season)", last_season="max(season)").withColumn(
-            "spelling", plain_spelling("team_name")
-        )
+    lifetimes = summarize(
+        summarize(seats, [*_TEAM, "season"], crew="count(*)"),
+        _TEAM,
+        first_season="min(season)",
+        last_season="max(season)",
+        first_crew="min_by(crew, season)",
+        last_crew="max_by(crew, season)",
     )
+    names = materialize(lifetimes.withColumn("spelling", plain_spelling("team_name")))
     roots = connected_components(_renamings(seats, names), SERIES)
     members = attach(names, roots.withColumnRenamed("node", "spelling"), [*SERIES, "spelling"])
     members = members.withColumn("root", F.coalesce("root", "spelling"))
@@ -82,13 +86,14 @@ def team_lineages(features: DataFrame) -> DataFrame:
 def _renamings(seats: DataFrame, names: DataFrame) -> DataFrame:
     """Edges between the spellings of a name that ended and one that took over its drivers.
 
-    Names meet only through a driver who sat in both, never as all pairs of a championship.
+    Names meet only through a driver who sat in both, never as all pairs of a championship. A name
+    with too few drivers to prove a renaming, such as a stray typing error, meets no other.
     """
     dated = attach(seats, names, _TEAM, "inner")
-    leaving = dated.where("season = last_season").selectExpr(
+    leaving = dated.where(f"season = last_season AND last_crew >= {DRIVERS_PROVING_A_RENAME}").selectExpr(
         *DRIVER, "season + 1 AS season", "team_name AS old_name", "spelling AS a"
     )
-    joining = dated.where("season = first_season").selectExpr(
+    joining = dated.where(f"season = first_season AND first_crew >= {DRIVERS_PROVING_A_RENAME}").selectExpr(
         *DRIVER, "season", "team_name AS new_name", "spelling AS b"
     )
     moves = attach(leaving, joining, [*DRIVER, "season"], "inner")

@@ -21,9 +21,9 @@ _DURATIONS = [
     *("NaT", "", None),
 ]
 _PLACES = [1.0, 1.0, 2.0, 3.0, 3.5, 4.0, 9.0, 0.0, 25.0, 26.0, math.nan, None]
-_SPEEDS = [0.0, 250.0, 300.0, 300.0, 380.0, 380.5, 410.0, math.nan, None]
+_SPEEDS = [0.0, -0.0, 250.0, 300.0, 300.0, 380.0, 380.5, 410.0, math.nan, None]
 _TIMES = [80.5, 80.5, 91.25, 100.0, 0.0, -1.0, math.nan, None, None]
-_NUMBER_TEXTS = ["1", "2", "3.0", "5.0", "4.5", "-1", "30", "400.5", "nan", "err", "12,5", "1d", ""]
+_NUMBER_TEXTS = ["1", "2", "3.0", "5.0", "4.5", "-1", "3e1", "400.5", "nan", "err", "12,5", "1d", ""]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:

@@ -1,6 +1,7 @@
 """Reading tables and folders, and writing datasets. The odd texts are made up for the tests."""
 
 import math
+import re
 from pathlib import Path
 
 import pytest
@@ -131,6 +132,13 @@ def test_an_upsert_replaces_whole_keys_and_leaves_other_seasons_alone(
     assert not data_files(f"{table.path}/_staged")
 
 
+def test_looking_up_keys_reads_only_their_partitions(spark, table, capsys):
+    found = table.rows_of(labels(spark, (2026, 2, "any")), RACE)
+    assert_same_rows(found.select("driver_number"), ["c", "d"])
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*2026", capsys.readouterr().out)
+
+
 def test_an_upsert_that_stops_while_replacing_files_is_finished_by_the_next_read(spark, table, monkeypatch):
     def lose_the_season_and_stop(self, rows):
         for path in data_files(self.path):
