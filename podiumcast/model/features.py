@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from podiumcast.execution import concurrently, materialize
 from podiumcast.functions.racing import season_weight
 from podiumcast.operators.encoding import TargetEncodings, apply_encodings, fit_encodings
-from podiumcast.operators.form import with_current_form, with_form_before_race
+from podiumcast.operators.form import panel_with_form, with_current_form, with_form_before_race
 from podiumcast.operators.imputation import (
     GridHistory,
     fill_grid,
@@ -64,15 +64,22 @@ class Lookups(NamedTuple):
         return apply_encodings(fill_grid(rows, self.grids), self.encodings, unseen)
 
 
-def race_history(panel: DataFrame) -> DataFrame:
+def race_history(features: DataFrame, labels: DataFrame) -> DataFrame:
     """What a model needs of each panel row, with form and weight, computed once.
 
     Form looks only backwards, so the result can be cut at any race into training and test rows.
     """
-    rows = panel.select(
-        *ENTRY, *QUALIFYING, "event_name", "team_name", "grid_position", "finish_position", "points"
-    )
-    return materialize(with_form_before_race(rows).withColumn("sample_weight", season_weight()))
+    return _as_history(panel_with_form(features, labels))
+
+
+def history_of_pairs(pairs: DataFrame) -> DataFrame:
+    """The ``race_history`` of features and labels that are paired already."""
+    return _as_history(with_form_before_race(pairs, pairs))
+
+
+def _as_history(rows: DataFrame) -> DataFrame:
+    needed = [*ENTRY, *QUALIFYING, *FORM, "event_name", "team_name", "grid_position", "finish_position"]
+    return materialize(rows.select(*needed, season_weight().alias("sample_weight")))
 
 
 def finished(rows: DataFrame) -> DataFrame:
@@ -89,8 +96,8 @@ def before_the_weekend(
     entries: DataFrame, features: DataFrame, labels: DataFrame, season: int
 ) -> DataFrame:
     """Prepare entries borrowed from last season: gaps filled, today's form, and no grid yet."""
-    filled = fill_qualifying(entries, features, EVENT)
-    return without_grid(with_current_form(filled, in_season(labels, season)))
+    in_form = materialize(with_current_form(entries, in_season(labels, season)))
+    return without_grid(fill_qualifying(in_form, features, EVENT))
 
 
 def feature_array() -> Column:

@@ -1,7 +1,7 @@
 """Season form: races, points, mean position, win rate and podium rate of a driver.
 
-Results are first reduced to tallies, which can be added up again. The only window runs over one
-tally per round, so its size does not depend on how many rows a driver has.
+Form is worked out from tallies, which can be added up in any grouping. Reducing results to one
+tally per round keeps the window over a season small, however many rows a driver has.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,44 +9,29 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumcast.operators.panel import count_where, counted
+from podiumcast.operators.panel import counted, most_pairs, panel
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.schemas import DRIVER, ENTRY, FORM
 from podiumcast.settings import PODIUM_PLACES
 
-TALLY = {
-    "starts": "bigint",
-    "finishes": "bigint",
-    "wins": "bigint",
-    "podiums": "bigint",
-    "position_sum": "double",
-    "points_sum": "double",
+MAX_ROWS_PER_WINDOW = 100_000
+
+_DRIVER_SEASON = (*DRIVER, "season")
+
+# What a result adds to each tally.
+_TALLY = {
+    "starts": "copies",
+    "finishes": "if(finish_position IS NULL, 0, copies)",
+    "wins": "if(finish_position = 1, copies, 0)",
+    "podiums": f"if(finish_position <= {PODIUM_PLACES}, copies, 0)",
+    "position_sum": "finish_position * copies",
+    "points_sum": "points * copies",
 }
 
 
 def tally(results: DataFrame, keys: Iterable[str]) -> DataFrame:
     """The sums behind form, per key. ``points_sum`` is null where no row has points."""
-    return summarize(
-        counted(results),
-        keys,
-        starts="sum(copies)",
-        finishes=count_where("finish_position IS NOT NULL"),
-        wins=count_where("finish_position = 1"),
-        podiums=count_where(f"finish_position <= {PODIUM_PLACES}"),
-        position_sum="sum(finish_position * copies)",
-        points_sum="sum(points * copies)",
-    )
-
-
-def _as_form(totals: DataFrame, keys: Iterable[str], extra_starts: int = 0) -> DataFrame:
-    return totals.selectExpr(
-        *keys,
-        "coalesce(starts, 0) AS races_so_far",
-        "coalesce(points_sum, 0) AS points_so_far",
-        "try_divide(position_sum, finishes) AS avg_position_so_far",
-        f"try_divide(wins, starts + {extra_starts}) AS win_rate_so_far",
-        f"try_divide(podiums, starts + {extra_starts}) AS podium_rate_so_far",
-    )
+    return summarize(counted(results), keys, **{name: f"sum({part})" for name, part in _TALLY.items()})
 
 
 def current_form(results: DataFrame) -> DataFrame:
@@ -56,7 +41,7 @@ def current_form(results: DataFrame) -> DataFrame:
 
 def form_of_tallies(tallies: DataFrame) -> DataFrame:
     """Like ``current_form``, from results that have already been tallied."""
-    return _as_form(summarize(tallies, DRIVER, **{name: f"sum({name})" for name in TALLY}), DRIVER)
+    return _as_form(summarize(tallies, DRIVER, **{name: f"sum({name})" for name in _TALLY}), DRIVER)
 
 
 def form_before_race(
@@ -69,16 +54,16 @@ def form_before_race(
     unknown the points total shows 0, and it resumes with the next known round. Other undefined
     values are null. ``keep`` names further columns that are constant within an entry.
     """
-    earlier = (
-        Window.partitionBy(*DRIVER, "season")
-        .orderBy(F.asc_nulls_last("round_number"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    totals = {name: F.sum(name).over(earlier) for name in TALLY}
-    last_points_known = F.expr("last(if(starts > 0, points_sum IS NOT NULL, NULL), true)")
-    totals["points_sum"] = F.when(last_points_known.over(earlier), totals["points_sum"])
-    keys = [*ENTRY, *keep]
-    return _as_form(tally(results, keys).withColumns(totals), keys, int(rates_count_this_race))
+    return _form_so_far(tally(results, [*ENTRY, *keep]), int(rates_count_this_race))
+
+
+def panel_form(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """``form_before_race`` of the panel, without making its pairs.
+
+    Each label row counts once for every feature row of its entry.
+    """
+    entries = tally(labels, ENTRY).join(summarize(features, ENTRY, partners="count(*)"), list(ENTRY))
+    return _form_so_far(entries.selectExpr(*ENTRY, *(f"{name} * partners AS {name}" for name in _TALLY)))
 
 
 def fill_cold_start(rows: DataFrame) -> DataFrame:
@@ -86,21 +71,56 @@ def fill_cold_start(rows: DataFrame) -> DataFrame:
     return rows.fillna(0, list(FORM))
 
 
-def with_form_before_race(rows: DataFrame, results: DataFrame | None = None) -> DataFrame:
+def panel_with_form(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every panel row with the form going into its race.
+
+    If no driver's season can have many pairs, one window over the pairs does it in less than half
+    the time. Otherwise form is worked out per entry and joined back.
+    """
+    if most_pairs(features, labels, _DRIVER_SEASON) > MAX_ROWS_PER_WINDOW:
+        return fill_cold_start(panel(features, attach(labels, panel_form(features, labels), ENTRY)))
+    parts = (f"{part} AS {name}" for name, part in _TALLY.items())
+    pairs = counted(panel(features, labels)).selectExpr("*", *parts).drop("copies")
+    return fill_cold_start(_form_so_far(pairs))
+
+
+def with_form_before_race(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Add to each row the form going into its race.
 
-    Form comes from the rows' own outcomes, or from ``results`` if given. The race itself need not
-    be among those results, so rows can be prepared before it has been run.
+    The race itself need not be among the ``results``, so rows can be prepared before it is run.
     """
-    if results is None:
-        history = rows
-    else:
-        outcomes = counted(results).select(*ENTRY, "finish_position", "points", "copies")
-        upcoming = rows.selectExpr(*ENTRY, "0L AS copies")
-        history = outcomes.unionByName(upcoming, allowMissingColumns=True)
+    outcomes = counted(results).select(*ENTRY, "finish_position", "points", "copies")
+    history = outcomes.unionByName(rows.selectExpr(*ENTRY, "0L AS copies"), allowMissingColumns=True)
     return fill_cold_start(attach(rows, form_before_race(history), ENTRY))
 
 
 def with_current_form(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Add to each row its driver's form over all of ``results``."""
     return fill_cold_start(attach(rows, current_form(results), DRIVER))
+
+
+def _form_so_far(tallies: DataFrame, extra_starts: int = 1) -> DataFrame:
+    """Replace each row's tally by the form over the driver's earlier rounds of that season."""
+    earlier = (
+        Window.partitionBy(*_DRIVER_SEASON)
+        .orderBy(F.asc_nulls_last("round_number"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    totals = {name: F.sum(name).over(earlier) for name in _TALLY}
+    last_raced, last_scored = (
+        F.expr(f"max(if({condition}, round_number, NULL))").over(earlier)
+        for condition in ("starts > 0", "points_sum IS NOT NULL")
+    )
+    totals["points_sum"] = F.when(last_raced == last_scored, totals["points_sum"])
+    return _as_form(tallies.withColumns(totals), tallies.drop(*_TALLY).columns, extra_starts)
+
+
+def _as_form(totals: DataFrame, keep: Iterable[str], extra_starts: int = 0) -> DataFrame:
+    return totals.selectExpr(
+        *keep,
+        "coalesce(starts, 0) AS races_so_far",
+        "coalesce(points_sum, 0) AS points_so_far",
+        "try_divide(position_sum, finishes) AS avg_position_so_far",
+        f"try_divide(wins, starts + {extra_starts}) AS win_rate_so_far",
+        f"try_divide(podiums, starts + {extra_starts}) AS podium_rate_so_far",
+    )

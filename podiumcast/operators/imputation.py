@@ -78,21 +78,25 @@ def fill_qualifying(rows: DataFrame, history: DataFrame, field: Sequence[str]) -
 
     Times differ more between circuits than between drivers, so a gap takes the field's own mean
     whenever any car has a value. Only a field without any falls back on each driver's mean in
-    ``history``, and its drivers without history on the mean of those.
+    ``history``, and its drivers without history on the mean of those. Only rows with a gap are
+    shuffled.
     """
+    has_gap = " OR ".join(f"{q} IS NULL" for q in QUALIFYING)
+    complete = rows.where(f"NOT ({has_gap})")
     usual = summarize(history, DRIVER, **{f"usual_{q}": f"avg({q})" for q in QUALIFYING})
-    with_usual = attach(rows, usual, DRIVER)
+    gaps = attach(rows.where(has_gap), usual, DRIVER)
     field_means = summarize(
-        with_usual,
+        gaps.unionByName(complete, allowMissingColumns=True),
         field,
         **{f"field_{q}": f"avg({q})" for q in QUALIFYING},
         **{f"field_usual_{q}": f"avg(usual_{q})" for q in QUALIFYING},
     )
     values = {q: f"coalesce({q}, field_{q}, usual_{q}, field_usual_{q})" for q in QUALIFYING}
-    filled = " + ".join(f"int({q} IS NULL AND {value} IS NOT NULL)" for q, value in values.items())
-    return attach(with_usual, field_means, field).selectExpr(
-        *(f"{values.get(name, name)} AS {name}" for name in rows.columns), f"{filled} AS filled"
+    gained = " + ".join(f"int({q} IS NULL AND {value} IS NOT NULL)" for q, value in values.items())
+    filled = attach(gaps, field_means, field).selectExpr(
+        *(f"{values.get(name, name)} AS {name}" for name in rows.columns), f"{gained} AS filled"
     )
+    return filled.unionByName(complete.selectExpr("*", "0 AS filled"))
 
 
 def expected_qualifying(rows: DataFrame, history: DataFrame, field: Sequence[str]) -> DataFrame:

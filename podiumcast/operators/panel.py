@@ -5,6 +5,8 @@ them: ``counted_panel`` folds equal label rows into one with a number of ``copie
 counting operators weigh each row by that column where it is present.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ def panel(features: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(features, labels.drop("event_name"), ENTRY, "inner")
 
 
+def most_pairs(features: DataFrame, labels: DataFrame, keys: Sequence[str]) -> float:
+    """An upper bound on the panel rows of any one key, found without making the join."""
+    both = features.selectExpr(*keys, "1D AS is_feature").union(labels.selectExpr(*keys, "0D"))
+    bounds = summarize(both, keys, pairs="sum(is_feature) * sum(1 - is_feature)")
+    return bounds.agg(F.max("pairs")).first()[0] or 0
+
+
 def counted_panel(features: DataFrame, labels: DataFrame, *label_columns: str) -> DataFrame:
     """The panel with only ``label_columns`` of the labels; a row stands for ``copies`` pairs."""
     return panel(features, summarize(labels, [*ENTRY, *label_columns], copies="count(*)"))

@@ -1,8 +1,8 @@
 """Grouping and joins that stay balanced when one key holds a large share of the rows.
 
-Operators never open a window over raw rows. They reduce rows with ``summarize``, which combines on
-the map side, and bring the summary back with ``attach``. Spark broadcasts the summary if it is
-under the size limit, and otherwise splits the oversized partitions of the join.
+Operators open no window over raw rows of unchecked size. They reduce rows with ``summarize``, which
+combines on the map side, and bring the summary back with ``attach``. Spark broadcasts the summary if
+it is under the size limit, and otherwise splits the oversized partitions of the join.
 """
 
 from collections.abc import Iterable, Sequence

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from podiumcast.execution import materialize
 from podiumcast.model.features import MODEL_FEATURES, Lookups, before_the_weekend, race_history
 from podiumcast.operators.encoding import apply_encodings, fit_encodings, mean_position
-from podiumcast.operators.form import current_form, fill_cold_start, form_before_race, with_current_form
+from podiumcast.operators.form import current_form, fill_cold_start, panel_form, with_current_form
 from podiumcast.operators.imputation import fill_grid, fill_qualifying, fit_grid_history
 from podiumcast.operators.panel import counted_panel, panel
 from podiumcast.operators.upcoming import borrowed_entries, event_menu, in_season
@@ -19,8 +19,7 @@ _UPCOMING_ENTRY = (*SERIES, "round_number", "event_name", "driver_number")
 
 def season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's form going into each race, from the season's earlier rounds only."""
-    results = counted_panel(*read_store(spark, data_dir), "finish_position", "points")
-    return fill_cold_start(form_before_race(results))
+    return fill_cold_start(panel_form(*read_store(spark, data_dir)))
 
 
 def form_snapshot(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
@@ -54,8 +53,8 @@ def apply_target_encodings(spark: SparkSession, data_dir: str, season: int = CUR
 
 def stored_history(spark: SparkSession, data_dir: str, last_season: int | None = None) -> DataFrame:
     """The panel with form and weights, up to and including ``last_season`` if one is given."""
-    rows = panel(*read_store(spark, data_dir))
-    return race_history(rows if last_season is None else rows.where(F.col("season") <= last_season))
+    wanted = F.lit(True) if last_season is None else F.col("season") <= last_season
+    return race_history(*(table.where(wanted) for table in read_store(spark, data_dir)))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from podiumcast.execution import concurrently, materialize, task_count
 from podiumcast.operators.relational import absent_from, found_in, summarize
 from podiumcast.schemas import ENTRY, Schema, ddl
-from podiumcast.sources.filesystem import Location, ScratchFolder
+from podiumcast.sources.filesystem import WRITTEN, Location, ScratchFolder
 from podiumcast.sources.tables import CSV_DIALECT, no_rows, read_csv
 
 # A layout maps each partition column to the SQL expression that gives its value.
@@ -48,7 +48,7 @@ class Dataset:
         return f"{self.folder}/{self.name}"
 
     def is_written(self) -> bool:
-        return self._inside("_WRITTEN").exists()
+        return self._inside(WRITTEN).exists()
 
     def read(self) -> DataFrame:
         return self._scan().select(*self.schema)
@@ -75,6 +75,7 @@ class Dataset:
         kept = absent_from(self._partitions_of(rows), rows, keys).select(*self.schema)
         staged = ScratchFolder(self.spark, f"{self.path}/_staged")
         kept.unionByName(rows).write.parquet(str(staged))
+        (staged / WRITTEN).touch()
         self._overwrite_from(staged)
         staged.discard()
 
@@ -126,7 +127,7 @@ class Dataset:
         if self.file_format == "csv":
             writer = writer.options(**CSV_DIALECT, lineSep="\n")
         writer.mode("overwrite").format(self.file_format).save(self.path)
-        self._inside("_WRITTEN").touch()
+        self._inside(WRITTEN).touch()
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that it gets one file unless it is large."""
@@ -150,7 +151,7 @@ class Dataset:
         staging = self._inside("_staged")
         for name in staging.listing():
             staged = staging / name
-            if (staged / "_SUCCESS").exists() and not (staged / "_APPLIED").exists():
+            if (staged / WRITTEN).exists() and not (staged / "_APPLIED").exists():
                 self._overwrite_from(staged)
                 (staged / "_APPLIED").touch()
 

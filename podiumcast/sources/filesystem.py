@@ -6,6 +6,9 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Marks a folder whose write has finished. Spark's own marker can be switched off by a cluster.
+WRITTEN = "_WRITTEN"
+
 
 class Location:
     """A path on the cluster's storage, in the manner of ``pathlib.Path``."""
@@ -87,6 +90,6 @@ class ScratchFolder(Location):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
-        """Remove the folder, its success marker first so that no remnant passes for a whole."""
-        self._storage.delete((self / "_SUCCESS")._path, False)
+        """Remove the folder, its marker first so that no remnant passes for a whole."""
+        self._storage.delete((self / WRITTEN)._path, False)
         self._storage.delete(self._path, True)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from podiumcast.operators import relational
+from podiumcast.operators import form, relational
 from podiumcast.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.comparison import sample_folder
@@ -45,9 +45,10 @@ def awkward(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def too_large_to_broadcast(monkeypatch):
+def as_if_large(monkeypatch):
     """Send small tables down the paths that are meant for large ones."""
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(form, "MAX_ROWS_PER_WINDOW", 0)
 
 
 @pytest.fixture
