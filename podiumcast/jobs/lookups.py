@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumcast.execution import materialize, new_folder
-from podiumcast.operators.encoding import apply_codes, fit_codes, fit_encodings
+from podiumcast.operators.encoding import TargetEncodings, apply_codes, fit_codes, fit_encodings
 from podiumcast.operators.imputation import GridHistory, fit_grid_history, with_fallback_grids
 from podiumcast.operators.panel import counted_panel
 from podiumcast.schemas import DRIVER, SERIES
@@ -19,6 +19,11 @@ def grid_statistics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return with_fallback_grids(saved.driver_event, saved)
 
 
+def load_grid_history(spark: SparkSession, folder: str) -> GridHistory:
+    """What ``grid_statistics`` saved, ready for ``fill_grid``."""
+    return GridHistory(*(spark.read.parquet(f"{folder}/{name}") for name in GridHistory._fields))
+
+
 def fit_target_encodings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save and return the smoothed mean finishing position of every event and team."""
     rows = counted_panel(*read_store(spark, data_dir), "finish_position")
@@ -28,6 +33,11 @@ def fit_target_encodings(spark: SparkSession, data_dir: str, output_dir: str | N
     return save_tables(fitted._asdict(), output_dir or new_folder(spark, "encodings"))["names"]
 
 
+def load_encodings(spark: SparkSession, folder: str) -> TargetEncodings:
+    """What ``fit_target_encodings`` saved, ready for ``apply_encodings``."""
+    return TargetEncodings(*(spark.read.parquet(f"{folder}/{name}") for name in TargetEncodings._fields))
+
+
 def label_encode_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

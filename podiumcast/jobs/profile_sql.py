@@ -1,9 +1,16 @@
 """What the profiling jobs return, in DuckDB's SQL."""
 
 from podiumcast.plans.common_sql import SHEETS, number_field, text_field
-from podiumcast.plans.quality_sql import RULE_VIOLATIONS
+from podiumcast.plans.quality_sql import ENTRY_ALIGNMENT_AUDIT, NULL_COUNTS, RULE_VIOLATIONS
 
-PROFILE_STORE = RULE_VIOLATIONS
+PROFILE_STORE = f"""
+    SELECT series_id, season, coalesce(max(joined_rows), 0) AS joined_rows,
+           coalesce(sum(null_rows), 0)::BIGINT AS null_values,
+           coalesce(sum(violations), 0)::BIGINT AS violations, count(problem) AS misaligned
+    FROM (FROM ({NULL_COUNTS})
+          UNION ALL BY NAME FROM ({RULE_VIOLATIONS})
+          UNION ALL BY NAME FROM ({ENTRY_ALIGNMENT_AUDIT}))
+    GROUP BY series_id, season"""
 
 _KEYS = f"""
     series_id, season, {text_field("DriverNumber")} AS car, {text_field("Season")} AS season_text,

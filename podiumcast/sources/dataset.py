@@ -62,22 +62,26 @@ class Dataset:
         self._finish_stopped_upsert()
         self._overwrite(rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> bool:
         """Replace all stored rows of each key in ``rows``. A key must lie within one partition.
 
         The new content of the affected partitions is staged in full before any file is replaced.
         If the run stops after that, the next access finishes the job from the staged copy.
+        Returns whether anything was written.
         """
         rows = materialize(rows.select(*self.schema))
         if not self.is_written():
             self._overwrite(absent_from(self.read(), rows, keys).unionByName(rows))
-            return
+            return True
+        if rows.isEmpty():
+            return False
         kept = absent_from(self._partitions_of(rows), rows, keys).select(*self.schema)
         staged = ScratchFolder(self.spark, f"{self.path}/_staged")
         kept.unionByName(rows).write.parquet(str(staged))
         (staged / WRITTEN).touch()
         self._overwrite_from(staged)
         staged.discard()
+        return True
 
     def _inside(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")

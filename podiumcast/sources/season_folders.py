@@ -17,6 +17,7 @@ from podiumcast.schemas import ENTRY, FEATURES, LABELS, SEASON, SERIES, Schema
 from podiumcast.sources.filesystem import Location
 from podiumcast.sources.tables import has_table, read_table
 
+# The files of a season folder.
 FEATURES_FILE = "features_Q_pre_race.csv"
 LABELS_FILE = "labels_R.csv"
 SCHEDULE_FILE = "schedule.csv"

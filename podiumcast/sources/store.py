@@ -43,6 +43,10 @@ class CsvStore:
         combined.write(self.seasons(name).read())
         return combined.read()
 
+    def combined_lags(self, name: str) -> bool:
+        """Whether a run stopped after adding rows to the seasons but before combining them."""
+        return self.combined(name).read().count() != self.seasons(name).read().count()
+
     def read(self, name: str) -> DataFrame:
         """All rows, from the combined dataset if there is one, since it has far fewer files."""
         combined = self.combined(name)

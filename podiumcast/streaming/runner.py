@@ -31,7 +31,7 @@ def run_until_caught_up(writer: DataStreamWriter, table_path: str) -> None:
         query.stop()
 
 
-def keep_current(table: Dataset, changes: DataFrame, apply: Callable[[DataFrame], None]) -> DataFrame:
+def keep_current(table: Dataset, changes: DataFrame, apply: Callable[[DataFrame], object]) -> DataFrame:
     """Pass each batch of ``changes`` to ``apply``, which updates ``table``, and return the table.
 
     Spark repeats the last batch after a stop, so applying a batch twice must change nothing.

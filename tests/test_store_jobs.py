@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from podiumcast.jobs import ingest, ingest_sql, maintenance, profile
+from podiumcast.jobs import ingest, ingest_sql, lookups, maintenance, profile
+from podiumcast.model.features import Lookups
+from podiumcast.plans.model_inputs import stored_history, training_matrix
 from podiumcast.sources.store import CsvStore, read_store
 from tests.building import after_noon, data_files, land, records
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -81,7 +83,9 @@ def test_a_refresh_adds_only_new_races_and_survives_a_stop(spark, data_dir, outp
 
 def test_refreshing_again_changes_nothing(spark, awkward, output_dir):
     ingest.refresh_season_datasets(spark, awkward, output_dir)
+    written = data_files(output_dir)
     again = ingest.refresh_season_datasets(spark, awkward, output_dir)
+    assert data_files(output_dir) == written
     assert_matches_sql(again, ingest_sql.REFRESH_SEASON_DATASETS, awkward)
 
 
@@ -138,6 +142,24 @@ def test_imported_folders_form_a_data_folder(spark, awkward, output_dir):
     assert_same_rows(store.labels, labels)
 
 
+def test_saved_lookups_reproduce_the_training_matrix(spark, awkward, output_dir):
+    lookups.grid_statistics(spark, awkward, output_dir)
+    lookups.fit_target_encodings(spark, awkward, output_dir)
+    saved = Lookups(lookups.load_grid_history(spark, output_dir), lookups.load_encodings(spark, output_dir))
+    expected = training_matrix(spark, awkward)
+    assert_same_rows(saved.apply(stored_history(spark, awkward)).select(expected.columns), expected)
+
+
+def test_coded_features_decode_to_the_stored_names(spark, awkward, output_dir):
+    dictionaries = lookups.label_encode_categories(spark, awkward, output_dir)
+    names = {(row.encoder, row.code): row.category for row in dictionaries.collect()}
+    coded = spark.read.parquet(f"{output_dir}/coded_features").collect()
+    assert_same_rows(
+        [(names.get(("event", row.event_code)), names.get(("team", row.team_code))) for row in coded],
+        read_store(spark, awkward).features.select("event_name", "team_name"),
+    )
+
+
 def test_the_folder_report_covers_each_seasons_own_columns(spark, data_dir, output_dir):
     keys = "DriverNumber,Season,Round"
     extras = [f"X{n}" for n in range(12)]
