@@ -27,7 +27,8 @@ from podiumcast.model.settings import PER_SERIES, ModelSettings
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.schemas import SERIES, ddl
 
-MAX_ROWS_PER_TASK = 500_000
+# A task fits this many rows in about ten seconds, and needs little memory for them.
+MAX_ROWS_PER_TASK = 100_000
 
 _ROWS_PER_SCORING_BATCH = 20_000
 _FOREST_SCHEMA = """
@@ -68,8 +69,8 @@ class SeriesModels:
         if large_ids:
             forests = forests.unionByName(oversized.drop("size"), allowMissingColumns=True)
         fits = [partial(fit_trees, _of_series(matrix, series), settings) for series in large_ids]
-        large = dict(zip(large_ids, concurrently(history.sparkSession, fits)))
-        return cls(lookups, materialize(forests), large, settings)
+        forests, *large = concurrently(history.sparkSession, [partial(materialize, forests), *fits])
+        return cls(lookups, forests, dict(zip(large_ids, large)), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, series_id: int | None = None) -> "SeriesModels":

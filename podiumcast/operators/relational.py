@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize
 
-# For narrow rows of keys and numbers, this makes a broadcast of at most about 50 MB.
+# For narrow rows of keys and numbers, this makes a broadcast of at most about 100 MB.
 MAX_BROADCAST_ROWS = 500_000
 
 
