@@ -1,10 +1,12 @@
 """Where intermediate results live, and how independent Spark actions run side by side."""
 
 import math
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -40,6 +44,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is compact, has a known size and lets later scans skip columns.
+    The shuffle files that led to it are released at once, since nothing will read them again.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "staged")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def importable_in_tasks(spark: SparkSession) -> None:
+    """Let Python workers find this package where the session found it, if it is not installed."""
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, str(Path(__file__).parents[1])]))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to be split but costly per row.
 

@@ -39,13 +39,22 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame | None:
+def broadcast_if_small(narrow: DataFrame, width: float = 1.0) -> DataFrame | None:
     """Count materialized, narrow rows: marked for broadcast if they are few enough, else None.
 
     Spark learns a computed table's true size only after it has shuffled the other side of the
-    join. Where that side is a whole feed, counting first is far cheaper.
+    join. Where that side is a whole feed, counting first is far cheaper. ``width`` is a row's size
+    as a share of the 200 bytes that the limit assumes.
     """
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else None
+    return F.broadcast(narrow) if narrow.count() * width <= MAX_BROADCAST_ROWS else None
+
+
+def look_up(
+    rows: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "left", width: float = 1.0
+) -> DataFrame:
+    """Join to materialized, narrow rows: by broadcast if they are few enough, else by ``attach``."""
+    small = broadcast_if_small(narrow, width)
+    return attach(rows, narrow, keys, how) if small is None else rows.join(small, list(keys), how)
 
 
 def found_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
