@@ -4,8 +4,9 @@ import math
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -48,17 +49,21 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read them from there.
 
     Unlike a checkpoint, the table is compact, has a known size and lets later scans skip columns.
-    The shuffle files that led to it are released at once, since nothing will read them again.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "staged")
+    path = path or new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each query's shuffle files when it ends, and not at some later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def importable_in_tasks(spark: SparkSession) -> None:
