@@ -33,7 +33,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.execution import new_folder, stage
+from podiumcast.execution import new_folder, releasing_shuffles, stage
 from podiumcast.llm.gram_blocks import by_shard, distinct_grams, pack, unpack
 from podiumcast.llm.text import MEGABYTE, Words, id_and_text, map_chunks, split_words
 
@@ -112,19 +112,19 @@ def fit_katz(
     spark, texts = docs.sparkSession, id_and_text(docs).select("text")
     folder = folder or new_folder(spark, "katz")
 
-    words = stage(_word_counts(texts))
-    frequent = stage(_most_frequent(words, frequent_words), f"{folder}/frequent")
-    shards = shard_count(spark, words.select(F.sum("count")).first()[0] or 0)
-    shared = _shared_frequent(frequent)
-
     discounts, lower = [], None
-    for size in range(1, order + 1):
-        counts = _unigrams(words, frequent) if size == 1 else _gram_counts(texts, size, shared, shards)
-        grams = stage(counts, f"{folder}/grams/order={size}")
-        rare = grams.where(F.col("count") <= DISCOUNTED_UP_TO + 1).groupBy("count").agg(F.count("*"))
-        discounts.append(good_turing(dict(rare.collect())))
-        kept = grams.withColumn("kept", _discounted(discounts[-1]))
-        lower = kept, stage(_contexts(kept, size, lower), f"{folder}/contexts/order={size - 1}")
+    with releasing_shuffles(spark):
+        words = stage(_word_counts(texts))
+        frequent = stage(_most_frequent(words, frequent_words), f"{folder}/frequent")
+        shards = shard_count(spark, words.select(F.sum("count")).first()[0] or 0)
+        shared = _shared_frequent(frequent)
+        for size in range(1, order + 1):
+            counts = _unigrams(words, frequent) if size == 1 else _gram_counts(texts, size, shared, shards)
+            grams = stage(counts, f"{folder}/grams/order={size}")
+            rare = grams.where(F.col("count") <= DISCOUNTED_UP_TO + 1).groupBy("count").agg(F.count("*"))
+            discounts.append(good_turing(dict(rare.collect())))
+            kept = grams.withColumn("kept", _discounted(discounts[-1]))
+            lower = kept, stage(_contexts(kept, size, lower), f"{folder}/contexts/order={size - 1}")
 
     table = pa.table({"order": range(1, order + 1), "discounted": discounts})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/discounts")
