@@ -6,15 +6,14 @@ of the benchmark, and the tokens around each hit are then compared one by one. S
 Roytberg, "Multiseed Lossless Filtration" (2005).
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize
+from podiumcast.llm.expressions import let
 from podiumcast.operators.relational import look_up
 
 
@@ -102,29 +101,35 @@ def _seeded(texts: DataFrame, seeds: Seeds) -> DataFrame:
     Generated code builds ``around`` only for the rows that pass the next join.
     """
     words = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
-    hashed = texts.select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("tokens"))
-    last = F.size("tokens") - seeds.span
-    placed = hashed.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-
-    def token(offset: int) -> Column:
-        return F.get("tokens", F.col("position") + offset)
-
-    hashes = [
-        F.xxhash64(F.lit(number), *(token(at) for at, bit in enumerate(mask) if bit == "1"))
-        for number, mask in enumerate(seeds.masks)
-    ]
-    around = F.array(*(token(offset) for offset in range(-seeds.margin, seeds.window)))
-    return placed.withColumn("seed", F.explode(F.array(*hashes))).select(
-        "id", "position", "seed", F.size("tokens").alias("length"), around.alias("around")
+    padding = F.array_repeat(F.lit(None).cast("long"), seeds.margin)
+    tokens = F.concat(padding, F.transform(words, lambda word: F.xxhash64(word)), padding)
+    length, position = F.size("tokens") - 2 * seeds.margin, F.col("position")
+    positions = F.when(length >= seeds.span, F.sequence(F.lit(0), length - seeds.span))
+
+    def seed(number: int, mask: str) -> Column:
+        kept = (F.get("tokens", position + at) for at, bit in enumerate(mask, seeds.margin) if bit == "1")
+        return F.xxhash64(F.lit(number), *kept)
+
+    around = F.slice("tokens", position + 1, seeds.margin + seeds.window)
+    return (
+        texts.select("id", tokens.alias("tokens"))
+        .withColumn("position", F.explode(positions))
+        .withColumn("seed", F.explode(F.array(*(seed(*each) for each in enumerate(seeds.masks)))))
+        .select("id", "position", "seed", length.alias("length"), around.alias("around"))
     )
 
 
 def _is_overlap(seeds: Seeds) -> Column:
     """Whether some window around a hit lies within both texts and has few enough substitutions."""
-    places = range(seeds.margin + seeds.window)
-    equal = [(F.get("around", at) == F.get("expected", at)).cast("int") for at in places]
-    # A sum is null if its window reaches beyond either text, and ``greatest`` skips nulls.
-    sums = [reduce(operator.add, equal[start : start + seeds.window]) for start in range(seeds.margin + 1)]
-    all_equal = reduce(operator.add, (F.coalesce(one, F.lit(0)) for one in equal))
-    in_window = F.greatest(F.lit(0), *sums) >= seeds.window - seeds.substitutions
-    return F.when(F.col("short_length").isNull(), in_window).otherwise(all_equal == F.col("short_length"))
+
+    def verdict(agreement: Column) -> Column:
+        def is_close(start: Column) -> Column:
+            faults = F.replace(F.substring(agreement, start + 1, seeds.window), F.lit("1"))
+            return faults.isin(["0" * count for count in range(seeds.substitutions + 1)])
+
+        whole = agreement.contains(F.repeat(F.lit("1"), F.col("short_length")))
+        return F.coalesce(whole, F.exists(F.lit(list(range(seeds.margin + 1))), is_close))
+
+    # One character per place: 1 for equal tokens, 0 for a substitution and a dot beyond either text.
+    equal = F.zip_with("around", "expected", lambda found, wanted: (found == wanted).cast("int").cast("string"))
+    return let(F.array_join(equal, "", "."), verdict)

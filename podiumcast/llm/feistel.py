@@ -7,17 +7,13 @@ cycle walking. See Bellare, Rogaway and Spies, "The FFX Mode of Operation" (2010
 """
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROUNDS = 10
-
+from podiumcast.llm.expressions import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+ROUNDS = 10
 
 
 class Cipher:

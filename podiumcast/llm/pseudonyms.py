@@ -25,7 +25,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.llm.feistel import Cipher, let
+from podiumcast.llm.expressions import let
+from podiumcast.llm.feistel import Cipher
 
 # The 73,049 days of 1900 to 2099, as a number of two places.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = "1900-01-01", "2099-12-31", (17, 4297)
