@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.llm.bpe_stream import Decoder, Encoder, MergeList
 from podiumcast.llm.text import MEGABYTE, as_lists, id_and_text, map_chunks
-from podiumcast.llm.word_memo import by_distinct_words, share_tokenizer
+from podiumcast.llm.word_memo import WordMemo, encodes_words_apart, share_tokenizer
 
 # How many characters or ids a transducer is fed at a time.
 PIECE = 8192
@@ -63,7 +63,7 @@ class _Codec:
     def __init__(self, definition: str, readable: bool):
         self._merges = MergeList(definition)
         self._decoder = Decoder(self._merges, readable)
-        self.encode = by_distinct_words(definition, self._stream)
+        self.encode = WordMemo(self._stream) if encodes_words_apart(definition) else self._stream
 
     def _stream(self, texts: pa.StringArray) -> pa.ListArray:
         encoder, ids, bounds = Encoder(self._merges), array("i"), [0]

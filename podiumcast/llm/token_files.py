@@ -11,9 +11,10 @@ A token folder holds three Parquet tables, so that Spark commits them on any sto
     ``shard`` and ``shard_start``, the number of ids in earlier shards. It is written last.
 """
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from podiumcast.execution import shared_folder, stage
 from podiumcast.llm.huffman import CanonicalCode, block_counts, code_lengths
 from podiumcast.llm.text import MEGABYTE, as_lists, id_and_text, list_bounds, map_chunks, offsets
-from podiumcast.llm.word_memo import ID_LISTS, Encode, by_distinct_words, share_tokenizer
+from podiumcast.llm.word_memo import ID_LISTS, Encode, WordMemo, encodes_words_apart, share_tokenizer
 from podiumcast.operators.relational import look_up
 from podiumcast.sources.filesystem import Location, ScratchFolder
 
@@ -34,7 +35,7 @@ MAX_CODE_BITS = 18
 
 _CODED = "doc_id long, n_tokens long, checkpoints array<long>, packed binary"
 _SHARDS = f"{_CODED}, start_in_shard long"
-_TEXTS_PER_CALL = 128
+_WORDS_PER_CALL = 128
 
 
 def write_token_files(
@@ -114,17 +115,24 @@ def _library_encoder(definition: str) -> Encode:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_some(texts: tuple[str, ...]) -> pa.ListArray:
-        # The parts of a pre-tokenized input are encoded independently, at less cost than a batch.
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-        return as_lists(np.array(encoding.ids, np.int32), bounds)
+    def encode_texts(texts: pa.StringArray) -> pa.ListArray:
+        each = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(ids, np.int32) for ids in each], ID_LISTS)
 
-    def encode(texts: pa.StringArray) -> pa.ListArray:
-        parts = map(encode_some, batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL))
-        return pa.concat_arrays(list(chain([pa.array([], ID_LISTS)], parts)))
+    if not encodes_words_apart(definition):
+        return encode_texts
 
-    return by_distinct_words(definition, encode)
+    # One input of many words costs half as much as an input each. A token for the space parts them.
+    tokenizer.add_special_tokens([" "])
+
+    def encode_words(words: pa.StringArray) -> pa.ListArray:
+        ids = array("i")
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            ids.fromlist(tokenizer.encode_batch_fast([" ".join([*some, ""])], add_special_tokens=False)[0].ids)
+        spaces = np.flatnonzero(np.equal(ids, tokenizer.token_to_id(" ")))
+        return as_lists(np.delete(ids, spaces), offsets(np.diff(spaces, prepend=-1) - 1))
+
+    return WordMemo(encode_words)
 
 
 def _tokenized(docs: DataFrame, definition: Broadcast, end_id: int, id_type: np.dtype) -> DataFrame:

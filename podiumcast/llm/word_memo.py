@@ -29,9 +29,9 @@ def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def by_distinct_words(definition: str, encode: Encode) -> Encode:
-    """A faster ``encode`` with equal results, if the tokenizer marks word ends and so drops white space."""
-    return WordMemo(encode) if json.loads(definition)["model"].get("end_of_word_suffix") else encode
+def encodes_words_apart(definition: str) -> bool:
+    """Whether the tokenizer marks word ends, and so drops white space and needs no context."""
+    return bool(json.loads(definition)["model"].get("end_of_word_suffix"))
 
 
 class WordMemo:
