@@ -12,7 +12,6 @@ unrelated fingerprints grows like n to the power 1.5.
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +58,8 @@ def shards(points: DataFrame, max_distance: int, max_shard_rows: int) -> DataFra
     placed = points.select(F.xxhash64(F.lit(0)).alias("node"), "id", "fingerprint")
     if total <= limit:
         return placed
-    for level in count():
+    while True:
+        placed = materialize(placed)
         measured = placed.withColumn("distance", F.expr("bit_count(fingerprint ^ node)"))
         radii = materialize(_radii(measured, max_distance, limit))
         if radii.isEmpty():
@@ -70,10 +70,8 @@ def shards(points: DataFrame, max_distance: int, max_shard_rows: int) -> DataFra
             F.when(distance <= radius + max_distance, F.xxhash64("node", F.lit("inner"))),
             F.when(distance > radius, F.xxhash64("node", F.lit("outer"))),
         )
-        placed = look_up(measured, radii, ["node"]).select(F.explode(branches).alias("node"), "id", "fingerprint")
-        placed = placed.where("node IS NOT NULL")
-        if level % 4 == 3:
-            placed = materialize(placed)
+        routed = look_up(measured, radii, ["node"]).withColumn("node", F.explode(branches))
+        placed = routed.select(placed.columns).where("node IS NOT NULL")
 
 
 def _radii(measured: DataFrame, max_distance: int, limit: float) -> DataFrame:
