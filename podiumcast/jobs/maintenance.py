@@ -5,53 +5,56 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, new_folder
+from podiumcast.execution import concurrently, materialize, new_folder
 from podiumcast.functions.racing import event_title, winner_flag
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.operators.results import latest_delivery
 from podiumcast.operators.upcoming import in_season
-from podiumcast.schemas import ENTRY, LABELS, RACE, RESULT
+from podiumcast.schemas import ENTRY, RACE, RACE_KEY, RESULT
 from podiumcast.settings import CURRENT_SEASON
-from podiumcast.sources.dataset import BY_SEASON, BY_SEASON_AND_BLOCK, Dataset, save_table
+from podiumcast.sources.dataset import BY_SEASON, Dataset, save_table
+from podiumcast.sources.folder_export import write_folders
 from podiumcast.sources.season_folders import feature_records, label_records, read_season_files
 from podiumcast.sources.store import CsvStore, read_store
-from podiumcast.sources.tables import conform, read_table
+from podiumcast.sources.tables import read_table
 
-# ``published_at`` is null on rows that no delivery has replaced yet.
-_MERGED_LABELS = {**LABELS, "published_at": "timestamp"}
+# When the delivery was published from which the store holds a race.
+_DELIVERIES = {**RACE_KEY, "held_since": "timestamp"}
 
 
 def upsert_race_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new and corrected classifications into a label table, and return all that it holds.
+    """Merge new and corrected classifications into the store in ``output_dir``, and return its labels.
 
-    The table starts as the stored labels. A delivery replaces its race as a whole, unless the
-    table holds a newer one, so deliveries may be applied in any order and more than once.
+    A new store starts as the stored labels. A delivery replaces its race as a whole, unless the store
+    holds a newer one, so deliveries may be applied in any order and more than once. The files of a
+    championship's season without a delivery stay untouched.
     """
-    initial = conform(read_table(spark, data_dir, "stored_labels", optional=True), _MERGED_LABELS)
-    folder = output_dir or new_folder(spark, "labels")
-    table = Dataset(spark, folder, "merged_labels", _MERGED_LABELS, BY_SEASON_AND_BLOCK, initial=initial)
+    store = CsvStore(spark, output_dir or new_folder(spark, "labels"))
+    initial = read_table(spark, data_dir, "stored_labels", optional=True)
+    log = Dataset(spark, store.folder, "labels_deliveries", _DELIVERIES)
 
-    results = read_table(spark, data_dir, "race_results")
-    held = summarize(
-        table.rows_of(results, RACE), RACE, held_since="max(published_at)", event_name="min(event_name)"
-    )
-    newer = attach(latest_delivery(results), held, RACE).where(
-        "held_since IS NULL OR held_since <= published_at"
-    )
-    table.upsert(newer.withColumns({"event_name": event_title(), "winner": winner_flag()}), RACE)
-    return table.read().selectExpr(*ENTRY, *RESULT, "if(published_at IS NULL, 'store', 'feed') AS origin")
+    def held() -> DataFrame:
+        return summarize(log.read(), RACE, held_since="max(held_since)")
+
+    delivered = attach(latest_delivery(read_table(spark, data_dir, "race_results")), held(), RACE)
+    newer = materialize(delivered.where("held_since IS NULL OR held_since <= published_at"))
+    # Logged first, so that after a stop no older delivery can get in before this one is applied again.
+    log.append(summarize(newer, RACE, held_since="max(published_at)"))
+    names = summarize(store.read("labels", initial), RACE, event_name="min(event_name)")
+    labels = attach(newer, names, RACE).withColumns({"event_name": event_title(), "winner": winner_flag()})
+    store.replace_races("labels", labels, initial)
+    merged = attach(store.read("labels"), held(), RACE)
+    return merged.selectExpr(*ENTRY, *RESULT, "if(held_since IS NULL, 'store', 'feed') AS origin")
 
 
 def repair_winner_flag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the stored labels with the winner flag derived anew, and return what that changes.
+    """Derive the winner flag anew, write the labels to the store in ``output_dir`` and return the changes.
 
-    ``race_winners`` shows the races that have no winner or several.
+    Both folders may be the same. ``race_winners`` shows the races that have no winner or several.
     """
     labels = read_store(spark, data_dir).labels
-    repaired = labels.withColumns({"old_winner": F.col("winner"), "winner": winner_flag()})
-    save_table(
-        repaired.select(*LABELS), output_dir or new_folder(spark, "labels"), "repaired_labels", BY_SEASON
-    )
+    repaired = materialize(labels.withColumns({"old_winner": F.col("winner"), "winner": winner_flag()}))
+    CsvStore(spark, output_dir or new_folder(spark, "labels")).replace_seasons("labels", repaired)
     winners = summarize(repaired.where("winner = 1"), RACE, winners="count(DISTINCT driver_number)")
     return attach(repaired, winners, RACE).selectExpr(
         *ENTRY,
@@ -71,21 +74,17 @@ def export_season_folders(
     The ``live_season`` is written once more at the end, as later exports do with ``export_season``.
     """
     exported = CsvStore(spark, output_dir or new_folder(spark, "export"))
-    writes = [
-        partial(dataset.write, rows)
-        for name, rows in _exportable(spark, data_dir).items()
-        for dataset in (exported.seasons(name), exported.combined(name))
-    ]
-    concurrently(spark, writes)
+    tables = _exportable(spark, data_dir)
+    concurrently(spark, [partial(exported.replace_seasons, name, rows) for name, rows in tables.items()])
     export_season(spark, data_dir, exported.folder, live_season)
     return exported.seasons("features").read()
 
 
 def export_season(spark: SparkSession, data_dir: str, output_dir: str, season: int) -> None:
-    """Replace one year's season files in an export. All other files stay as they are."""
+    """Replace one year in an export. The season files of all other years stay as they are."""
     exported = CsvStore(spark, output_dir)
     writes = [
-        partial(exported.seasons(name).write, in_season(rows, season))
+        partial(exported.replace_seasons, name, in_season(rows, season))
         for name, rows in _exportable(spark, data_dir).items()
     ]
     concurrently(spark, writes)
@@ -96,6 +95,16 @@ def _exportable(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: rows.replace("", None) for name, rows in read_store(spark, data_dir)._asdict().items()}
 
 
+def write_season_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the store as the season folders that people keep by hand, and return every file as read back.
+
+    ``profile_season_folders`` and ``train_from_season_folders`` read the output as it is.
+    """
+    landed = read_table(spark, data_dir, "stored_schedule", optional=True)
+    schedule = CsvStore(spark, data_dir).seasons("schedule", landed).read()
+    return write_folders(schedule, *read_store(spark, data_dir), output_dir or new_folder(spark, "folders"))
+
+
 def load_feature_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import every season folder's features into one typed table, and return it."""
     features = feature_records(read_season_files(spark, data_dir))

@@ -21,7 +21,7 @@ BY_SERIES_AND_SEASON: Layout = {"series_id": "series_id", "season": "season"}
 # For tables that are updated often: files large enough to scan well, small enough to rewrite.
 BY_SEASON_AND_BLOCK: Layout = {"season": "season", "series_block": "series_id div 1024"}
 
-# Up to this many partitions are named to the scan, which then skips the files of all others.
+# Up to this many partitions are named to the scan, which then does not even list the others.
 _MAX_NAMED_PARTITIONS = 10_000
 _MIN_ROWS_PER_TASK = 500
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -62,6 +62,14 @@ class Dataset:
         self._finish_stopped_upsert()
         self._overwrite(rows)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files. A stop may leave only some of them added."""
+        self._finish_stopped_upsert()
+        if self.is_written():
+            self._save(rows, "append")
+        else:
+            self._overwrite(self.read().unionByName(rows.select(*self.schema)))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> bool:
         """Replace all stored rows of each key in ``rows``. A key must lie within one partition.
 
@@ -89,30 +97,31 @@ class Dataset:
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(value) for name, value in self.layout.items()})
 
-    def _scan(self) -> DataFrame:
-        """All rows, with their partition columns."""
+    def _scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those in the given partition folders, with their partition columns."""
         if not self.is_written():
             rows = no_rows(self.spark, self.schema) if self.initial is None else self.initial
             return self._with_partitions(rows)
         self._finish_stopped_upsert()
         schema = dict(self.schema) | {name: self.schema.get(name, "bigint") for name in self.layout}
+        paths = [self.path]
+        if partitions is not None:
+            paths = [f"{self.path}/{name}" for name in partitions if self._inside(name).exists()]
+        if not paths:
+            return no_rows(self.spark, schema)
         if self.file_format == "csv":
-            return read_csv(self.spark, self.path, schema, self.layout, lineSep="\n")
-        return self.spark.read.schema(ddl(schema)).parquet(self.path)
+            return read_csv(self.spark, paths, schema, self.layout, lineSep="\n", basePath=self.path)
+        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         """Everything stored in the partitions that ``rows`` fall in."""
-        stored = self._scan()
         if not self.layout or not self.is_written():
-            return stored
+            return self._scan()
         touched = self._with_partitions(rows).select(*self.layout).distinct()
         named = touched.limit(_MAX_NAMED_PARTITIONS + 1).collect()
-        if not named:
-            return stored.limit(0)
         if len(named) > _MAX_NAMED_PARTITIONS:
-            return found_in(stored, touched, list(self.layout))
-        paths = ", ".join(repr("/".join(map(str, partition))) for partition in named)
-        return stored.where(f"concat_ws('/', {', '.join(self.layout)}) IN ({paths})")
+            return found_in(self._scan(), touched, list(self.layout))
+        return self._scan(["/".join(f"{name}={row[name]}" for name in self.layout) for row in named])
 
     def _claim_path(self) -> None:
         claim = Location(self.spark, f"{self.folder}/_datasets/{self.name}")
@@ -122,6 +131,9 @@ class Dataset:
             claim.touch()
 
     def _overwrite(self, rows: DataFrame) -> None:
+        self._save(rows, "overwrite")
+
+    def _save(self, rows: DataFrame, save_mode: str) -> None:
         self._claim_path()
         writer = self._clustered(self._with_partitions(rows.select(*self.schema))).write
         if self.layout:
@@ -130,7 +142,7 @@ class Dataset:
             writer = writer.partitionBy(*self.layout).option("partitionOverwriteMode", mode)
         if self.file_format == "csv":
             writer = writer.options(**CSV_DIALECT, lineSep="\n")
-        writer.mode("overwrite").format(self.file_format).save(self.path)
+        writer.mode(save_mode).format(self.file_format).save(self.path)
         self._inside(WRITTEN).touch()
 
     def _clustered(self, rows: DataFrame) -> DataFrame:

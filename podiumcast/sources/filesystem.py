@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system, as tasks need it."""
+        return self._storage.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 

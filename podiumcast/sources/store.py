@@ -1,16 +1,23 @@
 """The store: the features and labels that all jobs after ingest work from."""
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumcast.schemas import FEATURES, LABELS, SCHEDULE
+from podiumcast.execution import concurrently, materialize
+from podiumcast.operators.relational import absent_from, summarize
+from podiumcast.schemas import FEATURES, LABELS, RACE, RACE_KEY, SCHEDULE, SEASON
 from podiumcast.sources.dataset import BY_SERIES_AND_SEASON, Dataset
+from podiumcast.sources.filesystem import Location, ScratchFolder
 from podiumcast.sources.season_folders import feature_records, label_records, read_season_files
 from podiumcast.sources.tables import has_table, read_table
 
 _SCHEMAS = {"schedule": SCHEDULE, "features": FEATURES, "labels": LABELS}
+_CAUGHT_UP = "_CAUGHT_UP"
 
 
 class Store(NamedTuple):
@@ -22,7 +29,13 @@ class Store(NamedTuple):
 
 @dataclass(frozen=True)
 class CsvStore:
-    """The CSV datasets ``schedule``, ``features`` and ``labels`` that ingest keeps in a folder."""
+    """The CSV datasets ``schedule``, ``features`` and ``labels`` that ingest keeps in a folder.
+
+    The season files are the truth. Features and labels also have a combined dataset and an index of
+    races, which every change keeps up to date without reading the seasons that it does not touch. A
+    change is marked before it begins. If it stops halfway, readers fall back on the season files,
+    and the next change or refresh rebuilds the rest from them.
+    """
 
     spark: SparkSession
     folder: str
@@ -37,31 +50,90 @@ class CsvStore:
         """The same rows in a single dataset."""
         return Dataset(self.spark, self.folder, f"{name}_all", _SCHEMAS[name], file_format="csv")
 
-    def combine(self, name: str) -> DataFrame:
-        """Rebuild the combined dataset from the season files and return its rows."""
-        combined = self.combined(name)
-        combined.write(self.seasons(name).read())
-        return combined.read()
-
-    def combined_lags(self, name: str) -> bool:
-        """Whether a run stopped after adding rows to the seasons but before combining them."""
-        return self.combined(name).read().count() != self.seasons(name).read().count()
-
-    def read(self, name: str) -> DataFrame:
-        """All rows, from the combined dataset if there is one, since it has far fewer files."""
-        combined = self.combined(name)
-        return (combined if combined.is_written() else self.seasons(name)).read()
+    def read(self, name: str, initial: DataFrame | None = None) -> DataFrame:
+        """All rows, from the combined dataset if it is current, since it has far fewer files."""
+        return (self.combined(name) if self._is_current(name) else self.seasons(name, initial)).read()
+
+    def races(self, name: str, initial: DataFrame | None = None) -> DataFrame:
+        """Every stored race with its ``size`` in rows."""
+        return self._index(name).read() if self._is_current(name) else _sizes(self.read(name, initial))
+
+    def replace_seasons(self, name: str, rows: DataFrame) -> None:
+        """Replace the seasons that ``rows`` fall in. The rows may come from this store."""
+        rows = materialize(rows.select(*_SCHEMAS[name]))
+        self._replace(name, rows, SEASON, partial(self.seasons(name).write, rows))
+
+    def replace_races(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:
+        """Replace or add the races in ``rows``. A new store starts from the ``initial`` rows."""
+        rows = materialize(rows.select(*_SCHEMAS[name]))
+        self._replace(name, rows, RACE, partial(self.seasons(name, initial).upsert, rows, RACE), initial)
+
+    def add_races(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:
+        """``replace_races`` for races that the store lacks, at a cost that follows them alone."""
+        if not self._is_current(name):
+            self.replace_races(name, rows, initial)
+            return
+        rows, seasons = materialize(rows.select(*_SCHEMAS[name])), self.seasons(name)
+        if not rows.isEmpty():
+            with self._change(name):
+                seasons.upsert(rows, RACE)
+                self.combined(name).append(rows)
+                self._index(name).append(_sizes(seasons.rows_of(rows, RACE)))
+
+    def _replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        write_seasons: Callable[[], object],
+        initial: DataFrame | None = None,
+    ) -> None:
+        if self._is_current(name) and rows.isEmpty():
+            return
+        whole = materialize(absent_from(self.read(name, initial), rows, keys).unionByName(rows))
+        copies = [partial(self.combined(name).write, whole), partial(self._index(name).write, _sizes(whole))]
+        with self._change(name):
+            concurrently(self.spark, [write_seasons, *copies])
+
+    @contextmanager
+    def _change(self, name: str) -> Iterator[None]:
+        """Mark a change until it has ended. Its end also settles those that earlier runs left open."""
+        stopped, mark = self._open_changes(name), ScratchFolder(self.spark, self._changes_folder(name))
+        (mark / "_BEGUN").touch()
+        yield
+        for earlier in stopped:
+            (earlier / _CAUGHT_UP).touch()
+        mark.discard()
+
+    def _changes_folder(self, name: str) -> str:
+        return f"{self.folder}/_changes/{name}"
+
+    def _open_changes(self, name: str) -> list[Location]:
+        changes = Location(self.spark, self._changes_folder(name))
+        return [changes / mark for mark in changes.listing() if not (changes / mark / _CAUGHT_UP).exists()]
+
+    def _is_current(self, name: str) -> bool:
+        return self._index(name).is_written() and not self._open_changes(name)
+
+    def _index(self, name: str) -> Dataset:
+        return Dataset(self.spark, self.folder, f"{name}_races", {**RACE_KEY, "size": "bigint"})
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return summarize(rows, RACE, size="count(*)")
 
 
 def read_store(spark: SparkSession, data_dir: str) -> Store:
-    """Read the store from a folder of tables, the output of ingest, or CSV season folders."""
-    if has_table(spark, data_dir, "stored_features") or has_table(spark, data_dir, "stored_labels"):
-        return Store(
-            read_table(spark, data_dir, "stored_features", optional=True),
-            read_table(spark, data_dir, "stored_labels", optional=True),
-        )
+    """Read the store from the output of ingest, else from a folder of tables, else from season folders."""
     ingested = CsvStore(spark, data_dir)
-    if any(ingested.seasons(name).is_written() for name in Store._fields):
-        return Store(ingested.read("features"), ingested.read("labels"))
+
+    def read(name: str) -> DataFrame:
+        if ingested.seasons(name).is_written():
+            return ingested.read(name)
+        return read_table(spark, data_dir, f"stored_{name}", optional=True)
+
+    for name in Store._fields:
+        if has_table(spark, data_dir, f"stored_{name}") or ingested.seasons(name).is_written():
+            return Store(*map(read, Store._fields))
     files = read_season_files(spark, data_dir)
     return Store(feature_records(files), label_records(files))

@@ -4,7 +4,7 @@ Either may be one file or a folder of files. Columns bind by name to the declare
 ones are null, others are dropped, and NaN becomes null.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,8 @@ CSV_DIALECT = {
 # A bare empty field is always read as null. Naming a noncharacter as the null text keeps a quoted
 # empty field from being read as null too.
 _CSV_READING = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": "\uffff"}
+# The large feeds hold no free text, so their files can be cut at any line and read by many tasks.
+_ONE_LINE_PER_RECORD = ("quali_laps", "car_telemetry", "race_results")
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -42,19 +44,19 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, partitions: Iterable[str] = (), **options: str
+    spark: SparkSession, paths: Sequence[str], schema: Schema, partitions: Iterable[str] = (), **options
 ) -> DataFrame:
     """Read CSV files that share a header, in whatever order it lists the columns.
 
     A file with another header fails the read rather than shifting its values.
     """
-    sample = Location(spark, path).any_file()
+    sample = next(filter(None, (Location(spark, path).any_file() for path in paths)), None)
     if sample is None:
         return no_rows(spark, schema)
     header = [name.strip('"') for name in sample.first_line().lstrip("\ufeff").split(",")]
     as_written = {name: schema.get(name, "string") for name in [*header, *partitions]}
-    reader = spark.read.schema(ddl(as_written)).options(**_CSV_READING, **options)
-    return conform(reader.csv(path), schema)
+    reader = spark.read.schema(ddl(as_written)).options(**_CSV_READING | options)
+    return conform(reader.csv(list(paths)), schema)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -68,7 +70,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     if Location(spark, f"{stem}.parquet").exists():
         return conform(spark.read.schema(ddl(schema)).parquet(f"{stem}.parquet"), schema)
     if Location(spark, f"{stem}.csv").exists():
-        return read_csv(spark, f"{stem}.csv", schema)
+        return read_csv(spark, [f"{stem}.csv"], schema, multiLine=name not in _ONE_LINE_PER_RECORD)
     if optional:
         return no_rows(spark, schema)
     raise FileNotFoundError(f"No table {name} in {data_dir}")

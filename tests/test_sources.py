@@ -1,10 +1,10 @@
 """Reading tables and folders, and writing datasets. The odd texts are made up for the tests."""
 
 import math
-import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from podiumcast.plans.folders import discover_season_folders
 from podiumcast.schemas import FEATURES, LABELS, RACE, SCHEDULE
@@ -35,8 +35,9 @@ def test_csv_datasets_keep_every_value(spark, output_dir):
     rows += [{"q_best_lap_s": value} for value in (0.1 + 0.2, 1e-300, math.inf, -math.inf)]
     features = frame(spark, FEATURES, rows + [{"q_quicklaps": 2**62 + 1, "series_id": -(2**40)}])
     store = CsvStore(spark, output_dir)
-    store.seasons("features").write(features)
-    assert_same_rows(store.combine("features"), features, tolerance=0)
+    store.replace_seasons("features", features)
+    for written in (store.seasons("features"), store.combined("features")):
+        assert_same_rows(written.read(), features, tolerance=0)
 
 
 def test_calendars_keep_their_dates_and_times_in_csv(spark, awkward, output_dir):
@@ -59,6 +60,13 @@ def test_csv_tables_bind_by_name_and_absent_columns_are_null(spark, tmp_path):
     )
 
 
+def test_a_large_csv_feed_is_read_by_several_tasks(spark, tmp_path):
+    write(tmp_path / "car_telemetry.csv", "driver_number,speed,note\n" + f"7,300.5,{'x' * 90}\n" * 150_000)
+    samples = read_table(spark, str(tmp_path), "car_telemetry").where("speed = 300.5")
+    per_task = dict(samples.groupBy(F.spark_partition_id()).count().collect())
+    assert len(per_task) > 1 and sum(per_task.values()) == 150_000
+
+
 def test_a_missing_table_is_an_error_unless_it_is_optional(spark, data_dir):
     assert read_table(spark, data_dir, "quali_laps", optional=True).isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -132,11 +140,10 @@ def test_an_upsert_replaces_whole_keys_and_leaves_other_seasons_alone(
     assert not data_files(f"{table.path}/_staged")
 
 
-def test_looking_up_keys_reads_only_their_partitions(spark, table, capsys):
+def test_looking_up_keys_reads_only_their_partitions(spark, table):
     found = table.rows_of(labels(spark, (2026, 2, "any")), RACE)
     assert_same_rows(found.select("driver_number"), ["c", "d"])
-    found.explain("formatted")
-    assert re.search(r"PartitionFilters: \[.*2026", capsys.readouterr().out)
+    assert {"season=2026" in file for file in found.inputFiles()} == {True}
 
 
 def test_an_upsert_that_stops_while_replacing_files_is_finished_by_the_next_read(spark, table, monkeypatch):

@@ -1,6 +1,7 @@
 """What the ingest, maintenance and profiling jobs leave on disk, also when they run again."""
 
 from datetime import date
+from functools import partial
 from itertools import permutations
 from pathlib import Path
 
@@ -8,9 +9,12 @@ import pytest
 
 from podiumcast.jobs import ingest, ingest_sql, lookups, maintenance, profile
 from podiumcast.model.features import Lookups
+from podiumcast.model.settings import FULL
 from podiumcast.plans.model_inputs import stored_history, training_matrix
+from podiumcast.schemas import LABELS
+from podiumcast.sources.dataset import Dataset
 from podiumcast.sources.store import CsvStore, read_store
-from tests.building import after_noon, data_files, land, records
+from tests.building import after_noon, data_files, frame, land, records
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -24,6 +28,10 @@ def land_race(data_dir, season, round_number, name="Alpha"):
     land(data_dir, "race_results", [race | {"finish_position": 1.0, "points": 25.0}])
 
 
+def stop(*arguments):
+    raise KeyboardInterrupt
+
+
 def files_of_season(folder, season):
     return {path for path in data_files(folder) if f"season={season}" in path.parts}
 
@@ -61,12 +69,9 @@ def test_a_refresh_adds_only_new_races_and_survives_a_stop(spark, data_dir, outp
     ingest.refresh_season_datasets(spark, data_dir, output_dir)
     kept = files_of_season(output_dir, 2025)
 
-    def stop(store, name):
-        raise KeyboardInterrupt
-
     land_race(data_dir, 2026, 2)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(CsvStore, "combine", stop)
+        patch.setattr(Dataset, "append", stop)
         ingest.refresh_season_datasets(spark, data_dir, output_dir)
     merged = files_of_season(output_dir, 2026)
 
@@ -81,6 +86,59 @@ def test_a_refresh_adds_only_new_races_and_survives_a_stop(spark, data_dir, outp
     )
 
 
+def test_adding_a_race_opens_no_other_seasons_files(spark, data_dir, output_dir):
+    land_race(data_dir, 2025, 1)
+    land_race(data_dir, 2026, 1)
+    ingest.refresh_season_datasets(spark, data_dir, output_dir)
+    # These files are corrupted on purpose, so that reading one would fail the job.
+    others = {path for path in data_files(output_dir) - files_of_season(output_dir, 2026) if path.suffix == ".csv"}
+    for path in others:
+        path.write_text("unreadable\n" * 100)
+
+    land_race(data_dir, 2026, 2)
+    report = ingest.refresh_season_datasets(spark, data_dir, output_dir)
+    assert_same_rows(report.select("season", "total_rows"), [(2025, 1), (2026, 2)] * 2)
+    assert len(others) >= 4 and others < data_files(output_dir)
+
+
+@pytest.mark.parametrize(
+    ("correct", "expected"),
+    [
+        (ingest.ingest_race_labels, (18.0, 0)),
+        (partial(maintenance.export_season, season=2026), (18.0, 0)),
+        (maintenance.upsert_race_labels, (18.0, 0)),
+        (lambda spark, _, store: maintenance.repair_winner_flag(spark, store, store), (25.0, 1)),
+    ],
+    ids=["ingest", "export", "upsert", "repair"],
+)
+def test_a_correction_shows_in_the_store_even_after_a_stop(spark, data_dir, output_dir, monkeypatch, correct, expected):
+    store, write = CsvStore(spark, output_dir), Dataset.write
+    first = [{"classified_position": "1", "points": 25.0}, {"series_id": 2}]
+    store.replace_seasons("labels", frame(spark, LABELS, first))
+    for name in ("race_results", "stored_labels", "stored_schedule"):
+        land(data_dir, name, [{"classified_position": "2", "points": 18.0}])
+
+    def assert_corrected(labels):
+        assert_same_rows(labels.select("points", "winner"), [expected, (None, 0)])
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Dataset, "write", lambda table, rows: stop() if table.name == "labels_all" else write(table, rows))
+        correct(spark, data_dir, output_dir)
+    assert_corrected(read_store(spark, output_dir).labels)
+    correct(spark, data_dir, output_dir)
+    labels = read_store(spark, output_dir).labels
+    assert_corrected(labels)
+    assert all("labels_all" in file for file in labels.inputFiles())
+
+
+def test_a_delivery_leaves_other_championships_files_alone(spark, data_dir, output_dir):
+    CsvStore(spark, output_dir).replace_seasons("labels", frame(spark, LABELS, [{}, {"series_id": 2}]))
+    other = data_files(f"{output_dir}/labels/series_id=2")
+    land(data_dir, "race_results", [{"points": 18.0}])
+    maintenance.upsert_race_labels(spark, data_dir, output_dir)
+    assert other and data_files(f"{output_dir}/labels/series_id=2") == other
+
+
 def test_refreshing_again_changes_nothing(spark, awkward, output_dir):
     ingest.refresh_season_datasets(spark, awkward, output_dir)
     written = data_files(output_dir)
@@ -114,14 +172,14 @@ def test_deliveries_may_be_applied_in_any_order(spark, tmp_path, output_dir, ord
             merged.select("season", "driver_number", "origin"), [(2025, "1", "store"), (2026, "b", "feed")]
         )
     assert files_of_season(output_dir, 2025) == kept
-    written = spark.read.parquet(f"{output_dir}/merged_labels")
+    written = read_store(spark, output_dir).labels
     assert_same_rows(written.select("event_name", "winner"), [("Old", 0), ("Alpha", 1)])
 
 
 def test_a_repair_changes_only_the_winner_flag(spark, awkward, output_dir):
     changes = maintenance.repair_winner_flag(spark, awkward, output_dir)
     stored = read_store(spark, awkward).labels.drop("winner")
-    written = spark.read.parquet(f"{output_dir}/repaired_labels")
+    written = read_store(spark, output_dir).labels
     assert_same_rows(written.select(stored.columns), stored)
     assert written.where("winner = 1").count() == changes.where("changed").count() > 0
 
@@ -147,7 +205,8 @@ def test_saved_lookups_reproduce_the_training_matrix(spark, awkward, output_dir)
     lookups.fit_target_encodings(spark, awkward, output_dir)
     saved = Lookups(lookups.load_grid_history(spark, output_dir), lookups.load_encodings(spark, output_dir))
     expected = training_matrix(spark, awkward)
-    assert_same_rows(saved.apply(stored_history(spark, awkward)).select(expected.columns), expected)
+    matrix = saved.apply(stored_history(spark, awkward)).select("*", FULL.sample_weight())
+    assert_same_rows(matrix.select(expected.columns), expected)
 
 
 def test_coded_features_decode_to_the_stored_names(spark, awkward, output_dir):
