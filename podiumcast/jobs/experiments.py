@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import concurrently, materialize, new_folder
 from podiumcast.jobs.evaluate import score_outcomes
-from podiumcast.model.boosting import fit_trees, score
-from podiumcast.model.diagnostics import permutation_importance, staged_mae, staged_rmse, with_intervals
+from podiumcast.model.boosting import examples, fit_trees, score
+from podiumcast.model.chances import fit_sharpness, with_chances
+from podiumcast.model.diagnostics import permutation_importance, staged_errors, with_intervals
 from podiumcast.model.features import Lookups, after_qualifying, finished
 from podiumcast.model.position import PositionModel
 from podiumcast.model.settings import COMPACT, ModelSettings
@@ -20,6 +21,7 @@ from podiumcast.operators.encoding import with_mean_position
 from podiumcast.operators.imputation import expected_qualifying, without_grid
 from podiumcast.operators.metrics import error_measures, forecast_quality, position_errors
 from podiumcast.operators.profiling import summarize_each
+from podiumcast.operators.ranking import with_both_ranks
 from podiumcast.operators.relational import summarize
 from podiumcast.operators.upcoming import in_season
 from podiumcast.plans.model_inputs import stored_history
@@ -195,21 +197,19 @@ def boosting_learning_curve(
         raise ValueError("A learning curve needs a number of trees that is a multiple of 10")
     earlier, held_out = _split(spark, data_dir, season)
     model = PositionModel.fit(earlier, settings)
-    train_rmse, holdout_mae = concurrently(
-        spark,
-        [
-            partial(staged_rmse, model.trees, model.lookups.apply(earlier)),
-            partial(staged_mae, model.trees, model.lookups.apply(held_out)),
-        ],
+    step = settings.trees // 10
+    sizes = range(step, settings.trees + 1, step)
+    trained, tested = (
+        staged_errors(model.forest, examples(model.lookups.apply(rows), settings), sizes)
+        for rows in (earlier, held_out)
     )
     baseline = position_errors(model.with_baseline(held_out), [], "baseline_position")
     return (
-        baseline.selectExpr("explode(sequence(1, 10)) AS tenth", "*")
-        .selectExpr(
-            "tenth", f"tenth * {settings.trees // 10} AS trees", "scored_rows AS holdout_rows", "baseline_mae"
-        )
-        .withColumn("train_rmse", F.element_at(F.lit(train_rmse), F.col("trees")))
-        .withColumn("holdout_mae", F.nanvl(F.element_at(F.lit(holdout_mae), F.col("trees")), F.lit(None)))
+        baseline.selectExpr("explode(sequence(1, 10)) AS tenth", "scored_rows AS holdout_rows", "baseline_mae")
+        .withColumn("trees", F.col("tenth") * step)
+        .join(trained.selectExpr("trees", "rmse AS train_rmse"), "trees")
+        .join(tested.selectExpr("trees", "mae AS holdout_mae"), "trees", "left")
+        .select("tenth", "trees", "holdout_rows", "baseline_mae", "train_rmse", "holdout_mae")
     )
 
 
@@ -217,7 +217,7 @@ def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettin
     """Rank the 15 features by how much a model of all seasons relies on them, on its own rows."""
     history = stored_history(spark, data_dir)
     matrix = materialize(Lookups.fit(history).apply(finished(history)))
-    increases = permutation_importance(fit_trees(matrix, settings), matrix, settings.seed)
+    increases = permutation_importance(fit_trees(matrix, settings), matrix, settings)
     # This window sees one row per feature.
     order = Window.orderBy(F.desc("mae_increase"), "feature")
     return increases.withColumn("importance_rank", F.row_number().over(order))
@@ -228,12 +228,36 @@ def prediction_intervals(
 ) -> DataFrame:
     """Predict ``season`` from earlier ones, each position with an 80% interval.
 
-    The intervals come from a rehearsal: the errors that a model makes on the last earlier season
-    without having seen it. With a single earlier season, its training errors have to serve.
+    The intervals come from the errors of a rehearsal on the last earlier season.
     """
     earlier, held_out = _split(spark, data_dir, season)
-    first, last = finished(earlier).selectExpr("min(season)", "max(season)").first()
-    trainings = [earlier] if first == last else [earlier, earlier.where(F.col("season") < last)]
-    models = concurrently(spark, [partial(PositionModel.fit, rows, settings) for rows in trainings])
-    rehearsal = score_outcomes(models[-1], in_season(earlier, last))
-    return with_intervals(score_outcomes(models[0], held_out), rehearsal).drop("baseline_position")
+    model, rehearsal = _fit_with_rehearsal(earlier, settings)
+    return with_intervals(score_outcomes(model, held_out), rehearsal).drop("baseline_position")
+
+
+def race_outcome_probabilities(
+    spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, settings: ModelSettings = COMPACT
+) -> DataFrame:
+    """Every entry's chance of winning and of reaching the podium in ``season``, learned from earlier ones.
+
+    How sharply expected positions separate the drivers comes from a rehearsal on the last earlier season.
+    """
+    earlier, held_out = _split(spark, data_dir, season)
+    model, rehearsal = _fit_with_rehearsal(earlier, settings)
+    sharpness = fit_sharpness(with_both_ranks(rehearsal, RACE, "predicted_position"))
+    drivers = materialize(with_both_ranks(model.predict(held_out), RACE, "predicted_position"))
+    return with_chances(drivers, sharpness).select(
+        *ENTRY, "field_size", "actual_rank", "win_probability", "podium_probability"
+    )
+
+
+def _fit_with_rehearsal(history: DataFrame, settings: ModelSettings) -> tuple[PositionModel, DataFrame]:
+    """A model of all of ``history``, and its last season as scored by a model that has not seen it.
+
+    With a single season, the training scores have to serve.
+    """
+    first, last = finished(history).selectExpr("min(season)", "max(season)").first()
+    trainings = [history] if first == last else [history, history.where(F.col("season") < last)]
+    fits = [partial(PositionModel.fit, rows, settings) for rows in trainings]
+    models = concurrently(history.sparkSession, fits)
+    return models[0], score_outcomes(models[-1], in_season(history, last))

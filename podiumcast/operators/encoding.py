@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podiumcast.execution import materialize
 from podiumcast.operators.panel import count_where, counted, mean_of
 from podiumcast.operators.relational import attach, number_rows, summarize
 from podiumcast.schemas import SERIES
@@ -23,9 +24,9 @@ class TargetEncodings(NamedTuple):
 
 
 def _categories(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per input row and encoder whose name is present."""
+    """One row per input row and encoder."""
     names = [F.col(column).alias(encoder) for encoder, column in ENCODERS.items()]
-    return rows.unpivot(list(keep), names, "encoder", "category").where("category IS NOT NULL")
+    return rows.unpivot(list(keep), names, "encoder", "category")
 
 
 def mean_position(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -44,9 +45,8 @@ def fit_encodings(
     """Encode each championship's events and teams by their mean finishing position.
 
     A rarely seen name stays close to the mean of its ``scope``, which weighs as ``smoothing``
-    further results.
+    further results. The panel is scanned once.
     """
-    prior = mean_position(panel, scope)
     keys = [*SERIES, "encoder", "category"]
     totals = summarize(
         _categories(counted(panel), *SERIES, "finish_position", "copies"),
@@ -54,9 +54,14 @@ def fit_encodings(
         positions=count_where("finish_position IS NOT NULL"),
         total="coalesce(sum(finish_position * copies), 0)",
     )
+    totals = materialize(totals)
+    # Every row is in one total of each encoder, if only in that of the null name.
+    prior = summarize(
+        totals.where("encoder = 'event'"), scope, mean_position="try_divide(sum(total), sum(positions))"
+    )
     encoded = f"try_divide(total + {smoothing} * mean_position, positions + {smoothing}) AS encoded"
-    names = with_mean_position(totals, prior).selectExpr(*keys, "positions", encoded)
-    return TargetEncodings(names, prior)
+    named = with_mean_position(totals.where("category IS NOT NULL"), prior)
+    return TargetEncodings(named.selectExpr(*keys, "positions", encoded), prior)
 
 
 def apply_encodings(
@@ -81,7 +86,7 @@ def apply_encodings(
 
 def fit_codes(rows: DataFrame) -> DataFrame:
     """A dictionary per encoder: the names in sorted order, numbered from 0, with their ``uses``."""
-    names = summarize(_categories(rows), ["encoder", "category"], uses="count(*)")
+    names = summarize(_categories(rows).dropna(), ["encoder", "category"], uses="count(*)")
     return number_rows(names, "encoder", "category", "code").select(
         "encoder", "category", "code", "uses"
     )

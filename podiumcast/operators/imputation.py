@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.operators.panel import counted, mean_of
+from podiumcast.execution import materialize
+from podiumcast.operators.panel import counted
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.schemas import DRIVER, QUALIFYING
 
@@ -24,19 +25,18 @@ class GridHistory(NamedTuple):
 def fit_grid_history(panel: DataFrame, scope: Sequence[str] = ()) -> GridHistory:
     """Mean grid per driver and event, mean per driver, and the exact median per ``scope``.
 
-    The median is taken from one count per distinct starting place, not from the rows.
+    One scan totals the grids per driver and event and counts each distinct starting place. All three
+    tiers follow from those two summaries.
     """
-    known = counted(panel).where("grid_position IS NOT NULL")
-    places = summarize(known, [*scope, "grid_position"], copies="sum(copies)")
+    known = counted(panel).where("grid_position IS NOT NULL").withColumn("place", F.col("grid_position"))
+    both = known.groupingSets([list(_DRIVER_EVENT), [*scope, "place"]], *_DRIVER_EVENT, "place")
+    sums = materialize(both.agg(F.expr("sum(copies) AS grids"), F.expr("sum(grid_position * copies) AS total")))
+    events, places = sums.where("place IS NULL"), sums.where("place IS NOT NULL")
+    named = events.where("event_name IS NOT NULL")
     return GridHistory(
-        driver_event=summarize(
-            known.where("event_name IS NOT NULL"),
-            _DRIVER_EVENT,
-            grids="sum(copies)",
-            driver_event_mean=mean_of("grid_position"),
-        ),
-        driver=summarize(known, DRIVER, driver_mean=mean_of("grid_position")),
-        overall=summarize(places, scope, overall_median="percentile(grid_position, 0.5, copies)"),
+        driver_event=named.selectExpr(*_DRIVER_EVENT, "grids", "total / grids AS driver_event_mean"),
+        driver=summarize(events, DRIVER, driver_mean="sum(total) / sum(grids)"),
+        overall=summarize(places, scope, overall_median="percentile(place, 0.5, grids)"),
     )
 
 

@@ -128,49 +128,6 @@ def histograms(cells: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BINS)
     return every_bin.join(counts, [*group, "bin"], "left").fillna(0, ["row_count"])
 
 
-def pearson(a: str, b: str) -> str:
-    """The SQL aggregate for the correlation over the rows that have both values.
-
-    It is null if either column is constant on them. That is decided from the extremes, because a
-    computed variance can miss zero by a rounding error.
-    """
-    x, y = f"if({b} IS NULL, NULL, {a})", f"if({a} IS NULL, NULL, {b})"
-    ratio = f"nanvl(try_divide(covar_pop({a}, {b}), stddev_pop({x}) * stddev_pop({y})), NULL)"
-    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return f"if({both_vary}, sign({ratio}) * least(abs({ratio}), 1), NULL)"
-
-
-def pairwise_correlations(vectors: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Correlate every two places ``index_a`` and ``index_b`` of the array column ``values``.
-
-    One triangle of the matrix is aggregated, on the map side, and then mirrored.
-    """
-    pairs = (
-        vectors.selectExpr(*by, "values", "posexplode(values) AS (index_a, a)")
-        .selectExpr(*by, "index_a", "a", "posexplode(values) AS (index_b, b)")
-        .where("index_a <= index_b")
-    )
-    triangle = summarize(
-        pairs, [*by, "index_a", "index_b"], pair_rows="count(a, b)", correlation=pearson("a", "b")
-    )
-    both_ways = "array(struct(index_a, index_b), struct(index_b AS index_a, index_a AS index_b))"
-    return triangle.selectExpr(*by, f"inline(array_distinct({both_ways}))", "pair_rows", "correlation")
-
-
-def name_correlations(correlations: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace the places in ``pairwise_correlations`` by their entries in the column ``names``."""
-    return correlations.selectExpr(
-        *by, "names[index_a] AS column_a", "names[index_b] AS column_b", "pair_rows", "correlation"
-    )
-
-
-def correlation_matrix(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for every ordered pair of ``columns``, over their finite values."""
-    vectors = rows.select(*by, F.array(*map(finite, columns)).alias("values"))
-    correlations = pairwise_correlations(vectors, by)
-    return name_correlations(correlations.withColumn("names", F.lit(list(columns))), by)
-
-
 def quantiles(rows: DataFrame, by: Sequence[str], column: str, percents: Sequence[int]) -> DataFrame:
     """The exact count and maximum of a column's values, and estimates such as ``p50``.
 

@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumcast.functions.csv_text import csv_records, typed_value
+from podiumcast.operators.correlation import name_correlations, pairwise_correlations
+from podiumcast.operators.panel import counted
+from podiumcast.operators.profiling import histograms
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.schemas import SEASON, SERIES
 
+HISTOGRAM_COLUMNS = 12
+
 
 def compare_headers(sheets: DataFrame, seasons: DataFrame) -> DataFrame:
     """For each column of a championship, which of its ``seasons`` have it and which lack it.
@@ -87,6 +92,23 @@ def panel_columns(
     )
 
 
+def own_numeric_columns(inferred: DataFrame, labels_file: str, keys: Collection[str]) -> DataFrame:
+    """Like ``panel_columns``, but only those, apart from the ``keys``, in which no field is text.
+
+    A name that both files have is two columns: the features' ends in ``_x`` and the labels' in ``_y``.
+    """
+    in_both = F.count("*").over(Window.partitionBy(*SEASON, "column_name")) > 1
+    name = F.concat_ws("_", "column_name", F.when(in_both, F.expr("if(in_labels, 'y', 'x')")))
+    return (
+        inferred.where(~F.col("column_name").isin(*keys))
+        .withColumn("in_labels", F.col("file_name") == labels_file)
+        .withColumn("column_name", name)
+        .where("inferred_type != 'text'")
+        .withColumn("index", F.row_number().over(Window.partitionBy(*SEASON).orderBy("in_labels", "place")) - 1)
+        .selectExpr("*", "'double' AS column_type", "true AS is_numeric")
+    )
+
+
 def column_lists(columns: DataFrame) -> DataFrame:
     """One row per season with its ``panel_columns`` as the array ``columns``, in index order."""
     column = "struct(index, column_name, in_labels, place, column_type, is_numeric)"
@@ -114,11 +136,30 @@ def panel_values(pairs: DataFrame, lists: DataFrame) -> DataFrame:
             .otherwise(typed_value(field, "bigint"))
         )
 
-    read = attach(pairs, lists, SEASON, "inner").withColumn(
+    read = attach(counted(pairs), lists, SEASON, "inner").withColumn(
         "read", F.transform("columns", number_or_presence)
     )
     return read.selectExpr(
         *SEASON,
+        "copies",
         "transform(slice(read, 1, numeric_columns), v -> if(abs(v) < double('inf'), v, NULL)) AS values",
         "transform(read, v -> v IS NULL) AS gaps",
     )
+
+
+def column_histograms(values: DataFrame, lists: DataFrame) -> DataFrame:
+    """The histograms of each season's first numeric columns in ``panel_values``, by name."""
+    first_columns = f"posexplode(slice(values, 1, {HISTOGRAM_COLUMNS})) AS (column_name, value)"
+    by_index = histograms(values.selectExpr(*SEASON, "copies", first_columns), SEASON)
+    return _with_names(by_index, lists).selectExpr(
+        *SEASON, "names[column_name] AS column_name", "bin", "lo", "hi", "row_count"
+    )
+
+
+def column_correlations(values: DataFrame, lists: DataFrame) -> DataFrame:
+    """The correlations of all of each season's numeric columns in ``panel_values``, by name."""
+    return name_correlations(_with_names(pairwise_correlations(values, SEASON), lists), SEASON)
+
+
+def _with_names(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    return attach(rows, lists.selectExpr(*SEASON, "columns.column_name AS names"), SEASON)

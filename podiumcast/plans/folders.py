@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumcast.operators.sheet_columns import compare_headers, inferred_types
+from podiumcast.execution import materialize
+from podiumcast.operators.sheet_columns import (
+    column_correlations,
+    column_histograms,
+    column_lists,
+    compare_headers,
+    inferred_types,
+    own_numeric_columns,
+    panel_values,
+)
 from podiumcast.sources.season_folders import (
     FEATURES_FILE,
+    KEY_HEADERS,
     LABELS_FILE,
     complete_seasons,
     folder_inventory,
+    paired_records,
     read_season_files,
     schedule_records,
     sheets,
@@ -34,3 +45,22 @@ def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each file's values imply for each column, to reveal silent changes."""
     files = read_season_files(spark, data_dir)
     return inferred_types(sheets(files, FEATURES_FILE, LABELS_FILE)).drop("place")
+
+
+def season_folder_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distributions of each folder's first twelve numeric columns, as its own files have them."""
+    return column_histograms(*_own_numbers(spark, data_dir))
+
+
+def season_folder_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two numeric columns of each folder that has at least two."""
+    values, lists = _own_numbers(spark, data_dir)
+    return column_correlations(values.where("size(values) > 1"), lists)
+
+
+def _own_numbers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The paired records' values in the columns that hold only numbers, and the lists of those columns."""
+    files = read_season_files(spark, data_dir)
+    types = inferred_types(sheets(files, FEATURES_FILE, LABELS_FILE))
+    lists = materialize(column_lists(own_numeric_columns(types, LABELS_FILE, KEY_HEADERS.values())))
+    return panel_values(paired_records(files, folded=True, null_keys=["nan"]), lists), lists

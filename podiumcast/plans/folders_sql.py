@@ -60,3 +60,56 @@ INFER_FILE_COLUMN_TYPES = rf"""
                 WHEN bool_and(regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')) THEN 'float'
                 ELSE 'text' END AS inferred_type
     FROM cells GROUP BY ALL"""
+
+_OWN_NUMBERS = rf"""{SHEETS},
+    paired_files AS (
+        SELECT series_id, season, file_name = 'labels_R.csv' AS in_labels, header,
+               list_intersect(feature_header, label_header) AS shared,
+               [[nullif(nullif(field, ''), 'nan') FOR field IN line] FOR line IN grid[2:]] AS body
+        FROM sheets JOIN complete USING (series_id, season)
+        WHERE file_name IN ('features_Q_pre_race.csv', 'labels_R.csv')),
+    headed AS (SELECT *, unnest(header) AS name, generate_subscripts(header, 1) AS place FROM paired_files),
+    numeric_columns AS (
+        SELECT series_id, season, in_labels, place,
+               name || if(list_contains(shared, name), if(in_labels, '_y', '_x'), '') AS column_name,
+               row_number() OVER (PARTITION BY series_id, season ORDER BY in_labels, place) AS nth,
+               count(*) OVER (PARTITION BY series_id, season) AS width
+        FROM headed
+        WHERE place = list_position(header, name) AND name NOT IN ('DriverNumber', 'Season', 'Round')
+          AND len([line FOR line IN body IF NOT regexp_full_match(line[place], '-?[0-9]+(\.[0-9]+)?')]) = 0),
+    keyed AS (
+        SELECT series_id, season, in_labels, fields, {text_field("DriverNumber")} AS car,
+               {text_field("Season")} AS own_season, {text_field("Round")} AS own_round
+        FROM (SELECT * EXCLUDE (body), unnest(body) AS fields FROM paired_files)),
+    pairs AS MATERIALIZED (
+        SELECT series_id, season, row_number() OVER () AS pair, f.fields AS features, l.fields AS labels
+        FROM keyed f JOIN keyed l USING (series_id, season, car, own_season, own_round)
+        WHERE l.in_labels AND NOT f.in_labels),
+    cells AS (
+        SELECT series_id, season, pair, column_name, nth, width,
+               if(in_labels, labels[place], features[place])::DOUBLE AS value
+        FROM pairs JOIN numeric_columns USING (series_id, season))"""
+
+SEASON_FOLDER_HISTOGRAMS = f"""
+    WITH {_OWN_NUMBERS},
+    ranges AS (
+        SELECT series_id, season, column_name, if(min(value) = max(value), 0.5, 0) AS margin,
+               min(value) - margin AS lo, max(value) + margin AS hi
+        FROM cells WHERE nth <= 12 AND value IS NOT NULL GROUP BY series_id, season, column_name),
+    counts AS (
+        SELECT series_id, season, column_name, least(25, floor(25 * (value - lo) / (hi - lo)) + 1) AS bin,
+               count(*) AS found
+        FROM cells JOIN ranges USING (series_id, season, column_name) WHERE value IS NOT NULL GROUP BY ALL)
+    SELECT series_id, season, column_name, bin::INTEGER AS bin, lo, hi, coalesce(found, 0) AS row_count
+    FROM (SELECT *, unnest(range(1, 26)) AS bin FROM ranges)
+    LEFT JOIN counts USING (series_id, season, column_name, bin)"""
+
+SEASON_FOLDER_CORRELATIONS = f"""
+    WITH {_OWN_NUMBERS},
+    both_values AS (
+        SELECT series_id, season, a.column_name AS column_a, b.column_name AS column_b,
+               a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
+        FROM cells a JOIN cells b USING (series_id, season, pair) WHERE a.width > 1)
+    SELECT series_id, season, column_a, column_b, count(x) AS pair_rows,
+           if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation
+    FROM both_values GROUP BY ALL"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize
 from podiumcast.model.features import MODEL_FEATURES, Lookups, before_the_weekend, race_history
+from podiumcast.model.settings import FULL, ModelSettings
 from podiumcast.operators.encoding import apply_encodings, fit_encodings, mean_position
 from podiumcast.operators.form import current_form, fill_cold_start, panel_form, with_current_form
 from podiumcast.operators.imputation import fill_grid, fill_qualifying, fit_grid_history
@@ -52,16 +53,16 @@ def apply_target_encodings(spark: SparkSession, data_dir: str, season: int = CUR
 
 
 def stored_history(spark: SparkSession, data_dir: str, last_season: int | None = None) -> DataFrame:
-    """The panel with form and weights, up to and including ``last_season`` if one is given."""
+    """The panel with form, up to and including ``last_season`` if one is given."""
     wanted = F.lit(True) if last_season is None else F.col("season") <= last_season
     return race_history(*(table.where(wanted) for table in read_store(spark, data_dir)))
 
 
-def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_matrix(spark: SparkSession, data_dir: str, settings: ModelSettings = FULL) -> DataFrame:
     """For every panel row: the 15 features, the target and the recency weight."""
     history = stored_history(spark, data_dir)
     matrix = Lookups.fit(history).apply(history)
-    return matrix.select(*ENTRY, *MODEL_FEATURES, "finish_position", "sample_weight")
+    return matrix.select(*ENTRY, *MODEL_FEATURES, "finish_position", settings.sample_weight())
 
 
 def remaining_events(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:

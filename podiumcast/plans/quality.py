@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumcast.execution import spread
-from podiumcast.operators import profiling
+from podiumcast.operators import correlation, profiling
 from podiumcast.operators.panel import counted_panel, misaligned_entries, panel
 from podiumcast.schemas import RESULT, SEASON
 from podiumcast.sources.store import read_store
@@ -49,8 +49,8 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric columns per year, over all championships."""
     features, labels = read_store(spark, data_dir)
-    rows = panel(spread(features), labels)
-    return profiling.correlation_matrix(rows, ["season"], profiling.numeric_columns(rows))
+    rows = counted_panel(spread(features), labels, *_NUMERIC_LABELS)
+    return correlation.correlation_matrix(rows, ["season"], profiling.numeric_columns(rows))
 
 
 def driver_appearances(spark: SparkSession, data_dir: str, top: int = profiling.TOP_DRIVERS) -> DataFrame:

@@ -4,7 +4,7 @@ Headers differ from file to file, so every file is bound by its own header. File
 table, and all of them are split and typed in one Spark job.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,24 +187,31 @@ def schedule_records(files: DataFrame, round_headers: tuple[str, ...] = ROUND_HE
     )
 
 
-def paired_records(files: DataFrame) -> DataFrame:
+def paired_records(files: DataFrame, folded: bool = False, null_keys: Sequence[str] = ()) -> DataFrame:
     """The panel of every folder: its feature and label records whose keys are equal as text.
 
     The season is the folder's. ``feature_fields`` and ``label_fields`` hold the raw records.
+    If ``folded``, equal records are paired once, and a row stands for ``copies`` pairs. A key that is
+    empty or spelled like one of the ``null_keys`` pairs with nothing.
     """
     text_keys = {f"{name}_text": header for name, header in KEY_HEADERS.items()}
 
     def side(file_name: str, headers: Mapping[str, str], types: Schema) -> DataFrame:
         bound = text_keys | {name: header for name, header in headers.items() if name != "season"}
-        return _records(sheets(files, file_name), bound, types, *SEASON)
+        records = _records(sheets(files, file_name), bound, types, *SEASON)
+        if null_keys:
+            records = records.replace(list(null_keys), None, list(text_keys))
+        return summarize(records, records.columns, copies="count(*)") if folded else records
 
     features = side(FEATURES_FILE, FEATURE_HEADERS, FEATURES)
     outcomes = {name: header for name, header in LABEL_HEADERS.items() if name not in FEATURES}
     labels = side(LABELS_FILE, outcomes, LABELS)
     pairs = attach(
-        features.withColumnRenamed("fields", "feature_fields"),
+        features.withColumnsRenamed({"fields": "feature_fields", "copies": "partners"}),
         labels.withColumnRenamed("fields", "label_fields"),
         [*SEASON, *text_keys],
         "inner",
     )
+    if folded:
+        pairs = pairs.withColumn("copies", F.expr("copies * partners")).drop("partners")
     return pairs.select(*ENTRY, *pairs.drop(*ENTRY, *text_keys).columns)

@@ -3,11 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podiumcast.execution import concurrently, materialize
 from podiumcast.operators.laps import best_times, lap_spans, timed_laps, with_pace
-from podiumcast.operators.relational import absent_from
-from podiumcast.operators.telemetry import samples_on_track, speed_records, speeding_windows
+from podiumcast.operators.relational import absent_from, summarize
+from podiumcast.operators.telemetry import (
+    IS_SPEEDING,
+    samples_on_track,
+    speed_records,
+    speeding_windows,
+    windowed_speeds,
+)
 from podiumcast.schemas import ENTRY, ENTRY_KEY, LAP_BESTS, RACE
 from podiumcast.sources.tables import read_table, stream_table
 from podiumcast.streaming.runner import FILES_PER_BATCH, keep_current, live_table
@@ -32,11 +39,25 @@ def stream_speed_violations(
 ) -> DataFrame:
     """Keep the five-minute windows in which a car passed the speed limit.
 
-    A sample may be sent again at any time, so the state remembers every distinct one.
+    The stream has no state. A batch's samples are appended to a table, and the flagged windows that it
+    touches are counted anew from there. Repeats count once, so appending a batch twice does no harm.
     """
-    windows = speeding_windows(stream_table(spark, data_dir, "car_telemetry", files_per_batch))
-    table = live_table(spark, output_dir, "speed_violations", dict(windows.dtypes))
-    return keep_current(table, windows, partial(table.upsert, keys=[*RACE, "window_start"]))
+    window = [*RACE, "window_start"]
+    speeds = windowed_speeds(stream_table(spark, data_dir, "car_telemetry", files_per_batch))
+    table = live_table(spark, output_dir, "speed_violations", dict(speeding_windows(speeds).dtypes))
+    seen = live_table(spark, table.folder, "speed_samples", dict(speeds.dtypes))
+
+    def apply(batch: DataFrame) -> None:
+        seen.append(batch)
+        touched = materialize(summarize(batch, window, is_speeding=f"bool_or({IS_SPEEDING})"))
+        known = table.rows_of(touched, window).select(window)
+        flagged = materialize(touched.where("is_speeding").select(window).union(known))
+        # Files of other sessions are skipped by their time range.
+        first, last = flagged.selectExpr("unix_micros(min(window_start))", "unix_micros(max(window_start))").first()
+        in_range = F.col("window_start").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        table.upsert(speeding_windows(seen.rows_of(flagged, window).where(in_range)), window)
+
+    return keep_current(table, speeds, apply)
 
 
 def stream_qualifying_bests(

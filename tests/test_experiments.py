@@ -6,15 +6,16 @@ import numpy as np
 import pytest
 
 from podiumcast.jobs import experiments
+from podiumcast.model.chances import with_chances
 from podiumcast.model.features import MODEL_FEATURES
 from podiumcast.model.position import PositionModel
 from podiumcast.model.settings import COMPACT
 from podiumcast.plans import quality_sql
-from podiumcast.schemas import ENTRY
+from podiumcast.schemas import ENTRY, RACE
 from tests.building import data_files, land
 from tests.comparison import assert_same_rows, run_sql
 
-TINY = replace(COMPACT, trees=2, max_depth=3)
+TINY = replace(COMPACT, trees=6, max_depth=3, learning_rate=0.4)
 
 
 def finished_panel(data_dir):
@@ -152,3 +153,22 @@ def test_intervals_cover_four_in_five_outcomes_and_are_informative(spark, larger
     assert covered == pytest.approx(0.8, abs=0.05 + 1.5 / np.sqrt(len(rows)))
     low, high = finished_panel(larger_sample).query("season < 2026").finish_position.quantile([0.1, 0.9])
     assert (rows.upper_position - rows.lower_position).mean() < high - low
+
+
+def test_chances_add_up_in_every_race_and_beat_equal_chances(spark, larger_sample):
+    rows = experiments.race_outcome_probabilities(spark, larger_sample).toPandas()
+    entries = f"SELECT DISTINCT {', '.join(ENTRY)} FROM ({quality_sql.JOIN_FEATURES_LABELS}) WHERE season = 2026"
+    assert_same_rows(rows[list(ENTRY)].values, run_sql(entries, larger_sample))
+    assert rows.win_probability.between(0, rows.podium_probability).all()
+    for chance, places, share in [("win_probability", 1, 1.0), ("podium_probability", 3, 0.9)]:
+        available, happened = np.minimum(places, rows.field_size), rows.actual_rank <= places
+        assert np.allclose(rows.groupby(list(RACE))[chance].transform("sum"), available, atol=1e-9, rtol=0)
+        assert ((rows[chance] - happened) ** 2).mean() < share * ((available / rows.field_size - happened) ** 2).mean()
+
+
+def test_chances_in_tiny_even_and_lopsided_fields(spark):
+    fields = [[-3.0], [1.0, 2.0, 2.0], [5.0] * 6, [1.0, 1e6, 1e6, 1e6]]
+    drivers = [(1, 2026, race, position) for race, field in enumerate(fields) for position in field]
+    chances = with_chances(spark.createDataFrame(drivers, [*RACE, "predicted_position"]), sharpness=6.0)
+    expected = [(1, 1), (64 / 66, 1), *[(1 / 66, 1)] * 2, *[(1 / 6, 0.5)] * 6, (1, 1), *[(1e-12, 2 / 3)] * 3]
+    assert_same_rows(chances.select("win_probability", "podium_probability"), expected)

@@ -1,13 +1,13 @@
 """Training, saved bundles, and the jobs that use a saved model."""
 
 import shutil
-from dataclasses import replace
+from dataclasses import astuple, replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from podiumcast.jobs import all_stages, evaluate, forecast, train, trials
+from podiumcast.jobs import all_stages, evaluate, forecast, from_scratch, train
 from podiumcast.model.bundle import BundleError
 from podiumcast.model.position import PositionModel
 from podiumcast.model.settings import COMPACT, FULL
@@ -18,7 +18,7 @@ from podiumcast.streaming.learning import stream_forecasts
 from tests.building import land, records
 from tests.comparison import assert_same_rows, run_sql
 
-TINY = replace(COMPACT, trees=2, max_depth=3)
+TINY = replace(COMPACT, trees=6, max_depth=3, learning_rate=0.4)
 
 
 @pytest.fixture(scope="module")
@@ -38,8 +38,10 @@ def recent_positions(larger_sample):
     return labels.groupby(["series_id", "driver_number"], as_index=False).finish_position.mean()
 
 
-def test_training_scores_every_finished_row_and_beats_the_mean(spark, sample):
-    scored = trials.try_training(spark, sample).toPandas()
+def test_the_full_model_scores_every_finished_row_and_beats_the_mean(spark, sample, output_dir):
+    scored = train.train_position_model(spark, sample, output_dir).toPandas()
+    saved = PositionModel.load(spark, output_dir)
+    assert saved.settings == FULL and saved.forest.trees.leaves.shape == (800, 2**6)
     matrix = run_sql(model_inputs_sql.TRAINING_MATRIX, sample).to_pandas().dropna(subset="finish_position")
     known = list(scored.columns.drop("predicted_position"))
     assert_same_rows(scored[known].values, matrix[known].values)
@@ -50,16 +52,15 @@ def test_training_scores_every_finished_row_and_beats_the_mean(spark, sample):
 def test_settings_reach_the_trees_and_odd_rows_get_finite_scores(spark, awkward, output_dir):
     scored = train.train_position_model(spark, awkward, output_dir, replace(FULL, trees=2)).toPandas()
     assert len(scored) and np.isfinite(scored.predicted_position).all()
-    trees = PositionModel.load(spark, output_dir).trees
-    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()) == (2, 6, 0.03, 42)
-    assert (trees.getSubsamplingRate(), trees.getFeatureSubsetStrategy()) == (0.85, "0.85")
+    assert PositionModel.load(spark, output_dir).forest.trees.leaves.shape == (2, 2**6)
 
 
-def test_the_recent_season_outweighs_an_old_one(spark, data_dir):
-    rows = records("season finish_position", (2026, 2.0), (2022, 12.0))
+@pytest.mark.parametrize("current", [2026, 2027])
+def test_the_current_season_outweighs_an_old_one(spark, data_dir, current):
+    rows = records("season finish_position", (current, 2.0), (current - 3, 12.0))
     land(data_dir, "stored_features", rows)
     land(data_dir, "stored_labels", rows)
-    scored = train.train_position_model(spark, data_dir, settings=replace(TINY, row_sampling=1.0))
+    scored = train.train_position_model(spark, data_dir, settings=replace(TINY, current_season=current))
     assert_same_rows(scored.select("predicted_position"), [((2.0 * 2 + 0.1 * 12) / 2.1,)] * 2)
 
 
@@ -80,7 +81,7 @@ def test_training_without_results_fails_and_keeps_the_previous_model(spark, data
 
 
 def test_training_from_folders_reports_every_complete_season(spark, larger_sample):
-    report = trials.try_training_from_folders(spark, larger_sample).toPandas()
+    report = train.train_from_season_folders(spark, larger_sample, settings=COMPACT).toPandas()
     complete = """
         SELECT series_id, folder_name[8:]::INTEGER FROM season_files
         WHERE regexp_full_match(folder_name, 'season_[0-9]{4}')
@@ -138,6 +139,58 @@ def test_evaluation_reports_each_race_and_their_total(spark, larger_sample, mode
     assert overall.mae == pytest.approx(np.average(races.mae, weights=races.scored_rows))
     assert overall.winner_accuracy == pytest.approx(races.winner_hit.mean())
     assert overall.mae <= 0.75 * overall.baseline_mae
+    assert_same_rows(
+        report["headlines"],
+        [
+            ("in-sample", "Mean absolute error", f"{overall.mae:.2f} places"),
+            ("in-sample", "Root mean squared error", f"{overall.rmse:.2f} places"),
+            ("in-sample", "Winner named", f"{races.winner_hit.mean():.2%}"),
+            ("in-sample", "Winner on the predicted podium", f"{races.winner_in_top3.mean():.2%}"),
+            ("in-sample", "Podium drivers named", f"{races.podium_overlap.mean():.2f} of 3"),
+        ],
+    )
+
+
+def test_the_headlines_of_no_races_are_one_row_of_nulls(spark, sample):
+    headlines = from_scratch.evaluation_headlines(spark, sample, seasons=[1999], settings=TINY)
+    assert_same_rows(headlines, [(0, 0, *[None] * 6)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        train.train_position_model,
+        train.train_from_season_folders,
+        from_scratch.evaluate_position_model,
+        from_scratch.evaluation_headlines,
+        from_scratch.forecast_remaining_podiums,
+        from_scratch.forecast_chosen_race,
+        all_stages.run_all_stages,
+    ],
+)
+def test_whole_jobs_fit_the_full_model(spark, sample, monkeypatch, job):
+    def stop(history, settings):
+        raise KeyboardInterrupt(settings)
+
+    monkeypatch.setattr(PositionModel, "fit", stop)
+    monkeypatch.setattr(all_stages, "profile_store", lambda *arguments: None)
+    with pytest.raises(KeyboardInterrupt) as stopped:
+        job(spark, sample)
+    assert astuple(*stopped.value.args)[:9] == (800, 6, 0.03, 0.85, 0.85, 0.5, 2.0, 32, 42)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        from_scratch.evaluate_position_model,
+        from_scratch.forecast_remaining_podiums,
+        from_scratch.forecast_chosen_race,
+        from_scratch.stream_score_qualifying,
+    ],
+)
+def test_jobs_from_scratch_use_the_model_that_they_saved(spark, sample, model_dir, monkeypatch, job):
+    monkeypatch.setattr(from_scratch, "train_model", lambda *arguments, **options: model_dir)
+    assert not job(spark, sample).isEmpty()
 
 
 def test_podiums_cover_the_remaining_events_and_favour_good_drivers(
@@ -180,6 +233,11 @@ def test_a_choice_off_the_menu_is_refused(spark, larger_sample, model_dir, choic
         forecast.forecast_race(spark, larger_sample, model_dir, choice)
 
 
+def test_an_unknown_championship_is_refused(spark, larger_sample, model_dir):
+    with pytest.raises(ValueError, match="no series 9999"):
+        forecast.forecast_race(spark, larger_sample, model_dir, 1, series_id=9999)
+
+
 def test_live_forecasts_do_not_depend_on_batches(spark, awkward, model_dir, data_dir, output_dir):
     at_once = stream_forecasts(spark, awkward, model_dir)
     entries = f"SELECT DISTINCT {', '.join(ENTRY)} FROM stored_features WHERE season = 2026"

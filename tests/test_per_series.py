@@ -1,13 +1,10 @@
 """One model per championship."""
 
-from dataclasses import asdict, replace
-from types import SimpleNamespace
+from dataclasses import replace
 
-import numpy as np
 import pytest
 
 from podiumcast.jobs.train import train_model_per_series
-from podiumcast.model import per_series, small_trees
 from podiumcast.model.bundle import BundleError
 from podiumcast.model.per_series import SeriesModels
 from podiumcast.model.settings import PER_SERIES
@@ -18,17 +15,6 @@ from tests.building import land, records
 from tests.comparison import assert_same_rows, run_sql
 
 
-def test_a_single_tree_finds_the_best_split_and_shrinks_its_leaves():
-    inputs = np.array([[5.0, 1.0], [7.0, 2.0], [5.0, 3.0], [7.0, 4.0]])
-    settings = replace(PER_SERIES, trees=1, max_depth=1, learning_rate=1, row_sampling=1, column_sampling=1)
-    fitted = small_trees.boost(
-        inputs, np.array([0.0, 0.0, 8.0, 8.0]), np.ones(4), SimpleNamespace(**asdict(settings))
-    )
-    leaf = (8 - settings.l1_penalty) / (2 + settings.l2_penalty)
-    assert fitted == (4.0, [{"features": [1], "thresholds": [2.0], "leaves": [-leaf, leaf]}])
-    assert list(small_trees.predict(inputs, *fitted)) == [4 - leaf, 4 - leaf, 4 + leaf, 4 + leaf]
-
-
 def test_every_championship_beats_its_own_mean(spark, larger_sample):
     report = train_model_per_series(spark, larger_sample).toPandas()
     sizes = f"""
@@ -54,21 +40,22 @@ def test_championships_do_not_affect_each_other_however_degenerate(spark, sample
     assert_same_rows([report[1]], train_model_per_series(spark, sample).where("series_id = 1"))
 
 
-def test_small_and_oversized_championships_load_one_by_one(spark, sample, output_dir, monkeypatch):
+def test_a_championship_gets_the_same_trees_in_any_size_class_and_loads_alone(spark, sample, output_dir):
     history = stored_history(spark, sample)
     sizes = dict(history.where("finish_position IS NOT NULL").groupBy("series_id").count().collect())
-    models = SeriesModels.fit(history, replace(PER_SERIES, trees=3), max_rows_per_task=min(sizes.values()))
-    assert list(models.large) == [max(sizes, key=sizes.get)]
+    settings = replace(PER_SERIES, trees=5, max_depth=2, trees_at_once=3)
+    models = SeriesModels.fit(history, settings, rows_per_block=100)
+    assert min(sizes.values()) > 100
+    assert sorted(models.forests.collect()) == sorted(SeriesModels.fit(history, settings).forests.collect())
     models.save(spark, output_dir)
 
     columns = [*ENTRY, "finish_position", "baseline_position", "predicted_position"]
     scored = models.predict(history).select(columns).dropna().toPandas()
-    monkeypatch.setattr(per_series, "_ROWS_PER_SCORING_BATCH", 2)
     for series, own in scored.groupby("series_id"):
         assert len(own) == sizes[series]
         errors = own[columns[-2:]].sub(own.finish_position, axis=0).abs().mean()
         assert errors.predicted_position < errors.baseline_position
         loaded = SeriesModels.load(spark, output_dir, series)
-        assert_same_rows(loaded.predict(history).select(columns).dropna(), own.values)
+        assert_same_rows(loaded.predict(history, rows_per_block=2).select(columns).dropna(), own.values)
     with pytest.raises(BundleError, match="no model of series 99"):
         SeriesModels.load(spark, output_dir, 99)

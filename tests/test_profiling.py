@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from podiumcast.operators import profiling
+from podiumcast.operators import correlation, profiling
 from podiumcast.operators.metrics import forecast_quality
 from podiumcast.operators.ranking import with_both_ranks
 from podiumcast.plans import feeds, quality, quality_sql
@@ -38,7 +38,7 @@ def test_correlations_are_pairwise_stable_and_null_for_constants(spark):
     rows = records(
         "x y flat", (1e9 + 1, 2.0, 0.1), (1e9 + 2, 4.0, 0.1), (1e9 + 3, 7.0, 0.1), (None, 100.0, 0.1)
     )
-    matrix = profiling.correlation_matrix(frame(spark, schema, rows).repartition(3), [], list(schema))
+    matrix = correlation.correlation_matrix(frame(spark, schema, rows).repartition(3), [], list(schema))
     found = {(row.column_a, row.column_b): row[2:] for row in matrix.collect()}
     assert found["x", "y"] == found["y", "x"] == (3, pytest.approx(0.993399, abs=1e-6))
     assert found["y", "y"] == (4, pytest.approx(1))

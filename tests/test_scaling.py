@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize, new_folder, shared_folder
-from podiumcast.operators import profiling
+from podiumcast.model.features import Lookups
+from podiumcast.operators import correlation, profiling
 from podiumcast.operators.form import panel_form
 from podiumcast.operators.panel import counted_panel
+from podiumcast.operators.qualifying import qualifying_features
 from podiumcast.operators.relational import attach, number_rows, summarize
 from podiumcast.operators.telemetry import samples_on_track
 from podiumcast.plans import baselines, feeds, model_inputs, quality
 from podiumcast.schemas import ENTRY, FEATURES, LABELS
+from podiumcast.sources.feeds import read_feeds
 from podiumcast.sources.tables import conform
 from tests.comparison import assert_same_rows
 
@@ -79,6 +82,38 @@ def test_statistics_of_ten_billion_pairs_do_not_expand_them(spark):
     )
 
 
+def test_ten_billion_pairs_are_correlated_without_expanding_them(spark):
+    copies = spark.range(200_000).selectExpr(
+        *ONE_CAR, "id % 2 AS round_number", "id % 2 AS q_best_lap_s", "id % 4 AS points"
+    )
+    rows = counted_panel(conform(copies, FEATURES), conform(copies, LABELS), "points")
+    matrix = correlation.correlation_matrix(rows, [], ["q_best_lap_s", "points"])
+    assert_same_rows(matrix.where("column_a < column_b"), [("points", "q_best_lap_s", 2 * 10**10, 0.2**0.5)])
+
+
+def counting_scans(rows):
+    """The same rows, and a function that tells how many times over they have been read since."""
+    size, read = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: read.value / size
+
+
+def test_features_take_two_scans_of_the_laps(spark, sample):
+    laps, telemetry, entrants, _ = read_feeds(spark, sample)
+    laps, scans = counting_scans(laps)
+    assert qualifying_features(laps, telemetry, entrants).collect() and scans() <= 2
+
+
+def test_the_training_matrix_takes_four_scans_of_the_history(spark, sample):
+    history, scans = counting_scans(model_inputs.stored_history(spark, sample))
+    assert Lookups.fit(history).apply(history).collect() and scans() <= 4
+
+
 def test_rows_are_numbered_across_many_ranges(spark):
     rows = spark.range(5000).selectExpr("id % 2 AS half", "id")
     with configured(spark, NO_COALESCING):
