@@ -13,12 +13,12 @@ from podiumcast.jobs import (
     evaluate,
     experiments,
     forecast,
+    from_scratch,
     ingest,
     lookups,
     maintenance,
     profile,
     train,
-    trials,
 )
 from podiumcast.model.bundle import BundleError
 from podiumcast.model.settings import ModelSettings
@@ -28,7 +28,7 @@ from podiumcast.streaming import learning, qualifying, results
 
 _MODULES = (
     *(ingest, profile, train, evaluate, forecast, all_stages),
-    *(maintenance, lookups, experiments, trials),
+    *(maintenance, lookups, experiments, from_scratch),
     *(feeds, folders, quality, rosters, model_inputs, baselines),
     *(qualifying, results, learning),
 )
@@ -44,6 +44,7 @@ _OPTIONS = {
     "seasons": {"type": int, "nargs": "+"},
     "depths": {"type": int, "nargs": "+"},
     "rate_percents": {"type": int, "nargs": "+"},
+    "recent_weights": {"type": float, "nargs": "+"},
 }
 
 
@@ -101,8 +102,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "settings":
-        defaults = asdict(parameter.default)
-        options = {name: {"type": type(value), "default": value} for name, value in defaults.items()}
+        defaults = asdict(parameter.default) | {"current_season": date.today().year}
+        options = {
+            name: _OPTIONS.get(name, {"type": type(value)}) | {"default": value}
+            for name, value in defaults.items()
+        }
     else:
         default = date.today() if parameter.name == "as_of" else parameter.default
         presence = {"required": True} if default is parameter.empty else {"default": default}

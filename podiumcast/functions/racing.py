@@ -1,11 +1,11 @@
 """Small rules of the sport, stated once for batch jobs and streams."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from podiumcast.settings import OTHER_SEASON_WEIGHT, SEASON_WEIGHTS
+from podiumcast.settings import CURRENT_SEASON, OTHER_SEASON_WEIGHT, RECENT_SEASON_WEIGHTS
 
 
 def winner_flag() -> Column:
@@ -25,11 +25,13 @@ def event_title() -> Column:
 
 
 def season_weight(
-    weights: Mapping[int, float] = SEASON_WEIGHTS, other: float = OTHER_SEASON_WEIGHT
+    current: int = CURRENT_SEASON,
+    recent: Sequence[float] = RECENT_SEASON_WEIGHTS,
+    other: float = OTHER_SEASON_WEIGHT,
 ) -> Column:
     """The training weight of a row: recent seasons say more about today's cars."""
-    listed = [F.when(F.col("season") == season, weight) for season, weight in weights.items()]
-    return F.coalesce(*listed, F.lit(other))
+    listed = [F.when(F.col("season") == current - age, weight) for age, weight in enumerate(recent)]
+    return F.coalesce(*listed, F.lit(other)).cast("double")
 
 
 def podium_line() -> Column:

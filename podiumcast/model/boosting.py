@@ -1,72 +1,178 @@
-"""Gradient-boosted trees over the whole cluster, with MLlib."""
+"""Gradient-boosted trees over the whole cluster.
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+Rows are binned once and stay where they are. Every pass maps each block of them to a table of sums,
+whose size the settings fix, and adds those up in a tree of tasks. The default model takes 224 passes,
+where one tree at a time would take 4,800.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumcast.execution import materialize, task_count
+from podiumcast.execution import importable_in_tasks, materialize, task_count
 from podiumcast.functions.numbers import finite
-from podiumcast.model.features import MODEL_FEATURES, feature_array
+from podiumcast.model.features import feature_array
 from podiumcast.model.settings import ModelSettings
-from podiumcast.operators.relational import summarize
+from podiumcast.model.trees import Block, Saplings, Trees
+from podiumcast.operators.relational import attach, summarize
 
-# Fitting makes many short passes. Below the first size a task costs more than it computes; above
-# the second its binned rows no longer stay in memory.
-_MIN_ROWS_PER_TASK = 25_000
+FOREST_SCHEMA = """
+    baseline_position double, features array<array<bigint>>, cuts array<array<double>>,
+    leaves array<array<double>>"""
+
+# Below the first size a task costs more than it computes; above the second its rows crowd the memory.
+_MIN_ROWS_PER_TASK = 12_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_BLOCK = 100_000
+# Bin edges lie on a grid with this many significant bits, which bounds the values that are counted.
+_EDGE_BITS = 12
+
+
+class Forest(NamedTuple):
+    """A fitted model: the weighted mean position, and trees that cut at feature values."""
+
+    baseline_position: float
+    trees: Trees
+
+    @classmethod
+    def from_row(cls, row: Mapping) -> "Forest":
+        return cls(row["baseline_position"], Trees(*(np.array(row[name]) for name in Trees._fields)))
+
+    def as_table(self) -> pa.Table:
+        """One row in ``FOREST_SCHEMA``."""
+        arrays = {name: [list(values)] for name, values in self.trees._asdict().items()}
+        return pa.table({"baseline_position": [self.baseline_position], **arrays})
+
+    def predict(self, inputs: pa.ListArray) -> np.ndarray:
+        return self.baseline_position + sum(self.trees.steps(by_feature(inputs)))
+
+
+class Binning(NamedTuple):
+    """Where boosting starts: the weighted mean position, and a row of upper bin edges per feature."""
+
+    baseline_position: float
+    edges: np.ndarray
+
+    @classmethod
+    def from_row(cls, row: Mapping, max_bins: int) -> "Binning":
+        edges = [[*own, *[np.inf] * max_bins][: max_bins - 1] + [np.inf] for own in row["edges"]]
+        return cls(row["baseline_position"], np.array(edges))
+
+    def block(self, rows: pa.Table) -> Block:
+        """Bin some ``examples``."""
+        values = by_feature(rows["inputs"].combine_chunks())
+        bins = np.array([np.searchsorted(*pair) for pair in zip(self.edges, values)], np.uint8)
+        label, weight, draw = (rows[name].to_numpy() for name in ("label", "weight", "draw"))
+        return Block(bins, label - self.baseline_position, weight, draw.view(np.uint64))
+
+    def forest(self, grown: Sequence[Trees]) -> Forest:
+        """Turn trees that cut at bins into a model that cuts at values."""
+        trees = Trees.joined(grown)
+        return Forest(self.baseline_position, trees._replace(cuts=self.edges[trees.features, trees.cuts]))
+
 
+def by_feature(inputs: pa.ListArray) -> np.ndarray:
+    """Rows of features as an array with one row per feature."""
+    return np.ascontiguousarray(inputs.flatten().to_numpy().reshape(len(inputs), -1).T)
 
-def examples(matrix: DataFrame, *keep: str) -> DataFrame:
-    """The rows of a feature matrix that can be learned from: ``inputs``, ``label`` and ``weight``."""
-    return matrix.where(finite("finish_position").isNotNull()).select(
+
+def examples(matrix: DataFrame, settings: ModelSettings, *keep: str) -> DataFrame:
+    """The rows of a feature matrix that can be learned from: ``inputs``, ``label``, ``weight``, ``draw``."""
+    rows = matrix.where(finite("finish_position").isNotNull()).select(
         *keep,
         feature_array().alias("inputs"),
         F.col("finish_position").alias("label"),
-        F.col("sample_weight").alias("weight"),
+        settings.sample_weight().alias("weight"),
     )
+    # Single precision hides the last digits, in which a sum depends on the order of its terms.
+    return rows.withColumn("draw", F.xxhash64(F.col("inputs").cast("array<float>"), "label", "weight"))
 
 
-def vectorized(rows: DataFrame) -> DataFrame:
-    """``examples`` in the form that MLlib reads."""
-    return rows.select(array_to_vector(F.col("inputs")).alias("features"), "label", "weight")
-
+def binnings(rows: DataFrame, scope: Sequence[str], max_bins: int) -> DataFrame:
+    """Per ``scope`` of the ``examples``: their ``size``, and the columns of a ``Binning``.
 
-def fit_trees(matrix: DataFrame, settings: ModelSettings) -> GBTRegressionModel:
-    """Fit weighted boosted trees of ``finish_position``.
+    The edges are exact quantiles of all values on the grid, so they do not depend on the order of the
+    rows as a sketch's would. The lowest value, which may stand for a missing one, has its own bin.
+    """
+    step = f"pow(2, floor(log2(greatest(abs(value), 1e-9))) - {_EDGE_BITS})"
+    cells = rows.selectExpr(*scope, "posexplode(inputs) AS (feature, value)")
+    rounded = cells.withColumn("value", F.expr(f"ceil(value / {step}) * {step}"))
+    feature = Window.partitionBy(*scope, "feature")
+    counted = summarize(rounded, [*scope, "feature", "value"], own="count(*)").withColumns(
+        {
+            "up_to": F.sum("own").over(feature.orderBy("value")),
+            "total": F.sum("own").over(feature),
+            "kinds": F.count("*").over(feature),
+        }
+    )
+    passes_quantile = f"ceil(up_to * {max_bins - 1} / total) > ceil((up_to - own) * {max_bins - 1} / total)"
+    chosen = counted.where(f"kinds <= {max_bins} OR {passes_quantile}")
+    per_feature = summarize(chosen, [*scope, "feature"], edges="sort_array(collect_list(value))")
+    edges = summarize(per_feature, scope, edges="sort_array(collect_list(struct(feature, edges))).edges")
+    mean = "coalesce(round(try_divide(sum(label * weight), sum(weight)), 9), 0)"
+    return attach(summarize(rows, scope, size="count(*)", baseline_position=mean), edges, scope, "inner")
 
-    Equal rows are folded into one of greater weight, so that copies cannot pile up in a task. The
-    rest are placed and sorted by value, so the seed draws the same rows however they were stored.
 
-    MLlib does not penalize leaf values, and the penalties prune instead: a leaf must weigh at
-    least the L2 penalty, and a split must gain the L1 penalty spread over the total weight.
-    """
-    distinct = summarize(matrix, [*MODEL_FEATURES, "finish_position", "sample_weight"], copies="count(*)")
-    folded = materialize(examples(distinct.withColumn("sample_weight", F.expr("sample_weight * copies"))))
-    rows, weight = folded.selectExpr("count(*)", "sum(weight)").first()
-    if not rows:
+def fit_trees(matrix: DataFrame, settings: ModelSettings) -> Forest:
+    """Fit weighted boosted trees of ``finish_position`` on all rows that have one."""
+    spark, rows = matrix.sparkSession, materialize(examples(matrix, settings))
+    start = binnings(rows, [], settings.max_bins).first()
+    if not start["size"]:
         raise ValueError("There are no rows with a finishing position to learn from")
-    tasks = task_count(matrix.sparkSession, rows, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
-    place = F.xxhash64(*folded.columns)
-    estimator = GBTRegressor(
-        weightCol="weight",
-        lossType="squared",
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_sampling,
-        featureSubsetStrategy=str(float(settings.column_sampling)),
-        minInfoGain=settings.l1_penalty / weight,
-        minWeightFractionPerNode=min(settings.l2_penalty / weight, 0.25),
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
-    return estimator.fit(vectorized(folded.repartition(tasks, place).sortWithinPartitions(place)))
+    binning = Binning.from_row(start, settings.max_bins)
+    tasks = task_count(spark, start["size"], _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+
+    # A lost executor's blocks are rebuilt from the checkpointed rows and the trees grown so far.
+    held, grown = [_blocks(rows.repartition(tasks), binning)], []
+    try:
+        for saplings in Saplings.batches(settings):
+            blocks = held[-1].persist(StorageLevel.MEMORY_AND_DISK)
+            for _ in range(settings.max_depth):
+                saplings = saplings.with_level(_add_up(blocks, saplings.histograms))
+            grown.append(saplings.with_leaves(_add_up(blocks, saplings.leaf_sums)))
+            if len(held) > 1:
+                held.pop(0).unpersist()
+            held.append(blocks.map(grown[-1].taken_from))
+    finally:
+        for blocks in held:
+            blocks.unpersist()
+    return binning.forest(grown)
+
+
+def score(forest: Forest, rows: DataFrame, column: str, inputs: Column | None = None) -> DataFrame:
+    """Add the unrounded, unclipped score of the rows' features, or of ``inputs``."""
+
+    @F.arrow_udf("double")
+    def predicted(features: pa.Array) -> pa.Array:
+        return pa.array(forest.predict(features))
+
+    importable_in_tasks(rows.sparkSession)
+    return rows.withColumn(column, predicted(feature_array() if inputs is None else inputs))
+
+
+def _blocks(rows: DataFrame, binning: Binning) -> RDD:
+    """An RDD, because planning a DataFrame query anew would take longer than most passes."""
+
+    def binned(batches):
+        waiting = []
+        for batch in chain(batches, [None]):
+            if waiting and (batch is None or sum(map(len, waiting)) >= _ROWS_PER_BLOCK):
+                yield pa.record_batch({"block": [pickle.dumps(binning.block(pa.Table.from_batches(waiting)))]})
+                waiting = []
+            waiting.append(batch)
+
+    importable_in_tasks(rows.sparkSession)
+    return materialize(rows.mapInArrow(binned, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
 
 
-def score(
-    trees: GBTRegressionModel, rows: DataFrame, column: str, inputs: Column | None = None
-) -> DataFrame:
-    """Add the trees' unrounded, unclipped score of the rows' features, or of ``inputs``."""
-    vectors = rows.withColumn("features", array_to_vector(feature_array() if inputs is None else inputs))
-    return trees.transform(vectors).drop("features").withColumnRenamed("prediction", column)
+def _add_up(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """No task, and not the session either, receives the sums of more than about 32 others."""
+    return blocks.map(measure).treeReduce(np.add, max(1, math.ceil(math.log(blocks.getNumPartitions(), 32))))

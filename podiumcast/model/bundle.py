@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumcast.execution import concurrently
@@ -29,10 +28,9 @@ class BundleError(RuntimeError):
 
 
 class Bundle(NamedTuple):
-    """Named tables and tree ensembles, with a description that fits into JSON."""
+    """Named tables, with a description that fits into JSON."""
 
     tables: Mapping[str, DataFrame]
-    ensembles: Mapping[str, GBTRegressionModel]
     description: Mapping[str, Any]
 
 
@@ -42,12 +40,10 @@ def save_bundle(spark: SparkSession, bundle: Bundle, model_dir: str) -> str:
     number = 1 + max((int(_RUN_NAME.fullmatch(name)[1]) for name in _runs(home)), default=0)
     run = home / f"run-{number:06d}-{uuid.uuid4().hex[:8]}"
     writers = {name: table.write.parquet for name, table in bundle.tables.items()}
-    writers |= {name: trees.save for name, trees in bundle.ensembles.items()}
     concurrently(spark, [partial(write, str(run / name)) for name, write in writers.items()])
     manifest = {
         "description": bundle.description,
         "tables": {name: ddl(dict(table.dtypes)) for name, table in bundle.tables.items()},
-        "ensembles": list(bundle.ensembles),
         "fingerprints": {name: _fingerprint(run / name) for name in writers},
     }
     (run / _MANIFEST).publish(json.dumps(manifest))
@@ -70,7 +66,6 @@ def load_bundle(spark: SparkSession, model_dir: str) -> Bundle:
             name: spark.read.schema(schema).parquet(str(run / name))
             for name, schema in manifest["tables"].items()
         },
-        {name: GBTRegressionModel.load(str(run / name)) for name in manifest["ensembles"]},
         manifest["description"],
     )
 

@@ -1,14 +1,18 @@
 """What a fitted model relies on, what each tree adds, and how far off its forecasts tend to be."""
 
 import math
+from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.ml.regression import GBTRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumcast.execution import materialize
-from podiumcast.model.boosting import examples, score, vectorized
+from podiumcast.execution import importable_in_tasks, materialize
+from podiumcast.model.boosting import Forest, by_feature, examples, score
 from podiumcast.model.features import MODEL_FEATURES
+from podiumcast.model.settings import ModelSettings
 from podiumcast.operators.profiling import quantiles
 from podiumcast.operators.relational import attach, summarize
 
@@ -19,23 +23,23 @@ _BAND_WIDTH = 2
 _MIN_ROWS_PER_BAND = 50
 
 
-def permutation_importance(trees: GBTRegressionModel, matrix: DataFrame, seed: int) -> DataFrame:
+def permutation_importance(forest: Forest, matrix: DataFrame, settings: ModelSettings) -> DataFrame:
     """By how much the MAE rises when one feature's values are permuted among all rows.
 
     A permutation needs no global order. Rows are dealt at random into small decks, and each takes
     its values from the next card of its deck, which is equally likely to be any other row.
     """
-    drawn = materialize(examples(matrix).withColumn("draw", F.rand(seed)))
+    drawn = materialize(examples(matrix, settings).withColumn("draw", F.rand(settings.seed)))
     decks = math.ceil(drawn.count() / _ROWS_PER_DECK)
     deck = Window.partitionBy(F.floor(F.col("draw") * decks)).orderBy("draw")
     donor = F.coalesce(F.lead("inputs").over(deck), F.first("inputs").over(deck))
-    paired = score(trees, drawn.withColumn("donor", donor), "intact", F.col("inputs"))
+    paired = score(forest, drawn.withColumn("donor", donor), "intact", F.col("inputs"))
 
     places = range(len(MODEL_FEATURES))
     swapped = ", ".join(f"if(place = {n}, donor[{n}], inputs[{n}])" for n in places)
     variants = paired.selectExpr("*", f"explode(sequence(0, {places[-1]})) AS place")
     increases = summarize(
-        score(trees, variants, "permuted", F.expr(f"array({swapped})")),
+        score(forest, variants, "permuted", F.expr(f"array({swapped})")),
         ["place"],
         train_rows="count(*)",
         mae_increase="avg(abs(permuted - label) - abs(intact - label))",
@@ -44,16 +48,23 @@ def permutation_importance(trees: GBTRegressionModel, matrix: DataFrame, seed: i
     return increases.select(feature, "train_rows", "mae_increase")
 
 
-def staged_rmse(trees: GBTRegressionModel, matrix: DataFrame) -> list[float]:
-    """The weighted RMSE after each tree, from one pass over the rows."""
-    losses = trees.evaluateEachIteration(vectorized(examples(matrix)), "squared")
-    return [math.sqrt(loss) for loss in losses]
+def staged_errors(forest: Forest, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The weighted ``rmse`` and plain ``mae`` on ``examples`` of the first ``trees`` trees, in one pass."""
+    sizes = sorted(set(sizes))
 
+    @F.arrow_udf("array<double>")
+    def staged(inputs: pa.Array) -> pa.Array:
+        totals = accumulate(forest.trees.steps(by_feature(inputs)), initial=forest.baseline_position)
+        return pa.array(list(np.column_stack([total for size, total in enumerate(totals) if size in sizes])))
 
-def staged_mae(trees: GBTRegressionModel, matrix: DataFrame) -> list[float]:
-    """The unweighted MAE after each tree, from one pass over the rows."""
-    unweighted = examples(matrix).withColumn("weight", F.lit(1.0))
-    return list(trees.evaluateEachIteration(vectorized(unweighted), "absolute"))
+    importable_in_tasks(rows.sparkSession)
+    scores = F.explode(F.map_from_arrays(F.lit(sizes), "scores")).alias("trees", "score")
+    return summarize(
+        rows.withColumn("scores", staged("inputs")).select("label", "weight", scores),
+        ["trees"],
+        rmse="sqrt(sum(weight * pow(score - label, 2)) / sum(weight))",
+        mae="avg(abs(score - label))",
+    )
 
 
 def with_intervals(scored: DataFrame, calibration: DataFrame, tail_percent: int = 10) -> DataFrame:

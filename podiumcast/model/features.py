@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, materialize
-from podiumcast.functions.racing import season_weight
+from podiumcast.execution import concurrently, materialize, stage
 from podiumcast.operators.encoding import TargetEncodings, apply_encodings, fit_encodings
 from podiumcast.operators.form import panel_with_form, with_current_form, with_form_before_race
 from podiumcast.operators.imputation import (
@@ -36,7 +35,8 @@ class Lookups(NamedTuple):
     @classmethod
     def fit(cls, panel: DataFrame, scope: Sequence[str] = ()) -> "Lookups":
         """Learn from ``panel``. The overall mean and median are taken per ``scope``."""
-        return cls(fit_grid_history(panel, scope), fit_encodings(panel, scope))
+        fits = [partial(fit, panel, scope) for fit in (fit_grid_history, fit_encodings)]
+        return cls(*concurrently(panel.sparkSession, fits))
 
     @classmethod
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Lookups":
@@ -65,7 +65,7 @@ class Lookups(NamedTuple):
 
 
 def race_history(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """What a model needs of each panel row, with form and weight, computed once.
+    """What a model needs of each panel row, with form, computed once.
 
     Form looks only backwards, so the result can be cut at any race into training and test rows.
     """
@@ -79,7 +79,7 @@ def history_of_pairs(pairs: DataFrame) -> DataFrame:
 
 def _as_history(rows: DataFrame) -> DataFrame:
     needed = [*ENTRY, *QUALIFYING, *FORM, "event_name", "team_name", "grid_position", "finish_position"]
-    return materialize(rows.select(*needed, season_weight().alias("sample_weight")))
+    return stage(rows.select(*needed))
 
 
 def finished(rows: DataFrame) -> DataFrame:

@@ -1,156 +1,190 @@
 """A separate model of finishing position for every championship.
 
-Features and lookups are built for all championships in one plan. A championship of checked size
-is then fitted inside a task, thousands of them in one stage. A larger one is fitted by MLlib
-across the cluster.
+Features and lookups are built for all championships in one plan, and all get the same learner. A
+championship whose rows make one block has nothing to add up across tasks, so its passes run in one
+task. All larger ones share their passes across the cluster. Both ways give the same trees.
 """
 
-from collections.abc import Mapping
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, materialize
-from podiumcast.model import small_trees
-from podiumcast.model.boosting import examples, fit_trees, score
+from podiumcast.execution import importable_in_tasks, materialize
+from podiumcast.model.boosting import FOREST_SCHEMA, Binning, Forest, binnings, examples
 from podiumcast.model.bundle import Bundle, BundleError, load_bundle, save_bundle
 from podiumcast.model.features import Lookups, feature_array
 from podiumcast.model.settings import PER_SERIES, ModelSettings
+from podiumcast.model.trees import Block, Saplings, Trees
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.schemas import SERIES, ddl
 
-# A task fits this many rows in about ten seconds, and needs little memory for them.
-MAX_ROWS_PER_TASK = 100_000
+ROWS_PER_BLOCK = 100_000
 
-_ROWS_PER_SCORING_BATCH = 20_000
-_FOREST_SCHEMA = """
-    series_id bigint, baseline_position double,
-    trees array<struct<features: array<int>, thresholds: array<double>, leaves: array<double>>>"""
-_LARGE_PREFIX = "trees_of_series_"
-
-# The helper travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(small_trees)
+_FORESTS = f"series_id bigint, {FOREST_SCHEMA}"
 
 
 @dataclass(frozen=True)
 class SeriesModels:
-    """Lookups and ``forests`` keyed by championship; the ``large`` ones have MLlib trees instead."""
+    """Lookups and ``forests``, all keyed by championship."""
 
     lookups: Lookups
     forests: DataFrame
-    large: Mapping[int, GBTRegressionModel]
     settings: ModelSettings
 
     @classmethod
     def fit(
-        cls,
-        history: DataFrame,
-        settings: ModelSettings = PER_SERIES,
-        max_rows_per_task: int = MAX_ROWS_PER_TASK,
+        cls, history: DataFrame, settings: ModelSettings = PER_SERIES, rows_per_block: int = ROWS_PER_BLOCK
     ) -> "SeriesModels":
         """Fit each championship on its own rows of a ``race_history``."""
         lookups = Lookups.fit(history, SERIES).materialized()
-        matrix = materialize(lookups.apply(history))
-        rows = examples(matrix, *SERIES)
-        oversized = summarize(
-            rows, SERIES, size="count(*)", baseline_position="sum(label * weight) / sum(weight)"
-        ).where(F.col("size") > max_rows_per_task)
-        large_ids = [series.series_id for series in oversized.collect()]
-
-        forests = _fit_in_tasks(rows.where(~F.col("series_id").isin(large_ids)), settings)
-        if large_ids:
-            forests = forests.unionByName(oversized.drop("size"), allowMissingColumns=True)
-        fits = [partial(fit_trees, _of_series(matrix, series), settings) for series in large_ids]
-        forests, *large = concurrently(history.sparkSession, [partial(materialize, forests), *fits])
-        return cls(lookups, forests, dict(zip(large_ids, large)), settings)
+        rows = materialize(examples(lookups.apply(history), settings, *SERIES))
+        starts = materialize(binnings(rows, SERIES, settings.max_bins))
+        small, large = starts.where(f"size <= {rows_per_block}"), starts.where(f"size > {rows_per_block}")
+        forests = _fit_in_tasks(rows, small, settings, rows_per_block)
+        if not large.isEmpty():
+            forests = forests.union(_fit_across_tasks(rows, large, settings, rows_per_block))
+        return cls(lookups, materialize(forests), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, series_id: int | None = None) -> "SeriesModels":
         """The newest saved models: all of them, or the bundle of one championship."""
-        bundle = load_bundle(spark, model_dir)
-        if "forests" not in bundle.tables:
+        tables, description = load_bundle(spark, model_dir)
+        if "forests" not in tables:
             raise BundleError(f"{model_dir} holds one model for all championships")
-        tables = bundle.tables
-        large = {int(name.removeprefix(_LARGE_PREFIX)): trees for name, trees in bundle.ensembles.items()}
         if series_id is not None:
-            tables = {name: _of_series(table, series_id) for name, table in tables.items()}
+            tables = {name: table.where(F.col("series_id") == series_id) for name, table in tables.items()}
             if tables["forests"].isEmpty():
                 raise BundleError(f"{model_dir} holds no model of series {series_id}")
-        settings = ModelSettings(**bundle.description)
-        return cls(Lookups.from_tables(tables), tables["forests"], large, settings)
+        return cls(Lookups.from_tables(tables), tables["forests"], ModelSettings(**description))
 
     def save(self, spark: SparkSession, model_dir: str) -> str:
         """Save all bundles in shared files, sorted so that one championship's is quick to find."""
         tables = {**self.lookups.tables(), "forests": self.forests}
-        bundle = Bundle(
-            {name: table.sortWithinPartitions(*SERIES) for name, table in tables.items()},
-            {f"{_LARGE_PREFIX}{series}": trees for series, trees in self.large.items()},
-            asdict(self.settings),
-        )
-        return save_bundle(spark, bundle, model_dir)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
+        in_order = {name: table.sortWithinPartitions(*SERIES) for name, table in tables.items()}
+        return save_bundle(spark, Bundle(in_order, asdict(self.settings)), model_dir)
+
+    def predict(self, rows: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
         """Add ``predicted_position``, and the weighted training mean as ``baseline_position``.
 
         Rows of a championship without a model are left out.
         """
-        baselines = self.forests.select(*SERIES, "baseline_position")
-        matrix = materialize(attach(self.lookups.apply(rows), baselines, SERIES, "inner"))
-        small = matrix.where(~F.col("series_id").isin(list(self.large)))
-        parts = [_predict_in_tasks(small, self.forests)] + [
-            score(trees, _of_series(matrix, series), "predicted_position")
-            for series, trees in self.large.items()
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
 
-def _of_series(rows: DataFrame, series_id: int) -> DataFrame:
-    return rows.where(F.col("series_id") == series_id)
+        def predict(block: pa.Table, owner: dict) -> pa.Table:
+            forest = Forest.from_row(owner)
+            return (
+                block.drop_columns("inputs")
+                .append_column("baseline_position", pa.repeat(forest.baseline_position, len(block)))
+                .append_column("predicted_position", pa.array(forest.predict(block["inputs"].combine_chunks())))
+            )
 
+        matrix = materialize(self.lookups.apply(rows))
+        owners = summarize(matrix, SERIES, size="count(*)").join(self.forests, list(SERIES))
+        schema = f"{ddl(dict(matrix.dtypes))}, baseline_position double, predicted_position double"
+        return _map_blocks(matrix.withColumn("inputs", feature_array()), owners, rows_per_block, predict, schema)
 
-def _fit_in_tasks(rows: DataFrame, settings: ModelSettings) -> DataFrame:
-    plain_settings = SimpleNamespace(**asdict(settings))
 
-    def fit(series: pd.DataFrame) -> pd.DataFrame:
-        table = np.column_stack([np.stack(series["inputs"]), series["label"], series["weight"]])
-        # Sorting makes the seeded draws independent of the order in which rows were shuffled.
-        table = table[np.lexsort(table.T)]
-        baseline, trees = small_trees.boost(table[:, :-2], table[:, -2], table[:, -1], plain_settings)
-        series_id = series["series_id"].iloc[0]
-        return pd.DataFrame([{"series_id": series_id, "baseline_position": baseline, "trees": trees}])
+class _Growth(NamedTuple):
+    """One championship's model between two passes."""
 
-    return rows.groupBy(*SERIES).applyInPandas(fit, _FOREST_SCHEMA)
+    binning: Binning
+    grown: tuple[Trees, ...]
+    waiting: tuple[Saplings, ...]
 
-
-def _predict_in_tasks(matrix: DataFrame, forests: DataFrame) -> DataFrame:
-    """Deal each championship's materialized rows into small batches, each with a copy of its trees."""
-    sizes = summarize(matrix, SERIES, batches=f"ceil(count(*) / {_ROWS_PER_SCORING_BATCH})")
+    @classmethod
+    def start(cls, row: dict, settings: ModelSettings) -> "_Growth":
+        return cls(Binning.from_row(row, settings.max_bins), (), tuple(Saplings.batches(settings)))
+
+    def measure(self, block: Block) -> np.ndarray:
+        """This pass's sums over a block as it was first binned."""
+        for trees in self.grown:
+            block = trees.taken_from(block)
+        saplings = self.waiting[0]
+        return saplings.leaf_sums(block) if saplings.has_all_levels else saplings.histograms(block)
+
+    def after(self, sums: np.ndarray) -> "_Growth":
+        saplings, later = self.waiting[0], self.waiting[1:]
+        if saplings.has_all_levels:
+            return self._replace(grown=(*self.grown, saplings.with_leaves(sums)), waiting=later)
+        return self._replace(waiting=(saplings.with_level(sums), *later))
+
+    def as_table(self, series_id: int) -> pa.Table:
+        return self.binning.forest(self.grown).as_table().add_column(0, "series_id", [[series_id]])
+
+
+def _map_blocks(
+    rows: DataFrame, owners: DataFrame, size: int, work: Callable[[pa.Table, dict], pa.Table], schema: str
+) -> DataFrame:
+    """Deal materialized rows into blocks of about ``size``, and give ``work`` each with its owner's row."""
+    owners = owners.withColumn("blocks", F.ceil(F.col("size") / size))
     # A row's place in a checkpoint is the same when a task is retried, and differs between copies.
-    numbered = matrix.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
-    rows = attach(numbered, sizes, SERIES).select(
-        *matrix.columns, F.pmod("draw", "batches").alias("batch"), feature_array().alias("inputs")
-    )
-    copies = attach(forests, sizes, SERIES, "inner").selectExpr(
-        "series_id AS owner", "explode(sequence(0, batches - 1)) AS copy", "trees"
+    numbered = rows.withColumn("place", F.xxhash64(F.monotonically_increasing_id()))
+    dealt = attach(numbered, owners.select(*SERIES, "blocks"), SERIES, "inner")
+    dealt = dealt.select(*rows.columns, F.pmod("place", "blocks").alias("block"))
+    copies = owners.withColumnRenamed("series_id", "owner").selectExpr(
+        "*", "explode(sequence(0, blocks - 1)) AS copy"
     )
 
-    def predict(batch: pa.Table, forest: pa.Table) -> pa.Table:
-        scores = []
-        if len(batch):
-            inputs = batch["inputs"].combine_chunks().flatten().to_numpy().reshape(len(batch), -1)
-            baseline, trees = batch["baseline_position"][0].as_py(), forest["trees"][0].as_py()
-            scores = small_trees.predict(inputs, baseline, trees)
-        scored = batch.append_column("predicted_position", pa.array(scores, pa.float64()))
-        return scored.drop_columns(["batch", "inputs"])
-
-    schema = ddl({**dict(matrix.dtypes), "predicted_position": "double"})
-    together = rows.groupBy(*SERIES, "batch").cogroup(copies.groupBy("owner", "copy"))
-    return together.applyInArrow(predict, schema)
+    def on_block(block: pa.Table, owner: pa.Table) -> pa.Table:
+        return work(block.drop_columns("block"), owner.to_pylist()[0]) if len(block) else pa.table({})
+
+    importable_in_tasks(rows.sparkSession)
+    return dealt.groupBy(*SERIES, "block").cogroup(copies.groupBy("owner", "copy")).applyInArrow(on_block, schema)
+
+
+def _fit_in_tasks(rows: DataFrame, starts: DataFrame, settings: ModelSettings, size: int) -> DataFrame:
+    def fit(own: pa.Table, start: dict) -> pa.Table:
+        growth = _Growth.start(start, settings)
+        block = growth.binning.block(own)
+        while growth.waiting:
+            growth = growth.after(growth.measure(block))
+        return growth.as_table(start["owner"])
+
+    return _map_blocks(rows, starts, size, fit, _FORESTS)
+
+
+def _fit_across_tasks(rows: DataFrame, starts: DataFrame, settings: ModelSettings, size: int) -> DataFrame:
+    """Each pass is one join and one grouping for all championships, whose growths are rows of a table."""
+
+    def first_block(own: pa.Table, start: dict) -> pa.Table:
+        growth = _Growth.start(start, settings)
+        return pa.table(_pickled(start["owner"], growth=growth, block=growth.binning.block(own)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        growths, sums = {}, {}
+        for series, growth, block in _unpickled(batches, "growth", "block"):
+            growths[series], sums[series] = growth, sums.get(series, 0) + growth.measure(block)
+        for series, growth in growths.items():
+            yield pa.record_batch(_pickled(series, growth=growth, sums=sums[series]))
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = _unpickled(batches, "growth", "sums")
+        series, growth, first = next(parts)
+        yield pa.record_batch(_pickled(series, growth=growth.after(sum((part[2] for part in parts), first))))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for series, growth in _unpickled(batches, "growth"):
+            yield from growth.as_table(series).to_batches()
+
+    state = "series_id bigint, growth binary"
+    blocks = materialize(_map_blocks(rows, starts, size, first_block, f"{state}, block binary"))
+    growths = summarize(blocks, SERIES, growth="any_value(growth)")
+    for _ in range(len(list(Saplings.batches(settings))) * (settings.max_depth + 1)):
+        partial = attach(blocks.drop("growth"), growths, SERIES).mapInArrow(measure, f"{state}, sums binary")
+        growths = materialize(partial.groupBy(*SERIES).applyInArrow(advance, state))
+    return growths.mapInArrow(finish, _FORESTS)
+
+
+def _pickled(series_id: int, **values: object) -> dict[str, list]:
+    return {"series_id": [series_id], **{name: [pickle.dumps(value)] for name, value in values.items()}}
+
+
+def _unpickled(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield row["series_id"], *(pickle.loads(row[name]) for name in names)

@@ -1,11 +1,20 @@
-"""The size and regularization of a boosted-tree model."""
+"""The size, regularization and season weights of a boosted-tree model."""
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
+from podiumcast.functions.racing import season_weight
+from podiumcast.settings import CURRENT_SEASON, OTHER_SEASON_WEIGHT, RECENT_SEASON_WEIGHTS
+
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Settings for boosting on weighted squared error. The defaults give the full model."""
+    """Settings for boosting on weighted squared error. The defaults give the full model.
+
+    ``trees_at_once`` trees choose their splits in the same passes over the data; 1 is classic
+    boosting. ``recent_weights`` are those of the ``current_season`` and the seasons before it.
+    """
 
     trees: int = 800
     max_depth: int = 6
@@ -16,16 +25,26 @@ class ModelSettings:
     l2_penalty: float = 2.0
     max_bins: int = 32
     seed: int = 42
+    trees_at_once: int = 25
+    current_season: int = CURRENT_SEASON
+    recent_weights: tuple[float, ...] = RECENT_SEASON_WEIGHTS
+    other_weight: float = OTHER_SEASON_WEIGHT
 
+    def __post_init__(self):
+        object.__setattr__(self, "recent_weights", tuple(self.recent_weights))
+        if min(self.trees, self.max_depth, self.trees_at_once) < 1 or not 2 <= self.max_bins <= 256:
+            raise ValueError("A model needs at least one tree and one level, and from 2 to 256 bins")
+
+    def sample_weight(self) -> Column:
+        """How much a row counts, by its ``season``."""
+        weight = season_weight(self.current_season, self.recent_weights, self.other_weight)
+        return weight.alias("sample_weight")
 
-FULL = ModelSettings()
 
-# Every level of every tree is one pass over the data, so the full model takes 4,800 of them. The
-# first tree enters at full weight, which makes the full model's first 20 trees a usable preview.
-PREVIEW = ModelSettings(trees=20)
+FULL = ModelSettings()
 
-# Few shallow trees with long steps, for trials and for experiments that fit many models.
-COMPACT = ModelSettings(trees=10, max_depth=4, learning_rate=0.25)
+# Few shallow trees with long steps, for experiments that fit many models.
+COMPACT = ModelSettings(trees=30, max_depth=4, learning_rate=0.1, trees_at_once=10)
 
-# One championship has few rows, so its trees are shallow. They cost no extra passes.
-PER_SERIES = ModelSettings(trees=40, max_depth=3, learning_rate=0.1)
+# One championship has few rows, so its trees are shallow.
+PER_SERIES = ModelSettings(trees=40, max_depth=3, learning_rate=0.1, trees_at_once=10)

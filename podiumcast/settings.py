@@ -7,8 +7,8 @@ CURRENT_SEASON = 2026
 INGESTED_SEASONS = 3
 EVALUATION_SEASONS = (2024, 2025)
 
-# How much a training row counts, by the season it comes from.
-SEASON_WEIGHTS = {2026: 2.0, 2025: 0.5, 2024: 0.2}
+# How much a training row counts if it comes from the current season, the one before it, and so on.
+RECENT_SEASON_WEIGHTS = (2.0, 0.5, 0.2)
 OTHER_SEASON_WEIGHT = 0.1
 
 # Rows' worth of the overall mean that is blended into the mean of a team, event or driver.

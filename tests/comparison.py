@@ -14,6 +14,8 @@ from podiumcast.schemas import TABLES
 
 def sample_folder(name: str) -> Path:
     """A folder of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"]) / name
 
 
