@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -48,11 +49,11 @@ _OPTIONS = {
 }
 
 
-def commands() -> dict[str, Callable]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """The public functions that take a session and a data folder, by command name."""
     return {
         name.replace("_", "-"): function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -61,10 +62,10 @@ def commands() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="podiumcast", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = choices.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -78,8 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    parser = build_parser(modules)
     arguments = vars(parser.parse_args(argv))
     function, shown, save = (arguments.pop(name) for name in ("function", "show", "save"))
     if "settings" in inspect.signature(function).parameters:

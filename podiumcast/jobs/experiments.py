@@ -205,7 +205,7 @@ def boosting_learning_curve(
     )
     baseline = position_errors(model.with_baseline(held_out), [], "baseline_position")
     return (
-        baseline.selectExpr("explode(sequence(1, 10)) AS tenth", "scored_rows AS holdout_rows", "baseline_mae")
+        baseline.selectExpr("*", "explode(sequence(1, 10)) AS tenth", "scored_rows AS holdout_rows")
         .withColumn("trees", F.col("tenth") * step)
         .join(trained.selectExpr("trees", "rmse AS train_rmse"), "trees")
         .join(tested.selectExpr("trees", "mae AS holdout_mae"), "trees", "left")

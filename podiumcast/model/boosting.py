@@ -7,8 +7,7 @@ where one tree at a time would take 4,800.
 
 import math
 import pickle
-from collections.abc import Callable, Mapping, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +29,8 @@ FOREST_SCHEMA = """
 
 # Below the first size a task costs more than it computes; above the second its rows crowd the memory.
 _MIN_ROWS_PER_TASK = 12_000
-_MAX_ROWS_PER_TASK = 2_000_000
-_ROWS_PER_BLOCK = 100_000
+_MAX_ROWS_PER_TASK = 500_000
+_BATCHES_PER_CHECKPOINT = 4
 # Bin edges lie on a grid with this many significant bits, which bounds the values that are counted.
 _EDGE_BITS = 12
 
@@ -130,11 +129,13 @@ def fit_trees(matrix: DataFrame, settings: ModelSettings) -> Forest:
     binning = Binning.from_row(start, settings.max_bins)
     tasks = task_count(spark, start["size"], _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
 
-    # A lost executor's blocks are rebuilt from the checkpointed rows and the trees grown so far.
+    # A lost executor's blocks are rebuilt from the last checkpoint and the trees grown since.
     held, grown = [_blocks(rows.repartition(tasks), binning)], []
     try:
         for saplings in Saplings.batches(settings):
             blocks = held[-1].persist(StorageLevel.MEMORY_AND_DISK)
+            if grown and len(grown) % _BATCHES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
             for _ in range(settings.max_depth):
                 saplings = saplings.with_level(_add_up(blocks, saplings.histograms))
             grown.append(saplings.with_leaves(_add_up(blocks, saplings.leaf_sums)))
@@ -159,15 +160,11 @@ def score(forest: Forest, rows: DataFrame, column: str, inputs: Column | None =
 
 
 def _blocks(rows: DataFrame, binning: Binning) -> RDD:
-    """An RDD, because planning a DataFrame query anew would take longer than most passes."""
-
-    def binned(batches):
-        waiting = []
-        for batch in chain(batches, [None]):
-            if waiting and (batch is None or sum(map(len, waiting)) >= _ROWS_PER_BLOCK):
-                yield pa.record_batch({"block": [pickle.dumps(binning.block(pa.Table.from_batches(waiting)))]})
-                waiting = []
-            waiting.append(batch)
+    """One block per partition, as an RDD because planning a query anew takes longer than most passes."""
+
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if partition := list(batches):
+            yield pa.record_batch({"block": [pickle.dumps(binning.block(pa.Table.from_batches(partition)))]})
 
     importable_in_tasks(rows.sparkSession)
     return materialize(rows.mapInArrow(binned, "block binary")).rdd.map(lambda row: pickle.loads(row.block))

@@ -13,7 +13,7 @@ from podiumcast.schemas import RACE
 from podiumcast.settings import PODIUM_PLACES
 
 _SHARPNESSES = [quarter / 4 for quarter in range(25)]
-_STRENGTH = "pow(least(greatest(predicted_position, 1), 100), -sharpness)"
+_STRENGTH = "pow(least(greatest(predicted_position, 1), 100), -sharpness) AS strength"
 _NEWTON_STEPS = 60
 
 
@@ -22,18 +22,19 @@ def fit_sharpness(ranked: DataFrame) -> float:
 
     The rows should be scored by a model that has not seen them.
     """
-    tried = ranked.withColumn("sharpness", F.explode(F.lit(_SHARPNESSES))).withColumn("strength", F.expr(_STRENGTH))
+    tried = ranked.withColumn("sharpness", F.explode(F.lit(_SHARPNESSES))).selectExpr("*", _STRENGTH)
     share = "sum(strength) FILTER (WHERE actual_rank = {0}) / sum(strength) FILTER (WHERE actual_rank >= {0})"
     places = (f"coalesce(ln({share.format(place)}), 0)" for place in range(1, PODIUM_PLACES + 1))
     races = summarize(tried, ["sharpness", *RACE], likelihood=" + ".join(places))
-    best = summarize(races, ["sharpness"], total="sum(likelihood)").orderBy(F.desc("total"), "sharpness").first()
+    totals = summarize(races, ["sharpness"], total="sum(likelihood)")
+    best = totals.orderBy(F.desc("total"), "sharpness").first()
     return best["sharpness"] if best else 0.0
 
 
 def with_chances(drivers: DataFrame, sharpness: float) -> DataFrame:
     """Add ``field_size``, ``win_probability`` and ``podium_probability`` to one row per entry."""
     race = Window.partitionBy(*RACE)
-    strong = drivers.withColumn("sharpness", F.lit(sharpness)).withColumn("strength", F.expr(_STRENGTH))
+    strong = drivers.withColumn("sharpness", F.lit(sharpness)).selectExpr("*", _STRENGTH)
     shares = strong.withColumn("win_probability", F.col("strength") / F.sum("strength").over(race))
     shares = shares.withColumn("log_loss", F.expr("log1p(-least(win_probability, 1 - 1e-15))"))
 
@@ -42,8 +43,8 @@ def with_chances(drivers: DataFrame, sharpness: float) -> DataFrame:
     slope = "aggregate(losses, 0D, (total, loss) -> total - loss * exp(tries * loss))"
     solved = f"aggregate(sequence(1, {_NEWTON_STEPS}), 1D, (tries, step) -> tries - {excess} / {slope})"
     fields = summarize(shares, RACE, field_size="count(*)", losses="sort_array(collect_list(log_loss))")
-    fields = fields.selectExpr(*RACE, "field_size", f"if(field_size > {PODIUM_PLACES}, {solved}, NULL) AS tries")
-    return shares.join(fields, list(RACE)).selectExpr(
+    tries = f"if(field_size > {PODIUM_PLACES}, {solved}, NULL) AS tries"
+    return shares.join(fields.selectExpr(*RACE, "field_size", tries), list(RACE)).selectExpr(
         *drivers.columns,
         "field_size",
         "win_probability",

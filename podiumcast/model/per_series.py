@@ -77,16 +77,18 @@ class SeriesModels:
 
         def predict(block: pa.Table, owner: dict) -> pa.Table:
             forest = Forest.from_row(owner)
+            scores = forest.predict(block["inputs"].combine_chunks())
             return (
                 block.drop_columns("inputs")
                 .append_column("baseline_position", pa.repeat(forest.baseline_position, len(block)))
-                .append_column("predicted_position", pa.array(forest.predict(block["inputs"].combine_chunks())))
+                .append_column("predicted_position", pa.array(scores))
             )
 
         matrix = materialize(self.lookups.apply(rows))
         owners = summarize(matrix, SERIES, size="count(*)").join(self.forests, list(SERIES))
         schema = f"{ddl(dict(matrix.dtypes))}, baseline_position double, predicted_position double"
-        return _map_blocks(matrix.withColumn("inputs", feature_array()), owners, rows_per_block, predict, schema)
+        with_inputs = matrix.withColumn("inputs", feature_array())
+        return _map_blocks(with_inputs, owners, rows_per_block, predict, schema)
 
 
 class _Growth(NamedTuple):
@@ -134,7 +136,8 @@ def _map_blocks(
         return work(block.drop_columns("block"), owner.to_pylist()[0]) if len(block) else pa.table({})
 
     importable_in_tasks(rows.sparkSession)
-    return dealt.groupBy(*SERIES, "block").cogroup(copies.groupBy("owner", "copy")).applyInArrow(on_block, schema)
+    together = dealt.groupBy(*SERIES, "block").cogroup(copies.groupBy("owner", "copy"))
+    return together.applyInArrow(on_block, schema)
 
 
 def _fit_in_tasks(rows: DataFrame, starts: DataFrame, settings: ModelSettings, size: int) -> DataFrame:

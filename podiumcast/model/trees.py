@@ -116,7 +116,8 @@ class Saplings(NamedTuple):
         pulls, weights = leaf_sums[:count].copy(), leaf_sums[count : 2 * count]
         shared, leaves = iter(leaf_sums[2 * count :].reshape(-1, size, size)), np.empty((count, size))
         for tree in range(count):
-            leaves[tree] = self.settings.learning_rate * self._shrunk(pulls[tree]) / self._damped(weights[tree])
+            whole_step = self._shrunk(pulls[tree]) / self._damped(weights[tree])
+            leaves[tree] = self.settings.learning_rate * whole_step
             for later in range(tree + 1, count):
                 pulls[later] -= (leaves[tree, :, None] * next(shared)).sum(axis=0)
         return Trees(self.features, self.cuts, leaves)

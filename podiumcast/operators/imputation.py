@@ -30,7 +30,8 @@ def fit_grid_history(panel: DataFrame, scope: Sequence[str] = ()) -> GridHistory
     """
     known = counted(panel).where("grid_position IS NOT NULL").withColumn("place", F.col("grid_position"))
     both = known.groupingSets([list(_DRIVER_EVENT), [*scope, "place"]], *_DRIVER_EVENT, "place")
-    sums = materialize(both.agg(F.expr("sum(copies) AS grids"), F.expr("sum(grid_position * copies) AS total")))
+    measures = ("sum(copies) AS grids", "sum(grid_position * copies) AS total")
+    sums = materialize(both.agg(*map(F.expr, measures)))
     events, places = sums.where("place IS NULL"), sums.where("place IS NOT NULL")
     named = events.where("event_name IS NOT NULL")
     return GridHistory(

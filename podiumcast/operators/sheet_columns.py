@@ -99,12 +99,13 @@ def own_numeric_columns(inferred: DataFrame, labels_file: str, keys: Collection[
     """
     in_both = F.count("*").over(Window.partitionBy(*SEASON, "column_name")) > 1
     name = F.concat_ws("_", "column_name", F.when(in_both, F.expr("if(in_labels, 'y', 'x')")))
+    order = Window.partitionBy(*SEASON).orderBy("in_labels", "place")
     return (
         inferred.where(~F.col("column_name").isin(*keys))
         .withColumn("in_labels", F.col("file_name") == labels_file)
         .withColumn("column_name", name)
         .where("inferred_type != 'text'")
-        .withColumn("index", F.row_number().over(Window.partitionBy(*SEASON).orderBy("in_labels", "place")) - 1)
+        .withColumn("index", F.row_number().over(order) - 1)
         .selectExpr("*", "'double' AS column_type", "true AS is_numeric")
     )
 

@@ -60,7 +60,10 @@ class Dataset:
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. All other partitions keep their files."""
         self._finish_stopped_upsert()
-        self._overwrite(rows)
+        if self.layout and self.is_written():
+            self._overwrite_staged(rows)
+        else:
+            self._overwrite(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files. A stop may leave only some of them added."""
@@ -73,8 +76,6 @@ class Dataset:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> bool:
         """Replace all stored rows of each key in ``rows``. A key must lie within one partition.
 
-        The new content of the affected partitions is staged in full before any file is replaced.
-        If the run stops after that, the next access finishes the job from the staged copy.
         Returns whether anything was written.
         """
         rows = materialize(rows.select(*self.schema))
@@ -84,11 +85,7 @@ class Dataset:
         if rows.isEmpty():
             return False
         kept = absent_from(self._partitions_of(rows), rows, keys).select(*self.schema)
-        staged = ScratchFolder(self.spark, f"{self.path}/_staged")
-        kept.unionByName(rows).write.parquet(str(staged))
-        (staged / WRITTEN).touch()
-        self._overwrite_from(staged)
-        staged.discard()
+        self._overwrite_staged(kept.unionByName(rows))
         return True
 
     def _inside(self, name: str) -> Location:
@@ -160,6 +157,17 @@ class Dataset:
             return rows.repartition(tasks, *self.layout)
         return rows.repartitionByRange(tasks, *(key for key in ENTRY if key in self.schema))
 
+    def _overwrite_staged(self, rows: DataFrame) -> None:
+        """Stage the partitions' new content in full before any file is replaced.
+
+        If the run stops after that, the next access finishes the job from the staged copy.
+        """
+        staged = ScratchFolder(self.spark, f"{self.path}/_staged")
+        rows.select(*self.schema).write.parquet(str(staged))
+        (staged / WRITTEN).touch()
+        self._overwrite_from(staged)
+        staged.discard()
+
     def _overwrite_from(self, staged: Location) -> None:
         self._overwrite(self.spark.read.schema(ddl(self.schema)).parquet(str(staged)))
 

@@ -22,7 +22,8 @@ from podiumcast.sources import season_folders as folders
 from podiumcast.sources.filesystem import Location
 
 # The columns of each file in their order, with their header names.
-_FEATURE_ORDER = ("driver_number", *LAP_BESTS, *IDENTITY, "q_top_speed_kmh", "season", "round_number", "event_name")
+_MEASURED = (*LAP_BESTS, *IDENTITY, "q_top_speed_kmh")
+_FEATURE_ORDER = ("driver_number", *_MEASURED, "season", "round_number", "event_name")
 _LABEL_ORDER = ("driver_number", *RESULT, "round_number", "season", "event_name")
 _SESSION_HEADERS = {"": "", "_date": "Date", "_date_utc": "DateUtc"}
 FEATURE_COLUMNS = {name: folders.FEATURE_HEADERS[name] for name in _FEATURE_ORDER}
@@ -36,7 +37,11 @@ SCHEDULE_COLUMNS = {
     "event_date": "EventDate",
     "event_name": "EventName",
     "event_format": "EventFormat",
-    **{f"session{n}{own}": f"Session{n}{header}" for n in range(1, 6) for own, header in _SESSION_HEADERS.items()},
+    **{
+        f"session{n}{ending}": f"Session{n}{header}"
+        for n in range(1, 6)
+        for ending, header in _SESSION_HEADERS.items()
+    },
     "api_support": "ApiSupport",
     "season": "Season",
 }
@@ -72,7 +77,8 @@ def write_folders(schedule: DataFrame, features: DataFrame, labels: DataFrame, f
 
     importable_in_tasks(schedule.sparkSession)
     written = materialize(in_order.mapInArrow(lambda batches: _write(batches, uri, headers), _FILE_SCHEMA))
-    return written.mapInArrow(lambda batches: _read(batches, uri), f"{_FILE_SCHEMA}, csv_text string").selectExpr(
+    files = written.mapInArrow(lambda batches: _read(batches, uri), f"{_FILE_SCHEMA}, csv_text string")
+    return files.selectExpr(
         *_FILE,
         r"substring_index(csv_text, '\n', 1) AS header",
         r"""bigint(regexp_count(regexp_replace(csv_text, '"[^"]*+"', ''), '\n') - 1) AS records""",
@@ -102,7 +108,9 @@ def _directory(root: str, series_id: int, folder_name: str) -> str:
     return f"{root.rstrip('/')}/series_{series_id}/{folder_name}".rstrip("/")
 
 
-def _write(batches: Iterator[pa.RecordBatch], uri: str, headers: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+def _write(
+    batches: Iterator[pa.RecordBatch], uri: str, headers: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
     storage, root = FileSystem.from_uri(uri)
     for (series_id, folder_name, file_name), records in groupby(_rows(batches), itemgetter(*_FILE)):
         directory = _directory(root, series_id, folder_name)

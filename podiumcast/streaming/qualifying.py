@@ -53,8 +53,8 @@ def stream_speed_violations(
         known = table.rows_of(touched, window).select(window)
         flagged = materialize(touched.where("is_speeding").select(window).union(known))
         # Files of other sessions are skipped by their time range.
-        first, last = flagged.selectExpr("unix_micros(min(window_start))", "unix_micros(max(window_start))").first()
-        in_range = F.col("window_start").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        ends = flagged.selectExpr("unix_micros(min(window_start))", "unix_micros(max(window_start))").first()
+        in_range = F.col("window_start").between(*(F.timestamp_micros(F.lit(at)) for at in ends))
         table.upsert(speeding_windows(seen.rows_of(flagged, window).where(in_range)), window)
 
     return keep_current(table, speeds, apply)

@@ -157,13 +157,16 @@ def test_intervals_cover_four_in_five_outcomes_and_are_informative(spark, larger
 
 def test_chances_add_up_in_every_race_and_beat_equal_chances(spark, larger_sample):
     rows = experiments.race_outcome_probabilities(spark, larger_sample).toPandas()
-    entries = f"SELECT DISTINCT {', '.join(ENTRY)} FROM ({quality_sql.JOIN_FEATURES_LABELS}) WHERE season = 2026"
+    panel = quality_sql.JOIN_FEATURES_LABELS
+    entries = f"SELECT DISTINCT {', '.join(ENTRY)} FROM ({panel}) WHERE season = 2026"
     assert_same_rows(rows[list(ENTRY)].values, run_sql(entries, larger_sample))
     assert rows.win_probability.between(0, rows.podium_probability).all()
     for chance, places, share in [("win_probability", 1, 1.0), ("podium_probability", 3, 0.9)]:
         available, happened = np.minimum(places, rows.field_size), rows.actual_rank <= places
         assert np.allclose(rows.groupby(list(RACE))[chance].transform("sum"), available, atol=1e-9, rtol=0)
-        assert ((rows[chance] - happened) ** 2).mean() < share * ((available / rows.field_size - happened) ** 2).mean()
+        assert ((rows[chance] - happened) ** 2).mean() < share * (
+            (available / rows.field_size - happened) ** 2
+        ).mean()
 
 
 def test_chances_in_tiny_even_and_lopsided_fields(spark):

@@ -63,7 +63,9 @@ def weekend(tmp_path_factory) -> str:
             ("2", after_noon(299), 380.0),
             ("2", after_noon(300), 381.0),
         ),
-        "quali_results": records("driver_number team_name", ("1", "Red"), ("1", "Red"), ("2", "Blue"), ("2", None)),
+        "quali_results": records(
+            "driver_number team_name", ("1", "Red"), ("1", "Red"), ("2", "Blue"), ("2", None)
+        ),
         "race_results": records(
             "round_number driver_number finish_position points published_at",
             (1, "2", 1.0, 25.0, start),
@@ -86,7 +88,9 @@ def at(minute: int, second: int) -> datetime:
 def test_coverage_and_pending_races(spark, weekend):
     expected = [(1, 2026, 1, 2, 6, 4, 3, 1, 1, True), (1, 2026, 2, 1, 0, 0, 1, 0, 1, False)]
     assert_same_rows(feeds.feed_coverage(spark, weekend), expected)
-    assert_same_rows(feeds.pending_races(spark, weekend), [(1, 2026, 2, "Round 2", date(2026, 6, 30), True, False)])
+    assert_same_rows(
+        feeds.pending_races(spark, weekend), [(1, 2026, 2, "Round 2", date(2026, 6, 30), True, False)]
+    )
 
 
 def test_identities_fold_repeats_and_show_conflicts(spark, weekend):
@@ -112,7 +116,9 @@ def test_speeding_windows_count_a_repeat_once_and_keep_no_state(spark, weekend,
 
 
 def test_live_labels_hold_the_latest_delivery(spark, weekend):
-    labels = results.stream_race_labels(spark, weekend).select("round_number", "driver_number", "points", "winner")
+    labels = results.stream_race_labels(spark, weekend).select(
+        "round_number", "driver_number", "points", "winner"
+    )
     assert_same_rows(labels, [(1, "1", 25.0, 1), (2, "1", 12.0, 0)])
 
 
@@ -145,7 +151,9 @@ def test_borrowed_entries_and_their_features(spark, store):
     # The panel's mean position and median grid are both 3, and the smoothing adds 20 results at that mean.
     matrix = model_inputs.inference_matrix(spark, store)
     assert_same_rows(
-        matrix.select("driver_number", "event_enc", "team_enc", "q_best_lap_s", "grid_position", "grid_missing"),
+        matrix.select(
+            "driver_number", "event_enc", "team_enc", "q_best_lap_s", "grid_position", "grid_missing"
+        ),
         [("1", 70 / 22, 65 / 22, 90.0, 7.0, 1), ("2", 70 / 22, 66 / 21, 90.0, 3.0, 1)],
     )
 
@@ -157,11 +165,16 @@ def test_errors_of_the_baselines(spark, store):
 
 def test_calendars_find_their_round_column(spark, data_dir):
     # The impossible date is made up for the test.
-    texts = {"season_2025": "Round,index,EventDate\n7,2.0,2025-02-30\n", "season_2026": "No,EventName\r\n4, A\r\nx,"}
+    texts = {
+        "season_2025": "Round,index,EventDate\n7,2.0,2025-02-30\n",
+        "season_2026": "No,EventName\r\n4, A\r\nx,",
+    }
     files = [(name, "schedule.csv", text) for name, text in texts.items()]
     land(data_dir, "season_files", records("folder_name file_name csv_text", *files))
     assert_same_rows(
-        folders.load_schedule_files(spark, data_dir).select("round_number", "round_source", "event_name", "event_date"),
+        folders.load_schedule_files(spark, data_dir).select(
+            "round_number", "round_source", "event_name", "event_date"
+        ),
         [(2, "index", "Round 2", None), (4, "No", " A", None), (None, "No", None, None)],
     )
 
@@ -177,6 +190,8 @@ def test_a_folders_own_numeric_columns(spark, data_dir):
         [("A_x", 1, 0, 10, 2), ("A_x", 25, 0, 10, 1), ("A_y", 1, -3, 7, 1), ("A_y", 25, -3, 7, 2)],
     )
     assert_same_rows(
-        folders.season_folder_correlations(spark, data_dir).where("column_a = 'A_x'").drop("series_id", "season"),
+        folders.season_folder_correlations(spark, data_dir).where("column_a = 'A_x'").drop(
+            "series_id", "season"
+        ),
         [("A_x", "A_x", 3, 1.0), ("A_x", "A_y", 3, -1.0), ("A_x", "Empty", 0, None)],
     )
