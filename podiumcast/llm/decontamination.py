@@ -16,6 +16,9 @@ from podiumcast.execution import materialize
 from podiumcast.llm.expressions import let
 from podiumcast.operators.relational import look_up
 
+# Lets about 2% of other seeds through if the benchmark has 25 million.
+_FILTER_WORDS = 2**22
+
 
 @dataclass(frozen=True)
 class Seeds:
@@ -29,8 +32,8 @@ class Seeds:
     substitutions: int = 2
 
     def __post_init__(self):
-        if {len(mask) for mask in self.masks} != {self.span} or not self.span <= self.window <= 31:
-            raise ValueError("Masks must be equally long and fit into a window of at most 31 tokens")
+        if {len(mask) for mask in self.masks} != {self.span} or self.span > self.window:
+            raise ValueError("Masks must be equally long and fit into the window")
         for changed in combinations(range(self.window), self.substitutions):
             placed = ("0" * shift + mask for mask in self.masks for shift in range(self.margin + 1))
             if all(any(mask[at : at + 1] == "1" for at in changed) for mask in placed):
@@ -59,9 +62,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     index = items.groupBy("seed", F.col("around").alias("expected"), short_length)
     index = materialize(index.agg(F.min("id").alias("item_id")))
 
-    # Seeds alone are narrow enough to be broadcast even where their surroundings are not.
-    training = _seeded(docs.selectExpr("doc_id AS id", "text"), seeds)
-    hits = look_up(training, index.select("seed"), ["seed"], "left_semi", width=0.1)
+    hits = _likely_in(_seeded(docs.selectExpr("doc_id AS id", "text"), seeds), index)
     verified = look_up(hits, index, ["seed"], "inner").where(_is_overlap(seeds))
     return verified.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
         F.count("*").alias("seed_hits"), F.min("position").cast("long").alias("first_token")
@@ -119,6 +120,18 @@ def _seeded(texts: DataFrame, seeds: Seeds) -> DataFrame:
     )
 
 
+def _likely_in(seeded: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows whose seed is in ``index``, and few others, without a shuffle.
+
+    This is a Bloom filter of three bits per seed within one word. However large the benchmark is, no
+    more than ``_FILTER_WORDS`` words are broadcast.
+    """
+    word = F.pmod("seed", _FILTER_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (40, 46, 52)))
+    words = F.broadcast(index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("taken")))
+    return seeded.join(words, (word == F.col("word")) & (bits.bitwiseAND(F.col("taken")) == bits), "semi")
+
+
 def _is_overlap(seeds: Seeds) -> Column:
     """Whether some window around a hit lies within both texts and has few enough substitutions."""
 
@@ -131,5 +144,5 @@ def _is_overlap(seeds: Seeds) -> Column:
         return F.coalesce(whole, F.exists(F.lit(list(range(seeds.margin + 1))), is_close))
 
     # One character per place: 1 for equal tokens, 0 for a substitution and a dot beyond either text.
-    equal = F.zip_with("around", "expected", lambda found, wanted: (found == wanted).cast("int").cast("string"))
-    return let(F.array_join(equal, "", "."), verdict)
+    equal = F.zip_with("around", "expected", lambda found, wanted: (found == wanted).cast("int"))
+    return let(F.array_join(equal.cast("array<string>"), "", "."), verdict)
