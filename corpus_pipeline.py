@@ -11,8 +11,9 @@ from podiumcast.llm import bpe
 from podiumcast.llm.boilerplate import drop_boilerplate
 from podiumcast.llm.decontamination import drop_contaminated
 from podiumcast.llm.quality import drop_low_quality
-from podiumcast.llm.queries import corpus_table, round_trip_digests
+from podiumcast.llm.queries import round_trip_digests
 from podiumcast.llm.simhash import drop_near_duplicates
+from podiumcast.llm.tables import corpus_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

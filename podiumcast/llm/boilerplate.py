@@ -18,7 +18,7 @@ _BLANKS = " \t\r\x0b\x0c"
 def boilerplate_lines(
     pages: DataFrame, host: str | Column = "host", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """``site``, ``line``, ``n_pages`` and ``ratio`` of the lines on more than ``max_ratio`` of a host's pages.
+    """``site``, ``line``, ``n_pages`` and ``ratio`` of the lines on over ``max_ratio`` of a host's pages.
 
     ``site`` and ``line`` are hashes. A line must also be on ``min_pages`` pages, or a small site would
     lose everything. Counts are combined within each task first, so a large site is no hot key.
@@ -30,8 +30,9 @@ def boilerplate_lines(
     distinct_lines = F.array_distinct(F.transform(_lines(F.col("text")), _line_hash))
     lines = sited.select("site", F.explode(distinct_lines).alias("line")).where("line IS NOT NULL")
     counts = lines.groupBy("site", "line").agg(F.count("*").alias("n_pages"))
-    shares = attach(counts.where(F.col("n_pages") >= min_pages), totals, ["site"], "inner")
-    return shares.selectExpr("site", "line", "n_pages", "n_pages / total AS ratio").where(F.col("ratio") > max_ratio)
+    repeated = attach(counts.where(F.col("n_pages") >= min_pages), totals, ["site"], "inner")
+    shares = repeated.selectExpr("site", "line", "n_pages", "n_pages / total AS ratio")
+    return shares.where(F.col("ratio") > max_ratio)
 
 
 def drop_boilerplate(

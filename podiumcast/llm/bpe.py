@@ -5,6 +5,7 @@ special token that is written in a text is recognised, and none is added.
 """
 
 from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -68,19 +69,24 @@ class _Codec:
     def _stream(self, texts: pa.StringArray) -> pa.ListArray:
         encoder, ids, bounds = Encoder(self._merges), array("i"), [0]
         for text in texts.to_numpy(zero_copy_only=False):
-            for start in range(0, len(text), PIECE):
-                ids.extend(encoder.feed(text[start : start + PIECE], start + PIECE >= len(text)))
+            for piece, final in _pieces(text):
+                ids.fromlist(encoder.feed(piece, final))
             bounds.append(len(ids))
         return as_lists(np.array(ids, np.int32), np.array(bounds))
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         texts = []
         for ids in lists.to_numpy(zero_copy_only=False):
-            pieces = ((ids[start : start + PIECE], start + PIECE >= len(ids)) for start in range(0, len(ids), PIECE))
-            texts.append("".join(self._decoder.feed(piece.tolist(), final) for piece, final in pieces))
+            texts.append("".join(self._decoder.feed(piece.tolist(), final) for piece, final in _pieces(ids)))
         return pa.array(texts, pa.string())
 
 
+def _pieces(whole: Sequence) -> Iterator[tuple[Sequence, bool]]:
+    """Each piece, and whether it is the last."""
+    for start in range(0, len(whole), PIECE):
+        yield whole[start : start + PIECE], start + PIECE >= len(whole)
+
+
 @lru_cache(maxsize=1)
 def _codec(definition: str, readable: bool) -> _Codec:
     """One per Python worker, so that the words it remembers serve all of the worker's tasks."""

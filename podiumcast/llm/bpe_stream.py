@@ -50,7 +50,7 @@ class MergeList:
         reach, used = dict.fromkeys(self.widths, 0), set()
         for (left, right), merged in zip(self._ranks, self._merged, strict=True):
             if merged in used:
-                raise ValueError("A merge needs a token that only a later merge makes, so no lookahead suffices")
+                raise ValueError("No lookahead suffices if a merge needs the result of a later one")
             used.update((left, right))
             reach[left] = max(reach[left], self.widths[left] + reach[right])
             reach[merged] = max(reach[merged], reach[left])
@@ -152,9 +152,12 @@ class Decoder:
             stem = token.removesuffix(merges.word_end)
             return bytes(map(byte_of.get, stem)) + b" " * (stem != token)
 
-        self._bytes = {number: token.encode() + self._separator for token, number in merges.special_ids.items()}
-        for token, number in merges.ids.items():
-            self._bytes.setdefault(number, true_bytes(token) if readable else token.encode() + b" ")
+        def as_spelled(token: str) -> bytes:
+            return token.encode() + self._separator
+
+        ordinary = true_bytes if readable else as_spelled
+        self._bytes = {number: ordinary(token) for token, number in merges.ids.items()}
+        self._bytes |= {number: as_spelled(token) for token, number in merges.special_ids.items()}
         self._utf8, self._owed = codecs.getincrementaldecoder("utf-8")("replace"), b""
 
     def feed(self, ids: Iterable[int], final: bool = False) -> str:
@@ -169,4 +172,4 @@ def _bytes_by_spelling() -> dict[str, int]:
     """Visible Latin-1 characters stand for themselves, and the other bytes are numbered from U+0100."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
     hidden = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
+    return {chr(byte): byte for byte in visible} | {chr(code): byte for code, byte in enumerate(hidden, 256)}

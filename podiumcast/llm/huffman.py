@@ -81,7 +81,8 @@ class CanonicalCode:
         """The ids of all the documents, one after another."""
         document, skipped = _blocks(n_tokens)
         starts = 8 * offsets([len(part) for part in packed])[document] + checkpoints
-        return self.decode_blocks(b"".join(packed), starts, np.minimum(n_tokens[document] - skipped, BLOCK_TOKENS))
+        sizes = np.minimum(n_tokens[document] - skipped, BLOCK_TOKENS)
+        return self.decode_blocks(b"".join(packed), starts, sizes)
 
     def decode_blocks(self, packed: bytes, bit_offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Read ``sizes[i]`` ids from ``bit_offsets[i]``, for any choice of blocks."""

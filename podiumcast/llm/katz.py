@@ -22,6 +22,7 @@ A model folder holds:
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 from podiumcast.execution import new_folder, releasing_shuffles, stage
 from podiumcast.llm.gram_blocks import by_shard, distinct_grams, pack, unpack
 from podiumcast.llm.text import MEGABYTE, Words, id_and_text, map_chunks, split_words
+from podiumcast.operators.relational import attach
 
 ORDER = 2
 # Counts above this are taken as reliable and are not discounted.
@@ -166,16 +168,19 @@ def _hashed_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(chunk: pa.RecordBatch) -> dict:
         words, hashes = _hashed_words(chunk["text"])
-        counts = np.bincount(words.codes, minlength=len(hashes))
-        return {"hash": np.append(hashes[counts > 0], END), "count": np.append(counts[counts > 0], len(chunk))}
+        counts = np.append(np.bincount(words.codes, minlength=len(hashes)), len(chunk))
+        return {"hash": np.append(hashes, END)[counts > 0], "count": counts[counts > 0]}
 
     partial = map_chunks(texts, count, "hash long, count long", CHUNK_BYTES)
     return partial.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
 def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
-    """``hash`` and ``id`` of at most ``limit`` words, the most frequent first."""
-    top = words.where("hash < 0 AND count > 1").orderBy(F.desc("count"), "hash").limit(limit)
+    """``hash`` and ``id`` of at most ``limit`` words, the most frequent first, chosen in bands of counts."""
+    candidates = words.where("hash < 0 AND count > 1").withColumn("band", F.floor(8 * F.log2("count")))
+    bands = sorted(candidates.groupBy("band").agg(F.count("*")).collect(), reverse=True)
+    totals = accumulate(size for _, size in bands)
+    top = candidates.where(F.col("band").isin([row[0] for row, n in zip(bands, totals) if n <= limit]))
     in_order = top.coalesce(1).sortWithinPartitions(F.desc("count"), "hash")
     return in_order.select("hash", (END + 1 + F.monotonically_increasing_id()).alias("id"))
 
@@ -190,7 +195,7 @@ def _unigrams(words: DataFrame, frequent: DataFrame) -> DataFrame:
 
 def _gram_counts(texts: DataFrame, order: int, frequent: Broadcast, shards: int) -> DataFrame:
     """Count within each chunk, so that a frequent n-gram leaves it once, and add up within each shard."""
-    names = word_columns(1, order)
+    names = [*word_columns(1, order), "count"]
 
     def count_chunk(chunk: pa.RecordBatch) -> dict:
         grams, places = distinct_grams(Tokens.of_texts(chunk["text"], frequent.value).grams(order))
@@ -201,10 +206,10 @@ def _gram_counts(texts: DataFrame, order: int, frequent: Broadcast, shards: int)
     def add_up(shard: pa.Table) -> pa.Table:
         counted = unpack(shard["block"].to_pylist(), order + 1)
         grams, places = distinct_grams(counted[:order])
-        return pa.table([*grams, np.bincount(places, counted[order]).astype(np.int64)], [*names, "count"])
+        return pa.table([*grams, np.bincount(places, counted[order]).astype(np.int64)], names)
 
     blocks = map_chunks(texts, count_chunk, "shard long, block binary", CHUNK_BYTES)
-    return blocks.groupBy("shard").applyInArrow(add_up, ", ".join(f"{name} long" for name in [*names, "count"]))
+    return blocks.groupBy("shard").applyInArrow(add_up, ", ".join(f"{name} long" for name in names))
 
 
 def _discounted(discounts: list[float]) -> Column:
@@ -223,7 +228,7 @@ def _contexts(grams: DataFrame, order: int, lower: tuple[DataFrame, DataFrame] |
         contexts = grams.join(endings, word_columns(2, order)).groupBy(*context)
         contexts = contexts.agg(*sums, F.sum("kept_below").alias("kept_below"))
         totals = lower[1].drop("log_backoff").toDF(*shorter, "total_below")
-        contexts = contexts.join(totals, shorter) if shorter else contexts.withColumn("total_below", totals.scalar())
+        contexts = attach(contexts, totals, shorter, "inner")
         left_below = 1 - F.col("kept_below") / F.col("total_below")
 
     # A context with only reliable counts frees nothing, so it is given one unseen event.

@@ -6,6 +6,8 @@ every token. A frequent n-gram is asked for once per chunk, so it is no hot key.
 batched requests of Brants et al., "Large Language Models in Machine Translation" (2007).
 """
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,8 @@ from podiumcast.llm.text import MEGABYTE, id_and_text, map_chunks
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
+_MESSAGES = "shard long, order long, chunk long, block binary"
+
 
 class _Entries(NamedTuple):
     """What the tables of one order say about a chunk's n-grams. Absent ones have zeros.
@@ -36,53 +40,60 @@ class _Entries(NamedTuple):
     log_backoff: np.ndarray
 
 
+class _Recursion(NamedTuple):
+    """The part of a model that has a fixed size: its discounts, and the entry of the empty context."""
+
+    discounts: list[list[float]]
+    total: int
+    log_unknown: float
+
+    def log_probability(self, entries: Sequence[_Entries], at: np.ndarray) -> np.ndarray:
+        """Of the tokens at the positions ``at``, under the orders that ``entries`` has."""
+        *lower, own = entries
+        count, result = own.count[own.ending_at[at]], np.empty(len(at))
+        seen = count > 0
+        if lower:
+            contexts, unseen = lower[-1], at[~seen]
+            total = contexts.total[contexts.before[at[seen]]]
+            backoff = contexts.log_backoff[contexts.before[unseen]]
+            result[~seen] = backoff + self.log_probability(lower, unseen)
+        else:
+            total, result[~seen] = self.total, self.log_unknown
+        table, count = np.array(self.discounts[len(lower)]), count[seen]
+        result[seen] = np.log10(np.where(count < len(table), table.take(count, mode="clip"), count) / total)
+        return result
+
+
 def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the text with its end token. ``base_score`` is the same under
     additively smoothed word counts alone, to compare with. A null or empty text is one end token.
     """
-    order, discounts = model.order, model.discounts
-    root = model.contexts(0).first()
+    order, recursion = model.order, _Recursion(model.discounts, *model.contexts(0).first())
     n_words, n_trained = model.grams(1).selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    # Written once, so that a chunk is the same when it asks and when it is answered, even after a retry.
+    chunks = stage(_token_chunks(docs, model))
+    asked = chunks.select(F.sum("n_tokens")).first()[0] or 0
+    shards = shard_count(docs.sparkSession, max(1, order - 1) * (asked + model.grams(order).count()))
 
     def evaluate(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = Tokens(unpack(chunk["tokens"].to_pylist(), 1)[0])
         entries = [_received(tokens, size, shards, answers) for size in range(1, order + 1)]
         counts, starts = entries[0].count[entries[0].ending_at], tokens.text_starts()
         base = np.log10((counts + BASE_SMOOTHING) / (n_trained + BASE_SMOOTHING * (n_words + 1)))
-
-        def log_probability(size: int, at: np.ndarray) -> np.ndarray:
-            """Of the tokens at the positions ``at``, given the ``size - 1`` tokens before each."""
-            count = entries[size - 1].count[entries[size - 1].ending_at[at]]
-            seen = count > 0
-            result = np.empty(len(at))
-            if size == 1:
-                total, result[~seen] = root["total"], root["log_backoff"]
-            else:
-                lower = entries[size - 2]
-                total, unseen = lower.total[lower.before[at[seen]]], at[~seen]
-                result[~seen] = lower.log_backoff[lower.before[unseen]] + log_probability(size - 1, unseen)
-            table, count = np.array(discounts[size - 1]), count[seen]
-            result[seen] = np.log10(np.where(count < len(table), table.take(count, mode="clip"), count) / total)
-            return result
-
         return pa.table(
             {
                 "doc_id": chunk["doc_ids"].combine_chunks().flatten(),
                 "n_tokens": np.diff(starts, append=len(counts)),
                 "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(log_probability(order, np.arange(len(counts))), starts),
+                "score": np.add.reduceat(recursion.log_probability(entries, np.arange(len(counts))), starts),
             }
         )
 
-    # Written once, so that a chunk is the same when it asks and when it is answered, even after a retry.
-    chunks = stage(_token_chunks(docs, model))
-    asked = chunks.select(F.sum("n_tokens")).first()[0] or 0
-    shards = shard_count(docs.sparkSession, max(1, order - 1) * (asked + model.grams(order).count()))
     requests, tables = _requests(chunks, order, shards), _table_blocks(model, shards)
-    answers = requests.groupBy("shard").cogroup(tables.groupBy("shard")).applyInArrow(_answer, requests.schema)
+    answers = requests.groupBy("shard").cogroup(tables.groupBy("shard")).applyInArrow(_answer, _MESSAGES)
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(evaluate, schema)
 
@@ -95,7 +106,9 @@ def _token_chunks(docs: DataFrame, model: KatzModel) -> DataFrame:
         doc_ids = pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"])
         return {"doc_ids": doc_ids, "n_tokens": [len(ids)], "tokens": [pack(ids[None])]}
 
-    chunks = map_chunks(id_and_text(docs), tokenize, "doc_ids array<long>, n_tokens long, tokens binary", CHUNK_BYTES)
+    chunks = map_chunks(
+        id_and_text(docs), tokenize, "doc_ids array<long>, n_tokens long, tokens binary", CHUNK_BYTES
+    )
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
@@ -106,14 +119,14 @@ def _wanted(tokens: Tokens, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _requests(chunks: DataFrame, order: int, shards: int) -> DataFrame:
     def ask(chunk: pa.RecordBatch) -> dict:
-        tokens, rows = Tokens(unpack(chunk["tokens"].to_pylist(), 1)[0]), []
+        tokens = Tokens(unpack(chunk["tokens"].to_pylist(), 1)[0])
+        number, rows = chunk["chunk"][0].as_py(), []
         for size in range(1, order + 1):
             grams, _ = _wanted(tokens, size)
-            rows += [(shard, size, chunk["chunk"][0].as_py(), pack(grams[:, own])) for shard, own in by_shard(grams, shards)]
+            rows += [(shard, size, number, pack(grams[:, own])) for shard, own in by_shard(grams, shards)]
         return dict(zip(("shard", "order", "chunk", "block"), map(list, zip(*rows))))
 
-    schema = "shard long, order long, chunk long, block binary"
-    return map_chunks(chunks.select("chunk", "tokens"), ask, schema, chunk_size=1, sized_by="tokens")
+    return map_chunks(chunks.select("chunk", "tokens"), ask, _MESSAGES, chunk_size=1, sized_by="tokens")
 
 
 def _table_blocks(model: KatzModel, shards: int) -> DataFrame:
@@ -134,10 +147,7 @@ def _table_blocks(model: KatzModel, shards: int) -> DataFrame:
             rows = rows.unionByName(model.contexts(order), allowMissingColumns=True).fillna(0)
         return map_chunks(rows, deal, "shard long, order long, block binary", 32 * MEGABYTE, sized_by=None)
 
-    first, *others = (blocks(order) for order in range(1, model.order + 1))
-    for other in others:
-        first = first.union(other)
-    return first
+    return reduce(DataFrame.union, map(blocks, range(1, model.order + 1)))
 
 
 def _answer(requests: pa.Table, tables: pa.Table) -> pa.Table:

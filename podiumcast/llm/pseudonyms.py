@@ -111,7 +111,8 @@ def _iban(value: Column, cipher: Cipher) -> Column:
 
 def _with_luhn_digit(digits: Column) -> Column:
     def weighted(digit: Column, at: Column) -> Column:
-        return F.when(at % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(at % 2 == 0, doubled).otherwise(digit).cast("int")
 
     total = F.aggregate(F.transform(_characters(F.reverse(digits)), weighted), F.lit(0), lambda a, b: a + b)
     return F.concat(digits, F.pmod(-total, 10).cast("string"))
@@ -150,7 +151,8 @@ def _ssn(value: Column, cipher: Cipher) -> Column:
     places = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
 
     def written(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
+        new_area = new[0] + 1 + (new[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
 
     issued = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     return F.when(issued, let(cipher.permute(places, F.lit([898, 99, 9999]), F.lit("ssn")), written))
@@ -239,5 +241,6 @@ def _rewrite(docs: DataFrame, cipher: Cipher) -> DataFrame:
     searched = let(F.regexp_extract_all(text, F.lit(_CANDIDATE), 0), with_candidates)
     result = F.when(text.rlike("[0-9@]"), searched).otherwise(outcome(text, F.array().cast("array<string>")))
     rewritten = docs.select(F.struct("*").alias("row")).select("row", result.alias("result"))
-    row = F.col("row").withField("text", F.col("result.text")).withField("pseudonym_kinds", F.col("result.kinds"))
+    row = F.col("row").withField("text", F.col("result.text"))
+    row = row.withField("pseudonym_kinds", F.col("result.kinds"))
     return rewritten.select(row.alias("row")).select("row.*")

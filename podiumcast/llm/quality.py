@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.execution import importable_in_tasks
-from podiumcast.llm.text import id_and_text, map_chunks, text_column
+from podiumcast.llm.text import as_utf8, id_and_text, map_chunks, text_column
 
 SAMPLE_SIZE = 2_000
 
@@ -116,7 +116,9 @@ class Step(NamedTuple):
     selectivity: float
 
 
-def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_size: int = SAMPLE_SIZE) -> list[Step]:
+def plan_cascade(
+    docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_size: int = SAMPLE_SIZE
+) -> list[Step]:
     """Try every rule on about ``sample_size`` texts, and order the rules by rejections per cost.
 
     Rules are timed on the executors, each without the measures of the others. Only totals per
@@ -125,7 +127,7 @@ def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_size
 
     def trial(chunk: pa.RecordBatch) -> dict:
         rejected, nanoseconds = [], []
-        for utf8 in chunk["text"].cast(pa.binary()).to_pylist():
+        for utf8 in as_utf8(chunk["text"]):
             clock, verdicts = [time.perf_counter_ns()], []
             for rule in rules.values():
                 verdicts.append(bool(rule(Text(utf8))))
@@ -145,7 +147,9 @@ def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_size
     return order_rules(list(rules), rejected.reshape(shape), texts, nanoseconds.reshape(shape).sum(axis=0))
 
 
-def order_rules(names: Sequence[str], rejected: np.ndarray, texts: np.ndarray, nanoseconds: np.ndarray) -> list[Step]:
+def order_rules(
+    names: Sequence[str], rejected: np.ndarray, texts: np.ndarray, nanoseconds: np.ndarray
+) -> list[Step]:
     """The greedy order, given that ``texts[i]`` texts were rejected by the rules marked in ``rejected[i]``.
 
     Rules that reject nothing further come cheapest first.
@@ -176,10 +180,11 @@ def judge(
 
     def work(chunk: pa.RecordBatch) -> dict:
         reasons, values = [], np.empty((len(measures), len(chunk)), np.int64)
-        for row, text in enumerate(map(Text, chunk["text"].cast(pa.binary()).to_pylist())):
+        for row, text in enumerate(map(Text, as_utf8(chunk["text"]))):
             reasons.append(next((name for name, rejects in ordered if rejects(text)), None))
             values[:, row] = [getattr(text, measure) for measure in measures]
-        return {"doc_id": chunk["doc_id"], **dict(zip(measures, values)), "rejected_by": pa.array(reasons, pa.string())}
+        measured = dict(zip(measures, values))
+        return {"doc_id": chunk["doc_id"], **measured, "rejected_by": pa.array(reasons, pa.string())}
 
     schema = ", ".join(["doc_id long", *(f"{measure} long" for measure in measures), "rejected_by string"])
     return map_chunks(id_and_text(docs), work, schema).withColumn("kept", F.col("rejected_by").isNull())
@@ -191,7 +196,7 @@ def drop_low_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> Data
 
     @F.arrow_udf("boolean")
     def passes(texts: pa.Array) -> pa.Array:
-        each = (Text(text.as_py()) for text in texts.cast(pa.binary()))
+        each = map(Text, as_utf8(texts))
         return pa.array([not any(rejects(text) for rejects in ordered) for text in each], pa.bool_())
 
     importable_in_tasks(docs.sparkSession)

@@ -1,8 +1,4 @@
-"""Each operator as a job on a data folder, with one row of results per document or page.
-
-The folder holds Parquet tables: ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
-``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
-"""
+"""Each operator as a job on a corpus folder, with one row of results per document or page."""
 
 import warnings
 
@@ -17,6 +13,7 @@ from podiumcast.llm.katz import ORDER, fit_katz
 from podiumcast.llm.katz_scoring import score_texts
 from podiumcast.llm.pseudonyms import pseudonymize
 from podiumcast.llm.simhash import near_duplicates
+from podiumcast.llm.tables import corpus_table
 from podiumcast.llm.token_files import read_token_files, write_token_files
 from podiumcast.llm.toxicity import fit_toxicity, score_toxicity
 from podiumcast.llm.url_filter import filter_urls
@@ -34,10 +31,6 @@ LISTED_URLS = (
 )
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, keyed by the session's ``SECRET_SETTING``."""
     secret = spark.conf.get(SECRET_SETTING, None)
@@ -71,7 +64,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of a benchmark item, even with some words changed."""
-    return flag_contaminated(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +99,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge(corpus_table(spark, data_dir, "documents"), measures=measures)
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    return judged.select("doc_id", *measures, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"))
+    kept = ~failed & F.col("kept")
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), kept.alias("kept"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.execution import stage
-from podiumcast.llm.text import id_and_text, map_chunks
+from podiumcast.llm.text import as_utf8, id_and_text, map_chunks
 from podiumcast.llm.vantage_tree import MAX_SHARD_ROWS, spanning_links
 from podiumcast.operators.components import connected_components
-from podiumcast.operators.relational import attach, look_up
+from podiumcast.operators.relational import attach, look_up, summarize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -42,7 +42,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """Each row's ``doc_id`` and ``fingerprint``, which is zero for a text without words."""
 
     def work(chunk: pa.RecordBatch) -> dict:
-        prints = [fingerprint(text, shingle_words) for text in chunk["text"].cast(pa.binary()).to_pylist()]
+        prints = [fingerprint(text, shingle_words) for text in as_utf8(chunk["text"])]
         return {"doc_id": chunk["doc_id"], "fingerprint": pa.array(prints, pa.int64())}
 
     return map_chunks(id_and_text(docs), work, "doc_id long, fingerprint long")
@@ -80,10 +80,11 @@ def drop_near_duplicates(
     Of rows that share a ``doc_id``, one stays at most. Rows with a null ``doc_id`` all stay.
     """
     groups = near_duplicates(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
-    per_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.expr("any(doc_id = component_id) AS first"))
-    exceptions = stage(per_id.where("rows > 1 OR NOT first"))
-    kept = look_up(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti", width=0.1)
-    repeated = exceptions.where("first").select("doc_id")
+    per_id = summarize(groups, ["doc_id"], copies="count(*)", is_first="any(doc_id = component_id)")
+    exceptions = stage(per_id.where("copies > 1 OR NOT is_first"))
+    keyed = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = look_up(keyed, exceptions.select("doc_id"), ["doc_id"], "left_anti", width=0.1)
+    repeated = exceptions.where("is_first").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.unionByName(look_up(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
-    return kept.to(docs.schema)
+        kept = kept.union(look_up(keyed, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select("row.*")

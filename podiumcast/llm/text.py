@@ -87,6 +87,10 @@ def split_words(texts: pa.StringArray) -> Words:
     return Words(distinct, np.delete(codes, empty), bounds - np.searchsorted(empty, bounds))
 
 
+def as_utf8(texts: pa.StringArray) -> Iterator[bytes]:
+    return (text.as_py() for text in texts.cast(pa.binary()))
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, followed by where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

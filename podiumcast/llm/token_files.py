@@ -128,7 +128,8 @@ def _library_encoder(definition: str) -> Encode:
     def encode_words(words: pa.StringArray) -> pa.ListArray:
         ids = array("i")
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            ids.fromlist(tokenizer.encode_batch_fast([" ".join([*some, ""])], add_special_tokens=False)[0].ids)
+            (encoding,) = tokenizer.encode_batch_fast([" ".join([*some, ""])], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
         spaces = np.flatnonzero(np.equal(ids, tokenizer.token_to_id(" ")))
         return as_lists(np.delete(ids, spaces), offsets(np.diff(spaces, prepend=-1) - 1))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from podiumcast.execution import stage
 from podiumcast.llm.segments import Gumbel, fit_logistic, maximal_segments
 from podiumcast.llm.simhash import shingle_hashes
-from podiumcast.llm.text import MEGABYTE, Words, id_and_text, map_chunks, offsets
+from podiumcast.llm.text import MEGABYTE, Words, as_utf8, id_and_text, map_chunks, offsets
 
 _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 _UNLABELLED = -1
@@ -97,7 +97,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     if not len(rated):
         return ToxicityModel(lexicon, chance, -np.inf, 0.0)
     rated = rated.sort_by([("evidence", "ascending"), ("label", "ascending")])
-    return ToxicityModel(lexicon, chance, *fit_logistic(rated["evidence"].to_numpy(), rated["label"].to_numpy()))
+    intercept, slope = fit_logistic(rated["evidence"].to_numpy(), rated["label"].to_numpy())
+    return ToxicityModel(lexicon, chance, intercept, slope)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,14 +129,17 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFra
     """Labelled texts, one for each label and smallest shingle hash, which near copies tend to share."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("int").alias("label"))
-    drawn = known.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
+    # The rough cut spares the exact one from gathering the best rows of every partition.
+    lot = F.pmod(F.xxhash64("doc_id"), max(known.count(), 1))
+    drawn = known.where(lot < 2 * settings.max_examples).orderBy(lot, "doc_id").limit(settings.max_examples)
 
     def sign(chunk: pa.RecordBatch) -> dict:
-        smallest = [shingle_hashes(text).min(initial=2**64 - 1) for text in chunk["text"].cast(pa.binary()).to_pylist()]
-        return {"doc_id": chunk["doc_id"], "label": chunk["label"], "family": np.array(smallest).view(np.int64)}
+        smallest = np.array([shingle_hashes(text).min(initial=2**64 - 1) for text in as_utf8(chunk["text"])])
+        return {"doc_id": chunk["doc_id"], "label": chunk["label"], "family": smallest.view(np.int64)}
 
     # Both broadcasts have ``max_examples`` rows at most.
-    signed = map_chunks(id_and_text(docs).join(F.broadcast(drawn), "doc_id"), sign, "doc_id long, label int, family long")
+    labelled = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
+    signed = map_chunks(labelled, sign, "doc_id long, label int, family long")
     chosen = stage(signed.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")).drop("family"))
     return id_and_text(docs).join(F.broadcast(chosen.distinct()), "doc_id")
 
@@ -187,8 +191,8 @@ def _scan(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
             "segments": pa.array(segments, _PASSAGES),
         }
 
-    schema = "doc_id long, label int, n_tokens long, segments array<struct<start: long, end: long, score: double>>"
-    return map_chunks(texts, scan, schema, 8 * MEGABYTE)
+    segments = "segments array<struct<start: long, end: long, score: double>>"
+    return map_chunks(texts, scan, f"doc_id long, label int, n_tokens long, {segments}", 8 * MEGABYTE)
 
 
 def _segments(scores: np.ndarray, widths: np.ndarray) -> list[tuple[int, int, float]]:
@@ -201,13 +205,14 @@ def _segments(scores: np.ndarray, widths: np.ndarray) -> list[tuple[int, int, fl
 
 
 def _with_evidence(scanned: DataFrame, chance: Gumbel, significance: float) -> DataFrame:
-    """Add the significant ``passages``, and as ``evidence`` their surprise, or else that of the best segment."""
+    """Add the significant ``passages``, and as ``evidence`` their surprise, or else the best segment's."""
 
     def with_p_value(segment: Column) -> Column:
         expected = chance.rate * F.col("n_tokens") * F.exp(-chance.decay * segment["score"])
         return segment.withField("p_value", F.greatest(-F.expm1(-expected), F.lit(1e-300)))
 
     rated = scanned.withColumn("segments", F.transform("segments", with_p_value))
-    rated = rated.withColumn("passages", F.filter("segments", lambda segment: segment["p_value"] <= significance))
+    rated = rated.withColumn("passages", F.filter("segments", lambda one: one["p_value"] <= significance))
     together = F.aggregate("passages.p_value", F.lit(0.0), lambda total, p_value: total - F.log(p_value))
-    return rated.withColumn("evidence", F.log1p(F.greatest(together, -F.log(F.array_min("segments.p_value")))))
+    best = -F.log(F.array_min("segments.p_value"))
+    return rated.withColumn("evidence", F.log1p(F.greatest(together, best)))

@@ -71,8 +71,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         return labelled.sparkSession.createDataFrame([], RULE_SCHEMA)
 
     baskets = materialize(_baskets(examples, needed, mining.max_tokens))
-    miner = FPGrowth(minSupport=(needed - 0.5) / total)
-    itemsets = materialize(miner.fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), "freq"))
+    frequent = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
+    itemsets = materialize(frequent.select(F.array_sort("items").alias("items"), "freq"))
     rules = _confident_rules(itemsets, mining.min_confidence)
     rules = materialize(_with_anchors(_closed(rules), itemsets))
     return materialize(_without_redundant(rules))
@@ -123,7 +123,7 @@ def _baskets(examples: DataFrame, needed: int, max_tokens: int) -> DataFrame:
     frequent = materialize(counted.where(F.col("n") >= needed))
     ranked = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("surprise", "token"))), asc=False)
     chosen = look_up(tokens, frequent, ["token"]).groupBy("url", "verdict").agg(ranked.alias("ranked"))
-    return chosen.select(F.array_append(F.slice("ranked.token", 1, max_tokens), F.col("verdict")).alias("items"))
+    return chosen.selectExpr(f"array_append(slice(ranked.token, 1, {max_tokens}), verdict) AS items")
 
 
 def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
@@ -156,8 +156,8 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop a rule that can never win, because one with some of its tokens is at least as confident."""
     pairs = _contained(rules.selectExpr("tokens AS own", "confidence AS own_confidence"), rules)
     beaten = pairs.where("size(tokens) < size(own) AND confidence >= own_confidence")
-    keys = ["tokens", "confidence"]
-    return rules.join(beaten.select("own", "own_confidence").toDF(*keys), keys, "left_anti").select(rules.columns)
+    beaten = beaten.selectExpr("own AS tokens", "own_confidence AS confidence")
+    return rules.join(beaten, beaten.columns, "left_anti").select(rules.columns)
 
 
 def _contained(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from podiumcast.llm.boilerplate import boilerplate_lines, drop_boilerplate, markup_lines
-from podiumcast.llm.queries import corpus_table, pages_without_boilerplate
+from podiumcast.llm.queries import pages_without_boilerplate
+from podiumcast.llm.tables import corpus_table
 from tests.comparison import sample_folder
 from tests.llm.texts import by_id, runs_python
 
 
 def slow_drop(pages: list[tuple], max_ratio: float, min_pages: int) -> list[tuple]:
     totals = Counter(host for host, _ in pages)
-    counts = Counter((host, line) for host, text in pages for line in {line.strip() for line in (text or "").split("\n")})
+    counts = Counter(
+        (host, line) for host, text in pages for line in {line.strip() for line in (text or "").split("\n")}
+    )
 
     def clean(host, text):
         if not host or text is None:
@@ -27,12 +30,16 @@ def slow_drop(pages: list[tuple], max_ratio: float, min_pages: int) -> list[tupl
 
 
 def dropped(spark, pages: list[tuple], **limits) -> list[tuple]:
-    rows = spark.createDataFrame([(at, *page) for at, page in enumerate(pages)], "doc_id long, host string, text string")
+    rows = spark.createDataFrame(
+        [(at, *page) for at, page in enumerate(pages)], "doc_id long, host string, text string"
+    )
     return [(row.text, row.n_dropped_lines) for row in sorted(drop_boilerplate(rows, **limits).collect())]
 
 
 def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
-    pages = [("a", "menu\nhalf\n menu\r\n"), ("a", "half\nmenu"), ("a", "menu"), ("a", None), ("b", "menu\nmenu")]
+    pages = [
+        ("a", "menu\nhalf\n menu\r\n"), ("a", "half\nmenu"), ("a", "menu"), ("a", None), ("b", "menu\nmenu")
+    ]
     expected = [("half\n", 2), ("half", 1), ("", 1), (None, 0), ("menu\nmenu", 0)]
     assert dropped(spark, pages, max_ratio=0.5, min_pages=2) == expected
 

@@ -29,7 +29,9 @@ def overlap(text: np.ndarray, item: np.ndarray) -> bool:
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     changes = [places for count in range(4) for places in combinations(range(13), count)]
-    texts = [" ".join("other" if at in places else word for at, word in enumerate(ITEM)) for places in changes]
+    texts = [
+        " ".join("other" if at in places else word for at, word in enumerate(ITEM)) for places in changes
+    ]
     flags = by_id(flag_contaminated(documents(spark, texts), benchmark(spark, [" ".join(ITEM)])))
     assert [flags[at].contaminated for at in range(len(texts))] == [len(places) <= 2 for places in changes]
 
@@ -39,9 +41,13 @@ def test_texts_of_two_words_match_brute_force(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     draw = random.Random(0)
-    texts, items = ([" ".join(draw.choices("ab", k=draw.randint(13, 20))) for _ in range(n)] for n in (150, 3))
+    texts, items = (
+        [" ".join(draw.choices("ab", k=draw.randint(13, 20))) for _ in range(n)] for n in (150, 3)
+    )
     found = find_overlaps(documents(spark, texts), benchmark(spark, items))
-    expected = {at for at, text in enumerate(texts) if any(overlap(windows(text), windows(item)) for item in items)}
+    expected = {
+        at for at, text in enumerate(texts) if any(overlap(windows(text), windows(item)) for item in items)
+    }
     assert 20 < len(expected) < 130 and set(by_id(found)) == expected
     assert not runs_python(found)
 
@@ -49,14 +55,21 @@ def test_texts_of_two_words_match_brute_force(spark, request, large):
 def test_case_and_punctuation_do_not_hide_a_passage_and_short_items_must_be_whole(spark):
     short = "nine short words that must all be there unchanged"
     items = benchmark(spark, [" ".join(ITEM), " ".join(ITEM), short, "too short", "", None])
-    texts = [f"{prose(0, 30_000)}\n{', '.join(ITEM).upper()}!", f"so {short}", short.replace("nine", "ten"), "too short"]
+    texts = [
+        f"{prose(0, 30_000)}\n{', '.join(ITEM).upper()}!",
+        f"so {short}",
+        short.replace("nine", "ten"),
+        "too short",
+    ]
     found = find_overlaps(documents(spark, texts), items).select("doc_id", "item_id", "first_token")
     assert sorted(map(tuple, found.collect())) == [(0, 0, 30_000), (1, 2, 1)]
 
 
 def test_odd_documents_stay_and_null_ids_are_judged(spark, odd_docs, no_docs):
     items = benchmark(spark, [" ".join(ITEM)])
-    docs = odd_docs.unionByName(documents(spark, [" ".join(ITEM)] * 3, [None, 99, 99]), allowMissingColumns=True)
+    docs = odd_docs.unionByName(
+        documents(spark, [" ".join(ITEM)] * 3, [None, 99, 99]), allowMissingColumns=True
+    )
     assert sorted(drop_contaminated(docs, items).collect()) == odd_docs.collect()
     assert flag_contaminated(docs, items).where("contaminated").count() == 3
     assert drop_contaminated(docs, items.limit(0)).count() == len(ODD_TEXTS) + 3
@@ -71,5 +84,6 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_the_sample_matches_brute_force(spark, sample):
     items = np.concatenate([windows(row["text"]) for row in stored_rows(sample, "benchmark")])
     expected = {doc_id: overlap(windows(text), items) for doc_id, text in stored_texts(sample).items()}
-    assert {row.doc_id: row.contaminated for row in benchmark_contamination(spark, sample).collect()} == expected
+    flags = benchmark_contamination(spark, sample).select("doc_id", "contaminated")
+    assert dict(flags.collect()) == expected
     assert any(expected.values())

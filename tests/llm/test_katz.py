@@ -29,14 +29,17 @@ class SlowKatz:
 
     def events(self, text):
         tokens = [" start"] * (self.order - 1) + words_of(text) + [" end"]
-        return [(tuple(tokens[at - self.order + 1 : at]), tokens[at]) for at in range(self.order - 1, len(tokens))]
+        return [
+            (tuple(tokens[at - self.order + 1 : at]), tokens[at]) for at in range(self.order - 1, len(tokens))
+        ]
 
     def entry(self, context):
         counts = self.followers[context]
         kept = {word: self.discounts[len(context)].get(count, count) for word, count in counts.items()}
         total = counts.total() + (kept == counts)
         below = sum(self.probability(context[1:], word) for word in counts) if context else 0
-        return {word: count / total for word, count in kept.items()}, (1 - sum(kept.values()) / total) / (1 - below)
+        backoff = (1 - sum(kept.values()) / total) / (1 - below)
+        return {word: count / total for word, count in kept.items()}, backoff
 
     def probability(self, context, word):
         seen, backoff = self.entry(context)

@@ -5,14 +5,17 @@ import pytest
 import corpus_pipeline
 from tests.llm.texts import prose
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, n_dropped_lines string"
+CLASHING = "row string, n_dropped_lines string"
+SCHEMA = f"doc_id long, text string, lang string, source string, n_chars long, {CLASHING}"
 FOOTER = "All rights are reserved by this site"
 QUESTION = prose(1000, 20)
 
 
 @pytest.fixture
 def folder(spark, data_dir) -> str:
-    spark.createDataFrame([(0, QUESTION)], "item_id long, text string").write.parquet(f"{data_dir}/benchmark.parquet")
+    spark.createDataFrame([(0, QUESTION)], "item_id long, text string").write.parquet(
+        f"{data_dir}/benchmark.parquet"
+    )
     return data_dir
 
 
@@ -21,7 +24,9 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder, tokeni
     rows = [(n, f"{text}\n{FOOTER}", "a") for n, text in clean.items()]
     rows += [(10, None, "a"), (11, "", None), (12, "too short", "a"), (13, clean[0], None), rows[1]]
     rows += [(14, f"{prose(14, 100)} {QUESTION}", "b")]
-    docs = spark.createDataFrame([(n, text, None, source, len(text or ""), "x", "x") for n, text, source in rows], SCHEMA)
+    docs = spark.createDataFrame(
+        [(n, text, None, source, len(text or ""), "x", "x") for n, text, source in rows], SCHEMA
+    )
     docs.write.parquet(f"{folder}/documents.parquet")
 
     left = []

@@ -48,7 +48,9 @@ def test_documents_round_trip_and_any_block_decodes_alone(vocabulary, limit):
     assert (block == ids[-5 - BLOCK_TOKENS : -5]).all()
 
 
-def test_odd_documents_are_written_in_order_over_several_files(spark, odd_docs, tokenizer, output_dir, uncoalesced):
+def test_odd_documents_are_written_in_order_over_several_files(
+    spark, odd_docs, tokenizer, output_dir, uncoalesced
+):
     docs = odd_docs.unionByName(documents(spark, ["one", "no id"], [3, None]), allowMissingColumns=True)
     write_token_files(docs.repartition(3), output_dir, end_id=70_000)
     rows = sorted(read_token_files(spark, output_dir).collect(), key=lambda row: row.start)

@@ -14,7 +14,9 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, stored_rows
 
 def segments_of(scores) -> list[tuple]:
     after = np.cumsum(scores)
-    found = maximal_segments((at, after[at] - score, after[at]) for at, score in enumerate(scores) if score > 0)
+    found = maximal_segments(
+        (at, after[at] - score, after[at]) for at, score in enumerate(scores) if score > 0
+    )
     return [(segment.first, segment.last, segment.high - segment.low) for segment in found]
 
 
@@ -22,7 +24,9 @@ def slow_segments(scores, start, stop) -> list[tuple]:
     """Take the best segment, the shortest among equals, and search on to its left and right."""
     spans = [(sum(scores[a:b]), a - b, a, b) for a in range(start, stop) for b in range(a + 1, stop + 1)]
     total, _, a, b = max(spans, default=(0, 0, 0, 0))
-    return [*slow_segments(scores, start, a), (a, b - 1, total), *slow_segments(scores, b, stop)] if total > 0 else []
+    if total <= 0:
+        return []
+    return [*slow_segments(scores, start, a), (a, b - 1, total), *slow_segments(scores, b, stop)]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -52,8 +56,12 @@ def test_the_logistic_fit_recovers_its_line():
 def model(spark):
     insults = ["grobnik", "grobniks", "snarfle", "grobniky snarfle"]
     texts = [f"{prose(n, 40)} {insults[n // 5 % 4] * (n % 5 == 0)} {prose(-n, 40)}" for n in range(400)]
-    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (400, 0), (401, 1), (999, 1)]
-    return fit_toxicity(documents(spark, [*texts, None, ""]), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [
+        (0, 0), (1, None), (None, 1), (400, 0), (401, 1), (999, 1)
+    ]
+    return fit_toxicity(
+        documents(spark, [*texts, None, ""]), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
 
 
 def test_every_passage_is_found_in_a_long_text(spark, model):

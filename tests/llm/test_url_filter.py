@@ -43,7 +43,10 @@ def test_the_longest_fitting_entry_of_the_list_decides(spark, listed):
 def test_mined_rules_and_their_matches_equal_brute_force(spark):
     draw, words = random.Random(0), ["free", "prize", "shop", "news", "bet", "blog"]
     baskets = [frozenset(draw.sample(words, draw.randint(1, 4))) for _ in range(400)]
-    verdicts = ["block" if ({"free", "prize"} <= own or "bet" in own) and draw.random() < 0.97 else "allow" for own in baskets]
+    verdicts = [
+        "block" if ({"free", "prize"} <= own or "bet" in own) and draw.random() < 0.97 else "allow"
+        for own in baskets
+    ]
     urls = [f"http://{at}/{'-'.join(own)}" for at, own in enumerate(baskets)]
     rules = mine_rules(spark.createDataFrame(zip(urls, verdicts), "url string, verdict string"), Mining(0.02))
 
@@ -54,25 +57,38 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
         for verdict, support in votes.items():
             if support >= 8 and support / votes.total() >= 0.9:
                 confident[some] = (support / votes.total(), support, verdict)
-    closed = {a: rule for a, rule in confident.items() if not any(a < b and confident[b] == rule for b in confident)}
-    expected = {a: rule for a, rule in closed.items() if not any(b < a and closed[b][0] >= rule[0] for b in closed)}
+    closed = {
+        a: rule for a, rule in confident.items() if not any(a < b and confident[b] == rule for b in confident)
+    }
+    expected = {
+        a: rule for a, rule in closed.items() if not any(b < a and closed[b][0] >= rule[0] for b in closed)
+    }
 
     def bare(tokens):
         return frozenset(token.removeprefix("path:") for token in tokens)
 
-    assert {bare(rule.tokens): (rule.confidence, rule.support, rule.verdict) for rule in rules.collect()} == expected
+    mined = {bare(rule.tokens): (rule.confidence, rule.support, rule.verdict) for rule in rules.collect()}
+    assert mined == expected
     assert expected[frozenset({"free", "prize"})][2] == "block" and frozenset({"free"}) not in expected
     matched = by_id(match_rules(pages(spark, urls), rules), "url")
     for url, own in zip(urls, baskets):
         best = max((rule for some, rule in expected.items() if some <= own), default=None)
-        assert (url not in matched) if best is None else (matched[url].confidence, matched[url].verdict) == best[::2]
+        assert (url in matched) == (best is not None)
+        assert best is None or (matched[url].confidence, matched[url].verdict) == best[::2]
 
 
 def test_rules_judge_what_the_list_does_not_even_with_very_long_urls(spark, listed):
     tail = prose(0, 3000).replace(" ", "/")
     labelled = [(f"http://bet{n}.test/{tail}", "block") for n in range(30)]
-    labelled += [(f"http://news{n}.test/", "allow") for n in range(30)] + [(None, "block"), ("http://a/", None)]
+    labelled += [(f"http://news{n}.test/", "allow") for n in range(30)] + [
+        (None, "block"), ("http://a/", None)
+    ]
     urls = [f"http://bet.test/{tail}", "http://news.test/", f"http://bet.test.example.net/en/{tail}"]
     mining = Mining(max_examples=40, max_tokens=6)
-    judged = by_id(filter_urls(pages(spark, urls), listed, spark.createDataFrame(labelled, ["url", "verdict"]), mining), "page_id")
-    assert [(judged[at].verdict, judged[at].confidence) for at in range(3)] == [("block", 1), ("allow", 1), ("allow", None)]
+    judged = by_id(
+        filter_urls(pages(spark, urls), listed, spark.createDataFrame(labelled, ["url", "verdict"]), mining),
+        "page_id",
+    )
+    assert [(judged[at].verdict, judged[at].confidence) for at in range(3)] == [
+        ("block", 1), ("allow", 1), ("allow", None)
+    ]

@@ -14,7 +14,9 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Words of letters only, a few of them frequent and most of them rare."""
     draw = random.Random(seed)
     numbers = (int(vocabulary ** draw.random()) for _ in range(words))
-    return " ".join("w" + str(number).translate(str.maketrans("0123456789", "aeioubcdfg")) for number in numbers)
+    return " ".join(
+        "w" + str(number).translate(str.maketrans("0123456789", "aeioubcdfg")) for number in numbers
+    )
 
 
 ODD_TEXTS = [
@@ -25,14 +27,16 @@ ODD_TEXTS = [
     "Two words",
     "same text twice over",
     "same text twice over",
-    "  ÉCOLE İstanbul ΟΔΟΣ café no break wide 日本語 🙂👍🏽 \x00\x1c\x85 it's <|endoftext|>x \n\n",
+    "  ÉCOLE İstanbul ΟΔΟΣ cafe\u0301 no\u00a0break\u2003wide 日本語 🙂👍🏽 \x00\x1c\x85 it's <|endoftext|>x \n\n",
     "a b c a b c\nline\nline\n\nline\r\n# * $",
     prose(1, 40_000),
     "x" * 30_000,
 ]
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None
+) -> DataFrame:
     texts = list(texts)
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())}))
