@@ -137,8 +137,8 @@ def fit_trees(matrix: DataFrame, settings: ModelSettings) -> Forest:
             if grown and len(grown) % _BATCHES_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             for _ in range(settings.max_depth):
-                saplings = saplings.with_level(_add_up(blocks, saplings.histograms))
-            grown.append(saplings.with_leaves(_add_up(blocks, saplings.leaf_sums)))
+                saplings = saplings.with_level(_add_up(blocks, Saplings.histograms, saplings))
+            grown.append(saplings.with_leaves(_add_up(blocks, Saplings.leaf_sums, saplings)))
             if len(held) > 1:
                 held.pop(0).unpersist()
             held.append(blocks.map(grown[-1].taken_from))
@@ -170,6 +170,23 @@ def _blocks(rows: DataFrame, binning: Binning) -> RDD:
     return materialize(rows.mapInArrow(binned, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _add_up(blocks: RDD, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
+def _add_up(blocks: RDD, measure: Callable[[Saplings, Block], np.ndarray], saplings: Saplings) -> np.ndarray:
     """No task, and not the session either, receives the sums of more than about 32 others."""
-    return blocks.map(measure).treeReduce(np.add, max(1, math.ceil(math.log(blocks.getNumPartitions(), 32))))
+    splits = saplings._replace(above=None)
+    sums = blocks.map(lambda block: _Sums(measure(splits, block)))
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), 32)))
+    return sums.treeReduce(lambda a, b: _Sums(a.table + b.table), depth).table
+
+
+class _Sums:
+    """A table that travels compressed, since most of it is zeros."""
+
+    def __init__(self, table: np.ndarray):
+        self.table = table
+
+    def __getstate__(self) -> tuple:
+        return self.table.shape, pa.compress(self.table, "lz4", asbytes=True)
+
+    def __setstate__(self, state: tuple) -> None:
+        shape, packed = state
+        self.table = np.frombuffer(pa.decompress(packed, 8 * math.prod(shape), "lz4")).reshape(shape)

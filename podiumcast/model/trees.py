@@ -57,12 +57,18 @@ class Trees(NamedTuple):
 
 
 class Saplings(NamedTuple):
-    """Trees that are growing at once, the first of which is number ``first`` in the model."""
+    """Trees that are growing at once, the first of which is number ``first`` in the model.
+
+    Of each lowest split only the ``lighter`` child is measured. The other is what then remains of the
+    histograms ``above``.
+    """
 
     settings: ModelSettings
     first: int
     features: np.ndarray
     cuts: np.ndarray
+    lighter: np.ndarray
+    above: np.ndarray | None = None
 
     @classmethod
     def batches(cls, settings: ModelSettings) -> Iterator["Saplings"]:
@@ -70,38 +76,49 @@ class Saplings(NamedTuple):
         at_once = max(1, min(settings.trees_at_once, _MAX_LEAVES_AT_ONCE >> settings.max_depth))
         for first in range(0, settings.trees, at_once):
             bare = np.empty((min(at_once, settings.trees - first), 0), np.intp)
-            yield cls(settings, first, bare, bare)
+            yield cls(settings, first, bare, bare, np.zeros((len(bare), 1), bool))
 
     @property
     def has_all_levels(self) -> bool:
         return self.features.shape[1] == 2**self.settings.max_depth - 1
 
     def histograms(self, block: Block) -> np.ndarray:
-        """The sums of both summands by tree, node, feature and bin."""
-        settings, (count, splits), width = self.settings, self.features.shape, len(block.bins)
-        sums, summands = np.zeros((2, count, splits + 1, width, settings.max_bins)), block.summands()
+        """The sums of both summands by tree, lighter child, feature and bin."""
+        settings, summands, width = self.settings, block.summands(), len(block.bins)
+        sums = np.zeros((2, *self.lighter.shape, width, settings.max_bins))
         for tree, node in enumerate(self._nodes(block)):
             random = np.random.default_rng([settings.seed % 2**64, self.first + tree])
             scramble = random.integers(2**64, dtype=np.uint64) | 1
             drawn = (block.draw * scramble >> 32) < settings.row_sampling * 2**32
-            own, start = [summand * drawn for summand in summands], node * settings.max_bins
+            rows = np.flatnonzero(drawn & ((node & 1) == self.lighter[tree][node >> 1]))
+            own, start = [summand[rows] for summand in summands], (node[rows] >> 1) * settings.max_bins
             for feature in random.permutation(width)[: max(1, round(settings.column_sampling * width))]:
-                cell = start + block.bins[feature]
+                cell = start + block.bins[feature].take(rows)
                 for table, summand in zip(sums[:, tree, :, feature], own):
                     table[:] = np.bincount(cell, summand, table.size).reshape(table.shape)
         return sums
 
     def with_level(self, histograms: np.ndarray) -> "Saplings":
         """Give every lowest node its best split. One that no split improves sends all rows left."""
-        left = histograms.cumsum(axis=-1)
-        whole = left[..., -1:]
-        right = whole - left
-        gains = self._gain(*left) + self._gain(*right) - self._gain(*whole)
-        allowed = np.minimum(left[1], right[1]) >= _MIN_LEAF_WEIGHT
-        gains = np.where(allowed, gains, 0).reshape(*gains.shape[:2], -1)
-        features, cuts = np.divmod(gains.argmax(axis=-1), self.settings.max_bins)
-        cuts = np.where(gains.max(axis=-1) > 1e-9, cuts, self.settings.max_bins - 1)
-        return self._replace(features=np.hstack([self.features, features]), cuts=np.hstack([self.cuts, cuts]))
+        if self.above is not None:
+            lefts = np.where(self.lighter[..., None, None], self.above - histograms, histograms)
+            histograms = lefts.repeat(2, axis=2)
+            histograms[:, :, 1::2] = self.above - lefts
+        up_to = histograms.cumsum(axis=-1)
+        left, right = (side.reshape(*side.shape[:3], -1) for side in (up_to, up_to[..., -1:] - up_to))
+        gains = self._gain(*left) + self._gain(*right) - self._gain(*(left + right))
+        gains[np.minimum(left[1], right[1]) < _MIN_LEAF_WEIGHT] = 0
+
+        best = gains.argmax(axis=-1)
+        features, cuts = np.divmod(best, self.settings.max_bins)
+        unsplit = ~(gains.max(axis=-1) > 1e-9)
+        cuts[unsplit] = self.settings.max_bins - 1
+        return self._replace(
+            features=np.hstack([self.features, features]),
+            cuts=np.hstack([self.cuts, cuts]),
+            lighter=unsplit | np.take_along_axis(left[1] > right[1], best[..., None], -1)[..., 0],
+            above=histograms,
+        )
 
     def leaf_sums(self, block: Block) -> np.ndarray:
         """Both summands by tree and leaf, and then for every two trees the weight in each two leaves."""
