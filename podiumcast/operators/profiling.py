@@ -18,6 +18,7 @@ HISTOGRAM_BINS = 25
 TOP_DRIVERS = 10
 # Quantiles are off by at most one row in this many.
 QUANTILE_ACCURACY = 1000
+_SKETCH_VALUES = QUANTILE_ACCURACY // 2
 
 
 class Rule(NamedTuple):
@@ -145,6 +146,27 @@ def quantiles(rows: DataFrame, by: Sequence[str], column: str, percents: Sequenc
     return sketched.selectExpr(*by, "value_count", "max_value", *estimates)
 
 
+def counted_quantiles(rows: DataFrame, by: Sequence[str], column: str, percents: Sequence[int]) -> DataFrame:
+    """The exact count and the estimates of ``quantiles`` for ``counted`` rows, without expanding them.
+
+    Rows with equally many copies are sketched together into evenly spaced values, each of which stands
+    for its share of them. That at most doubles the error.
+    """
+    shares = ", ".join(f"{(n + 0.5) / _SKETCH_VALUES}D" for n in range(_SKETCH_VALUES))
+    sketches = summarize(
+        counted(rows).where(F.col(column).isNotNull()),
+        [*by, "copies"],
+        weight="sum(copies)",
+        values=f"percentile_approx({column}, array({shares}), {QUANTILE_ACCURACY})",
+    )
+    group = Window.partitionBy(*by)
+    pooled = sketches.selectExpr(*by, "weight", "explode(values) AS value").withColumns(
+        {"up_to": F.sum("weight").over(group.orderBy("value")), "total": F.sum("weight").over(group)}
+    )
+    estimates = {f"p{own:02d}": f"min(value) FILTER (WHERE up_to / total >= {own / 100})" for own in percents}
+    return summarize(pooled, by, value_count=f"sum(weight) div {_SKETCH_VALUES}", **estimates)
+
+
 def distinct_names(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Estimate each column's distinct names, per season and for the scope ``all``.
 

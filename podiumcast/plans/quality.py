@@ -68,10 +68,9 @@ def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of every measured column per year, to see outliers and drift."""
     features, labels = read_store(spark, data_dir)
-    rows = panel(spread(features), labels).drop("winner")
+    rows = counted_panel(spread(features), labels, "grid_position", "finish_position", "points")
     cells = profiling.numeric_cells(rows, ["season"], profiling.numeric_columns(rows))
-    found = profiling.quantiles(cells, ["season", "column_name"], "value", [1, 25, 50, 75, 99])
-    return found.drop("max_value")
+    return profiling.counted_quantiles(cells, ["season", "column_name"], "value", [1, 25, 50, 75, 99])
 
 
 def approx_distinct_participants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from podiumcast.schemas import TABLES
-
 
 def sample_folder(name: str) -> Path:
     """A folder of sample tables, such as ``sf0.01``."""
@@ -22,11 +20,9 @@ def sample_folder(name: str) -> Path:
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a DuckDB statement with every table of ``data_dir`` as a view of its name."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 

@@ -82,13 +82,14 @@ def test_statistics_of_ten_billion_pairs_do_not_expand_them(spark):
     )
 
 
-def test_ten_billion_pairs_are_correlated_without_expanding_them(spark):
+def test_correlations_and_quantiles_of_ten_billion_pairs_do_not_expand_them(spark):
     copies = spark.range(200_000).selectExpr(
         *ONE_CAR, "id % 2 AS round_number", "id % 2 AS q_best_lap_s", "id % 4 AS points"
     )
     rows = counted_panel(conform(copies, FEATURES), conform(copies, LABELS), "points")
     matrix = correlation.correlation_matrix(rows, [], ["q_best_lap_s", "points"])
     assert_same_rows(matrix.where("column_a < column_b"), [("points", "q_best_lap_s", 2 * 10**10, 0.2**0.5)])
+    assert_same_rows(profiling.counted_quantiles(rows, [], "points", [1, 60, 99]), [(2 * 10**10, 0, 2, 3)])
 
 
 def counting_scans(rows):
