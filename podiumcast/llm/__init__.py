@@ -1,8 +1,12 @@
 """Preparation of text corpora for language-model training.
 
 Operators take DataFrames of documents with a ``doc_id`` and a ``text``. Unless its docstring says
-otherwise, an operator reads a null text as empty, processes texts whole, ignores other columns,
-gives a repeated row the same result again, and returns no rows for no rows.
+otherwise, every operator and pipeline stage
+
+- reads a null text as empty, and processes a text of any length whole;
+- passes a null ``doc_id`` through, and gives a repeated row the same result again;
+- ignores further columns, whatever their names, or passes them through if it returns whole rows;
+- returns no rows for no rows.
 
 The rest of the library does not depend on this subpackage.
 """

@@ -42,7 +42,8 @@ def drop_boilerplate(
 
     Every row is a page and stays, with its other columns, even if no line is left. So repeated rows
     and null texts count towards their site's total. Null texts, blank lines and pages with a null or
-    empty host are never changed. A column that is already named ``n_dropped_lines`` is replaced.
+    empty host are never changed. A column that is already named ``n_dropped_lines`` is replaced. Long
+    pages are cleaned whole, and no rows give none.
     """
     # A site has fewer boilerplate lines than its mean lines per page divided by the ratio.
     found = boilerplate_lines(pages, host, max_ratio, min_pages).groupBy("site")

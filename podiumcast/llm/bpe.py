@@ -22,7 +22,11 @@ PIECE = 8192
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``. A null or empty text has no ids."""
+    """Each row's ``doc_id`` and ``ids``.
+
+    A null or empty text has no ids. Long texts are encoded whole, rows with a repeated or null id each
+    on their own, other columns are ignored, and no rows give none.
+    """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def work(chunk: pa.RecordBatch) -> dict:

@@ -72,7 +72,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and the first of them.
 
-    Rows that share a ``doc_id``, null included, share their result.
+    Rows that share a ``doc_id``, null included, share their result. Null and empty texts are clean,
+    long ones are searched whole, other columns are ignored, and no rows give none.
     """
     per_document = find_overlaps(docs, benchmark, seeds).groupBy(_document_key().alias("key"))
     found = materialize(per_document.agg(F.count("*").alias("n"), F.min("item_id").alias("first_item_id")))

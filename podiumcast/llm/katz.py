@@ -181,7 +181,7 @@ def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
     bands = sorted(candidates.groupBy("band").agg(F.count("*")).collect(), reverse=True)
     totals = accumulate(size for _, size in bands)
     top = candidates.where(F.col("band").isin([row[0] for row, n in zip(bands, totals) if n <= limit]))
-    in_order = top.coalesce(1).sortWithinPartitions(F.desc("count"), "hash")
+    in_order = top.repartition(1).sortWithinPartitions(F.desc("count"), "hash")
     return in_order.select("hash", (END + 1 + F.monotonically_increasing_id()).alias("id"))
 
 

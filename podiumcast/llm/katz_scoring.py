@@ -68,7 +68,9 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the text with its end token. ``base_score`` is the same under
-    additively smoothed word counts alone, to compare with. A null or empty text is one end token.
+    additively smoothed word counts alone, to compare with. A null or empty text is one end token. Long
+    texts are scored whole, rows with a repeated or null id each on their own, other columns are ignored,
+    and no rows give none.
     """
     order, recursion = model.order, _Recursion(model.discounts, *model.contexts(0).first())
     n_words, n_trained = model.grams(1).selectExpr("count(*)", "coalesce(sum(count), 0)").first()

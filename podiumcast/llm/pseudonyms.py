@@ -36,8 +36,10 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in ``text``, and list what was replaced in ``pseudonym_kinds``.
 
     All rows and other columns pass through; a column that is already named ``pseudonym_kinds`` is
-    replaced. A null or empty text stays as it is. A digest of the secret is part of the query plan,
-    so Spark's event logs are as confidential as the secret.
+    replaced. A null or empty text stays as it is, a long one is searched whole, repeated rows stay
+    equal, and no rows give none.
+
+    A digest of the secret is part of the query plan, so Spark's event logs are as confidential as it.
     """
     return _rewrite(docs, Cipher(secret))
 

@@ -174,7 +174,9 @@ def judge(
     """Each row's ``doc_id``, the wanted ``measures`` of ``Text``, ``rejected_by`` and ``kept``.
 
     ``rejected_by`` is the first rule of the cascade that rejects the text, so it is reproducible only
-    with a given ``cascade``. A null or empty text has no words, and all its measures are 0.
+    with a given ``cascade``. A null or empty text has no words, and all its measures are 0. Long texts
+    are measured whole, rows with a repeated or null id each on their own, other columns are ignored,
+    and no rows give none.
     """
     ordered = [(step.rule, rules[step.rule]) for step in cascade or plan_cascade(docs, rules)]
 

@@ -68,7 +68,11 @@ def link_fingerprints(
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``. Texts without words are one group."""
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``.
+
+    Null and empty texts have the fingerprint zero and form one group. Long texts are hashed whole,
+    repeated rows are all returned, other columns are ignored, and no rows give none.
+    """
     return link_fingerprints(fingerprints(docs, shingle_words), max_distance)
 
 

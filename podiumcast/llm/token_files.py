@@ -49,6 +49,7 @@ def write_token_files(
 
     One code is made from the counts of all ids. A null or empty text is just the end id. Rows with
     a null ``doc_id`` come first, and rows that share one are all written, ordered by a hash of their ids.
+    Long texts are written whole, other columns are ignored, and no rows give a folder that reads empty.
     """
     spark = docs.sparkSession
     if Location(spark, folder).listing():

@@ -105,7 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and all its significant ``passages``.
 
     A passage has ``start`` and ``end`` in code points from 0, a ``score`` and a ``p_value``. Only the
-    text is looked at. A null or empty one scores like any other in which nothing was found.
+    text is looked at. A null or empty one scores like any other in which nothing was found. Long texts
+    are scanned whole, rows with a repeated or null id each on their own, and no rows give none.
     """
     scanned = _scan(id_and_text(docs, F.lit(_UNLABELLED).alias("label")), model.lexicon)
     rated = _with_evidence(scanned, model.chance, model.lexicon.value.settings.significance)

@@ -96,7 +96,8 @@ def filter_urls(
     Without ``labelled`` URLs, those that the list judges are the labels, so the rules extend the list
     to URLs like them. Returns ``page_id``, ``host``, ``path``, the list's ``rule``, the ``verdict``,
     and ``mined_rule`` with its ``confidence`` where one decided. A null URL has an empty host and path
-    and is allowed. Every row is returned, repeated ones too, and other columns are ignored.
+    and is allowed. Every row is returned, repeated ones too, and other columns are ignored. Long URLs
+    are matched whole, and no rows give none.
     """
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"))
     by_list = materialize(listed_verdicts(pages, listed))
