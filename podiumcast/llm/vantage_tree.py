@@ -12,10 +12,11 @@ unrelated fingerprints grows like n to the power 1.5.
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumcast.execution import importable_in_tasks, materialize
@@ -26,10 +27,7 @@ MAX_SHARD_ROWS = 1_000_000
 _LEAF_ROWS = 256
 _VANTAGE_TRIALS = 4
 _DISTANCES_AT_ONCE = 2**20
-# A smaller shard takes less time in one task than a further level takes in Spark.
-_SMALLEST_WORTH_SHARING = 20_000
-# The share of a node's fingerprints that each branch gets, if they are unrelated.
-_BRANCH_SHARE = 0.66
+_FEWEST_WORTH_SHARING = 4096
 
 
 def spanning_links(points: DataFrame, max_distance: int, max_shard_rows: int = MAX_SHARD_ROWS) -> DataFrame:
@@ -50,36 +48,43 @@ def spanning_links(points: DataFrame, max_distance: int, max_shard_rows: int = M
 
 
 def shards(points: DataFrame, max_distance: int, max_shard_rows: int) -> DataFrame:
-    """Copy each point to every ``node`` at the bottom of the tree's top that it belongs to."""
-    total = points.count()
-    levels_for_all_cores = math.ceil(math.log2(points.sparkSession.sparkContext.defaultParallelism)) + 1
-    limit = min(max_shard_rows, max(_SMALLEST_WORTH_SHARING, total * _BRANCH_SHARE**levels_for_all_cores))
+    """Copy each point to every ``node`` at the bottom of the tree's top that it belongs to.
+
+    Every level copies a quarter of the points once more, whereas a level inside a task stores nothing.
+    So Spark grows just enough levels to give each core two shards, and further ones only for the
+    nodes above ``max_shard_rows``.
+    """
+    levels_for_all_cores = math.ceil(math.log2(2 * points.sparkSession.sparkContext.defaultParallelism))
     # Any point of the space serves as a vantage point, so a node's scrambled number is its own.
     placed = points.select(F.xxhash64(F.lit(0)).alias("node"), "id", "fingerprint")
-    if total <= limit:
-        return placed
-    while True:
+    for level in count():
         placed = materialize(placed)
+        limit = min(max_shard_rows, _FEWEST_WORTH_SHARING) if level < levels_for_all_cores else max_shard_rows
         measured = placed.withColumn("distance", F.expr("bit_count(fingerprint ^ node)"))
         radii = materialize(_radii(measured, max_distance, limit))
         if radii.isEmpty():
-            return placed
-        distance, radius = F.col("distance"), F.col("radius")
-        branches = F.array(
-            F.when(radius.isNull(), F.col("node")),
-            F.when(distance <= radius + max_distance, F.xxhash64("node", F.lit("inner"))),
-            F.when(distance > radius, F.xxhash64("node", F.lit("outer"))),
-        )
-        routed = look_up(measured, radii, ["node"]).withColumn("node", F.explode(branches))
-        placed = routed.select(placed.columns).where("node IS NOT NULL")
-
-
-def _radii(measured: DataFrame, max_distance: int, limit: float) -> DataFrame:
+            break
+        placed = _descended(look_up(measured, radii, ["node"]), max_distance)
+    return placed
+
+
+def _descended(points: DataFrame, max_distance: int) -> DataFrame:
+    """Move each point to the one or two branches of its node. It stays if the node has no ``radius``."""
+    distance, radius = F.col("distance"), F.col("radius")
+    branches = F.array(
+        F.when(radius.isNull(), F.col("node")),
+        F.when(distance <= radius + max_distance, F.xxhash64("node", F.lit("inner"))),
+        F.when(distance > radius, F.xxhash64("node", F.lit("outer"))),
+    )
+    return points.select(F.explode(branches).alias("node"), "id", "fingerprint").where("node IS NOT NULL")
+
+
+def _radii(measured: DataFrame, max_distance: int, limit: int) -> DataFrame:
     """For each node above ``limit`` that can be cut, the radius that makes its larger branch smallest."""
     rings = measured.groupBy("node", "distance").count()
     outwards = Window.partitionBy("node").orderBy("distance")
 
-    def rows_between(low: int, high: int):
+    def rows_between(low: int, high: int) -> Column:
         return F.sum("count").over(outwards.rangeBetween(low, high))
 
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
