@@ -37,11 +37,14 @@ def map_chunks(
     A chunk holds about ``chunk_size`` bytes or elements of the column ``sized_by``, if rows vary in
     size. So a task's memory depends on neither its partition's size nor the number of long rows in it.
     """
+
+    def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, chunk_size, sized_by):
+            yield pa.record_batch(work(chunk))
+            pa.default_memory_pool().release_unused()
+
     importable_in_tasks(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(work(chunk)) for chunk in chunks(batches, chunk_size, sized_by)),
-        schema,
-    )
+    return rows.mapInArrow(each_chunk, schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int, sized_by: str | None) -> Iterator[pa.RecordBatch]:

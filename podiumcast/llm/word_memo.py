@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from podiumcast.llm.text import MEGABYTE, as_lists, list_bounds, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-MEMO_BYTES = 64 * MEGABYTE
+MEMO_BYTES = 48 * MEGABYTE
 ID_LISTS = pa.list_(pa.int32())
 
 Encode = Callable[[pa.StringArray], pa.ListArray]
@@ -41,8 +41,10 @@ class WordMemo:
     """
 
     def __init__(self, encode: Encode, max_bytes: int = MEMO_BYTES):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        self._encode, self._room = encode, max_bytes
+        # Kept in the pieces in which they came, so that the memo is never copied.
+        self._words: list[pa.StringArray] = []
+        self._ids: list[pa.ListArray] = []
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
         distinct, codes, bounds = split_words(texts)
@@ -50,15 +52,15 @@ class WordMemo:
         return as_lists(per_word.flatten(), list_bounds(per_word)[bounds])
 
     def _recall(self, words: pa.StringArray) -> pa.ListArray:
-        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_at >= 0)
-        slots = np.full(len(words), -1)
-        slots[asked_at[known]] = known
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
+        asked_at = pc.index_in(pa.chunked_array(self._words, pa.string()), words)
+        known = asked_at.drop_null().to_numpy()
+        known_ids = pa.chunked_array(self._ids, ID_LISTS).filter(asked_at.is_valid())
 
+        missing = np.delete(np.arange(len(words)), known)
         new_words = words.take(missing)
-        ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-        if self._words.nbytes + new_words.nbytes + ids.nbytes <= self._max_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(slots)
+        new_ids = self._encode(new_words)
+        if self._room > 0 and len(missing):
+            self._words.append(new_words)
+            self._ids.append(new_ids)
+            self._room -= new_words.nbytes + new_ids.nbytes
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.append(known, missing)))
