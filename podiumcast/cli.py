@@ -25,6 +25,7 @@ from podiumcast.model.bundle import BundleError
 from podiumcast.model.settings import ModelSettings
 from podiumcast.plans import baselines, feeds, folders, model_inputs, quality, rosters
 from podiumcast.session import build_session
+from podiumcast.settings import CURRENT_SEASON
 from podiumcast.streaming import learning, qualifying, results
 
 _MODULES = (
@@ -109,9 +110,21 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             for name, value in defaults.items()
         }
     else:
-        default = date.today() if parameter.name == "as_of" else parameter.default
+        default = _as_of_today(parameter)
         presence = {"required": True} if default is parameter.empty else {"default": default}
         options = {parameter.name: _OPTIONS.get(parameter.name, {"type": int}) | presence}
     for name, option in options.items():
         hint = None if option.get("default") is None else "default: %(default)s"
         command.add_argument(f"--{name.replace('_', '-')}", help=hint, **option)
+
+
+def _as_of_today(parameter: inspect.Parameter) -> object:
+    """A parameter's default, moved to the present if it is a date or a season."""
+    years_on = date.today().year - CURRENT_SEASON
+    if parameter.name == "as_of":
+        return date.today()
+    if parameter.name == "seasons":
+        return [season + years_on for season in parameter.default]
+    if parameter.name.endswith("season") and isinstance(parameter.default, int):
+        return parameter.default + years_on
+    return parameter.default

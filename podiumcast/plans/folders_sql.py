@@ -61,7 +61,7 @@ INFER_FILE_COLUMN_TYPES = rf"""
                 ELSE 'text' END AS inferred_type
     FROM cells GROUP BY ALL"""
 
-_OWN_NUMBERS = rf"""{SHEETS},
+_NUMERIC_CELLS = rf"""{SHEETS},
     paired_files AS (
         SELECT series_id, season, file_name = 'labels_R.csv' AS in_labels, header,
                list_intersect(feature_header, label_header) AS shared,
@@ -91,7 +91,7 @@ _OWN_NUMBERS = rf"""{SHEETS},
         FROM pairs JOIN numeric_columns USING (series_id, season))"""
 
 SEASON_FOLDER_HISTOGRAMS = f"""
-    WITH {_OWN_NUMBERS},
+    WITH {_NUMERIC_CELLS},
     ranges AS (
         SELECT series_id, season, column_name, if(min(value) = max(value), 0.5, 0) AS margin,
                min(value) - margin AS lo, max(value) + margin AS hi
@@ -105,7 +105,7 @@ SEASON_FOLDER_HISTOGRAMS = f"""
     LEFT JOIN counts USING (series_id, season, column_name, bin)"""
 
 SEASON_FOLDER_CORRELATIONS = f"""
-    WITH {_OWN_NUMBERS},
+    WITH {_NUMERIC_CELLS},
     both_values AS (
         SELECT series_id, season, a.column_name AS column_a, b.column_name AS column_b,
                a.value + 0 * b.value AS x, b.value + 0 * a.value AS y
