@@ -1,7 +1,7 @@
 """N-grams in compressed blocks, one per task chunk and shard.
 
 A shuffle of one row per n-gram is several times as large as the corpus. A block holds all n-grams
-that one chunk sends to one shard, sorted and column by column, at three to four bytes each.
+that one chunk sends to one shard, sorted and column by column, at about two bytes a word.
 
 Tables here are integer arrays with one array row per column.
 """
@@ -16,20 +16,32 @@ from podiumcast.llm.text import offsets
 
 # 2^64 divided by the golden ratio, the usual multiplier for hashing integers.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+# Numbers are stored in three bytes. This one stands for a number that is stored in full after them.
+_WIDE = 2**24 - 1
 
 
 def pack(table: np.ndarray) -> bytes:
-    """Put bytes of equal significance side by side, where small numbers compress best."""
-    planes = np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(*table.shape, 8).swapaxes(-1, -2)
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress each column's bytes of equal significance on their own, since each has its own odds."""
+    narrow = np.minimum(table.view(np.uint64), _WIDE).astype("<u4", order="C")
+    wide = table[narrow == _WIDE].astype("<i8")
+    planes = [column.view(np.uint8)[byte::4] for column in narrow for byte in range(3)]
+    stream = zstandard.ZstdCompressor(1).compressobj(3 * narrow.size + wide.nbytes)
+    parts = [table.shape[1].to_bytes(4, "little")]
+    for plane in [*planes, wide]:
+        parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(blocks: Iterable[bytes], columns: int) -> np.ndarray:
     """The tables of some blocks, one after another."""
     tables = [np.empty((columns, 0), np.int64)]
     for block in blocks:
-        planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(columns, 8, -1)
-        tables.append(np.stack(planes.swapaxes(0, 1), axis=-1).view("<i8")[..., 0])
+        size, content = int.from_bytes(block[:4], "little"), zstandard.decompress(block[4:])
+        planes = np.frombuffer(content, np.uint8, 3 * columns * size).reshape(columns, 3, size)
+        low, middle, high = planes.astype(np.int32).swapaxes(0, 1)
+        table = (low | middle << 8 | high << 16).astype(np.int64)
+        table[table == _WIDE] = np.frombuffer(content, "<i8", offset=planes.size)
+        tables.append(table)
     return np.concatenate(tables, axis=1)
 
 
