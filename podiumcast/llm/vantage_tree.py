@@ -1,28 +1,36 @@
-"""Links between all 64-bit fingerprints within a Hamming distance, by one vantage-point tree.
+"""Links between all 64-bit fingerprints within a Hamming distance, by two vantage-point trees.
 
 A node measures each fingerprint's distance ``d`` to its vantage point and picks a radius. Its outer
-branch takes ``d > radius``, and its inner branch ``d <= radius + max_distance``. By the triangle
-inequality, two fingerprints that share no branch differ in more than ``max_distance`` bits, so no
-branch is ever compared with another and no link is lost.
+branch takes ``d > radius``, and its inner branch ``d <= radius + reach``. By the triangle inequality,
+two fingerprints that share no branch are more than ``reach`` apart, so no branch is ever compared with
+another and no link is lost.
 
-Spark grows the top of the tree, level by level, until its leaves are shards that fit a task. Each
-task grows its shard's subtree depth first. Branches overlap by about a quarter, so the work on n
-unrelated fingerprints grows like n to the power 1.5.
+The overlap of the branches is what a tree costs, so the reach is kept short. A close pair has at most
+half of its differing bits in one of the fingerprint's halves, and each half has a tree for those pairs.
+A node measures on its tree's half, with half the reach, or on all bits where that cuts better. Branches
+then overlap by a seventh, and the work on n unrelated fingerprints grows like n to the power 1.25.
+
+Spark grows the top of the trees, level by level, until their leaves are shards that fit a task. Each
+task grows its shard's subtree depth first, and compares whole fingerprints in the leaves.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumcast.execution import importable_in_tasks, materialize
+from podiumcast.execution import importable_in_tasks, materialize, stage
 from podiumcast.operators.relational import look_up
 
 MAX_SHARD_ROWS = 1_000_000
+# Masks of a fingerprint's bits, as signed numbers.
+ALL_BITS = -1
+HALVES = (2**32 - 1, -(2**32))
 
 _LEAF_ROWS = 256
 _VANTAGE_TRIALS = 4
@@ -30,6 +38,14 @@ _DISTANCES_AT_ONCE = 2**20
 _FEWEST_WORTH_SHARING = 4096
 
 
+class _Cut(NamedTuple):
+    """Masks of a node's two branches, and the pairs that they hold together."""
+
+    pairs: int
+    inner: np.ndarray
+    outer: np.ndarray
+
+
 def spanning_links(points: DataFrame, max_distance: int, max_shard_rows: int = MAX_SHARD_ROWS) -> DataFrame:
     """Links ``(a, b)`` between ids that connect exactly what all close pairs would connect.
 
@@ -39,8 +55,8 @@ def spanning_links(points: DataFrame, max_distance: int, max_shard_rows: int = M
 
     def link(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        ids = shard["id"].to_numpy()
-        roots = ids[group_roots(shard["fingerprint"].to_numpy().view(np.uint64), max_distance)]
+        ids, prints = shard["id"].to_numpy(), shard["fingerprint"].to_numpy().view(np.uint64)
+        roots = ids[group_roots(prints, max_distance, shard["half"][0].as_py())]
         return pa.table({"a": ids[roots != ids], "b": roots[roots != ids]})
 
     importable_in_tasks(points.sparkSession)
@@ -48,66 +64,78 @@ def spanning_links(points: DataFrame, max_distance: int, max_shard_rows: int = M
 
 
 def shards(points: DataFrame, max_distance: int, max_shard_rows: int) -> DataFrame:
-    """Copy each point to every ``node`` at the bottom of the tree's top that it belongs to.
+    """Copy each point to every ``node`` that it belongs to at the bottom of each ``half``'s treetop.
 
-    Every level copies a quarter of the points once more, whereas a level inside a task stores nothing.
+    Every level copies some of the points once more, whereas a level inside a task stores nothing.
     So Spark grows just enough levels to give each core two shards, and further ones only for the
     nodes above ``max_shard_rows``.
     """
-    levels_for_all_cores = math.ceil(math.log2(2 * points.sparkSession.sparkContext.defaultParallelism))
+    levels_for_all_cores = math.ceil(math.log2(points.sparkSession.sparkContext.defaultParallelism))
     # Any point of the space serves as a vantage point, so a node's scrambled number is its own.
-    placed = points.select(F.xxhash64(F.lit(0)).alias("node"), "id", "fingerprint")
+    placed = points.select(F.explode(F.lit(list(HALVES))).alias("half"), "id", "fingerprint")
+    placed = placed.withColumn("node", F.xxhash64("half"))
     for level in count():
-        placed = materialize(placed)
+        placed = stage(placed)
         limit = min(max_shard_rows, _FEWEST_WORTH_SHARING) if level < levels_for_all_cores else max_shard_rows
-        measured = placed.withColumn("distance", F.expr("bit_count(fingerprint ^ node)"))
-        radii = materialize(_radii(measured, max_distance, limit))
-        if radii.isEmpty():
+        cuts = materialize(_best_cuts(placed, max_distance, limit))
+        if cuts.isEmpty():
             break
-        placed = _descended(look_up(measured, radii, ["node"]), max_distance)
+        placed = _descended(look_up(placed, cuts, ["node"]))
     return placed
 
 
-def _descended(points: DataFrame, max_distance: int) -> DataFrame:
+def _distance() -> Column:
+    return F.expr("bit_count((fingerprint ^ node) & bits)")
+
+
+def _descended(points: DataFrame) -> DataFrame:
     """Move each point to the one or two branches of its node. It stays if the node has no ``radius``."""
-    distance, radius = F.col("distance"), F.col("radius")
+    radius = F.col("radius")
     branches = F.array(
         F.when(radius.isNull(), F.col("node")),
-        F.when(distance <= radius + max_distance, F.xxhash64("node", F.lit("inner"))),
-        F.when(distance > radius, F.xxhash64("node", F.lit("outer"))),
+        F.when(_distance() <= radius + F.col("reach"), F.xxhash64("node", F.lit("inner"))),
+        F.when(_distance() > radius, F.xxhash64("node", F.lit("outer"))),
     )
-    return points.select(F.explode(branches).alias("node"), "id", "fingerprint").where("node IS NOT NULL")
+    moved = points.select("half", "id", "fingerprint", F.explode(branches).alias("node"))
+    return moved.where("node IS NOT NULL")
 
 
-def _radii(measured: DataFrame, max_distance: int, limit: int) -> DataFrame:
-    """For each node above ``limit`` that can be cut, the radius that makes its larger branch smallest."""
-    rings = measured.groupBy("node", "distance").count()
-    outwards = Window.partitionBy("node").orderBy("distance")
+def _best_cuts(placed: DataFrame, max_distance: int, limit: int) -> DataFrame:
+    """``bits``, ``reach`` and ``radius`` that make the larger branch smallest, for nodes above ``limit``."""
+    measures = F.array(
+        F.struct(F.col("half").alias("bits"), F.lit(max_distance // 2).alias("reach")),
+        F.struct(F.lit(ALL_BITS).cast("long").alias("bits"), F.lit(max_distance).alias("reach")),
+    )
+    measured = placed.select("node", "fingerprint", F.inline(measures))
+    rings = measured.groupBy("node", "bits", "reach", _distance().alias("radius")).count()
+    outwards = Window.partitionBy("node", "bits").orderBy("radius")
 
     def rows_between(low: int, high: int) -> Column:
         return F.sum("count").over(outwards.rangeBetween(low, high))
 
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    cuts = rings.select(
-        "node",
-        "distance",
-        rows_between(first, last).alias("size"),
-        F.greatest(rows_between(first, max_distance), rows_between(1, last)).alias("larger"),
-    )
+    on_all_bits = F.when(F.col("bits") == ALL_BITS, rows_between(first, max_distance))
+    inner = on_all_bits.otherwise(rows_between(first, max_distance // 2))
+    larger = F.greatest(inner, rows_between(1, last))
+    cuts = rings.withColumns({"size": rows_between(first, last), "larger": larger})
     useful = cuts.where((F.col("size") > limit) & (F.col("larger") < 0.9 * F.col("size")))
-    return useful.groupBy("node").agg(F.min(F.struct("larger", "distance"))["distance"].alias("radius"))
+    best = F.min(F.struct("larger", "bits", "reach", "radius")).alias("best")
+    return useful.groupBy("node").agg(best).select("node", "best.bits", "best.reach", "best.radius")
+
 
+def close_pairs(prints: np.ndarray, max_distance: int, half: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of fingerprints within ``max_distance``, in bounded batches, with repeats.
 
-def close_pairs(prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of every two fingerprints within ``max_distance``, in bounded batches, with repeats."""
+    No pair is missing that differs in at most ``max_distance // 2`` bits of ``half``.
+    """
+    measures = [(np.uint64(half % 2**64), max_distance // 2), (np.uint64(ALL_BITS % 2**64), max_distance)]
     random = np.random.default_rng(0)
     waiting = [np.arange(len(prints))]
     while waiting:
         members = waiting.pop()
         own = prints[members]
-        branches = _branches(own, max_distance, random) if len(members) > _LEAF_ROWS else None
-        if branches:
-            waiting += [members[branch] for branch in branches]
+        if len(members) > _LEAF_ROWS and (cut := _useful_cut(own, measures, random)):
+            waiting += [members[cut.inner], members[cut.outer]]
             continue
         step = max(1, _DISTANCES_AT_ONCE // max(1, len(own)))
         for start in range(0, len(own), step):
@@ -117,20 +145,28 @@ def close_pairs(prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndar
                 yield members[start + left[above]], members[start + right[above]]
 
 
-def _branches(prints: np.ndarray, max_distance: int, random: np.random.Generator) -> list[np.ndarray]:
-    """Masks of the two branches, or none if comparing all members costs less than comparing both."""
+def _useful_cut(
+    prints: np.ndarray, measures: list[tuple[np.uint64, int]], random: np.random.Generator
+) -> _Cut | None:
+    """None if comparing all members costs less than comparing those of any two branches."""
     for _ in range(_VANTAGE_TRIALS):
-        distances = np.bitwise_count(prints ^ prints[random.integers(len(prints))])
-        within = np.bincount(distances, minlength=65 + max_distance).cumsum()
-        cost = within[max_distance:] ** 2 + (len(prints) - within[:65]) ** 2
-        radius = int(cost.argmin())
-        if cost[radius] < 0.95 * len(prints) ** 2:
-            return [distances <= radius + max_distance, distances > radius]
-    return []
+        differences = prints ^ prints[random.integers(len(prints))]
+        cuts = (_cut(np.bitwise_count(differences & bits), reach) for bits, reach in measures)
+        best = min(cuts, key=lambda cut: cut.pairs)
+        if best.pairs < 0.95 * len(prints) ** 2:
+            return best
+    return None
+
+
+def _cut(distances: np.ndarray, reach: int) -> _Cut:
+    within = np.bincount(distances, minlength=65 + reach).cumsum()
+    pairs = within[reach:] ** 2 + (len(distances) - within[:65]) ** 2
+    radius = int(pairs.argmin())
+    return _Cut(pairs[radius], distances <= radius + reach, distances > radius)
 
 
-def group_roots(prints: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each fingerprint, the first position that a chain of close pairs leads to."""
+def group_roots(prints: np.ndarray, max_distance: int, half: int) -> np.ndarray:
+    """For each fingerprint, the first position that a chain of its ``close_pairs`` leads to."""
     parent = np.arange(len(prints))
 
     def find(nodes: np.ndarray) -> np.ndarray:
@@ -139,7 +175,7 @@ def group_roots(prints: np.ndarray, max_distance: int) -> np.ndarray:
             parent[nodes] = roots = above
         return roots
 
-    for left, right in close_pairs(prints, max_distance):
+    for left, right in close_pairs(prints, max_distance, half):
         while len(left):
             left, right = find(left), find(right)
             apart = left != right
