@@ -5,7 +5,9 @@ table, and all of them are split and typed in one Spark job.
 """
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +71,7 @@ def read_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per file, from the table ``season_files`` or from the folders themselves.
 
     Folders lie at ``series_<id>/season_<year>``. A single championship may leave out the first
-    level, and then has the id 0. Spark does not scan files of zero bytes, so on disk such a file
-    counts as absent.
+    level, and then has the id 0. A file of zero bytes has the empty text.
     """
     if has_table(spark, data_dir, "season_files"):
         return read_table(spark, data_dir, "season_files")
@@ -83,16 +84,17 @@ def read_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         raise FileNotFoundError(f"No stored tables or season folders in {data_dir}")
     files = spark.read.format("binaryFile").load(f"{folders}/*.csv")
-    return (
-        files.withColumn("parts", F.split("path", "/"))
-        .selectExpr(
-            f"{series} AS series_id",
-            "element_at(parts, -2) AS folder_name",
-            "element_at(parts, -1) AS file_name",
-            "string(content) AS csv_text",
-        )
-        .where("series_id IS NOT NULL")
-    )
+
+    def located(rows: DataFrame, *more: str) -> DataFrame:
+        names = ("element_at(parts, -2) AS folder_name", "element_at(parts, -1) AS file_name")
+        parts = rows.withColumn("parts", F.split("path", "/"))
+        return parts.selectExpr(f"{series} AS series_id", *names, *more).where("series_id IS NOT NULL")
+
+    # Spark lists files of zero bytes, but its scan gives no row for them.
+    paths = pa.array(map(unquote, files.inputFiles()), pa.string())
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    empty = located(listed).subtract(located(files)).withColumn("csv_text", F.lit(""))
+    return located(files, "string(content) AS csv_text").unionByName(empty)
 
 
 def _folder_season() -> Column:

@@ -82,12 +82,15 @@ def test_season_folders_are_read_from_disk(spark, tmp_path, prefix, series):
     write(tmp_path / f"{prefix}season_2026/schedule.csv", "")
     write(tmp_path / f"{prefix}season_2025/labels_R.csv", "\ufeffPosition,EventName\r\n1.0,Ölberg\r\n")
     write(tmp_path / f"{prefix}season_2025 (copy)/labels_R.csv", "Position\n2.0\n")
+    write(tmp_path / f"{prefix}season_a+50%/labels_R.csv", "")
+    write(tmp_path / f"{prefix}season_a+50%/schedule.csv", "RoundNumber\n1\n")
     assert_same_rows(
         discover_season_folders(spark, str(tmp_path)),
         [
-            (series, "season_2026", 2026, 1, 0, None, "complete"),
+            (series, "season_2026", 2026, 1, 0, 0, "complete"),
             (series, "season_2025", 2025, None, 1, None, "incomplete"),
             (series, "season_2025 (copy)", None, None, 1, None, "misnamed"),
+            (series, "season_a+50%", None, None, 0, 1, "misnamed"),
         ],
     )
     store = read_store(spark, str(tmp_path))
