@@ -10,10 +10,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumcast.execution import materialize
+from podiumcast.execution import materialize, task_count
 
 # For narrow rows of keys and numbers, this makes a broadcast of at most about 100 MB.
 MAX_BROADCAST_ROWS = 500_000
+# The rows of each side that ``pair_up`` lets meet in one place.
+TILE_ROWS = 2_000
 
 
 def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
@@ -57,6 +59,35 @@ def look_up(
     return attach(rows, narrow, keys, how) if small is None else rows.join(small, list(keys), how)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of materialized rows, for keys that may be much repeated on both sides.
+
+    Adaptive execution splits a join by the bytes that go in, and so misses a key whose few bytes make
+    many pairs. Here such a key's pairs are cut into tiles of about ``TILE_ROWS`` by ``TILE_ROWS``.
+    """
+    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
+    sizes = summarize(sides, keys, _lefts="count_if(_left)", _rights="count_if(NOT _left)")
+    cut = sizes.selectExpr(
+        *keys, f"ceil(_lefts / {TILE_ROWS}) AS _rows", f"ceil(_rights / {TILE_ROWS}) AS _columns"
+    )
+    hot = materialize(cut.where("_rows * _columns > 1"))
+    tiles = hot.selectExpr("sum(_rows * _columns)").first()[0]
+    if not tiles:
+        return left.join(right, list(keys))
+    tasks, tile = task_count(left.sparkSession, tiles, 1, 4), [*keys, "_rows", "_columns"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The lots are stored, so that a task that is run again deals the same rows to the same tiles.
+        drawn = look_up(rows, hot, keys, "inner").withColumn("_lot", F.monotonically_increasing_id())
+        placed = materialize(drawn).withColumn(own, F.pmod(F.xxhash64("_lot"), own)).drop("_lot")
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copied.repartition(tasks, *tile)
+
+    tiled = dealt(left, "_rows", "_columns").join(dealt(right, "_columns", "_rows").hint("merge"), tile)
+    left, right = (look_up(side, hot, keys, "left_anti") for side in (left, right))
+    return left.join(right, list(keys)).unionByName(tiled.drop("_rows", "_columns"))
+
+
 def found_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return attach(rows, other.select(*keys).distinct(), keys, "left_semi")

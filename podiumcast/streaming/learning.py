@@ -1,17 +1,19 @@
 """Live inputs and outputs of the model: new training rows, and forecasts after qualifying."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from podiumcast.execution import new_folder
+from podiumcast.execution import materialize, new_folder
 from podiumcast.model.features import after_qualifying, finished
 from podiumcast.model.position import PositionModel
 from podiumcast.operators.ranking import lowest_per_driver, ranked_field
-from podiumcast.operators.relational import found_in
+from podiumcast.operators.relational import found_in, pair_up
 from podiumcast.operators.upcoming import in_season
 from podiumcast.schemas import ENTRY, ENTRY_KEY, QUALIFYING, RACE, SERIES
 from podiumcast.settings import CURRENT_SEASON
+from podiumcast.sources.dataset import Dataset
 from podiumcast.sources.tables import read_table, stream_table
-from podiumcast.streaming.runner import FILES_PER_BATCH, keep_current, live_table, run_until_caught_up
+from podiumcast.streaming.runner import FILES_PER_BATCH, apply_batches, keep_current, live_table
 
 _FORECASTS = {**ENTRY_KEY, "field_size": "bigint", "expected_position": "double", "predicted_rank": "int"}
 
@@ -21,16 +23,31 @@ def stream_join_features_labels(
 ) -> DataFrame:
     """Append each pair of a feature row and a finished label row to a table, exactly once.
 
-    Either side may come first, by any delay, so both wait in the join's state for good.
+    Either side may come first, by any delay, so all rows wait in a second table with the number of their
+    batch. A pair is written to the partition of the batch that completes it, which a repeated batch
+    replaces. Unlike in a join of two streams, a much repeated entry is paired by many tasks.
     """
     features = stream_table(spark, data_dir, "stored_features", files_per_batch)
+    features = features.select(*ENTRY, *QUALIFYING, "team_name", "event_name")
     labels = finished(stream_table(spark, data_dir, "stored_labels", files_per_batch))
-    pairs = features.select(*ENTRY, *QUALIFYING, "team_name", "event_name").join(
-        labels.select(*ENTRY, "grid_position", "finish_position", "points"), list(ENTRY)
-    )
-    path = f"{output_dir or new_folder(spark, 'training_rows')}/training_rows"
-    run_until_caught_up(pairs.writeStream.format("parquet").option("path", path), path)
-    return spark.read.schema(pairs.schema).parquet(path)
+    labels = labels.select(*ENTRY, "grid_position", "finish_position", "points")
+    arrivals = features.unionByName(labels, allowMissingColumns=True)
+    schema = dict(arrivals.dtypes) | {"batch": "bigint"}
+    arrived = live_table(spark, output_dir or new_folder(spark, "training_rows"), "arrived_rows", schema)
+    table = Dataset(spark, arrived.folder, "training_rows", schema, {"batch": "batch"})
+
+    def apply(batch: DataFrame, number: int) -> None:
+        earlier = materialize(arrived.rows_of(batch, ENTRY).where(F.col("batch") < number).drop("batch"))
+        arrived.upsert(batch.withColumn("batch", F.lit(number).cast("long")), [*RACE, "batch"])
+        completed = pairs(batch, batch.unionByName(earlier)).unionByName(pairs(earlier, batch))
+        table.write(completed.withColumn("batch", F.lit(number).cast("long")))
+
+    def pairs(with_features: DataFrame, with_labels: DataFrame) -> DataFrame:
+        is_label = F.col("finish_position").isNotNull()
+        left = with_features.where(~is_label).select(features.columns)
+        return pair_up(left, with_labels.where(is_label).select(labels.columns), ENTRY)
+
+    return apply_batches(table, arrivals, apply).drop("batch")
 
 
 def stream_forecasts(

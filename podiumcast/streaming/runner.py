@@ -36,12 +36,17 @@ def keep_current(table: Dataset, changes: DataFrame, apply: Callable[[DataFrame]
 
     Spark repeats the last batch after a stop, so applying a batch twice must change nothing.
     """
+    return apply_batches(table, changes, lambda rows, _number: apply(rows))
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+
+def apply_batches(table: Dataset, changes: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataFrame:
+    """Like ``keep_current``, but ``apply`` also gets the batch's number, which a repeated batch keeps."""
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
         # The stream's own session has adaptive execution off. Starting the plan from the table's
         # session brings back skew handling for everything that is done with the batch.
         rows = no_rows(table.spark, dict(batch.dtypes)).unionByName(materialize(batch))
-        apply(rows)
+        apply(rows, number)
 
     run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(apply_batch), table.path)
     if not table.is_written():

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import materialize, new_folder, shared_folder
 from podiumcast.model.features import Lookups
-from podiumcast.operators import correlation, profiling
+from podiumcast.operators import correlation, profiling, relational
 from podiumcast.operators.form import panel_form
 from podiumcast.operators.panel import counted_panel
 from podiumcast.operators.qualifying import qualifying_features
-from podiumcast.operators.relational import attach, number_rows, summarize
+from podiumcast.operators.relational import attach, number_rows, pair_up, summarize
 from podiumcast.operators.telemetry import samples_on_track
 from podiumcast.plans import baselines, feeds, model_inputs, quality
 from podiumcast.schemas import ENTRY, FEATURES, LABELS
@@ -158,3 +158,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [shared_folder(session)] == chosen == ["hdfs:///shared"]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_the_pairs_of_a_repeated_key_are_whole_and_made_by_many_tasks(spark, monkeypatch, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(relational, "TILE_ROWS", 20)
+    left = spark.range(150).selectExpr("greatest(id, 119) AS key", "id % 2 AS a")
+    right = spark.range(140).selectExpr("greatest(id, 119) AS key", "id AS b")
+    pairs = materialize(pair_up(left, right, ["key"]).withColumn("task", F.spark_partition_id()))
+    assert sorted(pairs.drop("task").collect()) == sorted(left.join(right, "key").collect())
+    assert max(row["count"] for row in pairs.groupBy("task").count().collect()) < pairs.count() / 3
