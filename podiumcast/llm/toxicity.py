@@ -2,8 +2,9 @@
 
 Tokens are runs of letters and digits, in lower case. A token scores the log-odds of toxic against
 clean examples that hold it, less a constant, so that ordinary text drifts downwards and a toxic
-passage stands out however long its document is. Scores of segments become p-values through an
-extreme-value law fitted on clean examples, and a document's p-values together give its probability.
+passage stands out however long its document is. A run of one word scores once, or any stutter of a
+faintly suspect word would be significant. Scores of segments become p-values through an extreme-value
+law fitted on clean examples, and a document's p-values together give its probability.
 """
 
 from dataclasses import dataclass
@@ -180,11 +181,11 @@ def _scan(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
         distinct, codes, bounds = _tokens(chunk["text"])
         widths = pc.utf8_length(distinct).to_numpy()
         own_labels, variants = np.unique(chunk["label"].to_numpy(), return_inverse=True)
-        scores = lexicon.value.scores(distinct, own_labels) * (widths > 0)
+        scores = lexicon.value.scores(distinct, own_labels)
         segments = []
         for variant, (start, stop) in zip(variants, pairwise(bounds)):
             words = codes[start:stop]
-            segments.append(_segments(scores[variant][words], widths[words]))
+            segments.append(_segments(scores[variant][words] * _is_news(words, widths), widths[words]))
         return {
             "doc_id": chunk["doc_id"],
             "label": chunk["label"],
@@ -196,6 +197,13 @@ def _scan(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
     return map_chunks(texts, scan, f"doc_id long, label int, n_tokens long, {segments}", 8 * MEGABYTE)
 
 
+def _is_news(words: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """False for empty pieces, and for a word that only repeats the one before it."""
+    news, filled = np.zeros(len(words), bool), np.flatnonzero(widths[words])
+    news[filled] = np.diff(words[filled], prepend=-1) != 0
+    return news
+
+
 def _segments(scores: np.ndarray, widths: np.ndarray) -> list[tuple[int, int, float]]:
     positive = np.flatnonzero(scores > 0)
     if not len(positive):

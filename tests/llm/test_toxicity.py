@@ -73,6 +73,11 @@ def test_every_passage_is_found_in_a_long_text(spark, model):
     assert rows[0].score > 0.5 > 0.1 > rows[1].score and not rows[1].passages
 
 
+def test_a_run_of_one_word_scores_once(spark, model):
+    rows = by_id(score_toxicity(documents(spark, ["snarfle", "snarfle, " * 50]), model))
+    assert [passage[:3] for passage in rows[1].passages] == [rows[0].passages[0][:3]]
+
+
 def test_odd_documents_and_missing_labels(spark, model, odd_docs, no_docs):
     scores = [row.score for row in score_toxicity(odd_docs.union(odd_docs), model).collect()]
     assert len(scores) == 2 * len(ODD_TEXTS) and all(0 < score < 0.3 for score in scores)
