@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, materialize, new_folder
+from podiumcast.execution import concurrently, materialize, new_folder, releasing_shuffles, scratch_tables
 from podiumcast.jobs.evaluate import score_outcomes
 from podiumcast.model.boosting import examples, fit_trees, score
 from podiumcast.model.chances import fit_sharpness, with_chances
@@ -38,6 +38,8 @@ _ROUND_PREDICTIONS = {
     "baseline_position": "double",
     "predicted_position": "double",
 }
+# So many training rows keep a core busy. Fitting further models beside them would only take more disk.
+_ROWS_AT_ONCE_PER_CORE = 400_000
 
 
 def _split(spark: SparkSession, data_dir: str, season: int) -> tuple[DataFrame, DataFrame]:
@@ -90,7 +92,8 @@ def walk_forward_retraining(
     """Replay a season: predict each round with a model of everything that came before it.
 
     Every round's model and predictions are saved in a folder of their own. Rounds do not depend on
-    one another, so several are fitted at once, and a restart skips those that are finished.
+    one another, so up to ``rounds_at_once`` are fitted together while cores would be idle, and a restart
+    skips those that are finished. A round frees its intermediate files when it ends.
     """
     folder = output_dir or new_folder(spark, "walk-forward")
     earlier, current = _split(spark, data_dir, season)
@@ -101,14 +104,18 @@ def walk_forward_retraining(
         predictions = Dataset(spark, f"{folder}/round_{number}", "predictions", _ROUND_PREDICTIONS)
         if not predictions.is_written():
             known = earlier.unionByName(current.where(F.col("round_number") < number))
-            model = PositionModel.fit(known, settings)
-            model.save(spark, f"{predictions.folder}/model")
-            scored = score_outcomes(model, current.where(F.col("round_number") == number))
             train_rows = earlier_rows + sum(size for run, size in sizes.items() if run < number)
-            predictions.write(scored.withColumn("train_rows", F.lit(train_rows).cast("bigint")))
+            with scratch_tables(spark) as keep:
+                model = PositionModel.fit(known, settings, keep)
+                model.save(spark, f"{predictions.folder}/model")
+                scored = score_outcomes(model, current.where(F.col("round_number") == number))
+                predictions.write(scored.withColumn("train_rows", F.lit(train_rows).cast("bigint")))
         return predictions.read()
 
-    rounds = concurrently(spark, [partial(replay, number) for number in sorted(sizes)], rounds_at_once)
+    room = spark.sparkContext.defaultParallelism * _ROWS_AT_ONCE_PER_CORE
+    at_once = min(rounds_at_once, max(1, room // max(1, earlier_rows + sum(sizes.values()))))
+    with releasing_shuffles(spark):
+        rounds = concurrently(spark, [partial(replay, number) for number in sorted(sizes)], at_once)
     return reduce(DataFrame.unionByName, rounds, no_rows(spark, _ROUND_PREDICTIONS))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from podiumcast.execution import shared_folder
+from podiumcast import execution
 from podiumcast.jobs import experiments, ingest, maintenance
 from podiumcast.model import boosting, per_series, trees
 from podiumcast.model.features import Lookups
@@ -53,6 +53,7 @@ def one_cars_samples(spark, size: int):
     samples = spark.range(size).selectExpr(
         *ONE_CAR, "1 AS round_number", f"{instant} AS sampled_at", f"{instant} AS received_at", "1D AS speed"
     )
+    samples = execution.materialize(samples)
     return samples, summarize(samples, ENTRY, span_start="min(sampled_at)", span_end="max(sampled_at)")
 
 
@@ -75,3 +76,13 @@ def test_a_stopped_first_write_leaves_no_rows_behind(spark, output_dir, monkeypa
         seasons.write(frame(spark, LABELS, [{"series_id": 1}, {"series_id": 2}]))
     seasons.write(frame(spark, LABELS, [{"series_id": 2}, {"series_id": None}]))
     assert_same_rows(seasons.read().select("series_id"), [(2,), (None,)])
+
+
+def test_a_replay_keeps_no_intermediate_files_but_the_history(spark, tmp_path, data_dir, monkeypatch):
+    land_store(data_dir)
+    execution.shared_folder(spark)
+    checkpoints, shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")), tmp_path / "all"
+    monkeypatch.setattr(execution, "shared_folder", lambda session: str(shared))
+    before, output_dir = data_files(checkpoints), str(tmp_path / "output")
+    assert experiments.walk_forward_retraining(spark, data_dir, output_dir, settings=STUMPS).count() == 1
+    assert len({path.parent for path in data_files(shared) | (data_files(checkpoints) - before)}) == 1
