@@ -8,11 +8,14 @@ Every summand is a multiple of 2^-16, so sums are exact and do not depend on how
 blocks. The same rows give the same trees in one task and on any cluster.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from podiumcast.model.settings import ModelSettings
 
@@ -20,6 +23,10 @@ _RESOLUTION = 2.0**16
 _MIN_LEAF_WEIGHT = 1.0
 # The table of overlaps grows with the square of the leaves that grow at once.
 _MAX_LEAVES_AT_ONCE = 2048
+# Up to this many rows times trees, a call into NumPy costs more than its work, so the trees share calls.
+_MAX_VISITS_AT_ONCE = 50_000
+# Down to this depth, a bit for each row and node is cheaper than looking up each row's split.
+_LEVELS_BY_BITS = 7
 
 
 class Block(NamedTuple):
@@ -49,7 +56,7 @@ class Trees(NamedTuple):
 
     def steps(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree adds to the score. ``values`` has a row per feature."""
-        return (leaves[_descend(values, features, cuts)] for features, cuts, leaves in zip(*self))
+        return map(np.take, self.leaves, _descend(values, self.features, self.cuts))
 
     def taken_from(self, block: Block) -> Block:
         """The block with the residuals that these trees leave."""
@@ -84,19 +91,11 @@ class Saplings(NamedTuple):
 
     def histograms(self, block: Block) -> np.ndarray:
         """The sums of both summands by tree, lighter child, feature and bin."""
-        settings, summands, width = self.settings, block.summands(), len(block.bins)
-        sums = np.zeros((2, *self.lighter.shape, width, settings.max_bins))
-        for tree, node in enumerate(self._nodes(block)):
-            random = np.random.default_rng([settings.seed % 2**64, self.first + tree])
-            scramble = random.integers(2**64, dtype=np.uint64) | 1
-            drawn = (block.draw * scramble >> 32) < settings.row_sampling * 2**32
-            rows = np.flatnonzero(drawn & ((node & 1) == self.lighter[tree][node >> 1]))
-            own, start = [summand[rows] for summand in summands], (node[rows] >> 1) * settings.max_bins
-            for feature in random.permutation(width)[: max(1, round(settings.column_sampling * width))]:
-                cell = start + block.bins[feature].take(rows)
-                for table, summand in zip(sums[:, tree, :, feature], own):
-                    table[:] = np.bincount(cell, summand, table.size).reshape(table.shape)
-        return sums
+        scrambles, unused = _draws(self.settings, self.first, len(self.features), len(block.bins))
+        is_small = len(block.draw) * len(scrambles) <= _MAX_VISITS_AT_ONCE
+        sums = (self._sums_at_once if is_small else self._sums_by_node)(block, scrambles)
+        sums.swapaxes(1, 2)[unused] = 0
+        return np.stack([sums.real, sums.imag])
 
     def with_level(self, histograms: np.ndarray) -> "Saplings":
         """Give every lowest node its best split. One that no split improves sends all rows left."""
@@ -122,9 +121,14 @@ class Saplings(NamedTuple):
 
     def leaf_sums(self, block: Block) -> np.ndarray:
         """Both summands by tree and leaf, and then for every two trees the weight in each two leaves."""
-        summands, nodes, size = block.summands(), self._nodes(block), self.features.shape[1] + 1
+        nodes, route = _routes(self._nodes(block))
+        summands, size = [np.bincount(route, part) for part in block.summands()], self.features.shape[1] + 1
         own = [np.bincount(node, summand, size) for summand in summands for node in nodes]
-        shared = [np.bincount(a * size + b, summands[1], size**2) for a, b in combinations(nodes, 2)]
+        shared, cells = [], np.empty(nodes.shape[1], np.intp)
+        for tree, starts in enumerate(nodes.astype(np.min_scalar_type(size**2)) * size):
+            for later in nodes[tree + 1 :]:
+                cells[:] = starts + later
+                shared.append(np.bincount(cells, summands[1], size**2))
         return np.concatenate(own + shared).reshape(-1, size)
 
     def with_leaves(self, leaf_sums: np.ndarray) -> Trees:
@@ -139,8 +143,47 @@ class Saplings(NamedTuple):
                 pulls[later] -= (leaves[tree, :, None] * next(shared)).sum(axis=0)
         return Trees(self.features, self.cuts, leaves)
 
-    def _nodes(self, block: Block) -> list[np.ndarray]:
-        return [_descend(block.bins, features, cuts) for features, cuts in zip(self.features, self.cuts)]
+    def _sums_at_once(self, block: Block, scrambles: np.ndarray) -> np.ndarray:
+        nodes, max_bins = self._nodes(block), self.settings.max_bins
+        is_measured = (nodes & 1) == np.take_along_axis(self.lighter, nodes >> 1, 1)
+        trees, rows = np.nonzero(is_measured & self._is_drawn(block.draw, scrambles[:, None]))
+        sums = np.zeros((*self.lighter.shape, len(block.bins), max_bins), complex)
+        starts = (trees * self.lighter.shape[1] + (nodes[trees, rows] >> 1)) * sums[0, 0].size
+        summands = _paired_summands(block).take(rows)
+        for feature, bins in enumerate(block.bins):
+            np.add.at(sums.reshape(-1)[feature * max_bins :], starts + bins.take(rows), summands)
+        return sums
+
+    def _sums_by_node(self, block: Block, scrambles: np.ndarray) -> np.ndarray:
+        """A node that several trees have is measured once, and each takes off the rows it did not draw."""
+        nodes, measure = self._nodes(block), _measurer(block, self.settings.max_bins)
+        sums = np.zeros((*self.lighter.shape, len(block.bins), self.settings.max_bins), complex)
+        for twins in self._twin_children():
+            tree, child = twins[0]
+            rows = np.flatnonzero(nodes[tree] == child)
+            is_shared = len(twins) * (2 * self.settings.row_sampling - 1) > 1
+            draw, whole = block.draw.take(rows), measure(rows) if is_shared else None
+            for tree, child in twins:
+                own = measure(rows.compress(self._is_drawn(draw, scrambles[tree]) != is_shared))
+                sums[tree, child >> 1] = whole - own if is_shared else own
+        return sums
+
+    def _twin_children(self) -> Iterable[list[tuple[int, int]]]:
+        """Tree and number of each lighter child, grouped by the conditions that its rows meet."""
+        twins = defaultdict(list)
+        for tree, lighter in enumerate(self.lighter.tolist()):
+            paths = [frozenset()]
+            for node, split in enumerate(zip(self.features[tree].tolist(), self.cuts[tree].tolist())):
+                paths += [paths[node] | {(split, side)} for side in (0, 1)]
+            for child in (2 * parent + side for parent, side in enumerate(lighter)):
+                twins[paths[self.features.shape[1] + child]].append((tree, child))
+        return twins.values()
+
+    def _is_drawn(self, draw: np.ndarray, scramble: np.ndarray) -> np.ndarray:
+        return draw * scramble < math.ceil(self.settings.row_sampling * 2**32) << 32
+
+    def _nodes(self, block: Block) -> np.ndarray:
+        return np.array(list(_descend(block.bins, self.features, self.cuts)))
 
     def _shrunk(self, pull: np.ndarray) -> np.ndarray:
         return pull - pull.clip(-self.settings.l1_penalty, self.settings.l1_penalty)
@@ -152,10 +195,85 @@ class Saplings(NamedTuple):
         return self._shrunk(pull) ** 2 / self._damped(weight)
 
 
-def _descend(values: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Each row's node below the last level of splits, counted from the left."""
-    size = values.shape[1]
-    row, node, starts = np.arange(size), np.zeros(size, np.intp), features * size
-    for _ in range(len(features).bit_length()):
-        node = 2 * node + 1 + (values.take(starts[node] + row) > cuts[node])
-    return node - len(features)
+@lru_cache(maxsize=64)
+def _draws(settings: ModelSettings, first: int, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of some trees, the factor by which it draws rows, and which features it does without."""
+    scrambles, unused = np.empty(count, np.uint64), np.ones((count, width), bool)
+    for tree in range(count):
+        random = np.random.default_rng([settings.seed % 2**64, first + tree])
+        scrambles[tree] = random.integers(2**64, dtype=np.uint64) | 1
+        unused[tree, random.permutation(width)[: max(1, round(settings.column_sampling * width))]] = False
+    return scrambles, unused
+
+
+def _paired_summands(block: Block) -> np.ndarray:
+    """Both summands as one complex number, so that one addition serves both."""
+    return np.column_stack(block.summands()).view(complex)[:, 0]
+
+
+def _measurer(block: Block, max_bins: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from some of the block's rows to their paired sums by feature and bin.
+
+    Many rows are counted by two features at a time, and the margins of that table give each one's sums.
+    """
+    width, summands = len(block.bins), _paired_summands(block)
+    even = block.bins[np.arange(width + width % 2) % width]
+    singles = np.ascontiguousarray(block.bins.T)
+    doubles = np.ascontiguousarray((even[::2].astype(np.uint16) * max_bins + even[1::2]).T)
+    starts = np.arange(width) * max_bins
+
+    def measure(rows: np.ndarray) -> np.ndarray:
+        own = summands.take(rows)
+        if len(rows) < 2 * max_bins**2:
+            sums = np.zeros(width * max_bins, complex)
+            np.add.at(sums, (singles.take(rows, axis=0) + starts).ravel(), own.repeat(width))
+            return sums.reshape(width, max_bins)
+        tables = np.zeros((doubles.shape[1], max_bins, max_bins), complex)
+        for table, cells in zip(tables, doubles.take(rows, axis=0).T):
+            np.add.at(table.reshape(-1), cells.astype(np.intp), own)
+        return np.stack([tables.sum(axis=2), tables.sum(axis=1)], axis=1).reshape(-1, max_bins)[:width]
+
+    return measure
+
+
+def _routes(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ways that rows take through all trees, with a row per tree, and each row's way."""
+    by_row = np.ascontiguousarray(nodes.T)
+    kind = pa.binary(by_row.itemsize * len(nodes))
+    ways = pa.Array.from_buffers(kind, len(by_row), [None, pa.py_buffer(by_row)]).dictionary_encode()
+    route, example = ways.indices.to_numpy(), np.empty(len(ways.dictionary), np.intp)
+    example[route] = np.arange(len(route))
+    return nodes.take(example, axis=1), route
+
+
+def _sides(values: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct split a bit per row, set if it goes right, and each node's place among them."""
+    levels, ranks = np.unique(cuts, return_inverse=True)
+    splits, places = np.unique(ranks.reshape(cuts.shape) * len(values) + features, return_inverse=True)
+    sides = np.empty((len(splits), math.ceil(values.shape[1] / 8)), np.uint8)
+    for side, feature, cut in zip(sides, splits % len(values), levels[splits // len(values)].tolist()):
+        side[:] = np.packbits(values[feature] > cut)
+    return sides, places.reshape(cuts.shape)
+
+
+def _descend(values: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
+    """Tree by tree, each row's node below the last level of splits, counted from the left."""
+    size, splits = values.shape[1], features.shape[1]
+    sides, places = _sides(values, *(part[:, : 2**_LEVELS_BY_BITS - 1] for part in (features, cuts)))
+    at_once = max(1, _MAX_VISITS_AT_ONCE // max(1, size))
+    for first in range(0, len(features), at_once):
+        trees = np.arange(first, min(first + at_once, len(features)))[:, None]
+        nodes = np.zeros((len(trees), size), np.min_scalar_type(splits))
+        reached = np.full((len(trees), 1, sides.shape[1]), 255, np.uint8)
+        for level in range(splits.bit_length()):
+            in_level = np.arange(2**level) + 2**level - 1
+            if level < _LEVELS_BY_BITS:
+                right = reached & sides[places[trees, in_level]]
+                turns = np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=size)
+                if level + 1 < splits.bit_length():
+                    reached = np.stack([reached ^ right, right], axis=2).reshape(len(trees), 2 << level, -1)
+            else:
+                at = trees, in_level[nodes]
+                turns = values[features[at], np.arange(size)] > cuts[at]
+            nodes += nodes + turns
+        yield from nodes

@@ -86,3 +86,29 @@ def test_a_replay_keeps_no_intermediate_files_but_the_history(spark, tmp_path, d
     before, output_dir = data_files(checkpoints), str(tmp_path / "output")
     assert experiments.walk_forward_retraining(spark, data_dir, output_dir, settings=STUMPS).count() == 1
     assert len({path.parent for path in data_files(shared) | (data_files(checkpoints) - before)}) == 1
+
+
+@pytest.mark.parametrize("row_sampling", [0.3, 0.85, 1])
+def test_trees_that_share_a_node_get_the_sums_of_their_own_draws(monkeypatch, row_sampling):
+    block = random_block(9_001)
+    saplings = next(trees.Saplings.batches(replace(FULL, row_sampling=row_sampling)))
+    for _ in range(4):
+        assert len(saplings._twin_children()) < saplings.lighter.size
+        shared = saplings.histograms(block)
+        with monkeypatch.context() as patch:
+            patch.setattr(trees, "_MAX_VISITS_AT_ONCE", 10**9)
+            assert np.array_equal(shared, saplings.histograms(block))
+        saplings = saplings.with_level(shared)
+
+
+@pytest.mark.parametrize("depth", [1, 6, 9])
+def test_rows_reach_the_leaves_that_a_walk_from_the_root_reaches(depth):
+    random, shape = np.random.default_rng(0), (3, 2**depth - 1)
+    values = random.normal(size=(4, 21))
+    features, cuts = random.integers(0, 4, shape), random.normal(size=shape)
+    for tree, leaves in enumerate(trees._descend(values, features, cuts)):
+        for row, leaf in zip(values.T, leaves, strict=True):
+            node = 0
+            for _ in range(depth):
+                node = 2 * node + 1 + (row[features[tree, node]] > cuts[tree, node])
+            assert leaf == node - shape[1]
