@@ -112,3 +112,25 @@ def test_rows_reach_the_leaves_that_a_walk_from_the_root_reaches(depth):
             for _ in range(depth):
                 node = 2 * node + 1 + (row[features[tree, node]] > cuts[tree, node])
             assert leaf == node - shape[1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.refresh_season_datasets,
+        ingest.build_season_datasets,
+        maintenance.upsert_race_labels,
+        maintenance.repair_winner_flag,
+    ],
+)
+def test_the_session_moves_no_season_folder_of_a_new_store(spark, data_dir, output_dir, monkeypatch, job):
+    commit = Dataset._commit
+
+    def commit_unless_partitioned(table, *arguments):
+        assert not table.layout
+        commit(table, *arguments)
+
+    land_store(data_dir)
+    monkeypatch.setattr(Dataset, "_commit", commit_unless_partitioned)
+    job(spark, data_dir, output_dir)
+    assert CsvStore(spark, output_dir).seasons("labels").read().count() == 3
