@@ -7,7 +7,8 @@ where one tree at a time would take 4,800.
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +28,12 @@ FOREST_SCHEMA = """
     baseline_position double, features array<array<bigint>>, cuts array<array<double>>,
     leaves array<array<double>>"""
 
-# Below the first size a task costs more than it computes; above the second its rows crowd the memory.
+# Below the first size a task costs more than it computes; above the second it is slow to repeat.
 _MIN_ROWS_PER_TASK = 12_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 2_000_000
+# Binned rows are dealt to the tasks in pieces, and a task holds one block of them in memory at a time.
+_ROWS_PER_PIECE = 1_000
+_ROWS_PER_BLOCK = 200_000
 _BATCHES_PER_CHECKPOINT = 4
 # Bin edges lie on a grid with this many significant bits, which bounds the values that are counted.
 _EDGE_BITS = 12
@@ -139,9 +143,11 @@ def fit_examples(rows: DataFrame, settings: ModelSettings) -> Forest:
         raise ValueError("There are no rows with a finishing position to learn from")
     binning = Binning.from_row(start, settings.max_bins)
     tasks = task_count(spark, start["size"], _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+    # Every pass waits for its last wave of tasks, so that wave should be full.
+    tasks += -tasks % min(tasks, spark.sparkContext.defaultParallelism)
 
     # A lost executor's blocks are rebuilt from the last checkpoint and the trees grown since.
-    held, grown = [_blocks(rows.repartition(tasks), binning)], []
+    held, grown = [_blocks(rows, binning, tasks)], []
     try:
         for saplings in Saplings.batches(settings):
             blocks = held[-1].persist(StorageLevel.MEMORY_AND_DISK)
@@ -170,15 +176,21 @@ def score(forest: Forest, rows: DataFrame, column: str, inputs: Column | None =
     return rows.withColumn(column, predicted(feature_array() if inputs is None else inputs))
 
 
-def _blocks(rows: DataFrame, binning: Binning) -> RDD:
-    """One block per partition, as an RDD because planning a query anew takes longer than most passes."""
+def _blocks(rows: DataFrame, binning: Binning, tasks: int) -> RDD:
+    """Blocks of bounded size, as an RDD because planning a query anew takes longer than most passes."""
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if partition := list(batches):
-            yield pa.record_batch({"block": [pickle.dumps(binning.block(pa.Table.from_batches(partition)))]})
+        for batch in batches:
+            parts = (pa.table(batch.slice(at, piece_rows)) for at in range(0, len(batch), piece_rows))
+            yield pa.record_batch({"piece": [pickle.dumps(binning.block(part)) for part in parts]})
 
+    def gathered(pieces: Iterable[Mapping]) -> Iterator[Block]:
+        loaded = (pickle.loads(row["piece"]) for row in pieces)
+        return map(Block.joined, batched(loaded, pieces_per_block))
+
+    piece_rows, pieces_per_block = _ROWS_PER_PIECE, _ROWS_PER_BLOCK // _ROWS_PER_PIECE
     importable_in_tasks(rows.sparkSession)
-    return materialize(rows.mapInArrow(binned, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
+    return rows.mapInArrow(binned, "piece binary").repartition(tasks).rdd.mapPartitions(gathered)
 
 
 def _add_up(blocks: RDD, measure: Callable[[Saplings, Block], np.ndarray], saplings: Saplings) -> np.ndarray:

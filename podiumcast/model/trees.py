@@ -37,6 +37,10 @@ class Block(NamedTuple):
     weight: np.ndarray
     draw: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence["Block"]) -> "Block":
+        return cls(*map(np.hstack, zip(*parts)))
+
     def summands(self) -> tuple[np.ndarray, np.ndarray]:
         """Each row's weighted residual and weight."""
         weight = np.rint(self.weight * _RESOLUTION)

@@ -134,3 +134,10 @@ def test_the_session_moves_no_season_folder_of_a_new_store(spark, data_dir, outp
     monkeypatch.setattr(Dataset, "_commit", commit_unless_partitioned)
     job(spark, data_dir, output_dir)
     assert CsvStore(spark, output_dir).seasons("labels").read().count() == 3
+
+
+def test_a_task_holds_its_training_rows_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_BLOCK", 2_000)
+    blocks = boosting._blocks(some_examples(spark, 9_000), BINNING, 2).collect()
+    assert max(len(block.draw) for block in blocks) <= 2_000
+    assert sorted(trees.Block.joined(blocks).draw) == list(range(9_000))
