@@ -141,3 +141,15 @@ def test_a_task_holds_its_training_rows_in_blocks_of_bounded_size(spark, monkeyp
     blocks = boosting._blocks(some_examples(spark, 9_000), BINNING, 2).collect()
     assert max(len(block.draw) for block in blocks) <= 2_000
     assert sorted(trees.Block.joined(blocks).draw) == list(range(9_000))
+
+
+def test_the_nodes_of_a_block_take_a_few_bytes_per_row_and_tree():
+    block, saplings = random_block(100_000), next(trees.Saplings.batches(FULL))
+    saplings = saplings.with_level(saplings.histograms(block))
+    tracemalloc.start()
+    try:
+        saplings.leaf_sums(block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 100_000 * FULL.trees_at_once
