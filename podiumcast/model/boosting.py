@@ -37,6 +37,9 @@ _ROWS_PER_BLOCK = 200_000
 _BATCHES_PER_CHECKPOINT = 4
 # Bin edges lie on a grid with this many significant bits, which bounds the values that are counted.
 _EDGE_BITS = 12
+# The session receives one table of sums from a pass, or several that have at most so many numbers in all.
+_MAX_NUMBERS_COLLECTED = 1_000_000
+_TABLES_PER_MERGE = 32
 
 
 class Forest(NamedTuple):
@@ -194,11 +197,22 @@ def _blocks(rows: DataFrame, binning: Binning, tasks: int) -> RDD:
 
 
 def _add_up(blocks: RDD, measure: Callable[[Saplings, Block], np.ndarray], saplings: Saplings) -> np.ndarray:
-    """No task, and not the session either, receives the sums of more than about 32 others."""
+    """The sums over all blocks. Tasks merge the tables until few enough are left for the session."""
     splits = saplings._replace(above=None)
-    sums = blocks.map(lambda block: _Sums(measure(splits, block)))
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), 32)))
-    return sums.treeReduce(lambda a, b: _Sums(a.table + b.table), depth).table
+    sums = blocks.map(lambda block: _Sums(measure(splits, block))).mapPartitions(_total)
+    wanted = max(1, _MAX_NUMBERS_COLLECTED // saplings.table_size(len(MODEL_FEATURES)))
+    while sums.getNumPartitions() > wanted:
+        numbered = sums.mapPartitionsWithIndex(lambda task, own: ((task, part) for part in own))
+        mergers = math.ceil(sums.getNumPartitions() / _TABLES_PER_MERGE)
+        sums = numbered.partitionBy(mergers, int).values().mapPartitions(_total)
+    return next(_total(sums.collect())).table
+
+
+def _total(parts: Iterable["_Sums"]) -> Iterator["_Sums"]:
+    """The sum of the parts, unless there are none."""
+    tables = (part.table for part in parts)
+    if (first := next(tables, None)) is not None:
+        yield _Sums(sum(tables, first))
 
 
 class _Sums:

@@ -93,6 +93,13 @@ class Saplings(NamedTuple):
     def has_all_levels(self) -> bool:
         return self.features.shape[1] == 2**self.settings.max_depth - 1
 
+    def table_size(self, width: int) -> int:
+        """How many sums the next pass gives for rows of ``width`` features."""
+        count, size = len(self.features), self.features.shape[1] + 1
+        if self.has_all_levels:
+            return (2 * count + math.comb(count, 2) * size) * size
+        return 2 * self.lighter.size * width * self.settings.max_bins
+
     def histograms(self, block: Block) -> np.ndarray:
         """The sums of both summands by tree, lighter child, feature and bin."""
         scrambles, unused = _draws(self.settings, self.first, len(self.features), len(block.bins))

@@ -153,3 +153,16 @@ def test_the_nodes_of_a_block_take_a_few_bytes_per_row_and_tree():
     finally:
         tracemalloc.stop()
     assert peak < 4 * 100_000 * FULL.trees_at_once
+
+
+def test_the_session_receives_one_large_table_from_any_number_of_tasks(spark, monkeypatch):
+    blocks = boosting._blocks(some_examples(spark, 800), BINNING, 5)
+    whole, saplings = trees.Block.joined(blocks.collect()), next(trees.Saplings.batches(FULL))
+    while not saplings.has_all_levels:
+        saplings = saplings.with_level(saplings.histograms(whole))
+    senders, collect = [], RDD.collect
+    monkeypatch.setattr(boosting, "_TABLES_PER_MERGE", 3)
+    monkeypatch.setattr(RDD, "collect", lambda sums: senders.append(sums.getNumPartitions()) or collect(sums))
+    sums = boosting._add_up(blocks, trees.Saplings.leaf_sums, saplings)
+    assert np.array_equal(sums, saplings.leaf_sums(whole)) and sums.size == saplings.table_size(15)
+    assert senders == [1]
