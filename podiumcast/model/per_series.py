@@ -143,10 +143,14 @@ def _map_blocks(
 def _fit_in_tasks(rows: DataFrame, starts: DataFrame, settings: ModelSettings, size: int) -> DataFrame:
     def fit(own: pa.Table, start: dict) -> pa.Table:
         growth = _Growth.start(start, settings)
-        block = growth.binning.block(own)
-        while growth.waiting:
-            growth = growth.after(growth.measure(block))
-        return growth.as_table(start["owner"])
+        block, grown = growth.binning.block(own), []
+        for saplings in growth.waiting:
+            if grown:
+                block = grown[-1].taken_from(block)
+            while not saplings.has_all_levels:
+                saplings = saplings.with_level(saplings.histograms(block))
+            grown.append(saplings.with_leaves(saplings.leaf_sums(block)))
+        return _Growth(growth.binning, tuple(grown), ()).as_table(start["owner"])
 
     return _map_blocks(rows, starts, size, fit, _FORESTS)
 
