@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import concurrently, materialize
 from podiumcast.operators.laps import best_times, lap_spans, timed_laps, with_pace
-from podiumcast.operators.relational import absent_from, summarize
+from podiumcast.operators.relational import absent_from, attach, broadcast_if_small, summarize
 from podiumcast.operators.telemetry import (
     IS_SPEEDING,
+    dealt_out,
     samples_on_track,
     speed_records,
     speeding_windows,
@@ -55,7 +56,11 @@ def stream_speed_violations(
         # Files of other sessions are skipped by their time range.
         ends = flagged.selectExpr("unix_micros(min(window_start))", "unix_micros(max(window_start))").first()
         in_range = F.col("window_start").between(*(F.timestamp_micros(F.lit(at)) for at in ends))
-        table.upsert(speeding_windows(seen.rows_of(flagged, window).where(in_range)), window)
+        nearby = seen.partitions_of(flagged).where(in_range).select(*seen.schema)
+        # Windows are few beside their samples, which pass by them without being sorted.
+        few = broadcast_if_small(flagged)
+        samples = attach(nearby, flagged.hint("shuffle_hash") if few is None else few, window, "left_semi")
+        table.upsert(speeding_windows(dealt_out(samples, nearby.count(), *ENTRY, "sampled_at")), window)
 
     return keep_current(table, speeds, apply)
 

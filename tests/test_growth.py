@@ -176,3 +176,19 @@ def test_a_small_championship_takes_each_tree_off_its_residuals_once(spark, monk
     forest = per_series._fit_in_tasks(rows, start, PER_SERIES, 100).to_pylist()[0]
     assert len(forest["leaves"]) == PER_SERIES.trees
     assert len(taken) < PER_SERIES.trees / PER_SERIES.trees_at_once
+
+
+def test_one_windows_samples_are_counted_by_tasks_of_bounded_size(spark, data_dir, monkeypatch, as_if_large):
+    land(data_dir, "car_telemetry", [{"sampled_at": after_noon(n), "speed": 390.0} for n in range(120)] * 2)
+    shares = []
+
+    def counted(samples):
+        if not samples.isStreaming:
+            tasks = samples.selectExpr("spark_partition_id() AS task")
+            shares.extend(tasks.groupBy("task").count().collect())
+        return telemetry.speeding_windows(samples)
+
+    monkeypatch.setattr(telemetry, "SAMPLES_PER_TASK", 10)
+    monkeypatch.setattr(qualifying, "speeding_windows", counted)
+    assert_same_rows(qualifying.stream_speed_violations(spark, data_dir).select("violations"), [(120,)])
+    assert max(share["count"] for share in shares) < 30
