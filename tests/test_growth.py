@@ -192,3 +192,12 @@ def test_one_windows_samples_are_counted_by_tasks_of_bounded_size(spark, data_di
     monkeypatch.setattr(qualifying, "speeding_windows", counted)
     assert_same_rows(qualifying.stream_speed_violations(spark, data_dir).select("violations"), [(120,)])
     assert max(share["count"] for share in shares) < 30
+
+
+def test_the_quality_report_shuffles_samples_once_to_enough_tasks(spark, monkeypatch, capsys, as_if_large):
+    monkeypatch.setattr(telemetry, "SAMPLES_PER_TASK", 100)
+    with configured(spark, NO_BROADCASTS):
+        report = telemetry.telemetry_quality(*one_cars_samples(spark, 2_300))
+        shuffles = [line for line in plan_of(report, capsys).splitlines() if "Exchange" in line]
+        assert_same_rows(report.select("sample_rows", "outside_rows", "longest_gap_s"), [(2_300, 0, 1.0)])
+    assert any(", 23)" in line for line in shuffles) and not any("sampled_at" in line for line in shuffles)
