@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import concurrently, materialize, new_folder, releasing_shuffles, scratch_tables
 from podiumcast.jobs.evaluate import score_outcomes
-from podiumcast.model.boosting import examples, fit_trees, score
+from podiumcast.model.boosting import examples, fit_examples, fit_trees, kept_examples, score
 from podiumcast.model.chances import fit_sharpness, with_chances
 from podiumcast.model.diagnostics import permutation_importance, staged_errors, with_intervals
 from podiumcast.model.features import Lookups, after_qualifying, finished
@@ -203,13 +203,14 @@ def boosting_learning_curve(
     if settings.trees % 10:
         raise ValueError("A learning curve needs a number of trees that is a multiple of 10")
     earlier, held_out = _split(spark, data_dir, season)
-    model = PositionModel.fit(earlier, settings)
     step = settings.trees // 10
     sizes = range(step, settings.trees + 1, step)
-    trained, tested = (
-        staged_errors(model.forest, examples(model.lookups.apply(rows), settings), sizes)
-        for rows in (earlier, held_out)
-    )
+    lookups = Lookups.fit(earlier).materialized()
+    with scratch_tables(spark) as keep:
+        training = kept_examples(lookups.apply(earlier), settings, keep)
+        model = PositionModel(fit_examples(training, settings), lookups, settings)
+        trained = materialize(staged_errors(model.forest, training, sizes))
+    tested = staged_errors(model.forest, examples(lookups.apply(held_out), settings), sizes)
     baseline = position_errors(model.with_baseline(held_out), [], "baseline_position")
     return (
         baseline.selectExpr("*", "explode(sequence(1, 10)) AS tenth", "scored_rows AS holdout_rows")

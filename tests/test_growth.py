@@ -201,3 +201,11 @@ def test_the_quality_report_shuffles_samples_once_to_enough_tasks(spark, monkeyp
         shuffles = [line for line in plan_of(report, capsys).splitlines() if "Exchange" in line]
         assert_same_rows(report.select("sample_rows", "outside_rows", "longest_gap_s"), [(2_300, 0, 1.0)])
     assert any(", 23)" in line for line in shuffles) and not any("sampled_at" in line for line in shuffles)
+
+
+def test_a_learning_curve_prepares_its_training_rows_once(spark, data_dir, monkeypatch):
+    land_store(data_dir)
+    sizes, apply = [], Lookups.apply
+    monkeypatch.setattr(Lookups, "apply", lambda own, rows: sizes.append(rows.count()) or apply(own, rows))
+    assert experiments.boosting_learning_curve(spark, data_dir, settings=STUMPS).count() == 10
+    assert sizes == [2, 1]
