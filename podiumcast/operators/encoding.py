@@ -14,6 +14,8 @@ from podiumcast.settings import SMOOTHING
 
 # Each encoder and the column that it encodes.
 ENCODERS = {"event": "event_name", "team": "team_name"}
+# Spark searches a map entry by entry, so only so many names of a championship are put in one.
+MAX_NAMES_PER_MAP = 500
 
 
 class TargetEncodings(NamedTuple):
@@ -73,15 +75,31 @@ def apply_encodings(
     ``mean_position``; by default, the mean that the encodings were fitted with.
     """
     rows = with_mean_position(rows, encodings.prior if unseen is None else unseen)
+    known = encodings.names.where("positions > 0")
+    sizes = summarize(known, [*SERIES, "encoder"], names="count(*)")
+    fit_in_maps = sizes.where(F.col("names") > MAX_NAMES_PER_MAP).isEmpty()
+    found = (_found_in_maps if fit_in_maps else _found_by_name)(rows, known)
+    added = ("coalesce({0}_found, mean_position) AS {0}_enc", "{0}_found IS NULL AS {0}_unseen")
+    return found.selectExpr(
+        *rows.drop("mean_position").columns, *(sql.format(encoder) for encoder in ENCODERS for sql in added)
+    )
+
+
+def _found_in_maps(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Look up the names of all encoders in one join, so that the rows are shuffled at most once."""
+    entries = "map_from_entries(collect_list(struct(category, encoded)) FILTER (WHERE encoder = '{}'))"
+    maps = summarize(names, SERIES, **{f"{encoder}_map": entries.format(encoder) for encoder in ENCODERS})
+    values = (f"try_element_at({name}_map, {column}) AS {name}_found" for name, column in ENCODERS.items())
+    return attach(rows, maps, SERIES).selectExpr(*rows.columns, *values)
+
+
+def _found_by_name(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Look up any number of names, in a join for each encoder."""
     for encoder, column in ENCODERS.items():
-        known = encodings.names.where(f"encoder = '{encoder}' AND positions > 0")
-        lookup = known.selectExpr(*SERIES, f"category AS {column}", "encoded")
-        rows = attach(rows, lookup, [*SERIES, column]).selectExpr(
-            *rows.columns,
-            f"coalesce(encoded, mean_position) AS {encoder}_enc",
-            f"encoded IS NULL AS {encoder}_unseen",
-        )
-    return rows.drop("mean_position")
+        own = names.where(f"encoder = '{encoder}'")
+        lookup = own.selectExpr(*SERIES, f"category AS {column}", f"encoded AS {encoder}_found")
+        rows = attach(rows, lookup, [*SERIES, column])
+    return rows
 
 
 def fit_codes(rows: DataFrame) -> DataFrame:

@@ -209,3 +209,15 @@ def test_a_learning_curve_prepares_its_training_rows_once(spark, data_dir, monke
     monkeypatch.setattr(Lookups, "apply", lambda own, rows: sizes.append(rows.count()) or apply(own, rows))
     assert experiments.boosting_learning_curve(spark, data_dir, settings=STUMPS).count() == 10
     assert sizes == [2, 1]
+
+
+def test_names_are_encoded_in_one_join_unless_a_championship_has_very_many(spark, monkeypatch, capsys):
+    names = (1, "A", "T", 1.0), (1, "T", None, 4.0), (1, None, "A", 9.0)
+    names += (2, "A", None, 2.0), (3, "A", "T", None)
+    rows = frame(spark, PANEL, records("series_id event_name team_name finish_position", *names))
+    encodings = encoding.fit_encodings(rows)
+    at_once = encoding.apply_encodings(rows, encodings)
+    monkeypatch.setattr(encoding, "MAX_NAMES_PER_MAP", 1)
+    by_name = encoding.apply_encodings(rows, encodings)
+    assert [plan_of(encoded, capsys).count("LeftOuter") for encoded in (at_once, by_name)] == [1, 2]
+    assert_same_rows(at_once, by_name)
