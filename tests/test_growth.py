@@ -221,3 +221,12 @@ def test_names_are_encoded_in_one_join_unless_a_championship_has_very_many(spark
     by_name = encoding.apply_encodings(rows, encodings)
     assert [plan_of(encoded, capsys).count("LeftOuter") for encoded in (at_once, by_name)] == [1, 2]
     assert_same_rows(at_once, by_name)
+
+
+@pytest.mark.parametrize("busy_samples", [100, 10_000])
+def test_only_a_busy_cars_span_is_copied_to_several_lanes(spark, monkeypatch, as_if_large, busy_samples):
+    copied, by_lane = [], telemetry._spans_by_lane
+    monkeypatch.setattr(telemetry, "BUSY_SAMPLES", busy_samples)
+    monkeypatch.setattr(telemetry, "_spans_by_lane", lambda own: copied.append(own.count()) or by_lane(own))
+    assert telemetry.samples_on_track(*one_cars_samples(spark, 3_600)).count() == 3_600
+    assert copied == [busy_samples < 3_600]
