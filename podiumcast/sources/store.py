@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumcast.execution import concurrently, materialize
-from podiumcast.operators.relational import absent_from, summarize
+from podiumcast.execution import Keep, concurrently, materialize, scratch_tables
+from podiumcast.operators.relational import KEY_WIDTH, absent_from, broadcast_if_small, found_in, summarize
 from podiumcast.schemas import FEATURES, LABELS, RACE, RACE_KEY, SCHEDULE, SEASON
 from podiumcast.sources.dataset import BY_SERIES_AND_SEASON, Dataset
 from podiumcast.sources.filesystem import Location, ScratchFolder
@@ -60,13 +60,15 @@ class CsvStore:
 
     def replace_seasons(self, name: str, rows: DataFrame) -> None:
         """Replace the seasons that ``rows`` fall in. The rows may come from this store."""
-        rows = materialize(rows.select(*_SCHEMAS[name]))
-        self._replace(name, rows, SEASON, partial(self.seasons(name).write, rows))
+        with scratch_tables(self.spark) as keep:
+            rows = keep(rows.select(*_SCHEMAS[name]))
+            self._replace(name, rows, SEASON, partial(self.seasons(name).write, rows), keep)
 
     def replace_races(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Replace or add the races in ``rows``. A new store starts from the ``initial`` rows."""
-        rows = materialize(rows.select(*_SCHEMAS[name]))
-        self._replace(name, rows, RACE, partial(self.seasons(name, initial).upsert, rows, RACE), initial)
+        with scratch_tables(self.spark) as keep:
+            rows = keep(rows.select(*_SCHEMAS[name]))
+            self._replace(name, rows, RACE, partial(self.seasons(name).upsert, rows, RACE), keep, initial)
 
     def add_races(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """``replace_races`` for races that the store lacks, at a cost that follows them alone."""
@@ -85,16 +87,34 @@ class CsvStore:
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
-        write_seasons: Callable[[], object],
+        update_seasons: Callable[[], object],
+        keep: Keep,
         initial: DataFrame | None = None,
     ) -> None:
         if self._is_current(name) and rows.isEmpty():
             return
-        whole = materialize(absent_from(self.read(name, initial), rows, keys).unionByName(rows))
+        seasons = self.seasons(name)
+        is_new = not seasons.is_written()
+        whole = rows if is_new and initial is None else self._merged(name, rows, keys, keep, initial)
+        write_seasons = partial(seasons.write, whole) if is_new else update_seasons
         copies = [partial(self.combined(name).write, whole), partial(self._index(name).write, _sizes(whole))]
         with self._change(name):
             concurrently(self.spark, [write_seasons, *copies])
 
+    def _merged(
+        self, name: str, rows: DataFrame, keys: Sequence[str], keep: Keep, initial: DataFrame | None
+    ) -> DataFrame:
+        """All rows after a change, cheap to scan and independent of the files that the change replaces.
+
+        Keys are compared first, so the stored rows are shuffled only if very many keys are replaced.
+        """
+        stored = self.read(name, initial)
+        replaced = keep(found_in(rows.select(*keys).distinct(), self.races(name, initial), keys))
+        if (few := broadcast_if_small(replaced, KEY_WIDTH)) is None:
+            return keep(absent_from(stored, replaced, keys).unionByName(rows))
+        whole = stored.join(few, list(keys), "left_anti").unionByName(rows)
+        return keep(whole) if self.seasons(name).is_written() else whole
+
     @contextmanager
     def _change(self, name: str) -> Iterator[None]:
         """Mark a change until it has ended. Its end also settles those that earlier runs left open."""
