@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,9 @@ T = TypeVar("T")
 Keep = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
+_LISTING = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,6 +84,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """List folders in a few tasks per core. A task per folder costs far more than its listing."""
+    with _LISTING:
+        before = spark.conf.get(_LISTING_TASKS)
+        enough = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        spark.conf.set(_LISTING_TASKS, min(int(before), enough))
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, before)
+
+
 def importable_in_tasks(spark: SparkSession) -> None:
     """Let Python workers find this package where the session found it, if it is not installed."""
     environment = spark.sparkContext.environment

@@ -1,13 +1,16 @@
-"""Writing a new CSV dataset that has very many small partitions to a local or mounted disk.
+"""Writing a CSV dataset that has very many small partitions to a local or mounted disk.
 
 There Spark's own writer starts a process to set the permissions of each file and folder, unless Hadoop's
 native library is installed, and the session then moves the folders into place one by one. Here Spark
 formats the records, and the tasks put them where they belong. A file gets its name when it is whole, and
-the same name from every attempt of its task, so a retry doubles nothing.
+the same name from every attempt of its task, so a retry doubles nothing. Tasks write over no file but those
+that this run has made.
 """
 
+import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -15,45 +18,64 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.execution import importable_in_tasks
+from podiumcast.execution import importable_in_tasks, materialize
 from podiumcast.sources.tables import CSV_DIALECT
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How the names of the files that this run writes end.
+_OWN_ENDING = f"-{uuid.uuid4().hex}.csv"
 
 
-def write_partitions(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
-    """Write a headed file per task and value of the whole-number ``keys``, laid out as by ``partitionBy``."""
-    columns, write_id = rows.drop(*keys).columns, uuid.uuid4().hex
-    header = f"{','.join(columns)}\n".encode()
+def partition_name(keys: Iterable[str]) -> Column:
+    """The folder that ``partitionBy`` gives a row for the whole-number ``keys``."""
     levels = [F.expr(f"concat('{key}=', coalesce(string({key}), '{_NULL_PARTITION}'))") for key in keys]
+    return F.concat_ws("/", *levels).alias("partition")
+
+
+def write_partitions(rows: DataFrame, keys: Sequence[str], folder: str, replace: bool = False) -> DataFrame:
+    """Write a headed file per task and value of the whole-number ``keys``, laid out as by ``partitionBy``.
+
+    To ``replace`` partitions, each must lie in one task. Those that hold anything but a single file of
+    this run stay as they are, and their ``partition_name`` is returned.
+    """
+    columns, write_id, ending = rows.drop(*keys).columns, uuid.uuid4().hex[:12], _OWN_ENDING
+    header = f"{','.join(columns)}\n".encode()
     lines = rows.sortWithinPartitions(*keys).select(
-        F.concat_ws("/", *levels).alias("partition"),
-        F.concat(F.to_csv(F.struct(*columns), CSV_DIALECT), F.lit("\n")).cast("binary").alias("line"),
+        partition_name(keys), F.to_csv(F.struct(*columns), CSV_DIALECT).cast("binary").alias("line")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        name = f"part-{task.partitionId():05d}-{write_id}.csv"
+        name = f"part-{task.partitionId():05d}-{write_id}{ending}"
         for partition, runs in groupby(_runs(batches), itemgetter(0)):
-            draft = Path(folder, partition, f".{name}.{task.taskAttemptId()}.draft")
-            draft.parent.mkdir(parents=True, exist_ok=True)
+            home = Path(folder, partition)
+            home.mkdir(parents=True, exist_ok=True)
+            held = [file for file in os.listdir(home) if not file.endswith(".draft")] if replace else []
+            if len(held) > 1 or not all(file.endswith(ending) for file in held):
+                yield pa.record_batch({"partition": [partition]})
+                continue
+            draft = home / f".{name}.{task.taskAttemptId()}.draft"
             with draft.open("wb") as stream:
                 stream.write(header)
                 stream.writelines(map(itemgetter(1), runs))
-            draft.replace(draft.with_name(name))
-        yield from ()
+            if held:
+                # The folder holds one whole file throughout, even if another attempt has come first.
+                with suppress(FileNotFoundError):
+                    (home / held[0]).replace(home / name)
+            draft.replace(home / name)
 
     importable_in_tasks(rows.sparkSession)
-    lines.mapInArrow(write, lines.schema).write.format("noop").mode("append").save()
+    return materialize(lines.mapInArrow(write, "partition string"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """The text of each stretch of lines that share a batch and a partition."""
     for batch in batches:
-        runs, lines = pc.run_end_encode(batch["partition"]), batch["line"].to_numpy(zero_copy_only=False)
-        ends = runs.run_ends.to_pylist()
-        for partition, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield partition, b"".join(lines[start:end])
+        runs, lines = pc.run_end_encode(batch["partition"]), batch["line"]
+        stretches = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines)
+        texts = pc.binary_join(stretches, pa.scalar(b"\n", lines.type))
+        for partition, text in zip(runs.values.to_pylist(), texts.to_pylist()):
+            yield partition, text + b"\n"

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, materialize, task_count
+from podiumcast.execution import concurrently, listing_in_few_tasks, materialize, task_count
 from podiumcast.operators.relational import absent_from, found_in, summarize
 from podiumcast.schemas import ENTRY, Schema, ddl
-from podiumcast.sources.csv_partitions import write_partitions
+from podiumcast.sources.csv_partitions import partition_name, write_partitions
 from podiumcast.sources.filesystem import WRITTEN, Location, ScratchFolder
 from podiumcast.sources.tables import CSV_DIALECT, no_rows, read_csv
 
@@ -108,7 +108,8 @@ class Dataset:
         if not paths:
             return no_rows(self.spark, schema)
         if self.file_format == "csv":
-            return read_csv(self.spark, paths, schema, self.layout, lineSep="\n", basePath=self.path)
+            with listing_in_few_tasks(self.spark):
+                return read_csv(self.spark, paths, schema, self.layout, lineSep="\n", basePath=self.path)
         return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -133,18 +134,32 @@ class Dataset:
 
     def _save(self, rows: DataFrame, save_mode: str) -> None:
         self._claim_path()
-        rows = self._clustered(self._with_partitions(rows.select(*self.schema)))
+        rows = self._with_partitions(rows.select(*self.schema))
         home = Location(self.spark, self.path)
-        has_season_files = self.file_format == "csv" and self.layout == BY_SERIES_AND_SEASON
-        if has_season_files and home.on_disk() and not self.is_written():
+        by_tasks = self.file_format == "csv" and self.layout == BY_SERIES_AND_SEASON and home.on_disk()
+        if by_tasks and not self.is_written():
             if home.exists():
                 # What a stopped first write has left must not be read along with the new files.
                 self._commit(rows.limit(0), "overwrite")
-            write_partitions(rows, list(self.layout), home.on_disk())
+            write_partitions(self._clustered(rows), list(self.layout), home.on_disk())
+        elif by_tasks and save_mode == "overwrite":
+            self._replace_in_tasks(rows, home.on_disk())
         else:
-            self._commit(rows, save_mode)
+            self._commit(self._clustered(rows), save_mode)
         self._inside(WRITTEN).touch()
 
+    def _replace_in_tasks(self, rows: DataFrame, folder: str) -> None:
+        """Let tasks replace this run's partitions of one file, and Spark's writer all the others."""
+        keys, named = list(self.layout), rows.select("*", partition_name(self.layout))
+        sizes = materialize(summarize(rows, keys, size="count(*)").select(partition_name(keys), "size"))
+        large = sizes.where(F.col("size") > _MAX_ROWS_PER_TASK).select("partition")
+        small = rows if large.isEmpty() else absent_from(named, large, ["partition"]).select(rows.columns)
+        tasks = task_count(self.spark, rows.count(), _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+        rest = large.union(write_partitions(small.repartition(tasks, *keys), keys, folder, replace=True))
+        if not rest.isEmpty():
+            left = found_in(named, rest, ["partition"]).select(rows.columns)
+            self._commit(self._clustered(left), "overwrite")
+
     def _commit(self, rows: DataFrame, save_mode: str) -> None:
         writer = rows.write
         if self.layout:

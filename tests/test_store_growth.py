@@ -2,13 +2,17 @@
 
 import pytest
 
+from podiumcast.jobs import ingest, maintenance
 from podiumcast.operators import relational
 from podiumcast.schemas import LABELS
+from podiumcast.sources import csv_partitions, dataset
 from podiumcast.sources.dataset import Dataset
 from podiumcast.sources.store import CsvStore
-from tests.building import frame, records
+from tests.building import data_files, frame, records
 from tests.comparison import assert_same_rows
+from tests.test_growth import land_store
 from tests.test_scaling import NO_BROADCASTS, configured, plan_of
+from tests.test_store_jobs import files_of_season, land_race
 
 
 def test_a_new_store_takes_added_races_without_a_shuffled_join(spark, output_dir, monkeypatch, capsys):
@@ -30,3 +34,64 @@ def test_few_and_many_replaced_races_give_the_same_store(spark, output_dir, monk
     expected = [(1, 1.0), (1, 1.0), (2, 4.0), (None, 3.0), (None, 5.0)]
     for table in (store.seasons("labels"), store.combined("labels")):
         assert_same_rows(table.read().select(*columns.split()), expected)
+
+
+def test_the_session_moves_no_folder_of_the_live_season(spark, data_dir, output_dir, monkeypatch):
+    layouts, commit = [], Dataset._commit
+    monkeypatch.setattr(Dataset, "_commit", lambda *given: layouts.append(given[0].layout) or commit(*given))
+    land_store(data_dir)
+    exported = maintenance.export_season_folders(spark, data_dir, output_dir)
+    assert_same_rows(exported.select("season"), [(2025,), (2025,), (2026,)])
+    assert layouts and not any(layouts)
+
+
+def test_an_earlier_runs_files_are_left_to_sparks_writer(spark, output_dir, monkeypatch):
+    seasons = CsvStore(spark, output_dir).seasons("labels")
+    seasons.write(frame(spark, LABELS, [{"points": 1.0}]))
+    monkeypatch.setattr(csv_partitions, "_OWN_ENDING", "-later.csv")
+    seasons.write(frame(spark, LABELS, [{"points": 2.0}, {"series_id": 2, "points": 3.0}]))
+    assert_same_rows(seasons.read().select("points"), [(2.0,), (3.0,)])
+    assert [path.name.endswith("-later.csv") for path in sorted(data_files(output_dir))] == [False, True]
+
+
+def test_many_championships_are_listed_by_a_few_tasks(spark, output_dir):
+    context, seasons = spark.sparkContext, CsvStore(spark, output_dir).seasons("labels")
+    size, tracker = 33 + 4 * context.defaultParallelism, context.statusTracker()
+    seasons.write(frame(spark, LABELS, [{"series_id": number} for number in range(size)]))
+    context.setLocalProperty("spark.jobGroup.id", output_dir)
+    try:
+        rows = seasons.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == size
+    (job,) = tracker.getJobIdsForGroup(output_dir)
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == 4 * context.defaultParallelism
+
+
+def test_a_season_is_replaced_whole_as_it_outgrows_one_file_and_shrinks(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(dataset, "_MAX_ROWS_PER_TASK", 3)
+    seasons = CsvStore(spark, output_dir).seasons("labels")
+    for size in (2, 9, 1, 3):
+        changing = [{"series_id": None, "round_number": number} for number in range(size)]
+        rows = frame(spark, LABELS, [*changing, {"points": float(size)}])
+        seasons.write(rows)
+        assert_same_rows(seasons.read(), rows)
+        assert (len(data_files(output_dir)) > 2) == (size > 3)
+
+
+@pytest.mark.parametrize(
+    "job", [ingest.build_season_datasets, ingest.refresh_season_datasets, maintenance.upsert_race_labels]
+)
+def test_files_without_new_rows_are_not_written_again_under_their_names(spark, data_dir, output_dir, job):
+    def others():
+        files = files_of_season(output_dir, 2025) | data_files(f"{output_dir}/labels/series_id=2")
+        return {(path, path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
+
+    store = CsvStore(spark, output_dir)
+    store.replace_seasons("labels", frame(spark, LABELS, [{}, {"season": 2025}, {"series_id": 2}]))
+    before = others()
+    land_race(data_dir, 2026, 2)
+    job(spark, data_dir, output_dir)
+    assert len(before) == 2 and others() == before
+    assert store.seasons("labels").read().where("round_number = 2").count() == 1
