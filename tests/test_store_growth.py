@@ -3,12 +3,13 @@
 import pytest
 
 from podiumcast.jobs import ingest, maintenance
-from podiumcast.operators import relational
+from podiumcast.operators import qualifying, relational, telemetry
 from podiumcast.schemas import LABELS
 from podiumcast.sources import csv_partitions, dataset
 from podiumcast.sources.dataset import Dataset
+from podiumcast.sources.feeds import read_feeds
 from podiumcast.sources.store import CsvStore
-from tests.building import data_files, frame, records
+from tests.building import after_noon, data_files, frame, land, records
 from tests.comparison import assert_same_rows
 from tests.test_growth import land_store
 from tests.test_scaling import NO_BROADCASTS, configured, plan_of
@@ -95,3 +96,27 @@ def test_files_without_new_rows_are_not_written_again_under_their_names(spark, d
     job(spark, data_dir, output_dir)
     assert len(before) == 2 and others() == before
     assert store.seasons("labels").read().where("round_number = 2").count() == 1
+
+
+@pytest.mark.parametrize(("limit", "shuffled_cars"), [(2, []), (0, [2])])
+def test_only_cars_that_peak_off_track_need_all_samples(spark, data_dir, monkeypatch, limit, shuffled_cars):
+    lap = {"lap_time": "00:01:30", "lap_start_at": after_noon(0), "lap_end_at": after_noon(90)}
+    cars = [{"driver_number": number, "abbreviation": "AAA"} for number in "abcde"]
+    samples = [("a", 0, 310.0), ("a", 91, 100.0), ("b", 90, 320.0), ("b", 5, 300.0), ("b", 6, None)]
+    samples += [("c", 91, 400.0), ("c", 5, 300.0), ("c", 6, 290.0), ("d", -1, 330.0)]
+    timed = [(car, after_noon(second), speed) for car, second, speed in samples]
+    land(data_dir, "quali_laps", [car | lap for car in cars])
+    land(data_dir, "quali_results", cars)
+    land(data_dir, "car_telemetry", records("driver_number sampled_at speed", *timed, ("a", None, 500.0)))
+    sizes, pair = [], telemetry._paired_on_few_lanes
+
+    def paired(own, spans):
+        sizes.append(spans.count())
+        return pair(own, spans)
+
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(telemetry, "_paired_on_few_lanes", paired)
+    features = qualifying.qualifying_features(*read_feeds(spark, data_dir)[:3])
+    expected = [("a", 310.0), ("b", 320.0), ("c", 300.0), ("d", None), ("e", None)]
+    assert_same_rows(features.select("driver_number", "q_top_speed_kmh"), expected)
+    assert sizes == shuffled_cars
