@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.execution import concurrently, materialize, new_folder
 from podiumcast.functions.racing import event_title, winner_flag
-from podiumcast.operators.relational import attach, summarize
+from podiumcast.operators.relational import KEY_WIDTH, attach, look_up, summarize
 from podiumcast.operators.results import latest_delivery
 from podiumcast.operators.upcoming import in_season
 from podiumcast.schemas import ENTRY, RACE, RACE_KEY, RESULT
@@ -40,11 +40,14 @@ def upsert_race_labels(spark: SparkSession, data_dir: str, output_dir: str | Non
     newer = materialize(delivered.where("held_since IS NULL OR held_since <= published_at"))
     # Logged first, so that after a stop no older delivery can get in before this one is applied again.
     log.append(summarize(newer, RACE, held_since="max(published_at)"))
-    names = summarize(store.read("labels", initial), RACE, event_name="min(event_name)")
+    # Spark sorts rows to find the least of a text, so the repeats of a race's name are dropped first.
+    spellings = store.read("labels", initial).select(*RACE, "event_name").distinct()
+    names = summarize(spellings, RACE, event_name="array_min(collect_list(event_name))")
     labels = attach(newer, names, RACE).withColumns({"event_name": event_title(), "winner": winner_flag()})
     store.replace_races("labels", labels, initial)
-    merged = attach(store.read("labels"), held(), RACE)
-    return merged.selectExpr(*ENTRY, *RESULT, "if(held_since IS NULL, 'store', 'feed') AS origin")
+    fed = materialize(held().where("held_since IS NOT NULL").select(*RACE)).withColumn("is_fed", F.lit(True))
+    merged = look_up(store.read("labels"), fed, RACE, width=KEY_WIDTH)
+    return merged.selectExpr(*ENTRY, *RESULT, "if(is_fed, 'feed', 'store') AS origin")
 
 
 def repair_winner_flag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

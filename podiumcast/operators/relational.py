@@ -14,7 +14,7 @@ from podiumcast.execution import materialize, task_count
 
 # For narrow rows of keys and numbers, this makes a broadcast of at most about 100 MB.
 MAX_BROADCAST_ROWS = 500_000
-# The size of a row of up to three whole numbers, as a share of such a narrow row's.
+# The size of a row of a few whole numbers, as a share of such a narrow row's.
 KEY_WIDTH = 0.4
 # The rows of each side that ``pair_up`` lets meet in one place.
 TILE_ROWS = 2_000

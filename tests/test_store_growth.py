@@ -120,3 +120,15 @@ def test_only_cars_that_peak_off_track_need_all_samples(spark, data_dir, monkeyp
     expected = [("a", 310.0), ("b", 320.0), ("c", 300.0), ("d", None), ("e", None)]
     assert_same_rows(features.select("driver_number", "q_top_speed_kmh"), expected)
     assert sizes == shuffled_cars
+
+
+def test_merged_labels_learn_their_origin_without_a_shuffle(spark, data_dir, output_dir, capsys):
+    names = (1, "C"), (2, "B"), (2, "A"), (2, None)
+    land(data_dir, "stored_labels", records("round_number event_name", *names))
+    land(data_dir, "race_results", [{"round_number": 2}] * 2)
+    with configured(spark, NO_BROADCASTS):
+        merged = maintenance.upsert_race_labels(spark, data_dir, output_dir)
+        assert "hashpartitioning" not in plan_of(merged, capsys)
+    assert_same_rows(merged.select("round_number", "origin"), [(1, "store"), (2, "feed"), (2, "feed")])
+    written = CsvStore(spark, output_dir).read("labels")
+    assert_same_rows(written.select("event_name"), [("C",), ("A",), ("A",)])
