@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.execution import concurrently, materialize, new_folder
+from podiumcast.execution import concurrently, materialize, new_folder, stage
 from podiumcast.functions.racing import event_title, winner_flag
 from podiumcast.operators.relational import KEY_WIDTH, attach, look_up, summarize
 from podiumcast.operators.results import latest_delivery
@@ -56,8 +56,9 @@ def repair_winner_flag(spark: SparkSession, data_dir: str, output_dir: str | Non
     Both folders may be the same. ``race_winners`` shows the races that have no winner or several.
     """
     labels = read_store(spark, data_dir).labels
-    repaired = materialize(labels.withColumns({"old_winner": F.col("winner"), "winner": winner_flag()}))
-    CsvStore(spark, output_dir or new_folder(spark, "labels")).replace_seasons("labels", repaired)
+    repaired = stage(labels.withColumns({"old_winner": F.col("winner"), "winner": winner_flag()}))
+    store = CsvStore(spark, output_dir or new_folder(spark, "labels"))
+    store.replace_seasons("labels", repaired, is_staged=True)
     winners = summarize(repaired.where("winner = 1"), RACE, winners="count(DISTINCT driver_number)")
     return attach(repaired, winners, RACE).selectExpr(
         *ENTRY,

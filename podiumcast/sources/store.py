@@ -58,10 +58,14 @@ class CsvStore:
         """Every stored race with its ``size`` in rows."""
         return self._index(name).read() if self._is_current(name) else _sizes(self.read(name, initial))
 
-    def replace_seasons(self, name: str, rows: DataFrame) -> None:
-        """Replace the seasons that ``rows`` fall in. The rows may come from this store."""
+    def replace_seasons(self, name: str, rows: DataFrame, is_staged: bool = False) -> None:
+        """Replace the seasons that ``rows`` fall in.
+
+        The rows may come from this store, so they are copied first unless the caller has staged them.
+        """
         with scratch_tables(self.spark) as keep:
-            rows = keep(rows.select(*_SCHEMAS[name]))
+            rows = rows.select(*_SCHEMAS[name])
+            rows = rows if is_staged else keep(rows)
             self._replace(name, rows, SEASON, partial(self.seasons(name).write, rows), keep)
 
     def replace_races(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:

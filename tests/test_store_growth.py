@@ -1,6 +1,7 @@
 """Jobs on the store move no more rows than they must. All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from podiumcast.jobs import ingest, maintenance
 from podiumcast.operators import qualifying, relational, telemetry
@@ -132,3 +133,18 @@ def test_merged_labels_learn_their_origin_without_a_shuffle(spark, data_dir, out
     assert_same_rows(merged.select("round_number", "origin"), [(1, "store"), (2, "feed"), (2, "feed")])
     written = CsvStore(spark, output_dir).read("labels")
     assert_same_rows(written.select("event_name"), [("C",), ("A",), ("A",)])
+
+
+def test_a_repair_makes_one_working_copy_of_the_labels(spark, data_dir, output_dir, monkeypatch):
+    land_store(data_dir)
+    kind = type(spark.range(0))
+    copies, checkpoint, parquet = [], kind.checkpoint, DataFrameWriter.parquet
+
+    def staged(writer, *arguments, **options):
+        copies.append(writer._df.columns)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: copies.append(rows.columns) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", staged)
+    assert maintenance.repair_winner_flag(spark, data_dir, output_dir).count() == 3
+    assert sum("points" in columns for columns in copies) == 1
