@@ -27,6 +27,9 @@ _MAX_LEAVES_AT_ONCE = 2048
 _MAX_VISITS_AT_ONCE = 50_000
 # Down to this depth, a bit for each row and node is cheaper than looking up each row's split.
 _LEVELS_BY_BITS = 7
+# So many rows are counted at a time, by pairs of features and by single ones, to stay in the cache.
+_ROWS_IN_CACHE = 8_192
+_FEW_ROWS = 1_024
 
 
 class Block(NamedTuple):
@@ -167,11 +170,10 @@ class Saplings(NamedTuple):
 
     def _sums_by_node(self, block: Block, scrambles: np.ndarray) -> np.ndarray:
         """A node that several trees have is measured once, and each takes off the rows it did not draw."""
-        nodes, measure = self._nodes(block), _measurer(block, self.settings.max_bins)
+        rows_of, measure = self._finder(block), _measurer(block, self.settings.max_bins)
         sums = np.zeros((*self.lighter.shape, len(block.bins), self.settings.max_bins), complex)
         for twins in self._twin_children():
-            tree, child = twins[0]
-            rows = np.flatnonzero(nodes[tree] == child)
+            rows = rows_of(*twins[0])
             is_shared = len(twins) * (2 * self.settings.row_sampling - 1) > 1
             draw, whole = block.draw.take(rows), measure(rows) if is_shared else None
             for tree, child in twins:
@@ -179,6 +181,21 @@ class Saplings(NamedTuple):
                 sums[tree, child >> 1] = whole - own if is_shared else own
         return sums
 
+    def _finder(self, block: Block) -> Callable[[int, int], np.ndarray]:
+        """A function from a tree and one of its lowest nodes to the rows that pass the splits above it."""
+        sides, places = _sides(block.bins, self.features, self.cuts)
+        everyone = np.packbits(np.ones(len(block.draw), bool))
+
+        def rows_of(tree: int, child: int) -> np.ndarray:
+            node, reached = self.features.shape[1] + child, everyone.copy()
+            while node:
+                node, is_right = divmod(node - 1, 2)
+                side = sides[places[tree, node]]
+                reached &= side if is_right else ~side
+            return _set_bits(reached)
+
+        return rows_of
+
     def _twin_children(self) -> Iterable[list[tuple[int, int]]]:
         """Tree and number of each lighter child, grouped by the conditions that its rows meet."""
         twins = defaultdict(list)
@@ -228,25 +245,42 @@ def _measurer(block: Block, max_bins: int) -> Callable[[np.ndarray], np.ndarray]
     Many rows are counted by two features at a time, and the margins of that table give each one's sums.
     """
     width, summands = len(block.bins), _paired_summands(block)
-    even = block.bins[np.arange(width + width % 2) % width]
-    singles = np.ascontiguousarray(block.bins.T)
-    doubles = np.ascontiguousarray((even[::2].astype(np.uint16) * max_bins + even[1::2]).T)
-    starts = np.arange(width) * max_bins
+    singles = np.zeros((len(summands), width + width % 2), np.uint8)
+    for first in range(0, len(singles), _ROWS_IN_CACHE):
+        for feature, bins in enumerate(block.bins[:, first : first + _ROWS_IN_CACHE]):
+            singles[first : first + _ROWS_IN_CACHE, feature] = bins
+    starts = np.tile(np.arange(singles.shape[1]) * max_bins, _FEW_ROWS)
 
     def measure(rows: np.ndarray) -> np.ndarray:
-        own = summands.take(rows)
-        if len(rows) < 2 * max_bins**2:
-            sums = np.zeros(width * max_bins, complex)
-            np.add.at(sums, (singles.take(rows, axis=0) + starts).ravel(), own.repeat(width))
-            return sums.reshape(width, max_bins)
-        tables = np.zeros((doubles.shape[1], max_bins, max_bins), complex)
-        for table, cells in zip(tables, doubles.take(rows, axis=0).T):
-            np.add.at(table.reshape(-1), cells.astype(np.intp), own)
-        return np.stack([tables.sum(axis=2), tables.sum(axis=1)], axis=1).reshape(-1, max_bins)[:width]
+        if len(rows) < max_bins**2:
+            sums = np.zeros(singles.shape[1] * max_bins, complex)
+            for first in range(0, len(rows), _FEW_ROWS):
+                some = rows[first : first + _FEW_ROWS]
+                cells = singles.take(some, axis=0).ravel()
+                np.add.at(sums, starts[: len(cells)] + cells, summands.take(some).repeat(singles.shape[1]))
+            return sums.reshape(-1, max_bins)[:width]
+        tables = np.zeros((singles.shape[1] // 2, max_bins**2), complex)
+        for first in range(0, len(rows), _ROWS_IN_CACHE):
+            some = rows[first : first + _ROWS_IN_CACHE]
+            own, pairs = summands.take(some), singles.take(some, axis=0).view("<u2")
+            pairs -= (pairs >> 8) * (256 - max_bins)
+            for table, cells in zip(tables, pairs.T.astype(np.intp, order="C")):
+                np.add.at(table, cells, own)
+        tables = tables.reshape(-1, max_bins, max_bins)
+        return np.hstack([tables.sum(axis=1), tables.sum(axis=2)]).reshape(-1, max_bins)[:width]
 
     return measure
 
 
+def _set_bits(packed: np.ndarray) -> np.ndarray:
+    """The places of the bits that are set. If they are few, bytes without any are not unpacked."""
+    if 3 * np.count_nonzero(packed) > len(packed):
+        return np.unpackbits(packed).view(bool).nonzero()[0]
+    filled = (packed != 0).nonzero()[0]
+    bits = np.unpackbits(packed.take(filled)).view(bool).nonzero()[0]
+    return filled.take(bits >> 3) << 3 | bits & 7
+
+
 def _routes(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ways that rows take through all trees, with a row per tree, and each row's way."""
     by_row = np.ascontiguousarray(nodes.T)
