@@ -135,15 +135,20 @@ class Saplings(NamedTuple):
 
     def leaf_sums(self, block: Block) -> np.ndarray:
         """Both summands by tree and leaf, and then for every two trees the weight in each two leaves."""
-        nodes, route = _routes(self._nodes(block))
-        summands, size = [np.bincount(route, part) for part in block.summands()], self.features.shape[1] + 1
-        own = [np.bincount(node, summand, size) for summand in summands for node in nodes]
-        shared, cells = [], np.empty(nodes.shape[1], np.intp)
-        for tree, starts in enumerate(nodes.astype(np.min_scalar_type(size**2)) * size):
-            for later in nodes[tree + 1 :]:
+        nodes, summands = self._nodes(block), block.summands()
+        if _share_routes(nodes):
+            nodes, route = _routes(nodes)
+            summands = [np.bincount(route, part) for part in summands]
+        count, size = len(nodes), self.features.shape[1] + 1
+        sums = np.empty((2 * count + math.comb(count, 2) * size, size))
+        shared, cells = iter(sums[2 * count :].reshape(-1, size**2)), np.empty(nodes.shape[1], np.intp)
+        for tree, own in enumerate(nodes):
+            cells[:], starts = own, own.astype(np.min_scalar_type(size**2)) * size
+            sums[tree], sums[count + tree] = (np.bincount(cells, summand, size) for summand in summands)
+            for later, table in zip(nodes[tree + 1 :], shared):
                 cells[:] = starts + later
-                shared.append(np.bincount(cells, summands[1], size**2))
-        return np.concatenate(own + shared).reshape(-1, size)
+                table[:] = np.bincount(cells, summands[1], size**2)
+        return sums
 
     def with_leaves(self, leaf_sums: np.ndarray) -> Trees:
         """Set the leaves tree by tree, and take each tree's steps off the residuals of the later ones."""
@@ -281,6 +286,12 @@ def _set_bits(packed: np.ndarray) -> np.ndarray:
     return filled.take(bits >> 3) << 3 | bits & 7
 
 
+def _share_routes(nodes: np.ndarray) -> bool:
+    """Whether so many of the first rows take the same way that summing by way is faster than by row."""
+    ways, route = _routes(nodes[:, :_ROWS_IN_CACHE])
+    return ways.shape[1] < 0.9 * len(route)
+
+
 def _routes(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ways that rows take through all trees, with a row per tree, and each row's way."""
     by_row = np.ascontiguousarray(nodes.T)

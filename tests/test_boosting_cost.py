@@ -1,6 +1,8 @@
 """The learner's shortcuts save work and change no sum. All rows are made up for the tests."""
 
+import tracemalloc
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -23,3 +25,41 @@ def test_histograms_need_no_descent_of_every_row_through_every_tree(monkeypatch,
             patch.delattr(trees, "_descend")
             assert np.array_equal(saplings.histograms(block), expected)
         saplings = saplings.with_level(expected)
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def grown_on(block: trees.Block) -> trees.Saplings:
+    saplings = next(trees.Saplings.batches(FULL))
+    while not saplings.has_all_levels:
+        saplings = saplings.with_level(saplings.histograms(block))
+    return saplings
+
+
+def test_rows_that_all_take_their_own_way_are_not_grouped_by_way(monkeypatch):
+    block, sizes, routes = random_block(20_000), [], trees._routes
+    features, cuts = np.random.default_rng(1).integers(0, 15, (2, FULL.trees_at_once, 63))
+    saplings = next(trees.Saplings.batches(FULL))._replace(features=features, cuts=cuts + 8)
+    monkeypatch.setattr(trees, "_routes", lambda nodes: sizes.append(nodes.shape[1]) or routes(nodes))
+    saplings.leaf_sums(block)
+    assert max(sizes) < 10_000
+
+
+@pytest.mark.parametrize("by_way", [False, True])
+def test_leaf_overlaps_are_exact_and_summed_in_one_table(monkeypatch, by_way):
+    monkeypatch.setattr(trees, "_share_routes", lambda nodes: by_way)
+    block = random_block(3_001)
+    saplings = grown_on(block)
+    # The first call also loads parts of Arrow.
+    saplings.leaf_sums(block)
+    sums, peak = with_peak_bytes(lambda: saplings.leaf_sums(block))
+    pairs, weight = combinations(saplings._nodes(block).astype(int), 2), block.summands()[1]
+    expected = [np.bincount(first * 64 + second, weight, 64 * 64) for first, second in pairs]
+    assert np.array_equal(sums[2 * FULL.trees_at_once :].ravel(), np.concatenate(expected))
+    assert peak < 1.5 * sums.nbytes
