@@ -317,19 +317,26 @@ def _descend(values: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> Iter
     size, splits = values.shape[1], features.shape[1]
     sides, places = _sides(values, *(part[:, : 2**_LEVELS_BY_BITS - 1] for part in (features, cuts)))
     at_once = max(1, _MAX_VISITS_AT_ONCE // max(1, size))
+    # A level's right children lie behind its left ones, which take their parents' places.
+    orders = [np.zeros(1, np.intp)]
+    for _ in range(min(splits.bit_length(), _LEVELS_BY_BITS)):
+        orders.append(np.concatenate([2 * orders[-1] + 1, 2 * orders[-1] + 2]))
+    room = np.empty((len(orders[-1]), min(at_once, len(features)), sides.shape[1]), np.uint8)
     for first in range(0, len(features), at_once):
         trees = np.arange(first, min(first + at_once, len(features)))[:, None]
-        nodes = np.zeros((len(trees), size), np.min_scalar_type(splits))
-        reached = np.full((len(trees), 1, sides.shape[1]), 255, np.uint8)
+        nodes, reached = np.zeros((len(trees), size), np.min_scalar_type(splits)), room[:, : len(trees)]
+        reached[0] = 255
         for level in range(splits.bit_length()):
-            in_level = np.arange(2**level) + 2**level - 1
             if level < _LEVELS_BY_BITS:
-                right = reached & sides[places[trees, in_level]]
-                turns = np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=size)
+                left, right = reached[: 1 << level], reached[1 << level : 2 << level]
+                sides.take(places[trees, orders[level]].T, axis=0, out=right, mode="clip")
+                right &= left
+                turns = np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=size)
                 if level + 1 < splits.bit_length():
-                    reached = np.stack([reached ^ right, right], axis=2).reshape(len(trees), 2 << level, -1)
+                    left ^= right
             else:
-                at = trees, in_level[nodes]
+                at = trees, nodes + (2**level - 1)
                 turns = values[features[at], np.arange(size)] > cuts[at]
-            nodes += nodes + turns
+            nodes += nodes
+            nodes += turns
         yield from nodes

@@ -63,3 +63,11 @@ def test_leaf_overlaps_are_exact_and_summed_in_one_table(monkeypatch, by_way):
     expected = [np.bincount(first * 64 + second, weight, 64 * 64) for first, second in pairs]
     assert np.array_equal(sums[2 * FULL.trees_at_once :].ravel(), np.concatenate(expected))
     assert peak < 1.5 * sums.nbytes
+
+
+def test_rows_descend_within_one_bit_for_each_row_and_leaf():
+    size, shape = 200_000, (2, 63)
+    values, features, cuts = random_block(size).bins, np.zeros(shape, int), np.full(shape, 15)
+    leaves, peak = with_peak_bytes(lambda: list(trees._descend(values, features, cuts)))
+    assert np.array_equal(leaves, [(values[0] > 15) * 63] * 2)
+    assert peak < 13 * size
