@@ -58,7 +58,7 @@ class Forest(NamedTuple):
         return pa.table({"baseline_position": [self.baseline_position], **arrays})
 
     def predict(self, inputs: pa.ListArray) -> np.ndarray:
-        return self.baseline_position + sum(self.trees.steps(by_feature(inputs)))
+        return self.baseline_position + self.trees.total(by_feature(inputs))
 
 
 class Binning(NamedTuple):

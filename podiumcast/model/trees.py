@@ -65,9 +65,18 @@ class Trees(NamedTuple):
         """What each tree adds to the score. ``values`` has a row per feature."""
         return map(np.take, self.leaves, _descend(values, self.features, self.cuts))
 
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the ``steps``, added up in their order and in place."""
+        total = np.zeros(values.shape[1])
+        for leaves, nodes in zip(self.leaves, _descend(values, self.features, self.cuts)):
+            for first in range(0, len(total), 2 * _ROWS_IN_CACHE):
+                some = slice(first, first + 2 * _ROWS_IN_CACHE)
+                total[some] += leaves.take(nodes[some], mode="clip")
+        return total
+
     def taken_from(self, block: Block) -> Block:
         """The block with the residuals that these trees leave."""
-        return block._replace(residual=block.residual - sum(self.steps(block.bins)))
+        return block._replace(residual=block.residual - self.total(block.bins))
 
 
 class Saplings(NamedTuple):

@@ -71,3 +71,11 @@ def test_rows_descend_within_one_bit_for_each_row_and_leaf():
     leaves, peak = with_peak_bytes(lambda: list(trees._descend(values, features, cuts)))
     assert np.array_equal(leaves, [(values[0] > 15) * 63] * 2)
     assert peak < 13 * size
+
+
+def test_the_steps_of_all_trees_are_added_up_in_place():
+    block, random, shape = random_block(200_001), np.random.default_rng(1), (9, 3)
+    model = trees.Trees(*random.integers(0, 15, (2, *shape)), random.normal(size=(9, 4)))
+    left, peak = with_peak_bytes(lambda: model.taken_from(block))
+    assert np.array_equal(left.residual, block.residual - sum(model.steps(block.bins)))
+    assert peak < 2.5 * block.residual.nbytes
