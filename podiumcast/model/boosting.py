@@ -209,10 +209,13 @@ def _add_up(blocks: RDD, measure: Callable[[Saplings, Block], np.ndarray], sapli
 
 
 def _total(parts: Iterable["_Sums"]) -> Iterator["_Sums"]:
-    """The sum of the parts, unless there are none."""
-    tables = (part.table for part in parts)
-    if (first := next(tables, None)) is not None:
-        yield _Sums(sum(tables, first))
+    """The sum of the parts, unless there are none. Each part is let go before the next is measured."""
+    total = None
+    for part in parts:
+        total = part.table.copy() if total is None else np.add(total, part.table, out=total)
+        del part
+    if total is not None:
+        yield _Sums(total)
 
 
 class _Sums:

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from podiumcast.model import trees
+from podiumcast.model import boosting, trees
 from podiumcast.model.settings import FULL
 from tests.test_growth import random_block
 
@@ -79,3 +79,10 @@ def test_the_steps_of_all_trees_are_added_up_in_place():
     left, peak = with_peak_bytes(lambda: model.taken_from(block))
     assert np.array_equal(left.residual, block.residual - sum(model.steps(block.bins)))
     assert peak < 2.5 * block.residual.nbytes
+
+
+@pytest.mark.parametrize("blocks", [4, 40])
+def test_a_task_holds_two_tables_of_sums_however_many_blocks_it_has(blocks):
+    parts = (boosting._Sums(np.ones(100_000)) for _ in range(blocks))
+    total, peak = with_peak_bytes(lambda: next(boosting._total(parts)).table)
+    assert np.array_equal(total, np.full(100_000, blocks)) and peak < 2.5 * total.nbytes
