write_season_folders: shuffle each record once

Symptom: Writing season folders shuffled about seven times the size of the stored tables.
Evidence: Features and labels were scanned, formatted, shuffled and sorted twice, for the season file and again for the combined file. On 23 MB of input that was 4,263,216 rows read and 164 MB of shuffle written and read.
Fix: Shuffle only the season files' records, without their file names, and make each combined file by copying the season files just written. A large championship is now sorted season by season.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1341 -> 916 s, shuffle 1.62 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.23 GB, longest task 29 -> 44 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 6814 -> 4405 s, shuffle 9.77 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 1.38 GB, longest task 29 -> 48 s, peak JVM execution memory of a task 302 -> 436 MB; with hot keys, at 1 GB of input CPU 1044 -> 1007 s, shuffle 1.73 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.24 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -3,10 +3,14 @@
 Records are formatted and sorted by Spark. Each file is then streamed by one task through Arrow's file
 systems (local or mounted, HDFS, S3, GCS) under a hidden name, and renamed when it is whole. So a retried
 task or a repeated run doubles nothing, and the session never sees a list of the files.
+
+A combined file is a copy of the season files just written, so each record is shuffled and sorted once.
 """
 
+import shutil
 import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from itertools import chain, groupby
 from operator import itemgetter
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.execution import importable_in_tasks, materialize
-from podiumcast.schemas import IDENTITY, LAP_BESTS, RESULT
+from podiumcast.schemas import IDENTITY, LAP_BESTS, RACE, RESULT, SEASON
 from podiumcast.sources import season_folders as folders
 from podiumcast.sources.filesystem import Location
 
@@ -49,6 +53,7 @@ SCHEDULE_COLUMNS = {
 _FILE = ("series_id", "folder_name", "file_name")
 _FILE_SCHEMA = "series_id bigint, folder_name string, file_name string"
 _CLAIM = "_SEASON_FOLDERS"
+_COMBINED = {name: name.replace(".csv", "_all.csv") for name in (folders.FEATURES_FILE, folders.LABELS_FILE)}
 
 
 def write_folders(schedule: DataFrame, features: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
@@ -63,20 +68,26 @@ def write_folders(schedule: DataFrame, features: DataFrame, labels: DataFrame, f
     (home / _CLAIM).touch()
     uri = home.uri().replace("s3a://", "s3://", 1)
 
-    per_season, combined = F.format_string("season_%d", "season"), F.lit("")
     kinds = {
-        folders.SCHEDULE_FILE: (schedule, SCHEDULE_COLUMNS, per_season),
-        folders.FEATURES_FILE: (features, FEATURE_COLUMNS, per_season),
-        folders.LABELS_FILE: (labels, LABEL_COLUMNS, per_season),
-        folders.FEATURES_FILE.replace(".csv", "_all.csv"): (features, FEATURE_COLUMNS, combined),
-        folders.LABELS_FILE.replace(".csv", "_all.csv"): (labels, LABEL_COLUMNS, combined),
+        folders.SCHEDULE_FILE: (schedule, SCHEDULE_COLUMNS),
+        folders.FEATURES_FILE: (features, FEATURE_COLUMNS),
+        folders.LABELS_FILE: (labels, LABEL_COLUMNS),
     }
-    headers = {name: ",".join(columns.values()) for name, (_, columns, _) in kinds.items()}
+    headers = {name: f"{','.join(columns.values())}\n".encode() for name, (_, columns) in kinds.items()}
     lines = reduce(DataFrame.union, (_lines(name, *kind) for name, kind in kinds.items()))
-    in_order = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, "season", "round_number", "line")
 
     importable_in_tasks(schedule.sparkSession)
-    written = materialize(in_order.mapInArrow(lambda batches: _write(batches, uri, headers), _FILE_SCHEMA))
+    seasons = materialize(
+        lines.mapInArrow(lambda batches: _write(batches, uri, headers), f"{_FILE_SCHEMA}, season int")
+    )
+    # A list of files is so short that, without a number of tasks, Spark would let one task copy them all.
+    parts = (
+        seasons.where(F.col("file_name").isin(*_COMBINED))
+        .repartition(max(1, seasons.rdd.getNumPartitions()), "series_id", "file_name")
+        .sortWithinPartitions("series_id", "file_name", "season")
+    )
+    combined = materialize(parts.mapInArrow(lambda batches: _combine(batches, uri, headers), _FILE_SCHEMA))
+    written = seasons.select(*_FILE).union(combined)
     files = written.mapInArrow(lambda batches: _read(batches, uri), f"{_FILE_SCHEMA}, csv_text string")
     return files.selectExpr(
         *_FILE,
@@ -86,11 +97,13 @@ def write_folders(schedule: DataFrame, features: DataFrame, labels: DataFrame, f
     )
 
 
-def _lines(file_name: str, rows: DataFrame, columns: Mapping[str, str], folder_name: Column) -> DataFrame:
+def _lines(file_name: str, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The records of each season's file, together in one task and in the order of the file."""
     types = dict(rows.dtypes)
     line = F.array_join(F.array(*(_field(F.col(name), types[name]) for name in columns)), ",", "")
-    named = rows.withColumns({"folder_name": folder_name, "file_name": F.lit(file_name), "line": line})
-    return named.select(*_FILE, "season", "round_number", "line")
+    in_order = rows.select(*RACE, line.alias("line")).repartition(*SEASON).sortWithinPartitions(*RACE, "line")
+    names = {"folder_name": F.format_string("season_%d", "season"), "file_name": F.lit(file_name)}
+    return in_order.withColumns(names).select(*_FILE, "season", "line")
 
 
 def _field(value: Column, kind: str) -> Column:
@@ -108,19 +121,44 @@ def _directory(root: str, series_id: int, folder_name: str) -> str:
     return f"{root.rstrip('/')}/series_{series_id}/{folder_name}".rstrip("/")
 
 
+@contextmanager
+def _new_file(storage: FileSystem, directory: str, file_name: str) -> Iterator[pa.NativeFile]:
+    """A stream whose content gets its name only when it is whole."""
+    draft = f"{directory}/.{uuid.uuid4().hex}.draft"
+    storage.create_dir(directory)
+    with storage.open_output_stream(draft, buffer_size=2**16) as stream:
+        yield stream
+    storage.move(draft, f"{directory}/{file_name}")
+
+
 def _write(
-    batches: Iterator[pa.RecordBatch], uri: str, headers: Mapping[str, str]
+    batches: Iterator[pa.RecordBatch], uri: str, headers: Mapping[str, bytes]
+) -> Iterator[pa.RecordBatch]:
+    storage, root = FileSystem.from_uri(uri)
+    for file, records in groupby(_rows(batches), itemgetter(*_FILE, "season")):
+        series_id, folder_name, file_name, season = file
+        with _new_file(storage, _directory(root, series_id, folder_name), file_name) as stream:
+            stream.write(headers[file_name])
+            for record in records:
+                stream.write(f"{record['line']}\n".encode())
+        columns = [[series_id], [folder_name], [file_name], pa.array([season], pa.int32())]
+        yield pa.record_batch(columns, names=[*_FILE, "season"])
+
+
+def _combine(
+    batches: Iterator[pa.RecordBatch], uri: str, headers: Mapping[str, bytes]
 ) -> Iterator[pa.RecordBatch]:
+    """Copy the records of the given season files into their championship's combined file."""
     storage, root = FileSystem.from_uri(uri)
-    for (series_id, folder_name, file_name), records in groupby(_rows(batches), itemgetter(*_FILE)):
-        directory = _directory(root, series_id, folder_name)
-        draft = f"{directory}/.{uuid.uuid4().hex}.draft"
-        storage.create_dir(directory)
-        with storage.open_output_stream(draft, buffer_size=2**16) as stream:
-            for line in chain([headers[file_name]], map(itemgetter("line"), records)):
-                stream.write(f"{line}\n".encode())
-        storage.move(draft, f"{directory}/{file_name}")
-        yield pa.record_batch([[series_id], [folder_name], [file_name]], names=_FILE)
+    for (series_id, file_name), parts in groupby(_rows(batches), itemgetter("series_id", "file_name")):
+        with _new_file(storage, _directory(root, series_id, ""), _COMBINED[file_name]) as stream:
+            stream.write(headers[file_name])
+            for part in parts:
+                directory = _directory(root, series_id, part["folder_name"])
+                with storage.open_input_file(f"{directory}/{file_name}") as records:
+                    records.seek(len(headers[file_name]))
+                    shutil.copyfileobj(records, stream)
+        yield pa.record_batch([[series_id], [""], [_COMBINED[file_name]]], names=_FILE)
 
 
 def _read(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

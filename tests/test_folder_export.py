@@ -16,6 +16,7 @@ from podiumcast.plans import quality_sql
 from podiumcast.sources.store import read_store
 from tests.building import land, records
 from tests.comparison import assert_same_rows, run_sql
+from tests.work_done import work_done
 
 LABEL_HEADER = (
     "DriverNumber,GridPosition,Position,ClassifiedPosition,Status,Points,Round,Season,EventName,Winner"
@@ -66,6 +67,32 @@ def test_a_rerun_replaces_its_own_seasons_only(spark, tmp_path, output_dir):
         write_season_folders(spark, str(tmp_path / "first"), str(tmp_path / "second"))
 
 
+def test_a_record_is_shuffled_once_for_both_of_its_files(spark, data_dir, output_dir):
+    rows = [{"season": 2025 + n % 2, "round_number": n} for n in range(200)]
+    for table in ("stored_features", "stored_labels"):
+        land(data_dir, table, rows)
+    with work_done(spark) as work:
+        files = write_season_folders(spark, data_dir, output_dir).collect()
+    assert sorted(file.records for file in files) == [100] * 4 + [200] * 2
+    assert work["rows_read"] < 500 and 400 <= work["rows_shuffled"] < 500
+
+
+def test_a_combined_file_holds_this_runs_rows_in_order_whatever_their_keys(spark, tmp_path, output_dir):
+    keys = [(None, 1), (999, None), (999, 2), (999, 2), (2026, 1), (10_000, 1)]
+    land(tmp_path / "first", "stored_labels", [{"season": 2020}])
+    land(tmp_path / "second", "stored_labels", records("season round_number", *reversed(keys)))
+    for name in ("first", "second"):
+        files = write_season_folders(spark, str(tmp_path / name), output_dir)
+    (combined,) = files.where("folder_name = ''").collect()
+    written = [(row["Season"], row["Round"]) for row in csv.DictReader(io.StringIO(combined.csv_text))]
+    assert written == [(str(season or ""), str(number or "")) for season, number in keys]
+
+
+def test_a_store_without_rows_gives_no_files(spark, data_dir, output_dir):
+    land(data_dir, "stored_labels", [])
+    assert write_season_folders(spark, data_dir, output_dir).collect() == []
+
+
 def test_an_export_can_be_read_profiled_and_trained_on(spark, sample, output_dir):
     write_season_folders(spark, sample, output_dir)
     assert_same_rows(read_store(spark, output_dir).features, read_store(spark, sample).features, tolerance=0)
