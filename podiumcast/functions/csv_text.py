profile_season_folders: shuffle narrower records, and less often

Symptom: Profiling season folders shuffled over forty times the size of their files as stored.
Evidence: Each record crossed three shuffles as an array of fields plus a typed copy of every known column. The pairs were shuffled twice more to name their drivers, and all file text once more just for its headers. On 7 MB of input that was 329 MB of shuffle written and 331 MB read.
Fix: Carry a record's fields as one text with only the typed columns that the report reads. Join pairs to their season's columns and flags once and count from there, and take the headers from the inferred columns. No broadcast is added, and the joins can still split a hot key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1418 -> 1264 s, shuffle 3.23 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.25 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 176 -> 160 MB; at 6 GB of input CPU 4892 -> 4145 s, shuffle 20.60 -> 12.85 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.48 GB, longest task 54 -> 54 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 4342 -> 5039 s, shuffle 6.07 -> 3.31 GB, spill 0.62 -> 0.00 GB, read 0.33 -> 0.25 GB, longest task 95 -> 137 s, peak JVM execution memory of a task 940 -> 738 MB.

@@ -34,6 +34,16 @@ def csv_records(lines: Column) -> Column:
     return F.transform(F.slice(lines, 2, F.size(lines)), csv_fields)
 
 
+def joined_fields(fields: Column) -> Column:
+    """A record's fields as one text, far smaller to shuffle than an array. No field holds a line feed."""
+    return F.array_join(fields, "\n")
+
+
+def split_fields(text: Column) -> Column:
+    """The array of fields that ``joined_fields`` was given."""
+    return F.split(text, "\n")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumcast.functions.csv_text import csv_records, typed_value
+from podiumcast.functions.csv_text import csv_records, split_fields, typed_value
 from podiumcast.operators.correlation import name_correlations, pairwise_correlations
 from podiumcast.operators.panel import counted
 from podiumcast.operators.profiling import histograms
@@ -121,8 +121,8 @@ def column_lists(columns: DataFrame) -> DataFrame:
     )
 
 
-def panel_values(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Read paired records by their season's ``column_lists``.
+def panel_values(pairs: DataFrame, lists: DataFrame, *keep: str) -> DataFrame:
+    """Read paired records by their season's ``column_lists``, beside the SQL expressions to ``keep``.
 
     ``values`` holds the finite numbers of the numeric columns, and ``gaps`` tells of every column
     whether it is null.
@@ -137,12 +137,15 @@ def panel_values(pairs: DataFrame, lists: DataFrame) -> DataFrame:
             .otherwise(typed_value(field, "bigint"))
         )
 
-    read = attach(counted(pairs), lists, SEASON, "inner").withColumn(
-        "read", F.transform("columns", number_or_presence)
+    read = (
+        attach(counted(pairs), lists, SEASON, "inner")
+        .withColumns({name: split_fields(F.col(name)) for name in ("feature_fields", "label_fields")})
+        .withColumn("read", F.transform("columns", number_or_presence))
     )
     return read.selectExpr(
         *SEASON,
         "copies",
+        *keep,
         "transform(slice(read, 1, numeric_columns), v -> if(abs(v) < double('inf'), v, NULL)) AS values",
         "transform(read, v -> v IS NULL) AS gaps",
     )

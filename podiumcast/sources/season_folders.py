@@ -4,7 +4,7 @@ Headers differ from file to file, so every file is bound by its own header. File
 table, and all of them are split and typed in one Spark job.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumcast.execution import spread
-from podiumcast.functions.csv_text import csv_fields, csv_lines, csv_records, typed_value
+from podiumcast.functions.csv_text import csv_fields, csv_lines, csv_records, joined_fields, typed_value
 from podiumcast.functions.racing import classification, event_title, winner_flag
 from podiumcast.operators.relational import attach, summarize
 from podiumcast.schemas import ENTRY, FEATURES, LABELS, SEASON, SERIES, Schema
@@ -189,12 +189,15 @@ def schedule_records(files: DataFrame, round_headers: tuple[str, ...] = ROUND_HE
     )
 
 
-def paired_records(files: DataFrame, folded: bool = False, null_keys: Sequence[str] = ()) -> DataFrame:
+def paired_records(
+    files: DataFrame, folded: bool = False, null_keys: Sequence[str] = (), columns: Collection[str] = ()
+) -> DataFrame:
     """The panel of every folder: its feature and label records whose keys are equal as text.
 
-    The season is the folder's. ``feature_fields`` and ``label_fields`` hold the raw records.
-    If ``folded``, equal records are paired once, and a row stands for ``copies`` pairs. A key that is
-    empty or spelled like one of the ``null_keys`` pairs with nothing.
+    The season is the folder's. ``feature_fields`` and ``label_fields`` hold the raw records as
+    ``joined_fields``. If ``folded``, equal records are paired once, a row stands for ``copies`` pairs, and
+    only the keys and the given ``columns`` are typed, since a grouping shuffles even those that nobody
+    reads. A key that is empty or spelled like one of the ``null_keys`` pairs with nothing.
     """
     text_keys = {f"{name}_text": header for name, header in KEY_HEADERS.items()}
 
@@ -203,7 +206,11 @@ def paired_records(files: DataFrame, folded: bool = False, null_keys: Sequence[s
         records = _records(sheets(files, file_name), bound, types, *SEASON)
         if null_keys:
             records = records.replace(list(null_keys), None, list(text_keys))
-        return summarize(records, records.columns, copies="count(*)") if folded else records
+        if not folded:
+            return records.withColumn("fields", joined_fields(F.col("fields")))
+        typed = [name for name in bound if name in (*text_keys, *ENTRY, *columns)]
+        narrow = records.select(*SEASON, joined_fields(F.col("fields")).alias("fields"), *typed)
+        return summarize(narrow, narrow.columns, copies="count(*)")
 
     features = side(FEATURES_FILE, FEATURE_HEADERS, FEATURES)
     outcomes = {name: header for name, header in LABEL_HEADERS.items() if name not in FEATURES}
