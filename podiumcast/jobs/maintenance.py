export_season_folders: count a change's rows once

Symptom: An export read every stored row about ten times.
Evidence: Each write to the CSV store went over its rows again for the race index, for the number of tasks and for the replaced keys, and the first write copied a Parquet table to Parquet before reading it. On 20 MB of input (2.1 million rows) that was 21,292,680 rows read in 39 file scans and 68 stages.
Fix: Count the rows once per race, and take the index, the task sizes and the replaced keys from that small table. Stage only the rows that a change keeps, and read a Parquet source where it lies. Other sources, and a store exported onto itself, are still copied first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 1298 s, shuffle 1.03 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5821 -> 4072 s, shuffle 6.26 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 25.83 -> 24.91 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1373 -> 727 s, shuffle 1.10 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -15,7 +15,7 @@ from podiumcast.settings import CURRENT_SEASON
 from podiumcast.sources.dataset import BY_SEASON, Dataset, save_table
 from podiumcast.sources.folder_export import write_folders
 from podiumcast.sources.season_folders import feature_records, label_records, read_season_files
-from podiumcast.sources.store import CsvStore, read_store
+from podiumcast.sources.store import CsvStore, is_parquet_table, read_store
 from podiumcast.sources.tables import read_table
 
 # When the delivery was published from which the store holds a race.
@@ -79,7 +79,11 @@ def export_season_folders(
     """
     exported = CsvStore(spark, output_dir or new_folder(spark, "export"))
     tables = _exportable(spark, data_dir)
-    concurrently(spark, [partial(exported.replace_seasons, name, rows) for name, rows in tables.items()])
+    writes = [
+        partial(exported.replace_seasons, name, rows, is_staged=is_parquet_table(spark, data_dir, name))
+        for name, rows in tables.items()
+    ]
+    concurrently(spark, writes)
     export_season(spark, data_dir, exported.folder, live_season)
     return exported.seasons("features").read()
 

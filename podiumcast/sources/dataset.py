@@ -1,7 +1,7 @@
 """The tables that jobs write: plain partitioned Parquet or CSV, readable by any Spark program."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,8 @@ class Dataset:
     layout: Layout = field(default_factory=dict)
     file_format: str = "parquet"
     initial: DataFrame | None = None
+    # Only set for the length of a ``write_counted``.
+    _sizes: DataFrame | None = None
 
     @property
     def path(self) -> str:
@@ -66,6 +68,11 @@ class Dataset:
         else:
             self._overwrite(rows)
 
+    def write_counted(self, rows: DataFrame, sizes: DataFrame) -> None:
+        """``write`` for rows whose ``size`` per partition, or per finer key, need not be counted again."""
+        self._finish_stopped_upsert()
+        replace(self, _sizes=sizes).write(rows)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files. A stop may leave only some of them added."""
         self._finish_stopped_upsert()
@@ -151,14 +158,18 @@ class Dataset:
     def _replace_in_tasks(self, rows: DataFrame, folder: str) -> None:
         """Let tasks replace this run's partitions of one file, and Spark's writer all the others."""
         keys, named = list(self.layout), rows.select("*", partition_name(self.layout))
-        sizes = materialize(summarize(rows, keys, size="count(*)").select(partition_name(keys), "size"))
+        sizes = materialize(self._partition_sizes(rows).select(partition_name(keys), "size"))
+        total, largest = _total_and_largest(sizes)
         large = sizes.where(F.col("size") > _MAX_ROWS_PER_TASK).select("partition")
-        small = rows if large.isEmpty() else absent_from(named, large, ["partition"]).select(rows.columns)
-        tasks = task_count(self.spark, rows.count(), _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+        small = rows
+        if largest > _MAX_ROWS_PER_TASK:
+            small = absent_from(named, large, ["partition"]).select(rows.columns)
+        tasks = task_count(self.spark, total, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
         rest = large.union(write_partitions(small.repartition(tasks, *keys), keys, folder, replace=True))
         if not rest.isEmpty():
             left = found_in(named, rest, ["partition"]).select(rows.columns)
-            self._commit(self._clustered(left), "overwrite")
+            left_sizes = found_in(sizes, rest, ["partition"])
+            self._commit(self._clustered(left, left_sizes), "overwrite")
 
     def _commit(self, rows: DataFrame, save_mode: str) -> None:
         writer = rows.write
@@ -170,7 +181,12 @@ class Dataset:
             writer = writer.options(**CSV_DIALECT, lineSep="\n")
         writer.mode(save_mode).format(self.file_format).save(self.path)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _partition_sizes(self, rows: DataFrame) -> DataFrame:
+        if self._sizes is None:
+            return summarize(rows, self.layout, size="count(*)")
+        return summarize(self._sizes, self.layout, size="sum(size)")
+
+    def _clustered(self, rows: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
         """Gather each partition's rows, so that it gets one file unless it is large."""
         if not self.layout:
             return rows
@@ -178,8 +194,7 @@ class Dataset:
             return rows.hint("rebalance", *self.layout)
         # With a folder per championship the cost lies in opening files and not in bytes, so even
         # few rows are shared out among tasks. Ranges of entries split an oversized season.
-        sizes = summarize(rows, self.layout, size="count(*)")
-        total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+        total, largest = _total_and_largest(self._partition_sizes(rows) if sizes is None else sizes)
         tasks = task_count(self.spark, total, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
         if largest <= _MAX_ROWS_PER_TASK:
             return rows.repartition(tasks, *self.layout)
@@ -208,6 +223,10 @@ class Dataset:
                 (staged / "_APPLIED").touch()
 
 
+def _total_and_largest(sizes: DataFrame) -> tuple[int, int]:
+    return sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+
+
 def save_table(rows: DataFrame, folder: str, name: str, layout: Layout | None = None) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder`` and return what it then holds."""
     table = Dataset(rows.sparkSession, folder, name, dict(rows.dtypes), layout or {})

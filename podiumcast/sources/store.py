@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from podiumcast.execution import Keep, concurrently, materialize, scratch_tables
-from podiumcast.operators.relational import KEY_WIDTH, absent_from, broadcast_if_small, found_in, summarize
+from podiumcast.operators.relational import KEY_WIDTH, absent_from, broadcast_if_small, summarize
 from podiumcast.schemas import FEATURES, LABELS, RACE, RACE_KEY, SCHEDULE, SEASON
 from podiumcast.sources.dataset import BY_SERIES_AND_SEASON, Dataset
 from podiumcast.sources.filesystem import Location, ScratchFolder
@@ -66,13 +66,13 @@ class CsvStore:
         with scratch_tables(self.spark) as keep:
             rows = rows.select(*_SCHEMAS[name])
             rows = rows if is_staged else keep(rows)
-            self._replace(name, rows, SEASON, partial(self.seasons(name).write, rows), keep)
+            self._replace(name, rows, SEASON, partial(self.seasons(name).write_counted, rows), keep)
 
     def replace_races(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Replace or add the races in ``rows``. A new store starts from the ``initial`` rows."""
         with scratch_tables(self.spark) as keep:
             rows = keep(rows.select(*_SCHEMAS[name]))
-            self._replace(name, rows, RACE, partial(self.seasons(name).upsert, rows, RACE), keep, initial)
+            self._replace(name, rows, RACE, lambda _: self.seasons(name).upsert(rows, RACE), keep, initial)
 
     def add_races(self, name: str, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """``replace_races`` for races that the store lacks, at a cost that follows them alone."""
@@ -91,33 +91,42 @@ class CsvStore:
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
-        update_seasons: Callable[[], object],
+        update_seasons: Callable[[DataFrame], object],
         keep: Keep,
         initial: DataFrame | None = None,
     ) -> None:
+        """Rows are counted once, by race. ``update_seasons`` is given these sizes."""
         if self._is_current(name) and rows.isEmpty():
             return
         seasons = self.seasons(name)
         is_new = not seasons.is_written()
-        whole = rows if is_new and initial is None else self._merged(name, rows, keys, keep, initial)
-        write_seasons = partial(seasons.write, whole) if is_new else update_seasons
-        copies = [partial(self.combined(name).write, whole), partial(self._index(name).write, _sizes(whole))]
+        if is_new and initial is None:
+            whole = rows
+            index = sizes = keep(_sizes(rows))
+        else:
+            races = keep(_race_changes(self.races(name, initial), rows, keys))
+            whole = self._merged(name, rows, races.where("is_replaced").select(*keys), keep, initial)
+            index = races.selectExpr(*RACE, "added + if(is_replaced, 0, held) AS size").where("size > 0")
+            sizes = races.selectExpr(*RACE, "added AS size").where("size > 0")
+        write_seasons = (
+            partial(seasons.write_counted, whole, index) if is_new else partial(update_seasons, sizes)
+        )
+        copies = [partial(self.combined(name).write, whole), partial(self._index(name).write, index)]
         with self._change(name):
             concurrently(self.spark, [write_seasons, *copies])
 
     def _merged(
-        self, name: str, rows: DataFrame, keys: Sequence[str], keep: Keep, initial: DataFrame | None
+        self, name: str, rows: DataFrame, replaced: DataFrame, keep: Keep, initial: DataFrame | None
     ) -> DataFrame:
         """All rows after a change, cheap to scan and independent of the files that the change replaces.
 
-        Keys are compared first, so the stored rows are shuffled only if very many keys are replaced.
+        The stored rows are shuffled only if very many keys are ``replaced``.
         """
-        stored = self.read(name, initial)
-        replaced = keep(found_in(rows.select(*keys).distinct(), self.races(name, initial), keys))
-        if (few := broadcast_if_small(replaced, KEY_WIDTH)) is None:
-            return keep(absent_from(stored, replaced, keys).unionByName(rows))
-        whole = stored.join(few, list(keys), "left_anti").unionByName(rows)
-        return keep(whole) if self.seasons(name).is_written() else whole
+        stored, keys = self.read(name, initial), replaced.columns
+        if (few := broadcast_if_small(replaced.distinct(), KEY_WIDTH)) is None:
+            return keep(absent_from(stored, replaced, keys)).unionByName(rows)
+        kept = stored.join(few, keys, "left_anti")
+        return (keep(kept) if self.seasons(name).is_written() else kept).unionByName(rows)
 
     @contextmanager
     def _change(self, name: str) -> Iterator[None]:
@@ -147,6 +156,25 @@ def _sizes(rows: DataFrame) -> DataFrame:
     return summarize(rows, RACE, size="count(*)")
 
 
+def _race_changes(stored_sizes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each race with its ``held`` and ``added`` rows, and whether a key of ``rows`` replaces the held ones.
+
+    As in a join, a null key replaces nothing.
+    """
+    held = stored_sizes.selectExpr(*RACE, "size AS held", "0L AS added")
+    both = held.unionByName(rows.selectExpr(*RACE, "0L AS held", "1L AS added"))
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    key_arrives = f"max(added) OVER (PARTITION BY {', '.join(keys)}) > 0"
+    races = summarize(both, RACE, held="sum(held)", added="sum(added)")
+    return races.selectExpr("*", f"held > 0 AND {has_key} AND {key_arrives} AS is_replaced")
+
+
+def is_parquet_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_store`` finds ``name`` as a Parquet table, which is as good as a staged copy."""
+    is_ingested = CsvStore(spark, data_dir).seasons(name).is_written()
+    return not is_ingested and Location(spark, f"{data_dir}/stored_{name}.parquet").exists()
+
+
 def read_store(spark: SparkSession, data_dir: str) -> Store:
     """Read the store from the output of ingest, else from a folder of tables, else from season folders."""
     ingested = CsvStore(spark, data_dir)

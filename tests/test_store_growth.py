@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from podiumcast.jobs import ingest, maintenance
 from podiumcast.operators import qualifying, relational, telemetry
-from podiumcast.schemas import LABELS
+from podiumcast.schemas import LABELS, RACE
 from podiumcast.sources import csv_partitions, dataset
 from podiumcast.sources.dataset import Dataset
 from podiumcast.sources.feeds import read_feeds
@@ -15,6 +15,7 @@ from tests.comparison import assert_same_rows
 from tests.test_growth import land_store
 from tests.test_scaling import NO_BROADCASTS, configured, plan_of
 from tests.test_store_jobs import files_of_season, land_race
+from tests.work_done import work_done
 
 
 def test_a_new_store_takes_added_races_without_a_shuffled_join(spark, output_dir, monkeypatch, capsys):
@@ -47,6 +48,43 @@ def test_the_session_moves_no_folder_of_the_live_season(spark, data_dir, output_
     assert layouts and not any(layouts)
 
 
+def test_an_export_reads_no_row_again_just_to_count_it(spark, data_dir, output_dir):
+    rows = [{"season": 2017 + n % 10, "driver_number": str(n)} for n in range(1000)]
+    for table in ("stored_features", "stored_labels"):
+        land(data_dir, table, rows)
+    with work_done(spark) as work:
+        exported = maintenance.export_season_folders(spark, data_dir, output_dir)
+    assert exported.count() == len(rows)
+    # Each of the two writes makes three passes over a table, and the second a few more over its season.
+    assert 0 < work["rows_read"] < 7 * 2 * len(rows)
+
+
+def test_a_store_can_be_exported_onto_itself(spark, data_dir):
+    land(data_dir, "stored_labels", [{"points": 1.0}])
+    store, rows = CsvStore(spark, data_dir), frame(spark, LABELS, [{"season": 2025}, {"points": 2.0}] * 2)
+    store.replace_seasons("labels", rows)
+    maintenance.export_season_folders(spark, data_dir, data_dir)
+    for table in (store.seasons("labels"), store.combined("labels")):
+        assert_same_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_the_index_follows_changes_with_repeats_and_null_keys(spark, output_dir, monkeypatch, limit):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", limit)
+    store, odd = CsvStore(spark, output_dir), [(None, 1), (2025, None)]
+    changes = [
+        (store.replace_seasons, [(2025, 1), (2025, 1), (2026, 1), (2026, 2), *odd], 6),
+        (store.replace_seasons, [(2026, 3), (2026, 3), (None, 1)], 7),
+        (store.replace_races, [(2025, 1), *odd], 8),
+        (store.replace_seasons, [], 8),
+    ]
+    for change, keys, size in changes:
+        change("labels", frame(spark, LABELS, records("season round_number", *keys)))
+        stored = store.read("labels")
+        assert stored.count() == size
+        assert_same_rows(store.races("labels"), relational.summarize(stored, RACE, size="count(*)"))
+
+
 def test_an_earlier_runs_files_are_left_to_sparks_writer(spark, output_dir, monkeypatch):
     seasons = CsvStore(spark, output_dir).seasons("labels")
     seasons.write(frame(spark, LABELS, [{"points": 1.0}]))
